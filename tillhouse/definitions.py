@@ -1,0 +1,24 @@
+"""Plain SQL definitions of the queries, in DuckDB's dialect, that the tests compare against.
+
+Each lies in the `sql` folder of the package that implements it. `${name}` in a statement stands
+for the result of the statement with that name.
+"""
+
+import re
+from pathlib import Path
+
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
+def definition(name: str) -> str:
+    """The named definition as one self-contained statement."""
+    return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """Replace each `${name}` by that definition, as a subquery."""
+    return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{definition(match[1])})", statement)

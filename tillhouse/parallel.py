@@ -1,0 +1,17 @@
+"""Submit independent Spark jobs together, so that one's tail overlaps the other's work."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together[T](spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:
+    """Run the actions in threads that inherit the caller's job group, and return their results.
+
+    All actions end before the first failure is raised, so a retry never races a leftover write.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

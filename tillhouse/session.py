@@ -1,0 +1,26 @@
+"""A Spark session with the settings that suit these jobs.
+
+Results do not depend on any of them, so the library also works in a session made elsewhere.
+"""
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One file, customer or order id can hold a large share of the rows. Split its partition in
+    # a join even where that costs another shuffle afterwards.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load plans the same few dozen stages for every micro-batch: keep their compiled code, and
+    # do not record a Python call site for each expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with `SETTINGS` applied. The master and the resources are left to the caller."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)

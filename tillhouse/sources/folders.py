@@ -1,0 +1,55 @@
+"""Folder operations through Hadoop's file systems, which see paths exactly as Spark does."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+
+
+def checked_name(name: str) -> str:
+    """Return a name that is safe as one segment of a path, or raise."""
+    if not _FOLDER_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} must start with a letter or digit and hold only those, '_', '.' and '-'")
+    return name
+
+
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the rows and return them as read back, so that later steps do not recompute them."""
+    rows.write.mode(mode).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would assume for it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in `parent` that a Spark write has completed."""
+    file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder in one step, if it exists."""
+    file_system, location = locate(spark, source)
+    if file_system.exists(location) and not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

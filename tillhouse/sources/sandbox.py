@@ -1,0 +1,36 @@
+"""A private place to run the jobs that write, so that a dataset itself is only ever read."""
+
+from pyspark.sql import SparkSession
+
+from tillhouse.sources.dataset import read_table
+from tillhouse.sources.fact_table import FactTable, fact_table_load
+from tillhouse.sources.folders import qualified
+from tillhouse.sources.landing import write_objects
+from tillhouse.sources.workspace import new_folder, unique_name
+
+
+class Sandbox:
+    """A fresh folder under the shared root, with a catalog database of its own."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = new_folder(spark, "sandbox")
+        self.landing = f"{self.root}/landing"
+        self._database = unique_name("sandbox")
+
+    def table_name(self, name: str = "sales_fact") -> str:
+        location = qualified(self.spark, f"{self.root}/database")
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self._database, location])
+        return f"{self._database}.{name}"
+
+    def empty_fact_table(self, buckets: int = 0) -> FactTable:
+        return FactTable.create(self.spark, self.table_name(), self.root, buckets)
+
+    def copy_fact_table(self, data_dir: str) -> FactTable:
+        """A fact table whose one load is the dataset's `sales_fact`."""
+        return fact_table_load(read_table(self.spark, data_dir, "sales_fact"), self.table_name(), self.root, "history")
+
+    def unpack_landing_files(self, data_dir: str) -> str:
+        """Lay the dataset's uploads out as files under their keys, and return the folder."""
+        write_objects(read_table(self.spark, data_dir, "landing_files"), self.landing)
+        return self.landing

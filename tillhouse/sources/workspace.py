@@ -1,0 +1,55 @@
+"""Working folders in the storage that the whole cluster shares.
+
+Lineage is cut by writing Parquet there. Unlike cached blocks, the files outlive any executor, and
+Spark knows their size when it decides whether to broadcast them.
+"""
+
+import atexit
+import shutil
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.folders import locate, write_parquet
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    own_folder = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
+    return context.getCheckpointDir()
+
+
+def unique_name(label: str) -> str:
+    """A name for a folder, table or run that nothing else has."""
+    return f"{label}_{uuid4().hex[:16]}"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path under the shared root."""
+    return f"{shared_root(spark)}/{unique_name(label)}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once, into a fresh folder that stays for as long as results may read it."""
+    return write_parquet(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder for files that are needed only inside the block, and removed after it."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)

@@ -1,0 +1,46 @@
+"""Replay stored tables through a streaming job, to backfill it or to rehearse its restarts.
+
+The rows are delivered in instalments. After each, the job is started from its checkpoint, catches
+up and stops.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillhouse.sources.folders import move_folder
+from tillhouse.sources.workspace import scratch_folder
+from tillhouse.streaming.batches import watch_parquet
+
+INSTALMENTS = 3
+
+
+def in_any_order(rows: DataFrame) -> DataFrame:
+    """Give every row an `instalment` at random, so that copies and time order are split up."""
+    return rows.withColumn("instalment", F.floor(F.rand(seed=1) * INSTALMENTS))
+
+
+def in_order_of(rows: DataFrame, column: Column | str) -> DataFrame:
+    """Give rows an `instalment` that rises with a column that is never null. Equal values stay together."""
+    value = F.col(column) if isinstance(column, str) else column
+    ranges = rows.select(value.alias("value")).distinct().repartitionByRange(INSTALMENTS, "value")
+    ends = ranges.withColumn("range", F.spark_partition_id()).groupBy("range").agg(F.max("value").alias("end"))
+    ranges_before = ((value > end).cast("int") for end in ends.toArrow()["end"].to_pylist())
+    return rows.withColumn("instalment", sum(ranges_before, F.lit(0)))
+
+
+def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
+    """Deliver the tables by their `instalment` column. `start` takes one stream for each table."""
+    spark = tables[0].sparkSession
+    with scratch_folder(spark, "replay") as scratch:
+        folders = [f"{scratch}/{number}" for number in range(len(tables))]
+        streams = []
+        for folder, rows in zip(folders, tables):
+            rows.write.partitionBy("instalment").parquet(f"{folder}/waiting")
+            streams.append(watch_parquet(spark, f"{folder}/inbox", rows.drop("instalment").schema))
+        for instalment in range(INSTALMENTS):
+            for folder in folders:
+                move_folder(spark, f"{folder}/waiting/instalment={instalment}", f"{folder}/inbox/{instalment}")
+            start(*streams).awaitTermination()
