@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.reports import customer_activity
-from tillhouse.functions.measures import or_zero, total_or_zero
+from tillhouse.functions.measures import or_zero, ratio, total_or_zero
 from tillhouse.parallel import run_together
 from tillhouse.sources.workspace import materialize
 
@@ -30,7 +30,7 @@ def customer_clusters(fact: DataFrame, as_of: date | None = None, k: int = 5, st
     customers = materialize(customers, "customers")
     if customers.isEmpty():
         return customers.withColumn("cluster_id", F.lit(0))
-    logs = customers.withColumn("logs", _log_vector("recency_days", "frequency", "monetary_value"))
+    logs = customers.withColumn("logs", array_to_vector(F.array(*_logs("recency_days", "frequency", "monetary_value"))))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)
     learners = [KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id") for seed in range(starts)]
     models = run_together(fact.sparkSession, *(partial(learner.fit, points) for learner in learners))
@@ -42,18 +42,17 @@ def repeat_purchase_model(fact: DataFrame, cutoff: date) -> DataFrame:
 
     With too little history to learn from, everyone gets the smoothed share of repeat buyers.
     """
-    signals = _log_vector("recency_days", "frequency", "tenure_days", *_HABITS)
-    earlier, present = (
-        quarter.withColumns({"features": signals, "label": (F.col("next_orders") > 0).cast("double")})
-        for quarter in _customer_quarters(fact, cutoff)
-    )
-    customers, buyers = earlier.selectExpr("count(*)", "count_if(label = 1)").first()
+    earlier, present = _customer_quarters(fact, cutoff)
+    bought = F.col("next_orders") > 0
+    customers, buyers = earlier.select(F.count("*"), F.count_if(bought)).first()
+    probability = F.lit((buyers + 1) / (customers + 2))
     if 0 < buyers < customers:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(earlier)
-        present = model.transform(present).withColumn("probability", vector_to_array(F.col("probability"))[1])
-    else:
-        present = present.withColumn("probability", F.lit((buyers + 1) / (customers + 2)))
-    return present.selectExpr("customer_id", "recency_days", "frequency", "label = 1 AS bought_again", "probability")
+        signals = _logs("recency_days", "frequency", "tenure_days", *_HABITS)
+        training = earlier.withColumn("label", bought.cast("double"))
+        probability = 1 / (1 + F.exp(-_fit_linear(LogisticRegression(regParam=1e-3, tol=1e-4), training, signals)))
+    return present.select(
+        "customer_id", "recency_days", "frequency", bought.alias("bought_again"), probability.alias("probability")
+    )
 
 
 def customer_value_forecast(fact: DataFrame, cutoff: date) -> DataFrame:
@@ -63,18 +62,13 @@ def customer_value_forecast(fact: DataFrame, cutoff: date) -> DataFrame:
     by a linear model whose weights keep a huge account from setting the fit, and is priced at the
     mean revenue of an order. With no earlier quarter to learn from, the last one is carried on.
     """
-    features = array_to_vector(F.array(*_HABITS, F.expr("frequency / (tenure_days + 30)")))
-    earlier, present = (quarter.withColumn("features", features) for quarter in _customer_quarters(fact, cutoff))
-    if earlier.where("next_orders > 0").isEmpty():
-        predicted = F.col("previous_revenue").cast("double")
-    else:
-        learner = LinearRegression(labelCol="next_orders", weightCol="weight", regParam=1e-3)
-        model, order_value = run_together(
-            fact.sparkSession,
-            lambda: learner.fit(earlier.withColumn("weight", F.pow(F.col(_HABITS[1]) + 2, -2))),
-            lambda: present.selectExpr("double(sum(past_revenue)) / sum(frequency)").first()[0],
-        )
-        present, predicted = model.transform(present), F.col("prediction") * order_value
+    earlier, present = _customer_quarters(fact, cutoff)
+    predicted = F.col("previous_revenue").cast("double")
+    if not earlier.where("next_orders > 0").isEmpty():
+        signals = [*map(F.col, _HABITS), F.expr("frequency / (tenure_days + 30)")]
+        training = earlier.withColumn("weight", F.pow(F.col(_HABITS[1]) + 2, -2))
+        orders = _fit_linear(LinearRegression(labelCol="next_orders", weightCol="weight", regParam=1e-3), training, signals)
+        predicted = orders * present.select(ratio(F.sum("past_revenue"), F.sum("frequency"))).first()[0]
     return present.select(
         "customer_id",
         "previous_revenue",
@@ -111,5 +105,11 @@ def _customer_quarters(fact: DataFrame, cutoff: date) -> tuple[DataFrame, DataFr
     return quarters.where(start < cutoff), quarters.where(start == cutoff)
 
 
-def _log_vector(*columns: str) -> Column:
-    return array_to_vector(F.array(*(F.expr(f"log1p(greatest({name}, 0))") for name in columns)))
+def _logs(*columns: str) -> list[Column]:
+    return [F.expr(f"log1p(greatest({name}, 0))") for name in columns]
+
+
+def _fit_linear(learner: LinearRegression | LogisticRegression, training: DataFrame, signals: list[Column]) -> Column:
+    """Fit a linear model and return its score as a plain expression, which runs in generated code."""
+    model = learner.fit(training.withColumn("features", array_to_vector(F.array(*signals))))
+    return sum((signal * float(weight) for signal, weight in zip(signals, model.coefficients)), F.lit(model.intercept))
