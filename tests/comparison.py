@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyarrow import parquet
 from pyspark.sql import DataFrame
 
-from tillhouse.definitions import expand
-from tillhouse.sources.dataset import TABLES, table_path
+from tillhouse.datasets.definitions import expand
+from tillhouse.datasets.tables import TABLES, table_path
 
 
 def run_sql(statement: str, data_dir: str | Path | None = None, **tables: pa.Table) -> pa.Table:
@@ -42,7 +42,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, or
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds))
 
 
 def _sort_key(value: object) -> tuple:

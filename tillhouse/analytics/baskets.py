@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.parallel import run_together
-from tillhouse.sources.folders import write_parquet
-from tillhouse.sources.workspace import materialize, scratch_folder
+from tillhouse.runtime.folders import write_parquet
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.workspace import materialize, scratch_folder
 
 _BASKET = ["customer_id", "order_date"]
 _PAIR = ["product_a", "product_b"]

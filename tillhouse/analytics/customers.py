@@ -13,7 +13,7 @@ from tillhouse.analytics.reports import customer_activity
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.measures import MONEY_TOTAL, or_zero, ratio, total, total_or_zero, value_segment
 from tillhouse.operators.ordering import value_positions
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 _SCORES = 5
 
@@ -27,7 +27,7 @@ def rfm_quintile_scores(fact: DataFrame, as_of: date | None = None) -> DataFrame
     customers = customer_activity(fact, as_of).withColumn("monetary_value", or_zero("monetary_value"))
     customers = materialize(customers, "customers")
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary_value")}
-    long_form = customers.select(*(merit.alias(score) for score, merit in merits.items())).unpivot([], None, "score", "merit")
+    long_form = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     cuts = (
         value_positions(long_form, ["score"], "merit")
         .withColumn("fifth", F.explode(F.sequence(F.lit(1), F.lit(_SCORES - 1))))
@@ -43,9 +43,11 @@ def rfm_quintile_scores(fact: DataFrame, as_of: date | None = None) -> DataFrame
 
 def segment_migration(fact: DataFrame) -> DataFrame:
     """How many customers moved between value segments from each year with orders to the next."""
-    yearly = fact.groupBy("customer_id", F.year("order_date").alias("year")).agg(total_or_zero("revenue").alias("value"))
+    as_both_ends = "stack(2, year, value, NULL, year - 1, NULL, value) AS (from_year, before, after)"
     pairs = (
-        yearly.selectExpr("customer_id", "stack(2, year, value, NULL, year - 1, NULL, value) AS (from_year, before, after)")
+        fact.groupBy("customer_id", F.year("order_date").alias("year"))
+        .agg(total_or_zero("revenue").alias("value"))
+        .selectExpr("customer_id", as_both_ends)
         .groupBy("customer_id", "from_year")
         .agg(F.max("before").alias("before"), F.max("after").alias("after"))
     )
@@ -104,8 +106,9 @@ def rolling_active_customers(fact: DataFrame, days: int = 30) -> DataFrame:
         .agg(F.count("*").alias("orders"), total("revenue").alias("revenue"))
         .withColumn("end", F.least(next_visit, F.col("day") + days))
     )
+    starts_and_ends = "stack(2, day, 1, orders, revenue, end, -1, NULL, NULL) AS (day, change, orders, revenue)"
     daily = (
-        spells.selectExpr("region", "stack(2, day, 1, orders, revenue, end, -1, NULL, NULL) AS (day, change, orders, revenue)")
+        spells.selectExpr("region", starts_and_ends)
         .groupBy("region", "day")
         .agg(
             F.sum("change").alias("change"),

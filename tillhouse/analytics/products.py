@@ -23,7 +23,7 @@ def top_products_by_region_quarter(fact: DataFrame, n: int = 10) -> DataFrame:
         .withColumn("product_rank", F.row_number().over(Window.partitionBy(*market).orderBy(*best_earning_first())))
         .where(F.col("product_rank") <= n)
     )
-    totals = orders.groupBy(*market).agg(total("revenue").alias("whole")).select(F.struct(*market).alias("market"), "whole")
+    totals = orders.groupBy(F.struct(*market).alias("market")).agg(total("revenue").alias("whole"))
     return leaders.join(totals, F.struct(*market) == F.col("market")).select(
         *market,
         "product_rank",
@@ -44,12 +44,13 @@ def product_revenue_concentration(fact: DataFrame, a_percent: int = 80, b_percen
     )
     ahead = (F.col("running_revenue") - F.col("total_revenue")).cast("decimal(30,2)") * 100
     whole = F.col("whole_revenue").cast("decimal(30,2)")
+    revenue_class = F.when(ahead < whole * a_percent, "A").when(ahead < whole * b_percent, "B").otherwise("C")
     return ranked.select(
         "product_id",
         "total_revenue",
         F.col("running_products").alias("product_rank"),
         ratio("running_revenue", whole).alias("cumulative_share"),
-        F.when(ahead < whole * a_percent, "A").when(ahead < whole * b_percent, "B").otherwise("C").alias("revenue_class"),
+        revenue_class.alias("revenue_class"),
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, products, reports, revenue, sketches, views
+from tillhouse.datasets.tables import AS_OF, RUN_TIME, read_table
 from tillhouse.operators.cleaning import sales_etl
 from tillhouse.operators.constraints import split_by_constraints
-from tillhouse.sources.dataset import AS_OF, RUN_TIME, read_table
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, total, total_or_zero
-from tillhouse.operators.constraints import first_loaded_rows, loadable_orders
+from tillhouse.operators.constraints import loadable_orders
 from tillhouse.operators.ordering import value_positions
+from tillhouse.operators.primary_key import first_loaded_rows, stored_among
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import SALES_COLUMNS
-from tillhouse.sources.workspace import materialize
 
 # The rules that one row can break by itself, each with the condition that breaks it.
 _ROW_RULES = {
@@ -69,7 +70,7 @@ def resent_order_changes(raw: DataFrame, fact: DataFrame) -> DataFrame:
     compared = [name for name in SALES_COLUMNS if name != "order_id"]
     changes = (F.expr(f"if(resent.{name} <=> stored.{name}, NULL, '{name}')") for name in compared)
     # Few orders are sent again, so narrow both sides to them before their wide rows are sorted.
-    resent_ids = materialize(raw.select("order_id").distinct().intersect(fact.select("order_id").distinct()), "resent")
+    resent_ids = materialize(stored_among(fact.select("order_id"), raw), "resent")
     resent = loadable_orders(raw.join(resent_ids, "order_id", "semi"))
     stored = first_loaded_rows(fact.join(resent_ids, "order_id", "semi"))
     return (

@@ -7,9 +7,10 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.keys import feed
 from tillhouse.functions.measures import or_zero, ratio, total
 from tillhouse.functions.parsing import to_day
-from tillhouse.operators.constraints import loadable_orders, new_keys_only
+from tillhouse.operators.constraints import loadable_orders
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.ordering import first_per_key
+from tillhouse.operators.primary_key import new_keys_only
 from tillhouse.operators.profiling import (
     WARNING,
     count_invalid_amounts,
@@ -17,9 +18,9 @@ from tillhouse.operators.profiling import (
     profile_files,
     quality_verdict,
 )
-from tillhouse.parallel import run_together
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import SALES_COLUMNS
-from tillhouse.sources.workspace import materialize
 
 
 def feed_quality_trend(raw: DataFrame, listing: DataFrame, late_after_days: int = 7) -> DataFrame:
@@ -99,8 +100,8 @@ def overlapping_file_groups(raw: DataFrame) -> DataFrame:
     placeholder id that many files use adds one link per file.
     """
     sightings = raw.join(_repeated_orders(raw), "order_id", "semi").groupBy("order_id", "source_file").count()
-    shares = sightings.join(_orders_in_several_files(sightings), "order_id").groupBy("source_file", "first_file").count()
-    shares = materialize(shares, "shared_orders")
+    shared = sightings.join(_orders_in_several_files(sightings), "order_id")
+    shares = materialize(shared.groupBy("source_file", "first_file").count(), "shared_orders")
     roots = connected_components(shares.selectExpr("source_file AS node", "first_file AS root").where("node != root"))
     sizes = roots.groupBy(F.col("root").alias("group_file")).agg(F.count("*").alias("others"))
     return (

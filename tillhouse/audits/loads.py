@@ -86,12 +86,13 @@ def recent_job_runs(runs: DataFrame, n: int = 10) -> DataFrame:
 
 def job_failure_causes(runs: DataFrame) -> DataFrame:
     """Why runs did not succeed, the time that they took, and how many files no later run loaded."""
-    successes = runs.where("run_state = 'SUCCEEDED'").groupBy("input_file").agg(F.max("started_at").alias("last_success"))
+    latest = F.max("started_at")
+    successes = runs.where("run_state = 'SUCCEEDED'").groupBy("input_file").agg(latest.alias("last_success"))
     unresolved = F.col("input_file").isNotNull() & F.expr("(last_success > last_seen) IS NOT TRUE")
     return (
         runs.where("run_state NOT IN ('SUCCEEDED', 'RUNNING')")
         .groupBy("run_state", _cause(), "input_file")
-        .agg(F.count("*").alias("runs"), F.sum("execution_seconds").alias("seconds"), F.max("started_at").alias("last_seen"))
+        .agg(F.count("*").alias("runs"), F.sum("execution_seconds").alias("seconds"), latest.alias("last_seen"))
         .join(successes, "input_file", "left")
         .groupBy("run_state", "cause")
         .agg(

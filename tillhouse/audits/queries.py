@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits import facts, feeds, loads, structure
-from tillhouse.sources.dataset import read_table, read_tables
+from tillhouse.datasets.tables import read_table, read_tables
 
 
 def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RAW_ZONE
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import SALES_COLUMNS
-from tillhouse.sources.workspace import materialize
 
 _FIELD = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]|\r(?!\n))*+'
 _FIRST_RECORD = rf"\A\x{{FEFF}}?+(?:\r?\n)*+((?:{_FIELD})(?:,(?:{_FIELD}))*+)"

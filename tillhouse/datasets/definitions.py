@@ -7,7 +7,7 @@ for the result of the statement with that name.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_FILES = {path.stem: path for path in Path(__file__).parents[1].glob("*/sql/*.sql")}
 
 
 def has_definition(name: str) -> bool:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.dataset import read_table
+from tillhouse.datasets.tables import read_table
+from tillhouse.runtime.folders import qualified
+from tillhouse.runtime.workspace import new_folder, unique_name
 from tillhouse.sources.fact_table import FactTable, fact_table_load
-from tillhouse.sources.folders import qualified
 from tillhouse.sources.landing import write_objects
-from tillhouse.sources.workspace import new_folder, unique_name
 
 
 class Sandbox:

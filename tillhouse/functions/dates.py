@@ -10,10 +10,12 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The UTC day that an instant falls on."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """The start of the UTC hour that an instant falls in."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / HOUR_SECONDS) * HOUR_SECONDS)
 
 

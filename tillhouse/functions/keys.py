@@ -12,6 +12,7 @@ FORMATS = ("csv", "json", "parquet")
 
 
 def has_supported_suffix(key: str) -> Column:
+    """Whether the key ends in one of `FORMATS`."""
     return reduce(operator.or_, (F.col(key).endswith(f".{name}") for name in FORMATS))
 
 
@@ -21,6 +22,7 @@ def is_sales_upload(key: str) -> Column:
 
 
 def suffix(key: str) -> Column:
+    """What follows the last dot of the key."""
     return F.substring_index(key, ".", -1)
 
 

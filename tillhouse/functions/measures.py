@@ -11,6 +11,7 @@ MEDIUM_VALUE = 500
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, with null counting as 0."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -20,6 +21,7 @@ def total(amount: Column | str) -> Column:
 
 
 def total_or_zero(amount: Column | str) -> Column:
+    """The sum of the amounts, or 0 if all are null."""
     return or_zero(total(amount))
 
 
@@ -33,7 +35,19 @@ def mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
+def to_cents(amount: str, money_type: str) -> Column:
+    """Round a double half up to cents as it is written, so 1.005 gives 1.01. Null if it does not fit.
+
+    A cast gets there by printing the double. Comparing with the double nearest to the half cent
+    settles it just as exactly, at half the cost.
+    """
+    below = f"floor(abs({amount}) * 100)"
+    cents = f"bigint(signum({amount})) * ({below} + int(abs({amount}) >= (2 * {below} + 1) / 200))"
+    return F.expr(f"if(abs({amount}) < 1e12, try_cast(cast({cents} AS decimal(15, 0)) * 0.01 AS {money_type}), NULL)")
+
+
 def value_segment(revenue: Column, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE) -> Column:
+    """The segment that a customer's revenue puts them in. Unknown revenue is of low value."""
     return F.when(revenue > high, "High Value").when(revenue > medium, "Medium Value").otherwise("Low Value")
 
 

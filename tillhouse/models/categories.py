@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import first_per_key
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 
 def category_imputation(fact: DataFrame, held_out: Column | None = None) -> DataFrame:
@@ -17,7 +17,8 @@ def category_imputation(fact: DataFrame, held_out: Column | None = None) -> Data
     labels = fact.where("product_name IS NOT NULL").groupBy("product_id", "product_name", "category").count()
     labels = materialize(labels.withColumn("held_out", F.lit(False) if held_out is None else held_out), "labels")
     training = labels.where("NOT held_out AND category IS NOT NULL")
-    commonest = training.groupBy("category").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "category").first()
+    category_sizes = training.groupBy("category").agg(F.sum("count").alias("rows"))
+    commonest = category_sizes.orderBy(F.desc("rows"), "category").first()
 
     evidence = labels.select("product_name").distinct().withColumn("word", _words()).join(_word_rules(training), "word")
     predictions = first_per_key(evidence, ["product_name"], [F.desc("reliability"), "category"])
@@ -50,9 +51,11 @@ def _word_rules(training: DataFrame) -> DataFrame:
     outweigh the rest of the range.
     """
     products = first_per_key(training, ["product_id", "product_name"], [F.desc("count"), "category"])
-    votes = products.withColumn("word", _words()).groupBy("word", "category").agg(F.count_distinct("product_id").alias("votes"))
     return (
-        votes.groupBy("word")
+        products.withColumn("word", _words())
+        .groupBy("word", "category")
+        .agg(F.count_distinct("product_id").alias("votes"))
+        .groupBy("word")
         .agg(F.max(F.struct("votes", "category")).alias("winner"), F.sum("votes").alias("all_votes"))
         .selectExpr("word", "winner.category", "winner.votes / (all_votes + 1) AS reliability")
     )

@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.reports import customer_activity
 from tillhouse.functions.measures import or_zero, ratio, total_or_zero
-from tillhouse.parallel import run_together
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.workspace import materialize
 
 # The half-lives, in days, with which past orders are counted as evidence of a buying habit.
 _HALF_LIVES = (30, 120, 480)
@@ -67,7 +67,8 @@ def customer_value_forecast(fact: DataFrame, cutoff: date) -> DataFrame:
     if not earlier.where("next_orders > 0").isEmpty():
         signals = [*map(F.col, _HABITS), F.expr("frequency / (tenure_days + 30)")]
         training = earlier.withColumn("weight", F.pow(F.col(_HABITS[1]) + 2, -2))
-        orders = _fit_linear(LinearRegression(labelCol="next_orders", weightCol="weight", regParam=1e-3), training, signals)
+        learner = LinearRegression(labelCol="next_orders", weightCol="weight", regParam=1e-3)
+        orders = _fit_linear(learner, training, signals)
         predicted = orders * present.select(ratio(F.sum("past_revenue"), F.sum("frequency"))).first()[0]
     return present.select(
         "customer_id",

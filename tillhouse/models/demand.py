@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, total_or_zero
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 
 def daily_revenue_forecast(fact: DataFrame, cutoff: date, days: int = 28, history_weeks: int = 13) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets.tables import AS_OF, read_table
 from tillhouse.models import categories, customers, demand, recommendations
-from tillhouse.sources.dataset import AS_OF, read_table
 
 CUTOFF = date(2024, 10, 1)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import look_back, running_sums, with_range_blocks
-from tillhouse.parallel import run_together
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.workspace import materialize
 
 # A customer's ranks in the best-seller list are dealt out to tasks in runs of this length.
 _RANKS_PER_RUN = 1024
@@ -69,12 +69,13 @@ def _affinities(owned: DataFrame, reach: int, min_share: float) -> DataFrame:
     A purchase's neighbours are the `reach` products that its customer first bought just before and
     after it. Shares below `min_share`, and pairs seen only once, are noise and count as 0.
     """
+    lags = [F.lag("product_id", distance) for distance in range(1, reach + 1)]
     purchases = look_back(
         owned,
         by=["customer_id"],
         order=["first_bought", "product_id"],
         reach=reach,
-        columns=lambda window: {"before": F.array(*(F.lag("product_id", lag + 1).over(window) for lag in range(reach)))},
+        columns=lambda window: {"before": F.array(*(lag.over(window) for lag in lags))},
     )
     neighbours = (
         purchases.select("product_id", F.explode("before").alias("other"))

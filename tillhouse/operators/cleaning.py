@@ -18,10 +18,12 @@ def has_positive_amount(amount: str = "sales_amount") -> Column:
 
 
 def drop_null_keys(raw: DataFrame, key: str = "order_id") -> DataFrame:
+    """Drop the rows without a key. Empty text and `NA` are keys like any other."""
     return raw.where(F.col(key).isNotNull())
 
 
 def keep_positive_amounts(raw: DataFrame, amount: str = "sales_amount") -> DataFrame:
+    """Drop the rows whose amount is null, unreadable, zero or negative."""
     return raw.where(has_positive_amount(amount))
 
 
@@ -51,6 +53,7 @@ def stamp_processed(rows: DataFrame, at: datetime | None = None) -> DataFrame:
 
 
 def calendar_parts(rows: DataFrame, day: str = "order_date") -> DataFrame:
+    """Add the `year`, `month` and `quarter` of a date column, which are null with it."""
     return rows.withColumns({"year": F.year(day), "month": F.month(day), "quarter": F.quarter(day)})
 
 

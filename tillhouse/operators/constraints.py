@@ -1,4 +1,4 @@
-"""The fact table's types, rules and primary key, which Parquet itself cannot enforce."""
+"""The fact table's types and rules, which Parquet itself cannot enforce."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,10 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY_TOTAL, or_zero, total_or_zero
+from tillhouse.functions.measures import to_cents
 from tillhouse.functions.parsing import to_number
 from tillhouse.operators.cleaning import clean_each_file
-from tillhouse.operators.ordering import first_per_key
 from tillhouse.schemas import FACT_COLUMNS, FACT_TYPES, SALES_COLUMNS
 
 # What the fact table declares: required columns, columns above 0, and lengths in characters.
@@ -49,30 +48,34 @@ def conform_to_fact(processed: DataFrame) -> DataFrame:
     Other columns follow, and then `cast_errors`, which flags each money column whose value was
     unreadable, not finite or too large, and is therefore null.
     """
-    numbers = {"unit_price": to_number("unit_price"), "sales_amount": F.col("sales_amount"), "revenue": F.col("revenue")}
-    money = {name: number.try_cast(FACT_TYPES[name]) for name, number in numbers.items()}
-    errors = [(F.col(name).isNotNull() & cents.isNull()).alias(name) for name, cents in money.items()]
-    return processed.select(
-        *(money[name].alias(name) if name in money else name for name in FACT_COLUMNS),
-        *(name for name in processed.columns if name not in FACT_COLUMNS),
-        F.struct(*errors).alias("cast_errors"),
+    numbers = {"unit_price": "_price", "sales_amount": "sales_amount", "revenue": "revenue"}
+    rounded = processed.withColumn("_price", to_number("unit_price")).withColumns(
+        {f"_{name}": to_cents(number, FACT_TYPES[name]) for name, number in numbers.items()}
+    )
+    errors = ", ".join(f"{name} IS NOT NULL AND _{name} IS NULL AS {name}" for name in MONEY_COLUMNS)
+    return rounded.selectExpr(
+        *(f"_{name} AS {name}" if name in MONEY_COLUMNS else name for name in FACT_COLUMNS),
+        *(f"`{name}`" for name in processed.columns if name not in FACT_COLUMNS),
+        f"struct({errors}) AS cast_errors",
     )
 
 
 def check_constraints(conformed: DataFrame, rules: Sequence[Rule] = FACT_RULES) -> DataFrame:
     """Add `violations`: the `column_name` and `rule` of everything that the row breaks."""
-    findings = [
-        F.when(F.expr(rule.broken_if), F.expr(f"struct('{rule.column}' AS column_name, '{rule.name}' AS rule)"))
-        for rule in rules
-    ]
-    return conformed.withColumn("violations", F.array_compact(F.array(*findings))).drop("cast_errors")
+    findings = ", ".join(
+        f"if({rule.broken_if}, struct('{rule.column}' AS column_name, '{rule.name}' AS rule), NULL)" for rule in rules
+    )
+    violations = F.when(_breaks_any(rules), F.expr(f"array_compact(array({findings}))")).otherwise(F.array())
+    return conformed.withColumn("violations", violations).drop("cast_errors")
 
 
 def split_by_constraints(processed: DataFrame, rules: Sequence[Rule] = FACT_RULES) -> tuple[DataFrame, DataFrame]:
     """Conform processed rows and return the loadable ones and the rejects with their violations."""
-    conformed = conform_to_fact(processed)
-    broken = _breaks_any(rules)
-    return conformed.where(~broken).drop("cast_errors"), check_constraints(conformed.where(broken), rules)
+    # A plain filter would be pushed below the parsing and rounding, and repeat them for every rule.
+    # Exploding the verdict as an array of one keeps it above them.
+    judged = conform_to_fact(processed).withColumn("_broken", F.explode(F.array(_breaks_any(rules))))
+    loadable, broken = (judged.where(condition).drop("_broken") for condition in ("NOT _broken", "_broken"))
+    return loadable.drop("cast_errors"), check_constraints(broken, rules)
 
 
 def loadable_orders(raw: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -90,35 +93,5 @@ def constraint_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def new_keys_only(batch: DataFrame, fact: DataFrame, key: str = "order_id") -> DataFrame:
-    """The rows of the batch whose key the fact table lacks: the first load of an order wins."""
-    return batch.join(fact.select(key).distinct(), key, "left_anti").select(*batch.columns)
-
-
-def first_loaded_rows(fact: DataFrame) -> DataFrame:
-    """Each order's earliest stored row. Ties go by the other columns in table order."""
-    others = [name for name in FACT_COLUMNS if name not in ("order_id", "processed_timestamp")]
-    return first_per_key(fact, ["order_id"], ["processed_timestamp", *others])
-
-
-def repair_keys(fact: DataFrame) -> DataFrame:
-    """One row per order, with the number and revenue of the repeated rows that it replaces."""
-    repeated = (
-        fact.groupBy("order_id")
-        .agg(F.count("*").alias("stored_rows"), total_or_zero("revenue").alias("stored_revenue"))
-        .where("stored_rows > 1")
-    )
-    return (
-        first_loaded_rows(fact)
-        .join(repeated, "order_id", "left")
-        .select(
-            *FACT_COLUMNS,
-            or_zero(F.col("stored_rows") - 1).alias("removed_rows"),
-            or_zero(F.col("stored_revenue") - or_zero("revenue")).cast(MONEY_TOTAL).alias("removed_revenue"),
-        )
-    )
-
-
 def _breaks_any(rules: Sequence[Rule]) -> Column:
-    """A plain condition, which stays in generated code where a test of `violations` would not."""
     return F.expr(" OR ".join(f"({rule.broken_if}) IS TRUE" for rule in rules))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
-from tillhouse.sources.folders import write_parquet
-from tillhouse.sources.workspace import materialize, scratch_folder
+from tillhouse.runtime.folders import write_parquet
+from tillhouse.runtime.workspace import materialize, scratch_folder
 
 # Steps of the random walk that share one stored result and one test for convergence.
 _STEPS_PER_PASS = 4

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.sources.workspace import materialize
+from tillhouse.runtime.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -17,13 +17,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     Spark applies the rank filter before the shuffle too, so a hot key sends one row per task.
     """
-    # Ids and file keys share long prefixes, and Spark's sort looks at eight bytes before it falls
-    # back to comparing rows. Leading with a hash settles nearly every comparison in those bytes.
-    window = Window.partitionBy("_key_hash", *keys).orderBy(
-        *(F.asc_nulls_last(term) if isinstance(term, str) else term for term in order)
-    )
-    ranked = rows.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_rank", F.row_number().over(window))
-    return ranked.where("_rank = 1").drop("_key_hash", "_rank")
+    terms = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*terms))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def with_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

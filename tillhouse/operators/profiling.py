@@ -15,6 +15,19 @@ PASSED = "PASSED"
 WARNING = "WARNING"
 UNKNOWN = "UNKNOWN"
 
+# Expressions that lay out what a nested report says about its file as plain columns.
+FLAT_REPORT = (
+    "processed_at",
+    "validation_status",
+    "array_join(issues, '; ') AS issues",
+    "stats.total_rows",
+    "stats.duplicate_orders",
+    "stats.invalid_amounts",
+    "stats.date_range.min AS min_order_date",
+    "stats.date_range.max AS max_order_date",
+    *(f"stats.null_values.{name} AS null_{name}" for name in SALES_COLUMNS),
+)
+
 
 def count_invalid_amounts() -> Column:
     """Counts amounts of 0 or less. Null and unreadable amounts are dropped later, not counted."""
@@ -33,7 +46,12 @@ def _date_range() -> list[Column]:
     return [F.min("order_date").alias("min_order_date"), F.max("order_date").alias("max_order_date")]
 
 
+def _repeats(raw: DataFrame, by: str, key: str) -> DataFrame:
+    return raw.groupBy(by, key).agg((F.count("*") - 1).alias("duplicate_orders")).drop(key)
+
+
 def profile_row_count(raw: DataFrame, by: str = "source_file") -> DataFrame:
+    """`total_rows`, repeats included."""
     return raw.groupBy(by).agg(_row_count())
 
 
@@ -43,6 +61,7 @@ def profile_nulls(raw: DataFrame, by: str = "source_file") -> DataFrame:
 
 
 def profile_invalid_amounts(raw: DataFrame, by: str = "source_file") -> DataFrame:
+    """`invalid_amounts`: the rows whose amount is a number of 0 or less."""
     return raw.groupBy(by).agg(count_invalid_amounts())
 
 
@@ -53,20 +72,23 @@ def profile_date_range(raw: DataFrame, by: str = "source_file") -> DataFrame:
 
 def profile_duplicates(raw: DataFrame, by: str = "source_file", key: str = "order_id") -> DataFrame:
     """`duplicate_orders`: the rows beyond the first of each key. Null keys equal each other."""
-    return raw.groupBy(by, key).count().groupBy(by).agg(F.sum(F.col("count") - 1).alias("duplicate_orders"))
+    return _repeats(raw, by, key).groupBy(by).agg(F.sum("duplicate_orders").alias("duplicate_orders"))
 
 
 def profile_files(raw: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """All statistics, one row per file. With a manifest, files without rows are profiled too.
 
     Only the duplicate count needs a shuffle of rows, and that carries just the file and order id.
+    The rest is counted per file and date first: a least or greatest text would make Spark sort rows.
     """
-    profile = (
-        raw.groupBy("source_file")
-        .agg(_row_count(), count_invalid_amounts(), *_date_range(), *_null_counts())
-        .join(profile_duplicates(raw), "source_file")
-    )
-    return profile if manifest is None else manifest.select("source_file").join(profile, "source_file", "left").fillna(0)
+    days = raw.groupBy("source_file", "order_date").agg(_row_count(), count_invalid_amounts(), *_null_counts())
+    repeats = _repeats(raw, "source_file", "order_id").where("duplicate_orders > 0")
+    parts = days.unionByName(repeats, allowMissingColumns=True)
+    if manifest is not None:
+        parts = parts.unionByName(manifest.select("source_file"), allowMissingColumns=True)
+    counts = [name for name in parts.columns if name not in ("source_file", "order_date")]
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
+    return parts.groupBy("source_file").agg(*totals, *_date_range())
 
 
 def quality_verdict(profile: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets.tables import RUN_TIME, read_table
 from tillhouse.functions.keys import mebibytes
-from tillhouse.operators import cleaning, constraints, profiling, routing, tracking
+from tillhouse.operators import cleaning, constraints, primary_key, profiling, routing, tracking
 from tillhouse.schemas import FACT_COLUMNS
-from tillhouse.sources.dataset import RUN_TIME, read_table
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,9 @@ def conform_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's cleaned orders with the list of rules that they break, which is empty for sound ones."""
-    listed = "array_join(array_sort(transform(violations, v -> concat(v.column_name, ' ', v.rule))), '; ') AS violations"
-    return constraints.check_constraints(_conformed(spark, data_dir)).selectExpr("source_file", "order_id", listed)
+    listed = F.expr("array_join(array_sort(transform(violations, v -> concat(v.column_name, ' ', v.rule))), '; ')")
+    checked = constraints.check_constraints(_conformed(spark, data_dir))
+    return checked.select("source_file", "order_id", listed.alias("violations"))
 
 
 def constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_keys_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's loadable rows for orders that the fact table lacks."""
     loadable = constraints.loadable_orders(_raw(spark, data_dir), RUN_TIME)
-    return constraints.new_keys_only(loadable, read_table(spark, data_dir, "sales_fact"))
+    return primary_key.new_keys_only(loadable, read_table(spark, data_dir, "sales_fact"))
 
 
 def profile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,13 @@ def profile_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's status and issues."""
-    return _verdicts(spark, data_dir).selectExpr("source_file", "validation_status", "array_join(issues, '; ') AS issues")
+    issues = F.array_join("issues", "; ").alias("issues")
+    return _verdicts(spark, data_dir).select("source_file", "validation_status", issues)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's whole quality report as a flat row, without storing it."""
+    return profiling.quality_report(_raw(spark, data_dir), RUN_TIME).selectExpr("file_name", *profiling.FLAT_REPORT)
 
 
 def route_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +150,11 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.load_metrics(read_table(spark, data_dir, "load_audit"))
 
 
+def load_capacity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each job's files called for which size of cluster, month by month."""
+    return tracking.load_capacity_tiers(read_table(spark, data_dir, "load_audit"))
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_sales")
 

@@ -4,10 +4,12 @@ They describe the rows that a file offered, not the rows that were loaded from i
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import utc_date
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.routing import ETL
 
@@ -16,6 +18,18 @@ ETL_JOB = "etl-sales-data"
 QUALITY_JOB = "data-quality-check"
 
 
+class Tier(NamedTuple):
+    """The capacity units that a file's run needs once the file has both this size and these rows."""
+
+    units: int
+    size_mb: int
+    rows: int
+
+
+MIN_CAPACITY = 2
+CAPACITY_TIERS = (Tier(5, 10, 10_000), Tier(10, 100, 100_000), Tier(20, 500, 1_000_000))
+
+
 def load_audit(routed: DataFrame, run_id: Column | str, at: datetime, *carried: str) -> DataFrame:
     """One audit record per routed file, after any `carried` columns."""
     return routed.select(
@@ -32,8 +46,8 @@ def load_audit(routed: DataFrame, run_id: Column | str, at: datetime, *carried:
 
 def metric_points(audit: DataFrame) -> DataFrame:
     """A size point and a row point for each audit record."""
-    points = F.array(_point("FileSizeProcessed", "None", "file_size_mb"), _point("RowsProcessed", "Count", "total_rows"))
-    return audit.select("job_name", "triggered_at", F.inline(points))
+    size, rows = _point("FileSizeProcessed", "None", "file_size_mb"), _point("RowsProcessed", "Count", "total_rows")
+    return audit.select("job_name", "triggered_at", F.inline(F.array(size, rows)))
 
 
 def load_metrics(audit: DataFrame, *by: Column) -> DataFrame:
@@ -45,6 +59,24 @@ def load_metrics(audit: DataFrame, *by: Column) -> DataFrame:
     )
 
 
+def load_capacity_tiers(audit: DataFrame) -> DataFrame:
+    """Each job's dispatches, MiB and rows by UTC month and by the capacity that they call for.
+
+    A file without a report counts as having no rows and so gets the least capacity, however large
+    it is. `undersized` counts the files that this held below the tier of their size.
+    """
+    size, rows = F.col("file_size_mb"), or_zero("total_rows")
+    reached = (F.when((size >= tier.size_mb) & (rows >= tier.rows), tier.units) for tier in CAPACITY_TIERS)
+    units = F.greatest(F.lit(MIN_CAPACITY), *reached).alias("capacity_units")
+    month = F.trunc(utc_date("triggered_at"), "month").alias("dispatch_month")
+    return audit.groupBy("job_name", month, units).agg(
+        F.count("*").alias("dispatches"),
+        F.sum(size).alias("total_size_mb"),
+        F.sum(rows).alias("total_rows"),
+        F.count_if((rows == 0) & (size >= CAPACITY_TIERS[0].size_mb)).alias("undersized"),
+    )
+
+
 def _point(metric: str, unit: str, column: str) -> Column:
     return F.struct(
         F.lit(metric).alias("metric"), F.lit(unit).alias("unit"), or_zero(column).cast("double").alias("value")

@@ -4,52 +4,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, total
-from tillhouse.operators.cleaning import dedup_orders, type_orders, usable_rows
-from tillhouse.operators.constraints import split_by_constraints
+from tillhouse.operators.cleaning import clean_each_file, usable_rows
+from tillhouse.operators.constraints import check_constraints, conform_to_fact
 from tillhouse.operators.profiling import WARNING, profile_files, quality_verdict
-from tillhouse.parallel import run_together
-from tillhouse.plans.runs import REJECTS, Run
-from tillhouse.sources.folders import write_parquet
-from tillhouse.sources.workspace import scratch_folder
-
-RECOVERED = "recovered"
-FINDINGS = "findings"
+from tillhouse.plans.runs import EXAMINED, FINDINGS, Run
+from tillhouse.runtime.folders import write_parquet
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.workspace import scratch_folder
+from tillhouse.schemas import SALES_COLUMNS
 
 
 def check_diverted_files(raw: DataFrame, run: Run) -> DataFrame:
-    """Account for every row of the files that fail validation, and store their sound orders.
+    """Account for every row of the files that fail validation. Returns one finding per file.
 
     A row is the first of these that applies: it has a missing id, an unusable amount, is an exact
     copy, a conflicting version of an order, a rejected order or a sound one. `advice` is `release`
     if dropping the exact copies leaves only sound orders, `resend` if none is sound, and otherwise
-    `correct`. Sound orders are stored in the fact table's shape; nothing is loaded.
+    `correct`. The cleaned orders are stored in the fact table's shape with their `violations`, for
+    whoever follows the advice. Nothing is loaded.
     """
     spark = raw.sparkSession
     with scratch_folder(spark, "diverted") as scratch:
         verdicts = quality_verdict(profile_files(raw)).where(F.col("validation_status") == WARNING)
-        files = write_parquet(verdicts.select("source_file", "issues", "total_rows", "null_order_id"), f"{scratch}/files")
-        versions = usable_rows(raw.join(files, "source_file", "semi")).groupBy(*raw.columns).count()
-        versions = write_parquet(versions, f"{scratch}/versions")
-        orders = type_orders(dedup_orders(versions.drop("count"), ("order_id", "source_file")), run.at)
-        sound, broken = split_by_constraints(orders)
-        recovered, rejects = run_together(spark, lambda: run.store(sound, RECOVERED), lambda: run.store(broken, REJECTS))
-        return run.store(_findings(files, versions, recovered, rejects), FINDINGS)
+        files = verdicts.select("source_file", "issues", "total_rows", "null_order_id")
+        files = write_parquet(files, f"{scratch}/files")
+        rows = raw.join(files, "source_file", "semi")
+        orders, repeats = run_together(
+            spark,
+            lambda: run.store(check_constraints(conform_to_fact(clean_each_file(rows, run.at))), EXAMINED),
+            lambda: write_parquet(_repeats(usable_rows(rows)), f"{scratch}/repeats"),
+        )
+        return run.store(_findings(files, repeats, orders), FINDINGS)
+
 
+def _repeats(rows: DataFrame) -> DataFrame:
+    """Each file's usable rows and how many of them differ. A digest stands for the row in the shuffle."""
+    digest = F.unhex(F.sha2(F.to_json(F.array(*SALES_COLUMNS)), 256))
+    return rows.groupBy("source_file").agg(F.count("*").alias("usable"), F.count_distinct(digest).alias("versions"))
 
-def _findings(files: DataFrame, versions: DataFrame, recovered: DataFrame, rejects: DataFrame) -> DataFrame:
-    for counts in (
-        versions.groupBy("source_file").agg(F.sum("count").alias("usable"), F.count("*").alias("versions")),
-        rejects.groupBy("source_file").agg(F.count("*").alias("rejected_orders")),
-        recovered.groupBy("source_file").agg(F.count("*").alias("sound_orders"), total("revenue").alias("revenue")),
-    ):
-        files = files.join(counts, "source_file", "left")
+
+def _findings(files: DataFrame, repeats: DataFrame, orders: DataFrame) -> DataFrame:
+    sound = F.size("violations") == 0
+    outcomes = orders.groupBy("source_file").agg(
+        F.count_if(~sound).alias("rejected_orders"),
+        F.count_if(sound).alias("sound_orders"),
+        total(F.when(sound, F.col("revenue"))).alias("revenue"),
+    )
     advice = (
         F.when(F.expr("sound_orders + exact_copies = total_rows"), "release")
         .when(F.col("sound_orders") == 0, "resend")
         .otherwise("correct")
     )
     return (
-        files.fillna(0, ["usable", "versions", "rejected_orders", "sound_orders"])
+        files.join(repeats, "source_file", "left")
+        .join(outcomes, "source_file", "left")
+        .fillna(0, ["usable", "versions", "rejected_orders", "sound_orders"])
         .select(
             "source_file",
             F.array_join("issues", "; ").alias("issues"),

@@ -3,23 +3,26 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import sales_etl
-from tillhouse.parallel import run_together
+from tillhouse.runtime.folders import make_folder, qualified, write_parquet
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.workspace import scratch_folder, unique_name
 from tillhouse.schemas import PROCESSED_COLUMNS
 from tillhouse.sources.database import Database, jdbc_append
-from tillhouse.sources.folders import make_folder, qualified, write_parquet
 from tillhouse.sources.landing import read_raw
 from tillhouse.sources.snapshots import parquet_snapshot
-from tillhouse.sources.workspace import scratch_folder, unique_name
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class EtlResult:
+    """The snapshot that a run stored, and its number of rows before and after cleaning."""
+
     snapshot: DataFrame
     raw_rows: int
     processed_rows: int
@@ -47,10 +50,10 @@ def run_etl(
         raw = read_raw(spark, input_path, input_format)
         if input_format != "parquet":
             raw = write_parquet(raw, scratch)
-        raw_rows, snapshot = run_together(
-            spark, raw.count, lambda: parquet_snapshot(sales_etl(raw, at).select(*PROCESSED_COLUMNS), output_path, at)
-        )
-    processed_rows, _ = run_together(spark, snapshot.count, lambda: _append(snapshot, target_table, output_path, database))
+        processed = sales_etl(raw, at).select(*PROCESSED_COLUMNS)
+        raw_rows, snapshot = run_together(spark, raw.count, partial(parquet_snapshot, processed, output_path, at))
+    append = partial(_append, snapshot, target_table, output_path, database)
+    processed_rows, _ = run_together(spark, snapshot.count, append)
     log.info("%s: %d raw rows, %d after cleaning, appended to %s", job_name, raw_rows, processed_rows, target_table)
     return EtlResult(snapshot, raw_rows, processed_rows)
 

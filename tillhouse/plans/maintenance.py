@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.views import define_catalog_views
-from tillhouse.operators.constraints import loadable_orders, repair_keys
+from tillhouse.operators.constraints import loadable_orders
 from tillhouse.operators.ordering import first_per_key
-from tillhouse.parallel import run_together
+from tillhouse.operators.primary_key import repair_keys
 from tillhouse.plans.ingest import load_facts
 from tillhouse.plans.runs import Run
+from tillhouse.runtime.parallel import run_together
 from tillhouse.sources.fact_table import FactTable
 
 
@@ -29,9 +30,11 @@ def upsert_facts(raw: DataFrame, table: FactTable, run: Run) -> DataFrame:
 
     Returns the whole table, with a `merge_action` of `updated`, `inserted` or `kept`.
     """
-    table.merge(first_per_key(loadable_orders(raw, run.at), ["order_id"], [F.desc("source_file")]), run.run_id)
+    latest = first_per_key(loadable_orders(raw, run.at), ["order_id"], [F.desc("source_file")])
+    updated = table.merge(latest, run.run_id).select("order_id", F.lit("updated").alias("merge_action")).distinct()
+    merged = table.read(run.run_id).join(updated, "order_id", "left").fillna({"merge_action": "inserted"})
     kept = table.with_load_ids().where(F.col("load_id") != run.run_id).drop("load_id")
-    return kept.withColumn("merge_action", F.lit("kept")).unionByName(table.written_by(run.run_id, "merge_action string"))
+    return kept.withColumn("merge_action", F.lit("kept")).unionByName(merged)
 
 
 def repair_fact_keys(fact: DataFrame, target: FactTable, load_id: str) -> DataFrame:

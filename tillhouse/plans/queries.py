@@ -6,19 +6,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets.sandbox import Sandbox
+from tillhouse.datasets.tables import AS_OF, RUN_TIME, read_table, read_tables, table_path
 from tillhouse.functions.measures import total
-from tillhouse.operators.profiling import quality_report
+from tillhouse.operators.profiling import FLAT_REPORT, quality_report
 from tillhouse.operators.tracking import ETL_JOB
 from tillhouse.plans import ingest, maintenance, refresh, runs
 from tillhouse.plans.dispatch import dispatch_files
 from tillhouse.plans.diverted import check_diverted_files
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.runs import Run
-from tillhouse.schemas import AUDIT_SCHEMA, REPORT_SCHEMA, SALES_COLUMNS
-from tillhouse.sources.dataset import AS_OF, RUN_TIME, read_table, read_tables, table_path
+from tillhouse.schemas import AUDIT_SCHEMA, REPORT_SCHEMA
 from tillhouse.sources.documents import quality_report_sink
 from tillhouse.sources.landing import file_manifest
-from tillhouse.sources.sandbox import Sandbox
 
 _CONCURRENT_RUNS = 4
 
@@ -39,19 +39,8 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw file's quality report, stored as JSON and read back as a flat row."""
     reports = quality_report(_raw(spark, data_dir), RUN_TIME)
-    return quality_report_sink(reports, _run(Sandbox(spark)).folder(runs.REPORTS)).selectExpr(
-        "file_name",
-        "report_key",
-        "processed_at",
-        "validation_status",
-        "array_join(issues, '; ') AS issues",
-        "stats.total_rows",
-        "stats.duplicate_orders",
-        "stats.invalid_amounts",
-        "stats.date_range.min AS min_order_date",
-        "stats.date_range.max AS max_order_date",
-        *(f"stats.null_values.{name} AS null_{name}" for name in SALES_COLUMNS),
-    )
+    stored = quality_report_sink(reports, _run(Sandbox(spark)).folder(runs.REPORTS))
+    return stored.selectExpr("file_name", "report_key", *FLAT_REPORT)
 
 
 def gate_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +79,8 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         "rejects": spark.read.schema("order_id string").parquet(run.folder(runs.REJECTS)),
         "fact": table.read().select("order_id"),
     }
-    sizes = (
-        rows.toDF("key").selectExpr(f"'{name}' AS output_name", "count(*) AS row_count", "count(DISTINCT key) AS distinct_keys")
-        for name, rows in keys.items()
-    )
+    measures = ("count(*) AS row_count", "count(DISTINCT key) AS distinct_keys")
+    sizes = (rows.toDF("key").selectExpr(f"'{name}' AS output_name", *measures) for name, rows in keys.items())
     return reduce(DataFrame.unionByName, sizes)
 
 
@@ -109,14 +96,15 @@ def concurrent_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     lane = F.pmod(F.hash("source_file"), F.lit(_CONCURRENT_RUNS))
     batches = {_run(sandbox, f"lane-{number}"): raw.where(lane == number) for number in range(_CONCURRENT_RUNS)}
     maintenance.load_concurrently(batches, table)
-    return table.with_load_ids().where(F.col("load_id").isin(*(run.run_id for run in batches))).drop("load_id")
+    return table.read(*(run.run_id for run in batches))
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the fact table after it is dropped, recreated in clusters and reloaded."""
     sandbox = Sandbox(spark)
     old, run = sandbox.copy_fact_table(data_dir), _run(sandbox)
-    table = maintenance.rebuild_warehouse(_raw(spark, data_dir), old.name, run, spark.sparkContext.defaultParallelism, AS_OF)
+    buckets = spark.sparkContext.defaultParallelism
+    table = maintenance.rebuild_warehouse(_raw(spark, data_dir), old.name, run, buckets, AS_OF)
     # Read by file and not by bucket, since one task would scan a dominant customer's whole bucket.
     return (
         table.written_by(run.run_id)

@@ -6,9 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.tracking import metric_points
+from tillhouse.runtime.folders import checked_name, write_parquet
+from tillhouse.runtime.workspace import unique_name
 from tillhouse.sources.documents import write_documents
-from tillhouse.sources.folders import checked_name, write_parquet
-from tillhouse.sources.workspace import unique_name
 
 # The zones under an output root.
 REPORTS = "metadata"
@@ -18,6 +18,8 @@ REJECTS = "rejects"
 LEDGER = "ledger"
 AUDIT = "job_tracking"
 METRICS = "metrics"
+EXAMINED = "examined"
+FINDINGS = "findings"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class Run:
         return cls(root, checked_name(run_id or unique_name(f"{at:%Y%m%d_%H%M%S}")), at)
 
     def folder(self, zone: str) -> str:
+        """The run's own folder in a zone."""
         return f"{self.root}/{zone}/run={checked_name(self.run_id)}"
 
     def store(self, rows: DataFrame, zone: str) -> DataFrame:

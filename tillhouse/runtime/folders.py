@@ -31,8 +31,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def write_marked(rows: DataFrame, path: str) -> None:
+    """Write a folder, over any unfinished attempt at it, and mark it for `finished_folders`.
+
+    The marker is asked for explicitly because clusters often turn it off.
+    """
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, "overwrite")
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in `parent` that a Spark write has completed."""
+    """Names of the folders in `parent` that `write_marked` has completed."""
     file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 

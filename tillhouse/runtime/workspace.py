@@ -13,7 +13,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.folders import locate, write_parquet
+from tillhouse.runtime.folders import locate, write_parquet
+
+# The folders that this process has made and not removed yet. Nothing else is ever deleted.
+_own_folders: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,12 +38,14 @@ def unique_name(label: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path under the shared root."""
-    return f"{shared_root(spark)}/{unique_name(label)}"
+    """A fresh path under the shared root. It stays until `clear_workspace` is called."""
+    path = f"{shared_root(spark)}/{unique_name(label)}"
+    _own_folders.add(path)
+    return path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, into a fresh folder that stays for as long as results may read it."""
+    """Compute the rows once, into a `new_folder`, and return them as read back."""
     return write_parquet(rows, new_folder(rows.sparkSession, label))
 
 
@@ -51,5 +56,16 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = locate(spark, path)
-        file_system.delete(location, True)
+        _remove_own(spark, path)
+
+
+def clear_workspace(spark: SparkSession) -> None:
+    """Remove every folder that this process made. Call it once all results have been written."""
+    for path in list(_own_folders):
+        _remove_own(spark, path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    _own_folders.remove(path)
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)

@@ -4,20 +4,22 @@ A load is written to its folder first and becomes visible only when its partitio
 one step is atomic, so readers never see half a load, and a retry can tell whether it happened.
 """
 
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-
-from tillhouse.operators.constraints import new_keys_only
+from pyspark.sql.types import StructType
+
+from tillhouse.operators.primary_key import first_new_offers, stored_among
+from tillhouse.runtime.folders import (
+    checked_name,
+    finished_folders,
+    make_folder,
+    qualified,
+    write_marked,
+    write_parquet,
+)
+from tillhouse.runtime.locks import table_lock
+from tillhouse.runtime.workspace import scratch_folder, unique_name
 from tillhouse.schemas import FACT_COLUMNS, FACT_SCHEMA
-from tillhouse.sources.folders import checked_name, make_folder, qualified, write_parquet
-from tillhouse.sources.workspace import scratch_folder, unique_name
-
-_LOCK_WAIT_SECONDS = 3600
 
 
 class FactTable:
@@ -47,14 +49,17 @@ class FactTable:
         )
         return cls(spark, name)
 
-    def read(self) -> DataFrame:
-        """The declared columns of all loads."""
-        return self.with_load_ids().drop("load_id")
+    def read(self, *loads: str) -> DataFrame:
+        """The declared columns of the named loads, or of all."""
+        return self.with_load_ids(*loads).drop("load_id")
 
-    def with_load_ids(self) -> DataFrame:
-        return self.spark.table(self.name)
+    def with_load_ids(self, *loads: str) -> DataFrame:
+        """As `read`, with the `load_id` of each row."""
+        rows = self.spark.table(self.name)
+        return rows.where(F.col("load_id").isin(*loads)) if loads else rows
 
     def loads(self) -> set[str]:
+        """The ids of the loads that readers can see."""
         partitions = self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [self.name]).collect()
         return {row[0].removeprefix("load_id=") for row in partitions}
 
@@ -72,46 +77,55 @@ class FactTable:
             self._stage(rows, load_id)
             self._publish(load_id)
 
-    def append_new(self, orders: DataFrame, load_id: str) -> None:
-        """Add those of the orders, one row each, whose id the table lacks. Safe beside other loads.
+    def append_new(self, offers: DataFrame, load_id: str, ids: DataFrame | None = None) -> None:
+        """Add each order that the table lacks, from the first `source_file` that offers it.
 
-        The check against the whole table runs outside the lock. Inside it, the staged rows are
-        only compared with the loads that were added in the meantime.
+        Safe beside other loads: the check against the whole table runs outside the lock, and inside
+        it the staged rows are only compared with the loads that were added in the meantime. `ids`
+        may name rows that cover the offers' order ids and are cheaper to read.
         """
         seen = self.loads()
         if load_id in seen:
             return
-        self._stage(new_keys_only(orders, self.read()) if seen else orders, load_id)
-        with self._lock(load_id):
+        stored = self.read().select("order_id")
+        if seen:
+            stored = stored_among(stored, offers if ids is None else ids)
+        self._stage(first_new_offers(offers, stored), load_id)
+        with table_lock(self.spark, self.name, load_id):
             if rivals := self.loads() - seen:
-                self._give_way(orders, load_id, self.with_load_ids().where(F.col("load_id").isin(*rivals)))
+                self._give_way(load_id, offers.schema, rivals)
             self._publish(load_id)
 
-    def merge(self, orders: DataFrame, load_id: str) -> None:
+    def merge(self, orders: DataFrame, load_id: str) -> DataFrame:
         """Let each order, one row each, replace all stored rows with its id, or else add it.
 
         The new rows are added first and the replaced ones leave afterwards, so a stop in between
         loses nothing and a rerun completes the merge. Only the loads that held a replaced row are
-        rewritten. The note `merge_action` tells `updated` from `inserted` orders.
+        rewritten. Returns the `order_id` and `load_id` of what was replaced.
         """
-        with self._lock(load_id):
-            stored = self.with_load_ids().where(F.col("load_id") != load_id)
-            known = stored.select("order_id", F.lit("updated").alias("merge_action")).distinct()
-            self.append(orders.join(known, "order_id", "left").fillna({"merge_action": "inserted"}), load_id)
-
-            merged = self.with_load_ids().where(F.col("load_id") == load_id).select("order_id")
-            touched = [row[0] for row in stored.join(merged, "order_id", "semi").select("load_id").distinct().collect()]
-            if not touched:
-                return
-            remaining = stored.where(F.col("load_id").isin(*touched)).join(merged, "order_id", "anti")
-            folder = f"{self.location}/{unique_name('rewritten')}"
-            self._write(remaining, folder, "load_id")
-            for load in touched:
-                make_folder(self.spark, f"{folder}/load_id={load}")
-                self.spark.sql(
-                    "ALTER TABLE IDENTIFIER(?) PARTITION (load_id = ?) SET LOCATION ?",
-                    [self.name, load, f"{folder}/load_id={load}"],
-                )
+        journal = f"{self.location}/_replaced"
+        with table_lock(self.spark, self.name, load_id):
+            self.append(orders, load_id)
+            others = self.with_load_ids().where(F.col("load_id") != load_id).select("order_id", "load_id")
+            if load_id not in finished_folders(self.spark, journal):
+                write_marked(stored_among(others, self.written_by(load_id)), f"{journal}/{load_id}")
+            replaced = self.spark.read.schema(others.schema).parquet(f"{journal}/{load_id}")
+            self._remove(replaced)
+        return replaced
+
+    def _remove(self, replaced: DataFrame) -> None:
+        """Point each load that holds one of these orders at a copy without them."""
+        touched = [row.load_id for row in replaced.select("load_id").distinct().collect()]
+        if not touched:
+            return
+        folder = f"{self.location}/{unique_name('rewritten')}"
+        self._write(self.with_load_ids(*touched).join(replaced, "order_id", "anti"), folder, "load_id")
+        for load in touched:
+            make_folder(self.spark, f"{folder}/load_id={load}")
+            self.spark.sql(
+                "ALTER TABLE IDENTIFIER(?) PARTITION (load_id = ?) SET LOCATION ?",
+                [self.name, load, f"{folder}/load_id={load}"],
+            )
 
     def _folder(self, load_id: str) -> str:
         return f"{self.location}/load_id={checked_name(load_id)}"
@@ -133,38 +147,13 @@ class FactTable:
     def _publish(self, load_id: str) -> None:
         self.spark.sql("ALTER TABLE IDENTIFIER(?) ADD PARTITION (load_id = ?)", [self.name, load_id])
 
-    def _give_way(self, orders: DataFrame, load_id: str, rival_rows: DataFrame) -> None:
+    def _give_way(self, load_id: str, schema: StructType, rivals: set[str]) -> None:
         """Take the orders that other loads have added since out of the staged rows."""
-        staged = self.spark.read.schema(orders.schema).parquet(self._folder(load_id))
-        if not staged.join(rival_rows, "order_id", "semi").isEmpty():
-            with scratch_folder(self.spark, "unclaimed") as scratch:
-                self._stage(write_parquet(new_keys_only(staged, rival_rows), scratch), load_id)
-
-    @contextmanager
-    def _lock(self, load_id: str) -> Iterator[None]:
-        """Keep other writers, in any application, out by holding a view that only one can create.
-
-        The view names its holder, so the retry of a load that died takes its own lock over.
-        """
-        lock, deadline, pause = f"{self.name}_lock", time.monotonic() + _LOCK_WAIT_SECONDS, 0.02
-        while (holder := self._try_lock(lock, load_id)) != load_id:
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"load {holder} holds {self.name}: retry that load, or drop the view {lock}")
-            time.sleep(pause := min(pause * 1.5, 5))
-        try:
-            yield
-        finally:
-            self.spark.sql("DROP VIEW IDENTIFIER(?)", [lock])
-
-    def _try_lock(self, lock: str, load_id: str) -> str | None:
-        """The load that holds the lock after an attempt to take it; none if it just changed hands."""
-        try:
-            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {lock} COMMENT '{checked_name(load_id)}' AS SELECT 1 AS held")
-            return self.spark.catalog.getTable(lock).description
-        except AnalysisException as error:
-            if error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
-                raise
-            return None
+        staged, taken = self.spark.read.schema(schema).parquet(self._folder(load_id)), self.read(*rivals)
+        with scratch_folder(self.spark, "contested") as scratch:
+            lost = write_parquet(staged.select("order_id").join(taken, "order_id", "semi"), f"{scratch}/lost")
+            if not lost.isEmpty():
+                self._stage(write_parquet(staged.join(lost, "order_id", "anti"), f"{scratch}/kept"), load_id)
 
 
 def clustered_write(

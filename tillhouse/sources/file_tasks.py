@@ -90,7 +90,7 @@ def read_pieces(batches: Batches, root: str, columns: Sequence[str]) -> Iterator
         with store.open_input_file(posixpath.join(base, piece["source_file"])) as file:
             found = decoders[piece["format"]](file, piece, columns)
         text = {name: _as_text(found, name) for name in columns}
-        origin = {name: pa.repeat(pa.scalar(piece[name], pa.string()), len(found)) for name in ("source_file", "format")}
+        origin = {name: pa.repeat(piece[name], len(found)) for name in ("source_file", "format")}
         return pa.table(text | origin)
 
     yield from _in_even_batches(decode(piece) for batch in batches for piece in batch.to_pylist())

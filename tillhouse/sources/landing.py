@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RAW_ZONE, has_supported_suffix, mebibytes, suffix
+from tillhouse.runtime import folders
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import RAW_SCHEMA, SALES_COLUMNS
-from tillhouse.sources import file_tasks, folders
-from tillhouse.sources.workspace import materialize
+from tillhouse.sources import file_tasks
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
@@ -30,6 +31,12 @@ _FAN_OUT_LEVELS = 2
 _OPEN_COST_BYTES = 16 * 2**10
 
 
+def require_landing_folder(spark: SparkSession, root: str) -> None:
+    """Raise unless `root` has a raw zone. To a scan, a mistyped path looks like a day without uploads."""
+    if not folders.exists(spark, f"{root}/{RAW_ZONE}"):
+        raise FileNotFoundError(f"{root} has no {RAW_ZONE} zone")
+
+
 def file_manifest(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
     """The supported files under `root/zone`, at any depth, without reading any of them.
 

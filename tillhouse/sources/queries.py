@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets.sandbox import Sandbox
+from tillhouse.datasets.tables import RUN_TIME, read_table
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.measures import total
-from tillhouse.sources import landing
+from tillhouse.operators.cleaning import clean_each_file
+from tillhouse.operators.profiling import quality_report
+from tillhouse.runtime.workspace import materialize
+from tillhouse.sources import documents, fact_table, landing, snapshots
 from tillhouse.sources.database import control_totals, embedded_database, jdbc_append, jdbc_scan
-from tillhouse.sources.dataset import read_table
-from tillhouse.sources.sandbox import Sandbox
-from tillhouse.sources.snapshots import compact_snapshots
-from tillhouse.sources.workspace import materialize
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +31,39 @@ def multi_format_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.multi_format_scan(spark, Sandbox(spark).unpack_landing_files(data_dir))
 
 
+def parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw file's cleaned orders, as read back from the snapshot of their run."""
+    processed = clean_each_file(read_table(spark, data_dir, "raw_sales"), RUN_TIME)
+    return snapshots.parquet_snapshot(processed, Sandbox(spark).root, RUN_TIME)
+
+
+def fact_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new fact table after the stored orders are appended to it in two loads."""
+    sandbox = Sandbox(spark)
+    name, (older, newer) = sandbox.table_name(), _two_loads(read_table(spark, data_dir, "sales_fact"))
+    fact_table.fact_table_load(older, name, sandbox.root, "older", reset=True)
+    return fact_table.fact_table_load(newer, name, sandbox.root, "newer").read()
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders, as read back from a table distributed by customer and sorted by date."""
+    table = Sandbox(spark).empty_fact_table(buckets=spark.sparkContext.defaultParallelism)
+    table.append(read_table(spark, data_dir, "sales_fact"), "history")
+    return table.read()
+
+
+def quality_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key that each raw file's report is stored under, and what the gate will find there."""
+    reports = quality_report(read_table(spark, data_dir, "raw_sales"), RUN_TIME)
+    stored = documents.quality_report_sink(reports, Sandbox(spark).root)
+    return stored.select("file_name", "report_key", "validation_status", "stats.total_rows")
+
+
 def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the fact rows after two appends to an embedded SQL database."""
     fact = read_table(spark, data_dir, "sales_fact")
-    is_older = F.col("order_date") < date(2024, 1, 1)
     with embedded_database(spark) as database:
-        for load in (fact.where(is_older), fact.where(~is_older)):
+        for load in _two_loads(fact):
             jdbc_append(load, database, "sales_fact")
         # Stray dates would stretch the ranges, so they are cut between the outer percentiles.
         low, high = fact.select(*(F.percentile_approx("order_date", share) for share in (0.01, 0.99))).first()
@@ -46,11 +74,12 @@ def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions of the table that results from compacting one snapshot folder per load month."""
     sandbox = Sandbox(spark)
-    snapshots = f"{sandbox.root}/snapshots"
-    fact = read_table(spark, data_dir, "sales_fact")
-    fact.withColumn("loaded", F.trunc(utc_date("processed_timestamp"), "month")).write.parquet(snapshots, partitionBy="loaded")
+    folders = f"{sandbox.root}/snapshots"
+    load_month = F.trunc(utc_date("processed_timestamp"), "month")
+    fact = read_table(spark, data_dir, "sales_fact").withColumn("loaded", load_month)
+    fact.hint("rebalance", "loaded").write.parquet(folders, partitionBy="loaded")
     return (
-        compact_snapshots(spark, snapshots, sandbox.table_name("sales_by_month"), sandbox.root)
+        snapshots.compact_snapshots(spark, folders, sandbox.table_name("sales_by_month"), sandbox.root)
         .select("*", "_metadata.file_name")
         .groupBy("order_year", "order_month")
         .agg(
@@ -61,3 +90,9 @@ def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("file_name").alias("file_count"),
         )
     )
+
+
+def _two_loads(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders before 2024, and all the others."""
+    is_older = F.col("order_date") < date(2024, 1, 1)
+    return fact.where(is_older), fact.where(~is_older)

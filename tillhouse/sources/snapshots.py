@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.folders import qualified, write_parquet
+from tillhouse.runtime.workspace import unique_name
 from tillhouse.schemas import FACT_SCHEMA
-from tillhouse.sources.folders import qualified, write_parquet
-from tillhouse.sources.workspace import unique_name
 
 ROWS_PER_FILE = 5_000_000
 
@@ -39,7 +39,8 @@ def compact_snapshots(
     )
     location = f"{table_root}/{unique_name('compacted')}"
     months = ("order_year", "order_month")
-    rows.hint("rebalance", *months).write.partitionBy(*months).option("maxRecordsPerFile", rows_per_file).parquet(location)
+    writer = rows.hint("rebalance", *months).write.partitionBy(*months)
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(location)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
     spark.sql(
         f"CREATE TABLE IDENTIFIER(?) ({rows.schema.toNullable().toDDL()}) USING parquet "

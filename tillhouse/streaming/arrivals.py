@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import HOUR_SECONDS
 from tillhouse.operators.notifications import announced_uploads, load_requests
-from tillhouse.sources.folders import finished_folders, write_parquet
+from tillhouse.runtime.folders import finished_folders, write_marked
 from tillhouse.sources.summary_table import SummaryTable
 from tillhouse.streaming.batches import for_each_batch
 from tillhouse.streaming.state import first_arrivals
@@ -25,7 +25,7 @@ def stream_load_requests(events: DataFrame, root: str, every: str | None = None)
     """Append a load request for each announced upload, once however often and late it is redelivered."""
 
     def append(uploads: DataFrame, batch: int) -> None:
-        load_requests(uploads).write.parquet(f"{root}/load_requests/{batch}", "overwrite")
+        write_marked(load_requests(uploads), f"{root}/load_requests/{batch}")
 
     return for_each_batch(first_arrivals(announced_uploads(events)), append, f"{root}/checkpoint", every)
 
@@ -50,10 +50,9 @@ def stream_launch_delay(
 
     def match(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
-        new = write_parquet(rows, f"{root}/sightings/{batch}", "overwrite")
-        touched = _read_batches(spark, f"{root}/sightings", rows.schema).join(
-            new.select("object_key").distinct(), "object_key", "semi"
-        )
+        write_marked(rows, f"{root}/sightings/{batch}")
+        new_keys = spark.read.schema("object_key string").parquet(f"{root}/sightings/{batch}").distinct()
+        touched = _read_batches(spark, f"{root}/sightings", rows.schema).join(new_keys, "object_key", "semi")
         _launches(spark, root).upsert(_first_runs(touched.distinct(), patience), batch)
 
     sightings = announcements.unionByName(starts, allowMissingColumns=True)

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets.sandbox import Sandbox
+from tillhouse.datasets.tables import RUN_TIME, read_table, read_tables
 from tillhouse.plans.runs import LEDGER
-from tillhouse.sources.dataset import RUN_TIME, read_table, read_tables
 from tillhouse.sources.landing import write_objects
-from tillhouse.sources.sandbox import Sandbox
 from tillhouse.streaming import arrivals, ingest, summaries
 from tillhouse.streaming.replay import INSTALMENTS, in_any_order, in_order_of, replay
 
@@ -55,21 +55,25 @@ def stream_launch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current alert for each file with duplicate orders or invalid amounts."""
     root = Sandbox(spark).root
-    replay(partial(summaries.stream_quality_alerts, root=root), in_any_order(read_table(spark, data_dir, "raw_sales")))
+    raw = read_table(spark, data_dir, "raw_sales").select("source_file", "order_id", "sales_amount")
+    replay(partial(summaries.stream_quality_alerts, root=root), in_any_order(raw))
     return summaries.read_quality_alerts(spark, root)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live revenue, orders and distinct customers by month and region."""
     root = Sandbox(spark).root
-    replay(partial(summaries.stream_monthly_revenue, root=root), in_any_order(read_table(spark, data_dir, "sales_fact")))
+    columns = ("year", "month", "region", "customer_id", "sales_amount", "revenue")
+    fact = read_table(spark, data_dir, "sales_fact").select(*columns)
+    replay(partial(summaries.stream_monthly_revenue, root=root), in_any_order(fact))
     return summaries.read_monthly_revenue(spark, root)
 
 
 def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's live value segment, and when they first reached the higher ones."""
     root = Sandbox(spark).root
-    loads = in_order_of(read_table(spark, data_dir, "sales_fact"), summaries.load_time())
+    columns = ("customer_id", "order_date", "revenue", "processed_timestamp")
+    loads = in_order_of(read_table(spark, data_dir, "sales_fact").select(*columns), summaries.load_time())
     replay(partial(summaries.stream_customer_segments, root=root), loads)
     return summaries.read_customer_segments(spark, root)
 

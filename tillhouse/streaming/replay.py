@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.folders import move_folder
-from tillhouse.sources.workspace import scratch_folder
+from tillhouse.runtime.folders import move_folder
+from tillhouse.runtime.workspace import scratch_folder
 from tillhouse.streaming.batches import watch_parquet
 
 INSTALMENTS = 3

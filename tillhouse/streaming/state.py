@@ -37,8 +37,12 @@ def upsert_totals(table: SummaryTable, updates: DataFrame, batch: int) -> None:
     )
     with computed_once(changed):
         earlier = table.read(matching=changed).select(*table.keys, "members")
-        current = changed.unionByName(earlier, allowMissingColumns=True).groupBy(*table.keys)
-        table.upsert(current.agg(F.sum("members").alias("members"), *(F.max(name).alias(name) for name in totals)), batch)
+        current = (
+            changed.unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*table.keys)
+            .agg(F.sum("members").alias("members"), *(F.max(name).alias(name) for name in totals))
+        )
+        table.upsert(current, batch)
 
 
 def _aggregate(stream: DataFrame, keys: Sequence[Column | str], *totals: Column) -> DataFrame:

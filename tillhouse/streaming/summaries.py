@@ -21,7 +21,8 @@ _TABLES = {
     "alerts": ("source_file string", "duplicate_orders bigint, invalid_amounts bigint, subject string, message string"),
     "monthly_revenue": (
         "year int, month int, region string",
-        "total_orders bigint, total_revenue decimal(22,2), amount_sum decimal(22,2), amount_count bigint, members bigint",
+        "total_orders bigint, total_revenue decimal(22,2), amount_sum decimal(22,2), amount_count bigint, "
+        "members bigint",
     ),
     "customers": (
         "customer_id string",
@@ -51,7 +52,8 @@ def stream_quality_alerts(raw: DataFrame, root: str, every: str | None = None) -
         }
         alerts.upsert(files.where(F.col("validation_status") == WARNING).withColumns(text), batch)
 
-    updates = totals_and_members(raw, totals.keys, "order_id", F.count("*").alias("total_rows"), count_invalid_amounts())
+    counts = (F.count("*").alias("total_rows"), count_invalid_amounts())
+    updates = totals_and_members(raw, totals.keys, "order_id", *counts)
     return for_each_batch(updates, upsert, f"{root}/checkpoint", every)
 
 
@@ -148,4 +150,5 @@ def read_load_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def _table(spark: SparkSession, root: str, name: str) -> SummaryTable:
     keys, columns = _TABLES[name]
-    return SummaryTable(spark, f"{root}/{name}", StructType.fromDDL(keys).names, StructType.fromDDL(f"{keys}, {columns}"))
+    schema = StructType.fromDDL(f"{keys}, {columns}")
+    return SummaryTable(spark, f"{root}/{name}", StructType.fromDDL(keys).names, schema)
