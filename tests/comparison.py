@@ -32,6 +32,11 @@ def rows_of(result: DataFrame | pa.Table, ordered: bool = False) -> list[tuple]:
     return rows if ordered else sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    """One column's values, sorted."""
+    return [value for (value,) in rows_of(result.select(column))]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
     """Names, types and rows must be equal; doubles may differ by their order of summation."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

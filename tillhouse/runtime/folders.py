@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -14,10 +15,20 @@ def checked_name(name: str) -> str:
     return name
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take its brackets and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The rows in exactly these folders; none if no folder is named."""
+    return spark.read.schema(schema).parquet(*map(literal, paths))
+
+
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows and return them as read back, so that later steps do not recompute them."""
     rows.write.mode(mode).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -41,7 +52,7 @@ def write_marked(rows: DataFrame, path: str) -> None:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in `parent` that `write_marked` has completed."""
-    file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
+    file_system, markers = locate(spark, f"{literal(parent)}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
 

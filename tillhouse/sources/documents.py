@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.keys import report_key
+from tillhouse.runtime.folders import literal
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -10,7 +11,8 @@ _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 def write_documents(documents: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Store the rows as JSON, null fields included, and return them as read back."""
     documents.write.options(**_TIMESTAMPS, ignoreNullFields=False).json(path, mode)
-    return documents.sparkSession.read.schema(documents.schema).options(**_TIMESTAMPS, mode="FAILFAST").json(path)
+    reader = documents.sparkSession.read.schema(documents.schema)
+    return reader.options(**_TIMESTAMPS, mode="FAILFAST").json(literal(path))
 
 
 def quality_report_sink(reports: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

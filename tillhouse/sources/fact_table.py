@@ -14,6 +14,7 @@ from tillhouse.runtime.folders import (
     finished_folders,
     make_folder,
     qualified,
+    read_parquet,
     write_marked,
     write_parquet,
 )
@@ -65,7 +66,7 @@ class FactTable:
 
     def written_by(self, load_id: str, *notes: str) -> DataFrame:
         """The rows that a load wrote, read from its files. `notes` declare its further columns."""
-        return self.spark.read.schema(", ".join([FACT_SCHEMA, *notes])).parquet(self._folder(load_id))
+        return read_parquet(self.spark, ", ".join([FACT_SCHEMA, *notes]), self._folder(load_id))
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows as they are, unless this load has been added before.
@@ -109,7 +110,7 @@ class FactTable:
             others = self.with_load_ids().where(F.col("load_id") != load_id).select("order_id", "load_id")
             if load_id not in finished_folders(self.spark, journal):
                 write_marked(stored_among(others, self.written_by(load_id)), f"{journal}/{load_id}")
-            replaced = self.spark.read.schema(others.schema).parquet(f"{journal}/{load_id}")
+            replaced = read_parquet(self.spark, others.schema, f"{journal}/{load_id}")
             self._remove(replaced)
         return replaced
 
@@ -149,7 +150,7 @@ class FactTable:
 
     def _give_way(self, load_id: str, schema: StructType, rivals: set[str]) -> None:
         """Take the orders that other loads have added since out of the staged rows."""
-        staged, taken = self.spark.read.schema(schema).parquet(self._folder(load_id)), self.read(*rivals)
+        staged, taken = read_parquet(self.spark, schema, self._folder(load_id)), self.read(*rivals)
         with scratch_folder(self.spark, "contested") as scratch:
             lost = write_parquet(staged.select("order_id").join(taken, "order_id", "semi"), f"{scratch}/lost")
             if not lost.isEmpty():

@@ -9,6 +9,7 @@ import json
 import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -73,12 +74,15 @@ def count_quotes(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = []
         for piece in batch.to_pylist():
-            with store.open_input_file(posixpath.join(base, piece["source_file"])) as file:
-                counts.append(file.read_at(piece["end"] - piece["start"], piece["start"]).count(b'"'))
+            text = b""
+            # `read_pieces` decides what a missing file means.
+            with suppress(FileNotFoundError), store.open_input_file(posixpath.join(base, piece["source_file"])) as file:
+                text = file.read_at(piece["end"] - piece["start"], piece["start"])
+            counts.append(text.count(b'"'))
         yield batch.append_column("quotes", pa.array(counts, pa.int64()))
 
 
-def read_pieces(batches: Batches, root: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def read_pieces(batches: Batches, root: str, columns: Sequence[str], missing_ok: bool) -> Iterator[pa.RecordBatch]:
     """Decode pieces of files into `columns`, as text, with their `source_file` and `format`.
 
     Bad content gives no rows. A failure of the store fails the task, which Spark then retries.
@@ -87,8 +91,13 @@ def read_pieces(batches: Batches, root: str, columns: Sequence[str]) -> Iterator
     decoders = {"csv": _decode_csv, "json": _decode_json, "parquet": _decode_parquet}
 
     def decode(piece: dict) -> pa.Table:
-        with store.open_input_file(posixpath.join(base, piece["source_file"])) as file:
-            found = decoders[piece["format"]](file, piece, columns)
+        try:
+            with store.open_input_file(posixpath.join(base, piece["source_file"])) as file:
+                found = decoders[piece["format"]](file, piece, columns)
+        except FileNotFoundError:
+            if not missing_ok:
+                raise
+            found = pa.table({})
         text = {name: _as_text(found, name) for name in columns}
         origin = {name: pa.repeat(piece[name], len(found)) for name in ("source_file", "format")}
         return pa.table(text | origin)

@@ -11,10 +11,11 @@ import posixpath
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RAW_ZONE, has_supported_suffix, mebibytes, suffix
+from tillhouse.functions.measures import or_zero
 from tillhouse.runtime import folders
 from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import RAW_SCHEMA, SALES_COLUMNS
@@ -22,7 +23,9 @@ from tillhouse.sources import file_tasks
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
+# The most that a task decodes at once, and what it is given in all.
 PIECE_BYTES = 64 * 2**20
+_TASK_BYTES = 4 * PIECE_BYTES
 
 _LISTING_SCHEMA = "source_file string, size_bytes bigint, modified_at timestamp"
 # Folder levels (upload day, then feed) that are dealt out to tasks before each lists to the bottom.
@@ -65,47 +68,42 @@ def file_manifest(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataF
     )
 
 
-def read_files(manifest: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_files(manifest: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, missing_ok: bool = False) -> DataFrame:
     """The records of the manifest's files as text: the sales columns, `source_file` and `format`.
 
     Columns bind by name within each file. Missing ones are null and unknown ones are ignored.
-    A JSON line that is no well-formed object and an unreadable Parquet file give no rows.
+    A JSON line that is no well-formed object and an unreadable Parquet file give no rows. A file
+    that has gone is an error, unless `missing_ok`. The manifest is read more than once, so it
+    should be a stored one.
     """
     spark = manifest.sparkSession
     root = folders.qualified(spark, root)
-    sizes = Observation()
-    files = (
-        manifest.select("source_file", "format", "size_bytes")
-        .where("size_bytes > 0")
-        .observe(
-            sizes,
-            F.expr("coalesce(max(size_bytes), 0) AS largest"),
-            F.expr(f"coalesce(sum(size_bytes + {_OPEN_COST_BYTES}), 0) AS work"),
-        )
-    )
-    pieces = _cut_into_pieces(materialize(files, "manifest"), piece_bytes)
-    if sizes.get["largest"] > piece_bytes:
-        pieces = _locate_quotes(pieces, root, piece_bytes)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sizes.get["work"] / (4 * PIECE_BYTES)))
-    return pieces.repartition(tasks, "source_file", "start").mapInArrow(
-        partial(file_tasks.read_pieces, root=root, columns=SALES_COLUMNS), f"{RAW_SCHEMA}, format string"
-    )
+    files = manifest.select("source_file", "format", "size_bytes").where("size_bytes > 0")
+    cost = F.col("size_bytes") + _OPEN_COST_BYTES
+    largest, work = files.select(or_zero(F.max("size_bytes")), or_zero(F.sum(cost))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
+    pieces = _cut_into_pieces(files, piece_bytes)
+    if largest > piece_bytes:
+        pieces = _locate_quotes(pieces, root, piece_bytes, tasks)
+    read = partial(file_tasks.read_pieces, root=root, columns=SALES_COLUMNS, missing_ok=missing_ok)
+    return pieces.repartition(tasks, "source_file", "start").mapInArrow(read, f"{RAW_SCHEMA}, format string")
 
 
 def csv_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
     """The raw rows of the CSV files in a landing folder."""
-    return read_files(file_manifest(spark, root, zone).where("format = 'csv'"), root).drop("format")
+    manifest = materialize(file_manifest(spark, root, zone).where("format = 'csv'"), "manifest")
+    return read_files(manifest, root).drop("format")
 
 
 def multi_format_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
     """The raw rows of the CSV, JSON Lines and Parquet files in a landing folder."""
-    return read_files(file_manifest(spark, root, zone), root)
+    return read_files(materialize(file_manifest(spark, root, zone), "manifest"), root)
 
 
 def read_raw(spark: SparkSession, path: str, input_format: str = "csv") -> DataFrame:
     """Raw rows from a CSV file or a folder of them (`csv`), or from a table of raw rows (`parquet`)."""
     if input_format == "parquet":
-        return spark.read.schema(RAW_SCHEMA).parquet(path)
+        return folders.read_parquet(spark, RAW_SCHEMA, path)
     if input_format != "csv":
         raise ValueError(f"unknown input format {input_format!r}")
     if not folders.exists(spark, path):
@@ -136,7 +134,7 @@ def _cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     )
 
 
-def _locate_quotes(pieces: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+def _locate_quotes(pieces: DataFrame, root: str, piece_bytes: int, tasks: int) -> DataFrame:
     """Mark the edges of CSV pieces that fall inside a quoted field, where a line break is data.
 
     An edge does so if an odd number of quotes precedes it, so files of several pieces are read
@@ -147,7 +145,7 @@ def _locate_quotes(pieces: DataFrame, root: str, piece_bytes: int) -> DataFrame:
     quotes_so_far = F.sum("quotes").over(Window.partitionBy("source_file").orderBy("start"))
     return (
         pieces.where(is_split_csv)
-        .repartition(pieces.sparkSession.sparkContext.defaultParallelism, "source_file", "start")
+        .repartition(tasks, "source_file", "start")
         .mapInArrow(partial(file_tasks.count_quotes, root=root), with_quotes)
         .withColumns({"quoted_start": (quotes_so_far - F.col("quotes")) % 2 == 1, "quoted_end": quotes_so_far % 2 == 1})
         .drop("quotes")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import HOUR_SECONDS
 from tillhouse.operators.notifications import announced_uploads, load_requests
-from tillhouse.runtime.folders import finished_folders, write_marked
+from tillhouse.runtime.folders import finished_folders, read_parquet, write_marked
 from tillhouse.sources.summary_table import SummaryTable
 from tillhouse.streaming.batches import for_each_batch
 from tillhouse.streaming.state import first_arrivals
@@ -51,7 +51,7 @@ def stream_launch_delay(
     def match(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
         write_marked(rows, f"{root}/sightings/{batch}")
-        new_keys = spark.read.schema("object_key string").parquet(f"{root}/sightings/{batch}").distinct()
+        new_keys = read_parquet(spark, "object_key string", f"{root}/sightings/{batch}").distinct()
         touched = _read_batches(spark, f"{root}/sightings", rows.schema).join(new_keys, "object_key", "semi")
         _launches(spark, root).upsert(_first_runs(touched.distinct(), patience), batch)
 
@@ -103,4 +103,4 @@ def _launches(spark: SparkSession, root: str) -> SummaryTable:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*(f"{path}/{batch}" for batch in finished_folders(spark, path)))
+    return read_parquet(spark, schema, *(f"{path}/{batch}" for batch in finished_folders(spark, path)))
