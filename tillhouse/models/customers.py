@@ -19,6 +19,10 @@ from tillhouse.runtime.workspace import materialize
 # The half-lives, in days, with which past orders are counted as evidence of a buying habit.
 _HALF_LIVES = (30, 120, 480)
 _HABITS = [f"orders_halved_every_{days}" for days in _HALF_LIVES]
+# Signs of having lapsed: the orders that a customer's earlier pace would have brought since their
+# last one, and a silence that goes on counting for up to two years.
+_MISSED_ORDERS = "(frequency - 1) * recency_days / (tenure_days - recency_days + 30)"
+_LONG_SILENCE = "sqrt(least(recency_days, 730))"
 
 
 def customer_clusters(fact: DataFrame, as_of: date | None = None, k: int = 5, starts: int = 3) -> DataFrame:
@@ -32,8 +36,9 @@ def customer_clusters(fact: DataFrame, as_of: date | None = None, k: int = 5, st
         return customers.withColumn("cluster_id", F.lit(0))
     logs = customers.withColumn("logs", array_to_vector(F.array(*_logs("recency_days", "frequency", "monetary_value"))))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)
-    learners = [KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id") for seed in range(starts)]
-    models = run_together(fact.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    # The default, block-wise solver fails if there are fewer distinct points than clusters.
+    learner = partial(KMeans, k=k, maxIter=50, tol=0.01, solver="row", predictionCol="cluster_id")
+    models = run_together(fact.sparkSession, *(partial(learner(seed=seed).fit, points) for seed in range(starts)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("logs", "features")
 
 
@@ -47,7 +52,7 @@ def repeat_purchase_model(fact: DataFrame, cutoff: date) -> DataFrame:
     customers, buyers = earlier.select(F.count("*"), F.count_if(bought)).first()
     probability = F.lit((buyers + 1) / (customers + 2))
     if 0 < buyers < customers:
-        signals = _logs("recency_days", "frequency", "tenure_days", *_HABITS)
+        signals = [*_logs("frequency", _HABITS[1], _MISSED_ORDERS), F.expr(_LONG_SILENCE)]
         training = earlier.withColumn("label", bought.cast("double"))
         probability = 1 / (1 + F.exp(-_fit_linear(LogisticRegression(regParam=1e-3, tol=1e-4), training, signals)))
     return present.select(

@@ -42,12 +42,15 @@ class FactTable:
         """
         if reset:
             spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-        layout = f"CLUSTERED BY (customer_id) SORTED BY (order_date) INTO {buckets:d} BUCKETS" if buckets else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({FACT_SCHEMA}) USING parquet "
-            f"PARTITIONED BY (load_id string) {layout} LOCATION ?",
-            [name, qualified(spark, f"{root}/{unique_name('fact')}")],
-        )
+        if not spark.catalog.tableExists(name):
+            layout = f"CLUSTERED BY (customer_id) SORTED BY (order_date) INTO {buckets:d} BUCKETS" if buckets else ""
+            location = qualified(spark, f"{root}/{unique_name('fact')}")
+            make_folder(spark, location)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({FACT_SCHEMA}) USING parquet "
+                f"PARTITIONED BY (load_id string) {layout} LOCATION ?",
+                [name, location],
+            )
         return cls(spark, name)
 
     def read(self, *loads: str) -> DataFrame:
