@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import write_awkward_dataset
 from tillhouse.datasets.sandbox import Sandbox
+from tillhouse.operators import lookups
 from tillhouse.runtime.session import session_builder
 
 
@@ -14,7 +15,7 @@ from tillhouse.runtime.session import session_builder
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -86,6 +87,7 @@ def crash_once(monkeypatch):
 
 
 @pytest.fixture
-def as_at_scale(configure) -> None:
+def as_at_scale(configure, monkeypatch) -> None:
     """Plan as for large inputs: nothing is small enough to broadcast or to gather in one task."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)

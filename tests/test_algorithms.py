@@ -1,4 +1,4 @@
-"""Blocked windows, graphs and basket counts against direct computations in Python."""
+"""Blocked windows, lookups, graphs and basket counts against direct computations."""
 
 import random
 from collections import Counter
@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import fact_frame, order
-from tests.comparison import rows_of, run_sql
+from tests.comparison import assert_same, rows_of, run_sql, values_of
 from tillhouse.analytics.baskets import products_bought_together
 from tillhouse.analytics.queries import product_purchase_rank
 from tillhouse.operators import ordering
 from tillhouse.operators.graphs import connected_components, page_rank
+from tillhouse.operators.lookups import Lookup
 
 
 def solved_page_rank(nodes: list, weights: Counter) -> dict:
@@ -55,6 +56,22 @@ def test_value_positions_are_those_of_a_sorted_list(spark):
     assert rows_of(positions) == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("size_bytes", [0, 2**40], ids=["broadcast", "salted"])
+def test_a_lookup_gives_the_rows_of_a_plain_join(spark, how, size_bytes):
+    rows = spark.range(3000).selectExpr("id", "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN id END AS key")
+    table = spark.range(0, 2000, 2).selectExpr("id AS key", "explode(array('a', 'b')) AS label")
+    assert_same(Lookup(table, size_bytes).join(rows, "key", how), rows.join(table, "key", how))
+
+
+def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark, as_at_scale):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    lookup = Lookup.store(spark.range(30_000).toDF("key"))
+    assert lookup.size_bytes > 30_000 * 8
+    tasks = lookup.join(rows, "key").select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(values_of(tasks, "count")) < 30_000 / 5
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(300), 300)
     star = [(leaf, 1050) for leaf in range(1000, 1050)]

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import NOON, csv_bytes, fact_frame, frame, notification, order, raw_frame, sale, upload
 from tests.comparison import assert_same, rows_of, values_of
@@ -61,6 +62,18 @@ def test_a_gated_load_accounts_for_every_row_wherever_it_was_stopped(spark, sand
     assert jobs == ["data-quality-check", "etl-sales-data", "etl-sales-data"]
 
 
+def test_a_load_survives_tasks_that_fail_after_giving_out_their_rows(spark, sandbox, table):
+    def fail_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged loss of a task")
+
+    raw = raw_frame(spark, *FILES)
+    ledger = ingest.gated_ingest(raw.mapInArrow(fail_on_the_first_attempt, raw.schema), table, sandbox.root)
+    assert rows_of(ledger.select("raw_rows", "quarantined", "loaded")) == [(2, 0, 1), (3, 3, 0), (4, 0, 1)]
+    assert [stored(spark, sandbox.root, zone).count() for zone in (runs.QUARANTINED, runs.SNAPSHOTS)] == [3, 5]
+
+
 def test_without_the_gate_a_file_with_issues_is_deduplicated_and_loaded(spark, sandbox, table):
     ledger = ingest.gated_ingest(raw_frame(spark, *FILES), table, sandbox.root, gate=False)
     assert rows_of(ledger)[0] == ("raw/a.csv", "WARNING", "etl", 3, 0, 0, 1, 0, 0, 2, Decimal(72))

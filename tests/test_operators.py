@@ -9,7 +9,7 @@ import pytest
 from tests.builders import NOON, fact_frame, frame, notification, order, raw_frame, sale
 from tests.comparison import rows_of, values_of
 from tillhouse.functions.parsing import to_number
-from tillhouse.operators import cleaning, constraints, notifications, primary_key, profiling, routing, tracking
+from tillhouse.operators import cleaning, constraints, lookups, notifications, primary_key, profiling, routing, tracking
 
 
 def test_unusable_rows_leave_before_duplicates_are_chosen(spark):
@@ -71,10 +71,11 @@ def test_callers_can_bring_their_own_rules(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
-def test_a_new_order_comes_from_the_first_file_that_offers_it(spark, broadcast_bytes):
+def test_a_new_order_comes_from_the_first_file_that_offers_it(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     offers = raw_frame(spark, sale("old"), sale("new", "raw/c.csv"), sale("new", "raw/b.csv"))
     fact = fact_frame(spark, order("old"), order("old"), order("other")).select("order_id")
-    stored = primary_key.stored_among(fact, offers, broadcast_bytes)
+    stored = primary_key.stored_among(fact, offers)
     assert rows_of(stored) == [("old",)]
     assert values_of(primary_key.first_new_offers(offers, stored), "source_file") == ["raw/b.csv"]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
+from tillhouse.operators.lookups import Lookup
 from tillhouse.runtime.folders import write_parquet
 from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.workspace import materialize, scratch_folder
@@ -33,17 +34,17 @@ def products_bought_together(
             lambda: write_parquet(items.groupBy("product_id").count(), f"{scratch}/products"),
         )
         support = max(min_baskets, math.ceil(all_baskets / one_basket_in))
-        frequent = write_parquet(products.where(F.col("count") >= support), f"{scratch}/frequent")
+        frequent = Lookup.store(products.where(F.col("count") >= support), f"{scratch}/frequent")
         baskets = (
-            items.join(frequent, "product_id", "semi")
+            frequent.join(items, "product_id", "semi")
             .groupBy(*_BASKET)
             .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
             .where("size(products) > 1")
         )
         pairs = _pair_counts(write_parquet(baskets, f"{scratch}/baskets"), support, large_basket, scratch)
         rules = (
-            pairs.join(frequent.toDF("product_a", "a_baskets"), "product_a")
-            .join(frequent.toDF("product_b", "b_baskets"), "product_b")
+            pairs.join(frequent.table.toDF("product_a", "a_baskets"), "product_a")
+            .join(frequent.table.toDF("product_b", "b_baskets"), "product_b")
             .select(
                 *_PAIR,
                 "pair_baskets",

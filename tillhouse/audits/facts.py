@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, total, total_or_zero
 from tillhouse.operators.constraints import loadable_orders
+from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.ordering import value_positions
 from tillhouse.operators.primary_key import first_loaded_rows, stored_among
-from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import SALES_COLUMNS
 
 # The rules that one row can break by itself, each with the condition that breaks it.
@@ -47,7 +47,7 @@ def fact_integrity_audit(fact: DataFrame) -> DataFrame:
 
 def price_outliers(fact: DataFrame, factor: int = 5, min_rows: int = 5) -> DataFrame:
     """Orders priced more than `factor` times above or below their product's exact median price."""
-    priced = fact.where("unit_price > 0")
+    priced = fact.where("unit_price > 0").select("order_id", "product_id", "unit_price")
     holds_a_middle_row = "first_position <= group_rows DIV 2 + 1 AND last_position >= (group_rows + 1) DIV 2"
     medians = (
         value_positions(priced, ["product_id"], "unit_price")
@@ -57,7 +57,8 @@ def price_outliers(fact: DataFrame, factor: int = 5, min_rows: int = 5) -> DataF
     )
     price, median = F.col("unit_price"), F.col("median_price")
     return (
-        priced.join(medians, "product_id")
+        Lookup.store(medians)
+        .join(priced, "product_id")
         .withColumn("direction", F.when(price > median * factor, "high").when(median > price * factor, "low"))
         .where("direction IS NOT NULL")
         .groupBy("order_id", "product_id", "unit_price", "median_price", "direction")
@@ -70,9 +71,9 @@ def resent_order_changes(raw: DataFrame, fact: DataFrame) -> DataFrame:
     compared = [name for name in SALES_COLUMNS if name != "order_id"]
     changes = (F.expr(f"if(resent.{name} <=> stored.{name}, NULL, '{name}')") for name in compared)
     # Few orders are sent again, so narrow both sides to them before their wide rows are sorted.
-    resent_ids = materialize(stored_among(fact.select("order_id"), raw), "resent")
-    resent = loadable_orders(raw.join(resent_ids, "order_id", "semi"))
-    stored = first_loaded_rows(fact.join(resent_ids, "order_id", "semi"))
+    resent_ids = Lookup.store(stored_among(fact.select("order_id"), raw))
+    resent = loadable_orders(resent_ids.join(raw, "order_id", "semi"))
+    stored = first_loaded_rows(resent_ids.join(fact, "order_id", "semi"))
     return (
         resent.alias("resent")
         .join(stored.alias("stored"), "order_id")

@@ -7,8 +7,10 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.keys import feed
 from tillhouse.functions.measures import or_zero, ratio, total
 from tillhouse.functions.parsing import to_day
+from tillhouse.operators.cleaning import drop_null_keys
 from tillhouse.operators.constraints import loadable_orders
 from tillhouse.operators.graphs import connected_components
+from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.primary_key import new_keys_only
 from tillhouse.operators.profiling import (
@@ -59,18 +61,14 @@ def quarantine_impact(raw: DataFrame, fact: DataFrame) -> DataFrame:
 
     An order withheld in several files counts for the first of them.
     """
-    warned = (F.col("validation_status") == WARNING).alias("diverted")
-    verdicts = quality_verdict(profile_files(raw)).select("source_file", "total_rows", warned).where("diverted")
+    verdicts = quality_verdict(profile_files(raw)).where(F.col("validation_status") == WARNING)
     diverted, offers = run_together(
         raw.sparkSession,
-        lambda: materialize(verdicts, "diverted"),
+        lambda: Lookup.store(verdicts.select("source_file", "total_rows", F.lit(True).alias("diverted"))),
         lambda: materialize(loadable_orders(raw).select("source_file", "order_id", "revenue"), "offers"),
     )
-    best_offers = first_per_key(
-        offers.join(diverted.drop("total_rows"), "source_file", "left"),
-        ["order_id"],
-        [F.asc_nulls_first("diverted"), "source_file"],
-    )
+    accepted_first = [F.asc_nulls_first("diverted"), "source_file"]
+    best_offers = first_per_key(diverted.join(offers, "source_file", "left"), ["order_id"], accepted_first)
     withheld = (
         new_keys_only(best_offers.where("diverted"), fact)
         .groupBy("source_file")
@@ -79,7 +77,7 @@ def quarantine_impact(raw: DataFrame, fact: DataFrame) -> DataFrame:
     loadable = offers.groupBy("source_file").agg(F.count("*").alias("loadable_orders"))
     figures = ("loadable_orders", "withheld_orders", "withheld_revenue")
     return (
-        diverted.join(loadable, "source_file", "left")
+        diverted.table.join(loadable, "source_file", "left")
         .join(withheld, "source_file", "left")
         .select("source_file", "total_rows", *(or_zero(name).alias(name) for name in figures))
     )
@@ -87,9 +85,9 @@ def quarantine_impact(raw: DataFrame, fact: DataFrame) -> DataFrame:
 
 def cross_file_duplicates(raw: DataFrame) -> DataFrame:
     """Orders sent in more than one file, and whether their rows are copies or conflict."""
-    repeated = raw.join(_repeated_orders(raw), "order_id", "semi")
+    repeated = _rows_of_repeated_orders(raw)
     variants = repeated.select(*SALES_COLUMNS).distinct().groupBy("order_id").agg(F.count("*").alias("variants"))
-    spread = _orders_in_several_files(repeated.groupBy("order_id", "source_file").count())
+    spread = _orders_in_several_files(repeated)
     return spread.join(variants, "order_id").withColumn("conflicting", F.col("variants") > 1)
 
 
@@ -99,8 +97,9 @@ def overlapping_file_groups(raw: DataFrame) -> DataFrame:
     The files of an order are each linked to the first of them, not to one another, so a
     placeholder id that many files use adds one link per file.
     """
-    sightings = raw.join(_repeated_orders(raw), "order_id", "semi").groupBy("order_id", "source_file").count()
-    shared = sightings.join(_orders_in_several_files(sightings), "order_id")
+    sightings = drop_null_keys(raw).select("order_id", "source_file")
+    first_files = Lookup.store(_orders_in_several_files(sightings).select("order_id", "first_file"))
+    shared = first_files.join(sightings, "order_id").distinct()
     shares = materialize(shared.groupBy("source_file", "first_file").count(), "shared_orders")
     roots = connected_components(shares.selectExpr("source_file AS node", "first_file AS root").where("node != root"))
     sizes = roots.groupBy(F.col("root").alias("group_file")).agg(F.count("*").alias("others"))
@@ -120,20 +119,21 @@ def overlapping_file_groups(raw: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_orders(raw: DataFrame) -> DataFrame:
-    """The ids on more than one row. They are few, and finding them shuffles nothing but ids."""
-    counts = raw.where("order_id IS NOT NULL").groupBy("order_id").count()
-    return materialize(counts.where("count > 1").select("order_id"), "repeated_orders")
+def _rows_of_repeated_orders(raw: DataFrame) -> DataFrame:
+    """The rows whose id is on another row too. They are few, and finding them shuffles nothing but ids."""
+    keyed = drop_null_keys(raw)
+    repeated = keyed.groupBy("order_id").count().where("count > 1").select("order_id")
+    return Lookup.store(repeated).join(keyed, "order_id", "semi")
 
 
-def _orders_in_several_files(sightings: DataFrame) -> DataFrame:
+def _orders_in_several_files(rows: DataFrame) -> DataFrame:
     return (
-        sightings.groupBy("order_id")
+        rows.groupBy("order_id")
         .agg(
-            F.count("*").alias("file_count"),
-            F.sum("count").alias("row_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.count("*").alias("row_count"),
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
         )
-        .where("file_count > 1")
+        .where("first_file < last_file")
     )

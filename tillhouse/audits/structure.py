@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RAW_ZONE
+from tillhouse.operators.lookups import Lookup
 from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import SALES_COLUMNS
 
@@ -46,9 +47,10 @@ def file_structure_check(objects: DataFrame) -> DataFrame:
         )
     )
     files = materialize(files, "file_structures")
-    originals = files.groupBy("digest").agg(F.min(key).alias("original"))
+    copied = files.groupBy("digest").agg(F.min(key).alias("original"), F.count("*").alias("files")).where("files > 1")
     return (
-        files.join(originals, "digest")
+        Lookup.store(copied.drop("files"))
+        .join(files, "digest", "left")
         .withColumn("copy_of", F.nullif("original", key))
         .drop("digest", "original")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.ordering import look_back, running_sums, with_range_blocks
 from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.workspace import materialize
@@ -23,37 +24,39 @@ def product_recommendations(history: DataFrame, n: int = 10, reach: int = 3, min
     owned = materialize(owned, "owned_products")
     best_sellers, affinities, customers = run_together(
         history.sparkSession,
-        lambda: materialize(_best_sellers(owned), "best_sellers"),
-        lambda: materialize(_affinities(owned, reach, min_share), "affinities"),
-        lambda: materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")), "customers"),
+        lambda: Lookup.store(_best_sellers(owned)),
+        lambda: _affinities(owned, reach, min_share),
+        lambda: Lookup.store(owned.groupBy("customer_id").agg(F.count("*").alias("owned"))),
     )
-
-    related = owned.join(affinities, "product_id").selectExpr("customer_id", "related AS product_id", "affinity")
-    popular = (
-        customers.selectExpr("customer_id", f"owned + {n:d} AS depth")
-        .withColumn("first", F.explode(F.expr(f"sequence(1, depth, {_RANKS_PER_RUN})")))
-        .repartition("customer_id", "first")
-        .withColumn("place", F.explode(F.expr(f"sequence(first, least(depth, first + {_RANKS_PER_RUN - 1}))")))
-        .join(best_sellers, "place")
-        .selectExpr("customer_id", "product_id", "0D AS affinity")
+    popularities = best_sellers.table.selectExpr("product_id AS related", "popularity")
+    related = (
+        Lookup.store(affinities.join(popularities, "related"))
+        .join(customers.join(owned, "customer_id"), "product_id")
+        .selectExpr("customer_id", "related AS product_id", "popularity", "affinity / owned AS affinity")
     )
-    candidates = (
-        related.unionByName(popular)
+    popular = best_sellers.join(_places_to_consider(customers.table, n), "place").withColumn("affinity", F.lit(0.0))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        related.unionByName(popular.drop("place"))
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"), F.count("first_bought").alias("bought"))
+        .agg((F.max("popularity") + F.sum("affinity")).alias("score"), F.count("first_bought").alias("bought"))
         .where("bought = 0")
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        candidates.join(best_sellers, "product_id")
-        .join(customers, "customer_id")
-        .withColumn("score", F.expr("popularity + affinity / owned"))
         .select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score")
         .where(F.col("recommendation_rank") <= n)
     )
 
 
+def _places_to_consider(customers: DataFrame, n: int) -> DataFrame:
+    """Enough places of the best-seller list to hold `n` products that the customer does not own."""
+    return (
+        customers.selectExpr("customer_id", f"owned + {n:d} AS depth")
+        .withColumn("first", F.explode(F.expr(f"sequence(1, depth, {_RANKS_PER_RUN})")))
+        .repartition("customer_id", "first")
+        .selectExpr("customer_id", f"explode(sequence(first, least(depth, first + {_RANKS_PER_RUN - 1}))) AS place")
+    )
+
+
 def _best_sellers(owned: DataFrame) -> DataFrame:
     """Every product's `place` by number of buyers, and its share of all purchases."""
     order = [F.desc("count"), F.asc("product_id")]

@@ -4,28 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY_TOTAL, or_zero, total_or_zero
+from tillhouse.operators.lookups import fits_broadcast, memory_size
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.schemas import FACT_COLUMNS
 
-# The most that a batch's order ids may take up as a broadcast, and what each costs beyond its text.
-BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ID = 64
-
 
 def new_keys_only(batch: DataFrame, fact: DataFrame, key: str = "order_id") -> DataFrame:
     """The rows of the batch whose key the fact table lacks."""
     return batch.join(fact.select(key).distinct(), key, "left_anti").select(*batch.columns)
 
 
-def stored_among(stored: DataFrame, batch: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def stored_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The distinct rows of `stored`, a few columns of the fact table, whose order id is in `batch`.
 
     A load is usually tiny beside the table. The batch's ids are therefore measured first, and if
     they are few enough to broadcast, the table is only scanned. Otherwise both sides shuffle.
     """
     ids = batch.select("order_id")
-    size = ids.select(or_zero(F.sum(F.octet_length("order_id") + _BYTES_PER_ID))).first()[0]
-    if size <= broadcast_bytes:
+    if fits_broadcast(ids.select(memory_size(ids)).first()[0]):
         return stored.join(F.broadcast(ids), "order_id", "semi").distinct()
     return stored.distinct().join(ids.distinct().hint("merge"), "order_id", "semi")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import report_key
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.parsing import is_json_object, to_document
+from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.profiling import PASSED, UNKNOWN
 from tillhouse.schemas import REPORT_SCHEMA
 
@@ -63,14 +64,15 @@ def attach_quality_status(rows: DataFrame, versions: DataFrame, file: str = "sou
     """Add the `validation_status` and `total_rows` of each file's latest stored report.
 
     A missing or corrupt report gives `UNKNOWN` and 0. Reports are reduced to these two values
-    before the join, so Spark broadcasts them while they fit and splits a hot file otherwise.
+    before they meet the rows.
     """
     verdicts = (
         latest_reports(versions)
         .select("report_key", to_document("body", _VERDICT_SCHEMA).alias("report"))
         .select("report_key", "report.validation_status", "report.stats.total_rows")
     )
-    return rows.join(verdicts, report_key(file) == F.col("report_key"), "left").drop("report_key").fillna(_NO_REPORT)
+    judged = Lookup.store(verdicts).join(rows.withColumn("report_key", report_key(file)), "report_key", "left")
+    return judged.drop("report_key").fillna(_NO_REPORT)
 
 
 def route_by_quality(rows: DataFrame, accept: Sequence[str] = (PASSED, UNKNOWN)) -> DataFrame:

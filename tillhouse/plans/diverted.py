@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import or_zero, total
 from tillhouse.operators.cleaning import clean_each_file, usable_rows
 from tillhouse.operators.constraints import check_constraints, conform_to_fact
+from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.profiling import WARNING, profile_files, quality_verdict
 from tillhouse.plans.runs import EXAMINED, FINDINGS, Run
 from tillhouse.runtime.folders import write_parquet
@@ -27,14 +28,14 @@ def check_diverted_files(raw: DataFrame, run: Run) -> DataFrame:
     with scratch_folder(spark, "diverted") as scratch:
         verdicts = quality_verdict(profile_files(raw)).where(F.col("validation_status") == WARNING)
         files = verdicts.select("source_file", "issues", "total_rows", "null_order_id")
-        files = write_parquet(files, f"{scratch}/files")
-        rows = raw.join(files, "source_file", "semi")
+        diverted = Lookup.store(files, f"{scratch}/files")
+        rows = diverted.join(raw, "source_file", "semi")
         orders, repeats = run_together(
             spark,
             lambda: run.store(check_constraints(conform_to_fact(clean_each_file(rows, run.at))), EXAMINED),
             lambda: write_parquet(_repeats(usable_rows(rows)), f"{scratch}/repeats"),
         )
-        return run.store(_findings(files, repeats, orders), FINDINGS)
+        return run.store(_findings(diverted.table, repeats, orders), FINDINGS)
 
 
 def _repeats(rows: DataFrame) -> DataFrame:

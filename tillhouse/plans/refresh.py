@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from tillhouse.analytics.views import monthly_revenue_view
 from tillhouse.functions.dates import days_before
 from tillhouse.functions.measures import ratio, total
-from tillhouse.sources.summary_table import SummaryTable, rows_matching
+from tillhouse.operators.lookups import Lookup
+from tillhouse.runtime.workspace import scratch_folder
+from tillhouse.sources.summary_table import SummaryTable
 
 _MONTHLY_KEYS = ("year", "month", "category")
 _MONTHLY_SCHEMA = """
@@ -33,10 +35,15 @@ def refresh_monthly_revenue(summary: SummaryTable, fact: DataFrame, new_rows: Da
     Exact distinct counts cannot be added up, so the touched groups are recomputed from `fact`,
     which already holds the new rows. The rows of all other groups are not aggregated or written.
     """
-    touched = fact if new_rows is None else rows_matching(fact, new_rows, _MONTHLY_KEYS)
-    created = summary.read().select(F.struct(*_MONTHLY_KEYS).alias("group"), "first_batch")
-    groups = monthly_revenue_view(touched).join(created, F.struct(*_MONTHLY_KEYS) == F.col("group"), "left")
-    summary.upsert(groups.fillna({"first_batch": batch}), batch)
+    # As one struct, the keys match even where some of them are null.
+    group = F.struct(*_MONTHLY_KEYS).alias("group")
+    with scratch_folder(fact.sparkSession, "touched_groups") as scratch:
+        if new_rows is not None:
+            touched = Lookup.store(new_rows.select(group).distinct(), scratch)
+            fact = touched.join(fact.select("*", group), "group", "semi")
+        created = summary.read().select(group, "first_batch")
+        groups = monthly_revenue_view(fact).select("*", group).join(created, "group", "left")
+        summary.upsert(groups.fillna({"first_batch": batch}), batch)
 
 
 def customer_summary(spark: SparkSession, path: str) -> SummaryTable:

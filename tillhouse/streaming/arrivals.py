@@ -31,7 +31,9 @@ def stream_load_requests(events: DataFrame, root: str, every: str | None = None)
 
 
 def read_load_requests(spark: SparkSession, root: str) -> DataFrame:
-    return _read_batches(spark, f"{root}/load_requests", _REQUEST_SCHEMA)
+    """The load requests of all micro-batches that have been stored in full."""
+    path = f"{root}/load_requests"
+    return read_parquet(spark, _REQUEST_SCHEMA, *(f"{path}/{batch}" for batch in finished_folders(spark, path)))
 
 
 def stream_launch_delay(
@@ -39,52 +41,44 @@ def stream_launch_delay(
 ) -> StreamingQuery:
     """Match each announced upload with the first run that starts on it within `patience` seconds.
 
-    An upload counts as missed until its run arrives, and either may come first. Both streams are
-    kept in a table, and each micro-batch matches again the keys that it touches. A stream-stream
+    An upload counts as missed until its run arrives, and either may come first. A stream-stream
     join would pair every event of a key with every run, and could not report the unmatched ones.
+    Instead both streams are kept in time slots as long as the patience, a run also in the slot
+    before its own, and a micro-batch matches again just the slots of a key that it touches.
     """
+    slot = F.floor(F.unix_seconds("at") / patience)
     announcements = announced_uploads(events).selectExpr("object_key", "event_time AS at", "event_id")
-    starts = runs.where("attempt = 0 AND input_file IS NOT NULL").selectExpr(
-        "input_file AS object_key", "started_at AS at", "run_id"
+    starts = (
+        runs.where("attempt = 0 AND input_file IS NOT NULL")
+        .selectExpr("input_file AS object_key", "started_at AS at", "run_id")
+        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
     )
+    both = announcements.withColumn("slot", slot).unionByName(starts, allowMissingColumns=True)
+    sightings = SummaryTable(events.sparkSession, f"{root}/sightings", both.columns, both.schema)
 
     def match(rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
-        write_marked(rows, f"{root}/sightings/{batch}")
-        new_keys = read_parquet(spark, "object_key string", f"{root}/sightings/{batch}").distinct()
-        touched = _read_batches(spark, f"{root}/sightings", rows.schema).join(new_keys, "object_key", "semi")
-        _launches(spark, root).upsert(_first_runs(touched.distinct(), patience), batch)
+        sightings.upsert(rows.distinct(), batch)
+        touched = sightings.changes(batch).select("object_key", "slot")
+        # The span lets Parquet pass over the files of other times.
+        span = touched.select(F.min("slot"), F.max("slot")).first()
+        nearby = sightings.read().where(F.col("slot").between(*span)).join(touched.distinct(), touched.columns, "semi")
+        _launches(events.sparkSession, root).upsert(_first_runs(nearby, patience), batch)
 
-    sightings = announcements.unionByName(starts, allowMissingColumns=True)
-    return for_each_batch(sightings, match, f"{root}/checkpoint", every)
+    return for_each_batch(both, match, f"{root}/checkpoint", every)
 
 
 def read_launch_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Each announced upload with its run and delay, as far as they are known."""
     return _launches(spark, root).read().drop("last_batch")
 
 
 def _first_runs(sightings: DataFrame, patience: int) -> DataFrame:
-    """A forward as-of join from events to runs, in time slots so that a busy key is split.
-
-    A slot is as long as the patience, so a match lies in the event's own slot or is the first run
-    of the next one.
-    """
-    timeline = sightings.withColumns(
-        {
-            "slot": F.floor(F.unix_seconds("at") / patience),
-            "run": F.when(F.col("run_id").isNotNull(), F.struct("at", "run_id")),
-        }
-    )
-    from_next_slot = (
-        timeline.where("run IS NOT NULL")
-        .groupBy("object_key", (F.col("slot") - 1).alias("slot"))
-        .agg(F.min("at").alias("at"), F.min("run").alias("run"))
-    )
+    """A forward as-of join from the events of each key and slot to its runs."""
     from_now_on = Window.partitionBy("object_key", "slot").orderBy(F.desc("at"))
+    start = F.when(F.col("run_id").isNotNull(), F.struct("at", "run_id"))
     delay = (F.unix_micros("run.at") - F.unix_micros("at")) / 1_000_000
     return (
-        timeline.unionByName(from_next_slot, allowMissingColumns=True)
-        .withColumn("run", F.min("run").over(from_now_on))
+        sightings.withColumn("run", F.min(start).over(from_now_on))
         .where("event_id IS NOT NULL")
         .withColumn("run", F.when(delay <= patience, F.col("run")))
         .select(
@@ -100,7 +94,3 @@ def _first_runs(sightings: DataFrame, patience: int) -> DataFrame:
 
 def _launches(spark: SparkSession, root: str) -> SummaryTable:
     return SummaryTable(spark, f"{root}/launches", ["event_id", "object_key"], StructType.fromDDL(_LAUNCH_SCHEMA))
-
-
-def _read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return read_parquet(spark, schema, *(f"{path}/{batch}" for batch in finished_folders(spark, path)))

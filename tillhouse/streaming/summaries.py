@@ -58,6 +58,7 @@ def stream_quality_alerts(raw: DataFrame, root: str, every: str | None = None) -
 
 
 def read_quality_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The current alert of every file with issues."""
     return _table(spark, root, "alerts").read().drop("last_batch")
 
 
@@ -77,6 +78,7 @@ def stream_monthly_revenue(fact: DataFrame, root: str, every: str | None = None)
 
 
 def read_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The current figures of every month and region."""
     table = _table(spark, root, "monthly_revenue")
     return table.read().select(
         *table.keys,
@@ -129,6 +131,7 @@ def stream_customer_segments(fact: DataFrame, root: str, every: str | None = Non
 
 
 def read_customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's current totals and segment."""
     return _table(spark, root, "customers").read().drop("last_batch")
 
 
@@ -145,6 +148,7 @@ def stream_load_metrics(audit: DataFrame, root: str, every: str | None = None) -
 
 
 def read_load_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The current metrics of every hour and job."""
     return _table(spark, root, "hourly_metrics").read().drop("last_batch")
 
 
