@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, write_dataset
+from tests.builders import write_dataset
 from tests.comparison import assert_same, rows_of, run_sql
-from tests.uploads import decoded, uploads
+from tests.uploads import decoded, file_outcomes, run_sql_on_uploads, uploads
 from tillhouse.datasets.catalogue import all_queries
 from tillhouse.datasets.definitions import definition, has_definition
 
@@ -50,16 +50,12 @@ def test_scans_match_plain_decoding(spark, data_dir):
 
 
 def test_landing_ingest_is_a_gated_load_of_the_decoded_files(spark, data_dir):
-    expected = _on_uploads("SELECT * EXCLUDE (source_file) FROM ${gated_orders}", data_dir)
+    expected = run_sql_on_uploads("SELECT * EXCLUDE (source_file) FROM ${gated_orders}", data_dir)
     assert_same(QUERIES["landing_ingest"](spark, data_dir), expected)
 
 
 def test_watching_a_folder_gives_the_ledger_of_one_gated_load(spark, data_dir):
-    ledger = """
-        SELECT source_file, raw_rows AS total_rows, validation_status, route, loaded AS loaded_rows, loaded_revenue
-        FROM ${gated_ingest}
-    """
-    assert_same(QUERIES["stream_gated_ingest"](spark, data_dir), _on_uploads(ledger, data_dir))
+    assert_same(QUERIES["stream_gated_ingest"](spark, data_dir), file_outcomes(data_dir))
 
 
 def test_streamed_files_add_what_one_load_adds(spark, data_dir):
@@ -86,7 +82,3 @@ def test_compaction_keeps_every_row_in_the_month_of_its_order(spark, data_dir):
 def test_query_runs_on_empty_tables(spark, tmp_path, name):
     fixed_rows = {"stage_counts": 4, "fact_integrity_audit": 6, "ingest_restart": 6}
     assert len(rows_of(QUERIES[name](spark, write_dataset(tmp_path)))) == fixed_rows.get(name, 0)
-
-
-def _on_uploads(statement, data_dir):
-    return run_sql(statement, raw_sales=decoded(uploads(data_dir)), sales_fact=arrow_table("sales_fact", []))

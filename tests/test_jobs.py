@@ -62,6 +62,16 @@ def test_a_gated_load_accounts_for_every_row_wherever_it_was_stopped(spark, sand
     assert jobs == ["data-quality-check", "etl-sales-data", "etl-sales-data"]
 
 
+def test_a_retry_after_the_append_describes_what_was_appended(spark, sandbox, table, crash_once):
+    crash_once(FactTable, "_publish", after=True)
+    with pytest.raises(RuntimeError, match="staged crash"):
+        ingest.gated_ingest(raw_frame(spark, sale("A")), table, sandbox.root, "nightly")
+    rewritten = raw_frame(spark, sale("B"), sale("B"))
+    ledger = ingest.gated_ingest(rewritten, table, sandbox.root, "nightly")
+    assert rows_of(ledger.select("validation_status", "raw_rows", "loaded")) == [("PASSED", 1, 1)]
+    assert values_of(stored(spark, sandbox.root, runs.SNAPSHOTS), "order_id") == ["A"]
+
+
 def test_a_load_survives_tasks_that_fail_after_giving_out_their_rows(spark, sandbox, table):
     def fail_on_the_first_attempt(batches):
         yield from batches

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyarrow import parquet
 
 from tests.builders import arrow_table
+from tests.comparison import run_sql
 from tillhouse.datasets.tables import table_path
 
 
@@ -25,6 +26,20 @@ def decoded(files: dict[str, bytes]) -> pa.Table:
     return arrow_table("raw_sales", rows)
 
 
+def run_sql_on_uploads(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement with the decoded uploads as `raw_sales` and an empty `sales_fact`."""
+    return run_sql(statement, raw_sales=decoded(uploads(data_dir)), sales_fact=arrow_table("sales_fact", []))
+
+
+def file_outcomes(data_dir: str) -> pa.Table:
+    """What one gated load of all uploads makes of each."""
+    ledger = """
+        SELECT source_file, raw_rows AS total_rows, validation_status, route, loaded AS loaded_rows, loaded_revenue
+        FROM ${gated_ingest}
+    """
+    return run_sql_on_uploads(ledger, data_dir)
+
+
 def csv_records(content: bytes) -> list[list[str]]:
     text = io.StringIO(content.decode("utf-8-sig", "replace"), newline="")
     return [record for record in csv.reader(text) if record]

@@ -21,6 +21,11 @@ def is_sales_upload(key: str) -> Column:
     return F.col(key).startswith(RAW_ZONE) & has_supported_suffix(key)
 
 
+def is_plain_path(key: str) -> Column:
+    """Whether the key stays inside its folder when used as a path: no segment is empty, `.` or `..`."""
+    return ~F.col(key).rlike(r"(\A|/)\.{0,2}(/|\z)")
+
+
 def suffix(key: str) -> Column:
     """What follows the last dot of the key."""
     return F.substring_index(key, ".", -1)

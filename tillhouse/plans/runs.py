@@ -1,12 +1,13 @@
 """Where a run keeps its outputs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.tracking import metric_points
-from tillhouse.runtime.folders import checked_name, write_parquet
+from tillhouse.runtime.folders import checked_name, is_finished, write_parquet
 from tillhouse.runtime.workspace import unique_name
 from tillhouse.sources.documents import write_documents
 
@@ -21,17 +22,22 @@ METRICS = "metrics"
 EXAMINED = "examined"
 FINDINGS = "findings"
 
+# Writes rows to a folder in a save mode, and returns what the folder then holds.
+Writer = Callable[[DataFrame, str, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Run:
     """One run of a job. It owns the folder `root/<zone>/run=<run_id>` in every zone.
 
-    A retry under the same id rewrites those folders, so no output ever repeats a row.
+    A retry under the same id rewrites those folders, so no output ever repeats a row. Once the run
+    is `committed`, meaning that its orders are in the fact table, the finished ones stay as they are.
     """
 
     root: str
     run_id: str
     at: datetime
+    committed: bool = False
 
     @classmethod
     def start(cls, root: str, run_id: str | None = None, at: datetime | None = None) -> "Run":
@@ -43,12 +49,13 @@ class Run:
         """The run's own folder in a zone."""
         return f"{self.root}/{zone}/run={checked_name(self.run_id)}"
 
-    def store(self, rows: DataFrame, zone: str) -> DataFrame:
-        """Write the run's Parquet output in a zone and return it as read back."""
-        return write_parquet(rows, self.folder(zone), "overwrite")
+    def store(self, rows: DataFrame, zone: str, write: Writer = write_parquet) -> DataFrame:
+        """Write the run's output in a zone and return it as read back."""
+        keep = self.committed and is_finished(rows.sparkSession, self.folder(zone))
+        return write(rows, self.folder(zone), "ignore" if keep else "overwrite")
 
     def track(self, audit: DataFrame) -> DataFrame:
         """Store audit records and their metric points, and return the records as read back."""
-        stored = write_documents(audit, self.folder(AUDIT), "overwrite")
+        stored = self.store(audit, AUDIT, write_documents)
         self.store(metric_points(stored), METRICS)
         return stored

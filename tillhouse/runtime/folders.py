@@ -5,6 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Write options that leave a `_SUCCESS` file, which clusters often turn off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -27,7 +30,7 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows and return them as read back, so that later steps do not recompute them."""
-    rows.write.mode(mode).parquet(path)
+    rows.write.options(**MARK_FINISHED).parquet(path, mode)
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
@@ -42,16 +45,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def write_marked(rows: DataFrame, path: str) -> None:
-    """Write a folder, over any unfinished attempt at it, and mark it for `finished_folders`.
-
-    The marker is asked for explicitly because clusters often turn it off.
-    """
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, "overwrite")
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write with `MARK_FINISHED` has completed the folder."""
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in `parent` that `write_marked` has completed."""
+    """Names of the folders in `parent` of which `is_finished` holds."""
     file_system, markers = locate(spark, f"{literal(parent)}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 

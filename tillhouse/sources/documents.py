@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.keys import report_key
-from tillhouse.runtime.folders import literal
+from tillhouse.runtime.folders import MARK_FINISHED, literal
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def write_documents(documents: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Store the rows as JSON, null fields included, and return them as read back."""
-    documents.write.options(**_TIMESTAMPS, ignoreNullFields=False).json(path, mode)
+    documents.write.options(**_TIMESTAMPS, **MARK_FINISHED, ignoreNullFields=False).json(path, mode)
     reader = documents.sparkSession.read.schema(documents.schema)
     return reader.options(**_TIMESTAMPS, mode="FAILFAST").json(literal(path))
 

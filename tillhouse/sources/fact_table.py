@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.primary_key import first_new_offers, stored_among
-from tillhouse.runtime.folders import (
-    checked_name,
-    finished_folders,
-    make_folder,
-    qualified,
-    read_parquet,
-    write_marked,
-    write_parquet,
-)
+from tillhouse.runtime.folders import checked_name, is_finished, make_folder, qualified, read_parquet, write_parquet
 from tillhouse.runtime.locks import table_lock
 from tillhouse.runtime.workspace import scratch_folder, unique_name
 from tillhouse.schemas import FACT_COLUMNS, FACT_SCHEMA
@@ -107,13 +99,13 @@ class FactTable:
         loses nothing and a rerun completes the merge. Only the loads that held a replaced row are
         rewritten. Returns the `order_id` and `load_id` of what was replaced.
         """
-        journal = f"{self.location}/_replaced"
+        journal = f"{self.location}/_replaced/{checked_name(load_id)}"
         with table_lock(self.spark, self.name, load_id):
             self.append(orders, load_id)
             others = self.with_load_ids().where(F.col("load_id") != load_id).select("order_id", "load_id")
-            if load_id not in finished_folders(self.spark, journal):
-                write_marked(stored_among(others, self.written_by(load_id)), f"{journal}/{load_id}")
-            replaced = read_parquet(self.spark, others.schema, f"{journal}/{load_id}")
+            if not is_finished(self.spark, journal):
+                write_parquet(stored_among(others, self.written_by(load_id)), journal, "overwrite")
+            replaced = read_parquet(self.spark, others.schema, journal)
             self._remove(replaced)
         return replaced
 

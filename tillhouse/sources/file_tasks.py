@@ -26,7 +26,7 @@ _LONE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
 
 
 def list_folders(batches: Batches, root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, marked by a null size, with what it holds. Files pass through."""
+    """Replace each key that has no size yet with the file that it names, or with what its folder holds."""
     store, base = _open_store(root)
 
     def entries(key: str, schema: pa.Schema) -> pa.Table:
@@ -54,8 +54,6 @@ def write_files(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(batch["object_key"].to_pylist(), batch["content"]))
     files = 0
     for key, parts in groupby(rows, itemgetter(0)):
-        if {"", ".", ".."} & set(key.split("/")):
-            raise ValueError(f"{key!r} does not name a file inside the landing folder")
         path = posixpath.join(base, key)
         folder = posixpath.dirname(path)
         unfinished = f"{folder}/.{uuid4().hex}.part"

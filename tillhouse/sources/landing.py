@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import RAW_ZONE, has_supported_suffix, mebibytes, suffix
+from tillhouse.functions.keys import RAW_ZONE, has_supported_suffix, is_plain_path, is_sales_upload, mebibytes, suffix
 from tillhouse.functions.measures import or_zero
 from tillhouse.runtime import folders
 from tillhouse.runtime.workspace import materialize
@@ -45,27 +45,16 @@ def file_manifest(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataF
 
     `source_file` is the key relative to `root`, exactly as stored. `zone` may also name one file.
     """
-    root = folders.qualified(spark, root)
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit(zone.rstrip("/")).alias("source_file"),
-        F.lit(None).cast("bigint").alias("size_bytes"),
-        F.lit(None).cast("timestamp").alias("modified_at"),
-    )
-    list_folders = partial(file_tasks.list_folders, root=root)
+    entries = _unexamined(spark.range(1, numPartitions=1).select(F.lit(zone.rstrip("/")).alias("source_file")))
     for _ in range(_FAN_OUT_LEVELS):
-        entries = entries.mapInArrow(partial(list_folders, recursive=False), _LISTING_SCHEMA)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "source_file")
-    return (
-        entries.mapInArrow(partial(list_folders, recursive=True), _LISTING_SCHEMA)
-        .where(has_supported_suffix("source_file"))
-        .select(
-            "source_file",
-            suffix("source_file").alias("format"),
-            "size_bytes",
-            mebibytes("size_bytes").alias("file_size_mb"),
-            "modified_at",
-        )
-    )
+        entries = _dealt_out(_list(entries, root, recursive=False))
+    return _as_manifest(_list(entries, root, recursive=True))
+
+
+def manifest_of(files: DataFrame, root: str) -> DataFrame:
+    """The manifest of just these `source_file` keys, as far as they exist, without listing the folder."""
+    entries = _unexamined(files.where(is_plain_path("source_file"))).distinct()
+    return _as_manifest(_list(_dealt_out(entries), root, recursive=True))
 
 
 def read_files(manifest: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, missing_ok: bool = False) -> DataFrame:
@@ -112,17 +101,44 @@ def read_raw(spark: SparkSession, path: str, input_format: str = "csv") -> DataF
 
 
 def write_objects(objects: DataFrame, root: str, in_parts: bool = False) -> None:
-    """Unpack a table of `object_key` and `content` into files under `root`. Folder markers are skipped.
+    """Unpack a table of `object_key` and `content` into files under `root`.
 
-    With `in_parts`, a key may have several rows, whose contents are joined in no particular order.
+    Keys that cannot be files there, such as folder markers, are skipped; for a sales upload that
+    is an error. With `in_parts`, a key may have several rows, whose contents are joined in no
+    particular order.
     """
-    files = objects.select("object_key", "content").where(~F.col("object_key").endswith("/"))
+    refusal = F.raise_error(F.format_string("%s does not name a file inside the landing folder", "object_key"))
+    writable = F.when(is_plain_path("object_key"), True).when(is_sales_upload("object_key"), refusal)
+    files = objects.select("object_key", "content").where(writable)
     if in_parts:
         files = files.repartition("object_key").sortWithinPartitions("object_key")
     write = partial(file_tasks.write_files, root=folders.qualified(objects.sparkSession, root))
     files.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
+def _unexamined(files: DataFrame) -> DataFrame:
+    return files.selectExpr("source_file", "bigint(NULL) AS size_bytes", "timestamp(NULL) AS modified_at")
+
+
+def _dealt_out(entries: DataFrame) -> DataFrame:
+    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "source_file")
+
+
+def _list(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    root = folders.qualified(entries.sparkSession, root)
+    return entries.mapInArrow(partial(file_tasks.list_folders, root=root, recursive=recursive), _LISTING_SCHEMA)
+
+
+def _as_manifest(files: DataFrame) -> DataFrame:
+    return files.where(has_supported_suffix("source_file")).select(
+        "source_file",
+        suffix("source_file").alias("format"),
+        "size_bytes",
+        mebibytes("size_bytes").alias("file_size_mb"),
+        "modified_at",
+    )
+
+
 def _cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes))
     return files.withColumn("start", F.explode(starts)).withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import HOUR_SECONDS
 from tillhouse.operators.notifications import announced_uploads, load_requests
-from tillhouse.runtime.folders import finished_folders, read_parquet, write_marked
+from tillhouse.runtime.folders import finished_folders, read_parquet, write_parquet
 from tillhouse.sources.summary_table import SummaryTable
 from tillhouse.streaming.batches import for_each_batch
 from tillhouse.streaming.state import first_arrivals
@@ -25,7 +25,7 @@ def stream_load_requests(events: DataFrame, root: str, every: str | None = None)
     """Append a load request for each announced upload, once however often and late it is redelivered."""
 
     def append(uploads: DataFrame, batch: int) -> None:
-        write_marked(load_requests(uploads), f"{root}/load_requests/{batch}")
+        write_parquet(load_requests(uploads), f"{root}/load_requests/{batch}", "overwrite")
 
     return for_each_batch(first_arrivals(announced_uploads(events)), append, f"{root}/checkpoint", every)
 

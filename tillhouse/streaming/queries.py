@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets.sandbox import Sandbox
 from tillhouse.datasets.tables import RUN_TIME, read_table, read_tables
-from tillhouse.plans.runs import LEDGER
 from tillhouse.sources.landing import write_objects
 from tillhouse.streaming import arrivals, ingest, summaries
 from tillhouse.streaming.replay import INSTALMENTS, in_any_order, in_order_of, replay
@@ -31,10 +30,7 @@ def stream_gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for instalment in range(INSTALMENTS):
         write_objects(uploads.where(F.col("instalment") == instalment), sandbox.landing)
         ingest.catch_up(sandbox.landing, table, sandbox.root, at=RUN_TIME)
-    ledger = spark.read.parquet(f"{sandbox.root}/{LEDGER}").where("raw_rows > 0")
-    return ledger.selectExpr(
-        "source_file", "raw_rows AS total_rows", "validation_status", "route", "loaded AS loaded_rows", "loaded_revenue"
-    )
+    return ingest.read_file_outcomes(spark, sandbox.root)
 
 
 def arrival_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
