@@ -146,7 +146,7 @@ class _Awkward(random.Random):
         odd = ["raw/top.csv", "old/raw/x.csv", "raw/d1/raw/a.csv.csv", "raw/d=1/_é [x]/a%20b+c:d.csv", "raw/d1/.json"]
         self.keys = usual + odd
 
-    def mostly[T](self, usual: T, *others: T, share: float = 0.85) -> T:
+    def mostly(self, usual, *others, share: float = 0.85):
         return usual if self.random() < share else self.choice(others)
 
     def instant(self) -> datetime:

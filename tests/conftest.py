@@ -8,24 +8,20 @@ import pytest
 from tests.builders import write_awkward_dataset
 from tillhouse.datasets.sandbox import Sandbox
 from tillhouse.operators import lookups
-from tillhouse.runtime.session import session_builder
+from tillhouse.runtime.session import local_session_builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*,2]",
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
         # Far from UTC and not by whole hours, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    with session_builder("tests").config(map=settings).getOrCreate() as session:
+    with local_session_builder("tests", cores=8).config(map=settings).getOrCreate() as session:
         yield session
 
 

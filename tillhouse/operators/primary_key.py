@@ -17,11 +17,14 @@ def new_keys_only(batch: DataFrame, fact: DataFrame, key: str = "order_id") -> D
 def stored_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The distinct rows of `stored`, a few columns of the fact table, whose order id is in `batch`.
 
-    A load is usually tiny beside the table. The batch's ids are therefore measured first, and if
-    they are few enough to broadcast, the table is only scanned. Otherwise both sides shuffle.
+    A load is usually tiny beside the table, so the batch's ids are measured first. Their range lets
+    Parquet pass over older loads, and if they are few enough to broadcast, the rest of the table is
+    only scanned. Otherwise both sides shuffle.
     """
     ids = batch.select("order_id")
-    if fits_broadcast(ids.select(memory_size(ids)).first()[0]):
+    size_bytes, lowest, highest = ids.select(memory_size(ids), F.min("order_id"), F.max("order_id")).first()
+    stored = stored.where(F.col("order_id").between(lowest, highest))
+    if fits_broadcast(size_bytes):
         return stored.join(F.broadcast(ids), "order_id", "semi").distinct()
     return stored.distinct().join(ids.distinct().hint("merge"), "order_id", "semi")
 

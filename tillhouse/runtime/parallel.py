@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:
+
+def run_together(spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:
     """Run the actions in threads that inherit the caller's job group, and return their results.
 
     All actions end before the first failure is raised, so a retry never races a leftover write.

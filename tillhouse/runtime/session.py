@@ -1,10 +1,12 @@
-"""A Spark session with the settings that suit these jobs.
+"""Spark sessions with the settings that suit these jobs.
 
 Results do not depend on any of them, so the library also works in a session made elsewhere.
 """
 
 from pyspark.sql import SparkSession
 
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,13 +16,32 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No stream forgets anything, so its state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load plans the same few dozen stages for every micro-batch: keep their compiled code, and
     # do not record a Python call site for each expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine a file is cheap to open, so small inputs are split too. Hadoop without its native
+# library starts a process for each file that it creates, so no checksum files are written.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with `SETTINGS` applied. The master and the resources are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def local_session_builder(app_name: str, cores: int, memory: str = "8g") -> SparkSession.Builder:
+    """A builder for trials on one machine. As on a cluster, a task that fails is tried again."""
+    resources = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
+    return session_builder(app_name).master(f"local[{cores},2]").config(map=LOCAL_SETTINGS | resources)
