@@ -31,6 +31,11 @@ def in_order_of(rows: DataFrame, column: Column | str) -> DataFrame:
     return rows.withColumn("instalment", sum(ranges_before, F.lit(0)))
 
 
+def instalments(rows: DataFrame) -> list[DataFrame]:
+    """The rows of each `instalment`, for a job that takes them other than as a stream."""
+    return [rows.where(F.col("instalment") == number).drop("instalment") for number in range(INSTALMENTS)]
+
+
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
     """Deliver the tables by their `instalment` column. `start` takes one stream for each table."""
     spark = tables[0].sparkSession

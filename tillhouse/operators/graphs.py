@@ -10,7 +10,7 @@ from tillhouse.runtime.folders import write_parquet
 from tillhouse.runtime.workspace import materialize, scratch_folder
 
 # Steps of the random walk that share one stored result and one test for convergence.
-_STEPS_PER_PASS = 4
+_STEPS_PER_PASS = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,22 +62,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     with scratch_folder(nodes.sparkSession, "page_rank") as scratch:
         edges = write_parquet(edges, f"{scratch}/edges")
         weights = write_parquet(_node_weights(nodes, edges), f"{scratch}/weights")
-        moves = edges.join(weights, F.col("source") == F.col("node")).select(
-            "node", "target", (F.col("weight") / F.col("out_weight") * damping).alias("chance")
-        )
-        moves = write_parquet(moves, f"{scratch}/moves")
-        jumps = weights.select(
-            "node",
-            F.lit(1.0).alias("mass"),
-            F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0).alias("jump_chance"),
-        )
-
-        masses = jumps.withColumn("mass", 1 / F.col("jump_chance"))
+        moves = write_parquet(_moves(edges, weights, damping), f"{scratch}/moves")
+        masses = moves.where("jump_chance IS NOT NULL").selectExpr("node", "1 / jump_chance AS mass")
         for number in count():
-            for _ in range(_STEPS_PER_PASS - 1):
-                masses = _walk(masses, moves, jumps)
-            before = write_parquet(masses, f"{scratch}/before_{number}")
-            masses, progress = _measured_step(before, moves, jumps, f"{scratch}/after_{number}")
+            for _ in range(_STEPS_PER_PASS):
+                masses = _walk(masses, moves)
+            masses, progress = _store_pass(masses, f"{scratch}/masses_{number}")
+            # A score is a mass over the total, so it can be off by a little over twice as much.
             if progress["change"] <= tolerance / 2.5:
                 scores = masses.select("node", (F.col("mass") / progress["total"]).alias("score"))
                 return materialize(weights.join(scores, "node"), "page_rank")
@@ -95,28 +86,40 @@ def _node_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _arriving_mass(masses: DataFrame, moves: DataFrame, jumps: DataFrame) -> DataFrame:
-    moved = moves.join(masses, "node").selectExpr("target AS node", "mass * chance AS mass")
-    return jumps.unionByName(moved, allowMissingColumns=True)
+def _moves(edges: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of each move from a `node` to a `target`.
 
+    Every node also has one row to itself, with no chance but with its `jump_chance`. It keeps the
+    node in the walk even if nothing leads to it.
+    """
+    along_edges = edges.join(weights, F.col("source") == F.col("node")).select(
+        "node", "target", (F.col("weight") / F.col("out_weight") * damping).alias("chance")
+    )
+    jump_chance = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0).alias("jump_chance")
+    in_place = weights.select("node", F.col("node").alias("target"), F.lit(0.0).alias("chance"), jump_chance)
+    return along_edges.unionByName(in_place, allowMissingColumns=True)
 
-def _walk(masses: DataFrame, moves: DataFrame, jumps: DataFrame) -> DataFrame:
-    return _arriving_mass(masses, moves, jumps).groupBy("node").agg(F.sum("mass").alias("mass"))
+
+def _walk(masses: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's `mass` after one more step, and what it was `before`."""
+    return (
+        moves.join(masses.select("node", "mass"), "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.expr("1 + sum(mass * chance) AS mass"),
+            F.expr("max(mass) FILTER (WHERE jump_chance IS NOT NULL) AS before"),
+            F.expr("max(jump_chance) AS jump_chance"),
+        )
+    )
 
 
-def _measured_step(before: DataFrame, moves: DataFrame, jumps: DataFrame, path: str) -> tuple[DataFrame, dict]:
-    """Store one more step of the walk, and observe how far it moved."""
+def _store_pass(masses: DataFrame, path: str) -> tuple[DataFrame, dict]:
+    """Store the masses, and observe how far the last step moved them."""
     progress = Observation()
-    after = (
-        _arriving_mass(before, moves, jumps)
-        .unionByName(before.withColumnRenamed("mass", "before"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in ("mass", "before", "jump_chance")))
-        .observe(
-            progress,
-            F.expr("coalesce(max(abs(mass - before)), 0) AS change"),
-            F.expr("avg(mass * jump_chance) AS jumping"),
-            F.expr("sum(mass) AS total"),
-        )
+    observed = masses.observe(
+        progress,
+        F.expr("coalesce(max(abs(mass - before)), 0) AS change"),
+        F.expr("avg(mass * jump_chance) AS jumping"),
+        F.expr("sum(mass) AS total"),
     )
-    return write_parquet(after, path), progress.get
+    return write_parquet(observed, path), progress.get

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets.replay import in_order_of, instalments
 from tillhouse.datasets.sandbox import Sandbox
 from tillhouse.datasets.tables import AS_OF, RUN_TIME, read_table, read_tables, table_path
 from tillhouse.functions.measures import total
@@ -20,8 +21,6 @@ from tillhouse.schemas import AUDIT_SCHEMA, REPORT_SCHEMA
 from tillhouse.sources.documents import quality_report_sink
 from tillhouse.sources.landing import file_manifest
 
-_CONCURRENT_RUNS = 4
-
 
 def sales_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw rows cleaned as one batch, saved as a snapshot and appended to a table."""
@@ -92,9 +91,9 @@ def diverted_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrent_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders added to the fact table when all raw files are shared among runs that load at once."""
     sandbox = Sandbox(spark)
-    raw, table = _raw(spark, data_dir), sandbox.copy_fact_table(data_dir)
-    lane = F.pmod(F.hash("source_file"), F.lit(_CONCURRENT_RUNS))
-    batches = {_run(sandbox, f"lane-{number}"): raw.where(lane == number) for number in range(_CONCURRENT_RUNS)}
+    table = sandbox.copy_fact_table(data_dir)
+    deliveries = instalments(in_order_of(_raw(spark, data_dir), "source_file"))
+    batches = {_run(sandbox): files for files in deliveries}
     maintenance.load_concurrently(batches, table)
     return table.read(*(run.run_id for run in batches))
 

@@ -51,8 +51,10 @@ class Run:
 
     def store(self, rows: DataFrame, zone: str, write: Writer = write_parquet) -> DataFrame:
         """Write the run's output in a zone and return it as read back."""
-        keep = self.committed and is_finished(rows.sparkSession, self.folder(zone))
-        return write(rows, self.folder(zone), "ignore" if keep else "overwrite")
+        if self.committed and is_finished(rows.sparkSession, self.folder(zone)):
+            # Spark would run the shuffles of the rows even though it then ignores them.
+            return write(rows.limit(0), self.folder(zone), "ignore")
+        return write(rows, self.folder(zone), "overwrite")
 
     def track(self, audit: DataFrame) -> DataFrame:
         """Store audit records and their metric points, and return the records as read back."""

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets.replay import in_any_order, in_order_of, instalments, replay
 from tillhouse.datasets.sandbox import Sandbox
 from tillhouse.datasets.tables import RUN_TIME, read_table, read_tables
 from tillhouse.sources.landing import write_objects
 from tillhouse.streaming import arrivals, ingest, summaries
-from tillhouse.streaming.replay import INSTALMENTS, in_any_order, in_order_of, replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +26,8 @@ def stream_gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a watched landing folder's files gave the fact table, as they arrived and passed the gate."""
     sandbox = Sandbox(spark)
     table = sandbox.empty_fact_table()
-    uploads = in_order_of(read_table(spark, data_dir, "landing_files"), "object_key")
-    for instalment in range(INSTALMENTS):
-        write_objects(uploads.where(F.col("instalment") == instalment), sandbox.landing)
+    for uploads in instalments(in_order_of(read_table(spark, data_dir, "landing_files"), "object_key")):
+        write_objects(uploads, sandbox.landing)
         ingest.catch_up(sandbox.landing, table, sandbox.root, at=RUN_TIME)
     return ingest.read_file_outcomes(spark, sandbox.root)
 
