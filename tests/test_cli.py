@@ -1,10 +1,13 @@
 """The commands, run one after another as an operator would."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.builders import csv_bytes, sale, upload
+from tests.builders import csv_bytes, fact_frame, order, sale, upload
 from tests.comparison import rows_of, values_of
 from tillhouse import cli
+from tillhouse.datasets.catalogue import all_queries
 from tillhouse.sources.database import embedded_database
 
 
@@ -51,6 +54,16 @@ def test_a_mistyped_landing_folder_does_not_empty_the_table(spark, sandbox, comm
     assert spark.table(sandbox.table_name()).count() == 1
 
 
+def test_repair_fills_a_new_table_and_never_one_in_use(spark, sandbox, command):
+    damaged, repaired = sandbox.empty_fact_table(), sandbox.table_name("repaired")
+    damaged.append(fact_frame(spark, order("A"), order("A"), order("B")), "history")
+    for _ in range(2):
+        command(f"repair --table {damaged.name} --into {repaired} --output {sandbox.root}")
+    assert values_of(spark.table(repaired), "order_id") == ["A", "B"]
+    with pytest.raises(ValueError, match="already holds orders"):
+        command(f"repair --table {damaged.name} --into {damaged.name} --output {sandbox.root}")
+
+
 def test_etl_into_a_database(spark, sandbox, command, landing):
     with embedded_database(spark) as database:
         command(f"etl --input {landing}/raw --output {sandbox.root} --table sales --jdbc-url {database.url}")
@@ -60,3 +73,8 @@ def test_etl_into_a_database(spark, sandbox, command, landing):
 def test_query_on_a_dataset(command, awkward_data, capsys):
     command(f"query stage_counts --data {awkward_data}")
     assert "deduplicated" in capsys.readouterr().out
+
+
+def test_every_query_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []

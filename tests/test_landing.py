@@ -87,8 +87,10 @@ def test_raw_input_may_be_one_file_or_a_folder_but_must_exist(spark, tmp_path):
     upload(tmp_path, {"in/a.csv": csv_bytes(sale("A")), "in/more/b.csv": csv_bytes(sale("B"))})
     assert values_of(landing.read_raw(spark, f"{tmp_path}/in/a.csv"), "order_id") == ["A"]
     assert values_of(landing.read_raw(spark, f"{tmp_path}/in/"), "order_id") == ["A", "B"]
-    with pytest.raises(FileNotFoundError):
-        landing.read_raw(spark, f"{tmp_path}/elsewhere")
+    upload(tmp_path, {"sales.txt": csv_bytes(sale("C"))})
+    for name in ("elsewhere", "sales.txt"):
+        with pytest.raises(FileNotFoundError):
+            landing.read_raw(spark, f"{tmp_path}/{name}")
 
 
 def test_an_object_cannot_be_unpacked_outside_its_folder(spark, tmp_path):

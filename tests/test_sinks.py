@@ -7,13 +7,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.builders import fact_frame, order
+from tests.builders import NOON, fact_frame, order, raw_frame, sale
 from tests.comparison import assert_same, rows_of
+from tillhouse.operators.cleaning import sales_etl
 from tillhouse.runtime import folders, workspace
 from tillhouse.runtime.parallel import run_together
-from tillhouse.schemas import FACT_COLUMNS
+from tillhouse.schemas import FACT_COLUMNS, PROCESSED_SCHEMA
 from tillhouse.sources.database import Database, embedded_database, jdbc_append, jdbc_scan
-from tillhouse.sources.snapshots import compact_snapshots
+from tillhouse.sources.snapshots import compact_snapshots, parquet_snapshot
 from tillhouse.sources.summary_table import SummaryTable
 
 
@@ -63,6 +64,15 @@ def test_compaction_bounds_its_files_and_a_rerun_replaces_them(spark, sandbox):
     assert rows_of(files) == [(1999, 2), (2024, 3), (2024, 5)]
 
 
+def test_the_snapshots_of_etl_runs_can_be_compacted_too(spark, sandbox):
+    cleaned, snapshots = sales_etl(raw_frame(spark, sale("A"), sale("B", order_date=None))), f"{sandbox.root}/runs"
+    parquet_snapshot(cleaned, snapshots, NOON)
+    table = compact_snapshots(spark, snapshots, sandbox.table_name(), sandbox.root, schema=PROCESSED_SCHEMA)
+    assert rows_of(table.select("order_id", "order_year", "revenue")) == [("A", 2024, 36.0), ("B", None, 36.0)]
+    with pytest.raises(ValueError, match="its own output"):
+        compact_snapshots(spark, snapshots, sandbox.table_name(), snapshots)
+
+
 @pytest.mark.parametrize("compact_every", [2, 16])
 def test_a_summary_holds_the_latest_row_of_each_key(spark, summary, compact_every):
     summary = replace(summary, compact_every=compact_every)

@@ -28,6 +28,9 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 # JDBC properties, and the environment variables that keep them off the command line.
 _CREDENTIALS = {"user": "TILLHOUSE_DB_USER", "password": "TILLHOUSE_DB_PASSWORD"}
 
+# The id of the one load that fills a repaired table.
+_REPAIR = "repair"
+
 _REPORTS = {
     "top_products": reports.top_products,
     "monthly_revenue_trend": reports.monthly_revenue_trend,
@@ -38,11 +41,14 @@ _DATED_REPORTS = {"customer_rfm": reports.customer_rfm, "customer_analytics": vi
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in a session of its own, whose catalog outlives it."""
+    """Run one command in a session of its own."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    with session_builder(f"tillhouse {args.name}").enableHiveSupport().getOrCreate() as spark:
+    builder = session_builder(f"tillhouse {args.name}")
+    # Real tables must outlive the session. Those of a query's sandbox must not.
+    builder.config("spark.sql.catalogImplementation", "in-memory" if args.command is _query else "hive")
+    with builder.getOrCreate() as spark:
         try:
             execute(spark, args)
         finally:
@@ -102,6 +108,15 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.rebuild_warehouse(_landing_rows(spark, args), args.table, _run(args), args.buckets)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the fact table to a new one with only the first load of each order, and list what was left out."""
+    if spark.catalog.tableExists(args.into) and FactTable(spark, args.into).loads() - {_REPAIR}:
+        raise ValueError(f"{args.into} already holds orders")
+    target = FactTable.create(spark, args.into, args.output)
+    repaired = maintenance.repair_fact_keys(spark.table(args.table), target, _REPAIR)
+    return repaired.where("removed_rows > 0").select("order_id", "removed_rows", "removed_revenue")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the standard reports on the fact table."""
     fact = spark.table(args.table)
@@ -137,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--landing": {"required": True, "help": "folder whose raw/ zone the feeds upload to"},
         "--output": {"required": True, "help": "root of the snapshots, reports, rejects and audit records"},
         "--table": {"required": True, "help": "name of the table"},
+        "--into": {"required": True, "help": "name of the new table"},
         "--job-name": {"default": ETL_JOB, "help": "name that the row counts are logged under"},
         "--jdbc-url": {"help": f"database that holds the table; signs in with {' and '.join(_CREDENTIALS.values())}"},
         "run_id": {"help": "id of the run that quarantined the files"},
@@ -157,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
         "examine": (_examine, ["run_id", "--output", *result]),
         "upsert": (_upsert, [*load, *run, *result]),
         "rebuild": (_rebuild, [*load, *run, "--buckets"]),
+        "repair": (_repair, ["--table", "--into", "--output", *result]),
         "report": (_report, ["report", "--table", "--as-of", *result]),
         "query": (_query, ["query", "--data", *result]),
     }

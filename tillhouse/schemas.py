@@ -14,8 +14,6 @@ SALES_COLUMNS = (
     "region",
 )
 
-PROCESSED_COLUMNS = (*SALES_COLUMNS, "processed_timestamp", "year", "month", "quarter", "revenue")
-
 # The declared columns of the fact table, in table order.
 FACT_TYPES = {
     "order_id": "string",
@@ -36,7 +34,12 @@ FACT_TYPES = {
 }
 FACT_COLUMNS = tuple(FACT_TYPES)
 
+# A cleaned order keeps the feed's column order, and its money is not rounded yet.
+PROCESSED_COLUMNS = (*SALES_COLUMNS, "processed_timestamp", "year", "month", "quarter", "revenue")
+_PROCESSED_TYPES = FACT_TYPES | {"unit_price": "string", "sales_amount": "double", "revenue": "double"}
+
 RAW_SCHEMA = ", ".join(f"{name} string" for name in (*SALES_COLUMNS, "source_file"))
+PROCESSED_SCHEMA = ", ".join(f"{name} {_PROCESSED_TYPES[name]}" for name in PROCESSED_COLUMNS)
 FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACT_TYPES.items())
 
 REPORT_SCHEMA = """

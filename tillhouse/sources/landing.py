@@ -80,8 +80,7 @@ def read_files(manifest: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, m
 
 def csv_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
     """The raw rows of the CSV files in a landing folder."""
-    manifest = materialize(file_manifest(spark, root, zone).where("format = 'csv'"), "manifest")
-    return read_files(manifest, root).drop("format")
+    return read_files(_csv_manifest(spark, root, zone), root).drop("format")
 
 
 def multi_format_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
@@ -95,9 +94,11 @@ def read_raw(spark: SparkSession, path: str, input_format: str = "csv") -> DataF
         return folders.read_parquet(spark, RAW_SCHEMA, path)
     if input_format != "csv":
         raise ValueError(f"unknown input format {input_format!r}")
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(path)
-    return csv_scan(spark, *posixpath.split(folders.qualified(spark, path)))
+    parent, name = posixpath.split(folders.qualified(spark, path))
+    manifest = _csv_manifest(spark, parent, name)
+    if manifest.isEmpty():
+        raise FileNotFoundError(f"no .csv file at {path}")
+    return read_files(manifest, parent).drop("format")
 
 
 def write_objects(objects: DataFrame, root: str, in_parts: bool = False) -> None:
@@ -116,6 +117,10 @@ def write_objects(objects: DataFrame, root: str, in_parts: bool = False) -> None
     files.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
+def _csv_manifest(spark: SparkSession, root: str, zone: str) -> DataFrame:
+    return materialize(file_manifest(spark, root, zone).where("format = 'csv'"), "manifest")
+
+
 def _unexamined(files: DataFrame) -> DataFrame:
     return files.selectExpr("source_file", "bigint(NULL) AS size_bytes", "timestamp(NULL) AS modified_at")
 

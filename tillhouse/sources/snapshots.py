@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.runtime.folders import qualified, write_parquet
+from tillhouse.runtime.folders import literal, qualified, write_parquet
 from tillhouse.runtime.workspace import unique_name
 from tillhouse.schemas import FACT_SCHEMA
 
@@ -21,15 +21,23 @@ def parquet_snapshot(processed: DataFrame, root: str, at: datetime) -> DataFrame
 
 
 def compact_snapshots(
-    spark: SparkSession, snapshots: str, table: str, table_root: str, rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession,
+    snapshots: str,
+    table: str,
+    table_root: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    schema: str = FACT_SCHEMA,
 ) -> DataFrame:
-    """Gather the fact rows of all folders under `snapshots` into a table partitioned by order month.
+    """Gather the rows of all folders under `snapshots` into a table partitioned by order month.
 
-    Each row notes its `source_snapshot`. Rebalancing gives a small month one file and shares a
-    large one among tasks. A rerun writes a new folder under `table_root` and points the table at
-    it, so it replaces the earlier output without touching its files.
+    They are fact rows, or with `schemas.PROCESSED_SCHEMA` cleaned ones, and each notes its
+    `source_snapshot`. Rebalancing gives a small month one file and shares a large one among tasks.
+    A rerun writes a new folder under `table_root`, which must lie outside `snapshots`, and points
+    the table at it, so it replaces the earlier output without touching its files.
     """
-    rows = spark.read.schema(FACT_SCHEMA).option("recursiveFileLookup", True).parquet(snapshots)
+    if f"{qualified(spark, table_root)}/".startswith(f"{qualified(spark, snapshots)}/"):
+        raise ValueError(f"{table_root} lies in {snapshots}, so a rerun would take its own output for a snapshot")
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(literal(snapshots))
     rows = rows.withColumns(
         {
             "source_snapshot": F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1),

@@ -2,13 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import utc_hour
+from tillhouse.functions.dates import utc_date, utc_hour
 from tillhouse.functions.measures import HIGH_VALUE, MEDIUM_VALUE, ratio, total, total_or_zero, value_segment
+from tillhouse.operators.ordering import running_sums
 from tillhouse.operators.profiling import WARNING, count_invalid_amounts, quality_verdict
 from tillhouse.operators.tracking import load_metrics
 from tillhouse.sources.summary_table import SummaryTable
@@ -97,8 +98,8 @@ def load_time() -> Column:
 def stream_customer_segments(fact: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep each customer's segment current, and the time of the load that first took them past a bar.
 
-    Loads must arrive whole and in time order. Orders are summed per customer and load first, so a
-    customer's window has one row for each load in the micro-batch and one for their stored totals.
+    Loads must arrive whole and in time order. Orders are summed per customer and load, and the
+    running value is taken day by day after the stored totals, so a busy account is split by date.
     """
     table = _table(fact.sparkSession, root, "customers")
 
@@ -112,10 +113,10 @@ def stream_customer_segments(fact: DataFrame, root: str, every: str | None = Non
             F.max("order_date").alias("last_order_date"),
             total("revenue").alias("monetary_value"),
         )
-        so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("loaded_at"))
+        history = loads.unionByName(table.read(matching=rows), allowMissingColumns=True)
+        days = history.withColumn("block", F.coalesce(utc_date("loaded_at"), F.expr("DATE'0001-01-01'")))
         customers = (
-            loads.unionByName(table.read(matching=rows), allowMissingColumns=True)
-            .withColumn("running_value", F.sum("monetary_value").over(so_far))
+            running_sums(days, ["customer_id"], ["loaded_at"], {"value": F.col("monetary_value")})
             .groupBy("customer_id")
             .agg(
                 F.sum("frequency").alias("frequency"),
