@@ -8,6 +8,8 @@ from tillhouse.operators.constraints import loadable_orders
 from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.ordering import value_positions
 from tillhouse.operators.primary_key import first_loaded_rows, stored_among
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import SALES_COLUMNS
 
 # The rules that one row can break by itself, each with the condition that breaks it.
@@ -69,21 +71,24 @@ def price_outliers(fact: DataFrame, factor: int = 5, min_rows: int = 5) -> DataF
 def resent_order_changes(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """The corrections that a load ignores: orders sent again with values unlike the stored ones."""
     compared = [name for name in SALES_COLUMNS if name != "order_id"]
-    changes = (F.expr(f"if(resent.{name} <=> stored.{name}, NULL, '{name}')") for name in compared)
+    changes = (F.expr(f"if({name} <=> stored.{name}, NULL, '{name}')") for name in compared)
     # Few orders are sent again, so narrow both sides to them before their wide rows are sorted.
     resent_ids = Lookup.store(stored_among(fact.select("order_id"), raw))
-    resent = loadable_orders(resent_ids.join(raw, "order_id", "semi"))
-    stored = first_loaded_rows(resent_ids.join(fact, "order_id", "semi"))
+    first_rows = first_loaded_rows(resent_ids.join(fact, "order_id", "semi"))
+    stored, resent = run_together(
+        raw.sparkSession,
+        lambda: Lookup.store(first_rows.select("order_id", F.struct(*compared, "revenue").alias("stored"))),
+        lambda: materialize(loadable_orders(resent_ids.join(raw, "order_id", "semi")), "resent"),
+    )
     return (
-        resent.alias("resent")
-        .join(stored.alias("stored"), "order_id")
+        stored.join(resent, "order_id")
         .select(
             "source_file",
             "order_id",
             F.concat_ws(",", *changes).alias("changed_columns"),
             F.col("stored.revenue").alias("stored_revenue"),
-            F.col("resent.revenue").alias("resent_revenue"),
-            F.expr("resent.revenue - stored.revenue").alias("revenue_change"),
+            F.col("revenue").alias("resent_revenue"),
+            F.expr("revenue - stored.revenue").alias("revenue_change"),
         )
         .where("changed_columns != ''")
     )

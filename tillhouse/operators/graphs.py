@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
+from tillhouse.operators.lookups import Lookup, fits_broadcast
 from tillhouse.runtime.folders import write_parquet
 from tillhouse.runtime.workspace import materialize, scratch_folder
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = write_parquet(links.select("node", "root").distinct(), f"{scratch}/{step}")
             if _is_star_forest(links):
                 return materialize(links, "components")
-            links = _small_star(_large_star(links))
+            links = _small_star(_large_star(links, f"{scratch}/lowest_{step}"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -38,10 +39,10 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's smaller end to that end's own lowest neighbour."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+def _large_star(links: DataFrame, scratch: str) -> DataFrame:
+    """Move each link's smaller end, which in a large component is a hot key, to its own lowest neighbour."""
+    lowest = Lookup.store(_lowest_neighbours(links).withColumnRenamed("node", "root"), scratch)
+    return lowest.join(links, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -61,20 +62,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     with scratch_folder(nodes.sparkSession, "page_rank") as scratch:
         edges = write_parquet(edges, f"{scratch}/edges")
-        weights = write_parquet(_node_weights(nodes, edges), f"{scratch}/weights")
-        moves = write_parquet(_moves(edges, weights, damping), f"{scratch}/moves")
-        masses = moves.where("jump_chance IS NOT NULL").selectExpr("node", "1 / jump_chance AS mass")
-        for number in count():
-            for _ in range(_STEPS_PER_PASS):
-                masses = _walk(masses, moves)
-            masses, progress = _store_pass(masses, f"{scratch}/masses_{number}")
-            # A score is a mass over the total, so it can be off by a little over twice as much.
-            if progress["change"] <= tolerance / 2.5:
-                scores = masses.select("node", (F.col("mass") / progress["total"]).alias("score"))
-                return materialize(weights.join(scores, "node"), "page_rank")
-            # In the solution as much mass jumps as is put in. Restoring that balance removes the
-            # part of the error that would fade most slowly.
-            masses = masses.withColumn("mass", F.col("mass") / progress["jumping"])
+        weights = Lookup.store(_node_weights(nodes, edges), f"{scratch}/weights")
+        moves = write_parquet(_moves(edges, weights.table, damping), f"{scratch}/moves")
+        # Only the masses travel in a step. A lost part of the cached moves is read from storage again.
+        strategy = "broadcast" if fits_broadcast(weights.size_bytes) else "merge"
+        if strategy == "merge":
+            moves = moves.repartition("node").sortWithinPartitions("node")
+        try:
+            scores = _converged_scores(moves.persist(), strategy, tolerance, scratch)
+        finally:
+            moves.unpersist()
+        return materialize(weights.table.join(scores, "node"), "page_rank")
+
+
+def _converged_scores(moves: DataFrame, strategy: str, tolerance: float, scratch: str) -> DataFrame:
+    masses = moves.where("jump_chance IS NOT NULL").selectExpr("node", "1 / jump_chance AS mass")
+    for number in count():
+        for _ in range(_STEPS_PER_PASS):
+            masses = _walk(masses.select("node", "mass").hint(strategy), moves)
+        masses, progress = _store_pass(masses, f"{scratch}/masses_{number}")
+        # A score is a mass over the total, so it can be off by a little over twice as much.
+        if progress["change"] <= tolerance / 2.5:
+            return masses.select("node", (F.col("mass") / progress["total"]).alias("score"))
+        # In the solution as much mass jumps as is put in. Restoring that balance removes the part
+        # of the error that would fade most slowly.
+        masses = masses.withColumn("mass", F.col("mass") / progress["jumping"])
 
 
 def _node_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -103,7 +115,7 @@ def _moves(edges: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
 def _walk(masses: DataFrame, moves: DataFrame) -> DataFrame:
     """Each node's `mass` after one more step, and what it was `before`."""
     return (
-        moves.join(masses.select("node", "mass"), "node")
+        moves.join(masses, "node")
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.expr("1 + sum(mass * chance) AS mass"),

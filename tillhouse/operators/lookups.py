@@ -30,6 +30,11 @@ class Lookup:
     table: DataFrame
     size_bytes: int
 
+    @classmethod
+    def of(cls, stored: DataFrame) -> "Lookup":
+        """Measure a table that is already stored."""
+        return cls(stored, stored.select(memory_size(stored)).first()[0])
+
     @classmethod
     def store(cls, table: DataFrame, path: str | None = None) -> "Lookup":
         """Write the table, by default to a fresh working folder, and measure it on the way."""

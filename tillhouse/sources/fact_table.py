@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.primary_key import first_new_offers, stored_among
 from tillhouse.runtime.folders import checked_name, is_finished, make_folder, qualified, read_parquet, write_parquet
 from tillhouse.runtime.locks import table_lock
@@ -115,7 +116,8 @@ class FactTable:
         if not touched:
             return
         folder = f"{self.location}/{unique_name('rewritten')}"
-        self._write(self.with_load_ids(*touched).join(replaced, "order_id", "anti"), folder, "load_id")
+        remaining = Lookup.of(replaced).join(self.with_load_ids(*touched), replaced.columns, "anti")
+        self._write(remaining, folder, "load_id")
         for load in touched:
             make_folder(self.spark, f"{folder}/load_id={load}")
             self.spark.sql(
