@@ -1,6 +1,8 @@
 """Loads into the fact table are atomic, repeatable and safe beside each other."""
 
+import time
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,6 +17,7 @@ from tillhouse.plans import maintenance
 from tillhouse.plans.ingest import load_facts
 from tillhouse.plans.runs import SNAPSHOTS, Run
 from tillhouse.runtime.locks import table_lock
+from tillhouse.runtime.parallel import run_together
 from tillhouse.sources.fact_table import FactTable, fact_table_load
 
 
@@ -92,6 +95,31 @@ def test_the_lock_keeps_others_out_and_lets_a_retry_in(spark, sandbox):
         pass
 
 
+def test_the_retry_of_a_finished_load_frees_its_own_lock_and_no_other(spark, sandbox):
+    table, offers = sandbox.empty_fact_table(), loadable_orders(raw_frame(spark, sale("A")))
+    for load_id in ("other", "killed"):
+        table.append_new(offers, load_id)
+    spark.sql(f"CREATE VIEW {table.name}_lock COMMENT 'killed' AS SELECT 1 AS held")
+    table.append_new(offers, "other")
+    assert spark.catalog.tableExists(f"{table.name}_lock")
+    table.append_new(offers, "killed")
+    assert not spark.catalog.tableExists(f"{table.name}_lock")
+
+
+def test_many_writers_never_hold_the_lock_together(spark, sandbox):
+    name, inside = sandbox.table_name(), []
+
+    def take_turns(holder):
+        for _ in range(10):
+            with table_lock(spark, name, holder):
+                inside.append(holder)
+                time.sleep(0.005)
+                assert inside == [holder]
+                inside.pop()
+
+    run_together(spark, *(partial(take_turns, f"writer-{number}") for number in range(8)))
+
+
 def test_reset_starts_the_table_afresh(spark, sandbox):
     name = sandbox.table_name()
     fact_table_load(fact_frame(spark, order("A")), name, sandbox.root, "first")

@@ -1,6 +1,7 @@
 """Listing, reading and checking uploaded files. The damaged ones are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import NOON, csv_bytes, frame, json_bytes, order, parquet_bytes, sale, upload
 from tests.comparison import assert_same, rows_of, values_of
@@ -83,6 +84,13 @@ def test_cutting_files_into_pieces_loses_and_repeats_nothing(spark, tmp_path, pi
     assert_same(pieces.drop("format"), decoded(files))
 
 
+def test_one_large_file_is_shared_evenly_among_the_tasks(spark, tmp_path):
+    content = csv_bytes(*(sale(f"O{number:04d}") for number in range(800)))
+    root = upload(tmp_path, {"raw/large.csv": content})
+    rows = landing.read_files(landing.file_manifest(spark, root), root, piece_bytes=len(content) // 8 + 1)
+    assert values_of(rows.groupBy(F.spark_partition_id()).count(), "count") == [pytest.approx(100, abs=2)] * 8
+
+
 def test_raw_input_may_be_one_file_or_a_folder_but_must_exist(spark, tmp_path):
     upload(tmp_path, {"in/a.csv": csv_bytes(sale("A")), "in/more/b.csv": csv_bytes(sale("B"))})
     assert values_of(landing.read_raw(spark, f"{tmp_path}/in/a.csv"), "order_id") == ["A"]

@@ -73,6 +73,13 @@ def test_the_snapshots_of_etl_runs_can_be_compacted_too(spark, sandbox):
         compact_snapshots(spark, snapshots, sandbox.table_name(), snapshots)
 
 
+def test_compaction_does_not_replace_a_table_that_owns_its_files(spark, sandbox):
+    spark.range(3).write.saveAsTable(sandbox.table_name())
+    with pytest.raises(ValueError, match="no earlier compaction"):
+        compact_snapshots(spark, f"{sandbox.root}/runs", sandbox.table_name(), sandbox.root)
+    assert spark.table(sandbox.table_name()).count() == 3
+
+
 @pytest.mark.parametrize("compact_every", [2, 16])
 def test_a_summary_holds_the_latest_row_of_each_key(spark, summary, compact_every):
     summary = replace(summary, compact_every=compact_every)

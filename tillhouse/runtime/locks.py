@@ -30,12 +30,30 @@ def table_lock(spark: SparkSession, table: str, holder: str, wait_seconds: float
         spark.sql("DROP VIEW IDENTIFIER(?)", [lock])
 
 
+def release_abandoned_lock(spark: SparkSession, table: str, holder: str) -> None:
+    """Free the table if an earlier attempt of `holder` finished its work but died before letting go."""
+    if _holder(spark, f"{table}_lock") == holder:
+        spark.sql("DROP VIEW IDENTIFIER(?)", [f"{table}_lock"])
+
+
 def _try_lock(spark: SparkSession, lock: str, holder: str) -> str | None:
     """Who holds the lock after an attempt to take it; nobody if it just changed hands."""
-    try:
+    with _ignoring("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
         spark.sql(f"CREATE VIEW IF NOT EXISTS {lock} COMMENT '{checked_name(holder)}' AS SELECT 1 AS held")
+    return _holder(spark, lock)
+
+
+def _holder(spark: SparkSession, lock: str) -> str | None:
+    with _ignoring("TABLE_OR_VIEW_NOT_FOUND"):
         return spark.catalog.getTable(lock).description
+    return None
+
+
+@contextmanager
+def _ignoring(*conditions: str) -> Iterator[None]:
+    """Pass over the errors that only mean that another writer was quicker."""
+    try:
+        yield
     except AnalysisException as error:
-        if error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
+        if error.getCondition() not in conditions:
             raise
-        return None

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.primary_key import first_new_offers, stored_among
 from tillhouse.runtime.folders import checked_name, is_finished, make_folder, qualified, read_parquet, write_parquet
-from tillhouse.runtime.locks import table_lock
+from tillhouse.runtime.locks import release_abandoned_lock, table_lock
 from tillhouse.runtime.workspace import scratch_folder, unique_name
 from tillhouse.schemas import FACT_COLUMNS, FACT_SCHEMA
 
@@ -83,6 +83,7 @@ class FactTable:
         """
         seen = self.loads()
         if load_id in seen:
+            release_abandoned_lock(self.spark, self.name, load_id)
             return
         stored = self.read().select("order_id")
         if seen:

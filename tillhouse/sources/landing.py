@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(file_tasks)
 # The most that a task decodes at once, and what it is given in all.
 PIECE_BYTES = 64 * 2**20
 _TASK_BYTES = 4 * PIECE_BYTES
+# Pieces shrink down to this size where cores would otherwise stand idle.
+_SMALL_PIECE_BYTES = 8 * 2**20
 
 _LISTING_SCHEMA = "source_file string, size_bytes bigint, modified_at timestamp"
 # Folder levels (upload day, then feed) that are dealt out to tasks before each lists to the bottom.
@@ -71,11 +73,12 @@ def read_files(manifest: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, m
     cost = F.col("size_bytes") + _OPEN_COST_BYTES
     largest, work = files.select(or_zero(F.max("size_bytes")), or_zero(F.sum(cost))).first()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
-    pieces = _cut_into_pieces(files, piece_bytes)
+    piece_bytes = min(piece_bytes, max(math.ceil(work / tasks), _SMALL_PIECE_BYTES))
+    pieces = _cut_into_pieces(files, piece_bytes, tasks)
     if largest > piece_bytes:
         pieces = _locate_quotes(pieces, root, piece_bytes, tasks)
     read = partial(file_tasks.read_pieces, root=root, columns=SALES_COLUMNS, missing_ok=missing_ok)
-    return pieces.repartition(tasks, "source_file", "start").mapInArrow(read, f"{RAW_SCHEMA}, format string")
+    return pieces.repartitionById(tasks, "task").mapInArrow(read, f"{RAW_SCHEMA}, format string")
 
 
 def csv_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
@@ -144,10 +147,12 @@ def _as_manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+def _cut_into_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """A file's pieces go to consecutive tasks. Hashing so few would leave some tasks with several."""
     starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes))
-    return files.withColumn("start", F.explode(starts)).withColumns(
+    return files.select("*", F.posexplode(starts).alias("number", "start")).withColumns(
         {
+            "task": F.expr(f"int(pmod(bigint(hash(source_file)) + number, {tasks:d}))"),
             "end": F.least(F.col("start") + piece_bytes, "size_bytes"),
             "quoted_start": F.lit(False),
             "quoted_end": F.lit(False),
@@ -166,7 +171,7 @@ def _locate_quotes(pieces: DataFrame, root: str, piece_bytes: int, tasks: int) -
     quotes_so_far = F.sum("quotes").over(Window.partitionBy("source_file").orderBy("start"))
     return (
         pieces.where(is_split_csv)
-        .repartition(tasks, "source_file", "start")
+        .repartitionById(tasks, "task")
         .mapInArrow(partial(file_tasks.count_quotes, root=root), with_quotes)
         .withColumns({"quoted_start": (quotes_so_far - F.col("quotes")) % 2 == 1, "quoted_end": quotes_so_far % 2 == 1})
         .drop("quotes")

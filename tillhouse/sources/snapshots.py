@@ -37,6 +37,8 @@ def compact_snapshots(
     """
     if f"{qualified(spark, table_root)}/".startswith(f"{qualified(spark, snapshots)}/"):
         raise ValueError(f"{table_root} lies in {snapshots}, so a rerun would take its own output for a snapshot")
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is no earlier compaction, and replacing it would delete its rows")
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(literal(snapshots))
     rows = rows.withColumns(
         {
