@@ -110,10 +110,11 @@ def _with_passages(texts: DataFrame) -> DataFrame:
         F.filter("legal", lambda _, at: ends_a_notice(at)),
         lambda first, last: F.array_join(F.slice("sentences", first + 1, last - first + 1), " "),
     )
-    # A title and its version often stand on two lines.
-    titles = F.transform("legal", lambda at: F.array_join(F.slice("sentences", at + 1, 2), " "))
-    whole = F.when(F.col("is_license_file"), F.array_append(titles, F.col("text"))).otherwise(F.array())
-    passages = F.array_distinct(F.concat(F.transform("legal", lambda at: F.get("sentences", at)), notices, whole))
+    alone = F.transform("legal", lambda at: F.get("sentences", at))
+    # A short notice, or a title and its version, is often wrapped onto a second line.
+    continued = F.transform("legal", lambda at: F.array_join(F.slice("sentences", at + 1, 2), " "))
+    whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
+    passages = F.array_distinct(F.concat(alone, continued, notices, whole))
     path = F.coalesce("path", F.lit(""))
     folder = F.filter(F.split(F.regexp_replace("path", "[^/]*$", ""), "/"), lambda part: ~part.isin("", "."))
     return (

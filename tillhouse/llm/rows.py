@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _TICKET_BITS = 33
@@ -63,14 +63,14 @@ def replace_column(
     rows: DataFrame, old: str, convert: Callable[[pa.Array], pa.Array], new: str, new_type: DataType
 ) -> DataFrame:
     """Turn one column into another in Python, for values so large that a task should hold few at a time."""
-    others = [field for field in rows.schema if field.name.lower() not in (old.lower(), new.lower())]
+    others = [name for name in rows.columns if name.lower() not in (old.lower(), new.lower())]
+    numbered = rows.select(*(named(name).alias(f"_{place}") for place, name in enumerate([*others, old])))
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield batch.set_column(len(others), new, convert(batch.columns[-1]))
+            yield batch.set_column(len(others), "new", convert(batch.columns[-1]))
 
-    ordered = rows.select(*(named(field.name) for field in others), named(old))
-    return ordered.mapInArrow(converted, StructType([*others, StructField(new, new_type)]))
+    return numbered.mapInArrow(converted, numbered.schema[:-1].add("new", new_type)).toDF(*others, new)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
