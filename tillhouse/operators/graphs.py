@@ -12,6 +12,8 @@ from tillhouse.runtime.workspace import materialize, scratch_folder
 
 # Steps of the random walk that share one stored result and one test for convergence.
 _STEPS_PER_PASS = 5
+# A hub's edges are spread over so many salts that none has more than about one in this many of all edges.
+_EDGE_SHARES = 1024
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = write_parquet(links.select("node", "root").distinct(), f"{scratch}/{step}")
             if _is_star_forest(links):
                 return materialize(links, "components")
-            links = _small_star(_large_star(links, f"{scratch}/lowest_{step}"))
+            links = write_parquet(_large_star(links, f"{scratch}/{step}_lowest"), f"{scratch}/{step}_large")
+            links = _small_star(links, f"{scratch}/{step}_lowest_after")
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -45,11 +48,10 @@ def _large_star(links: DataFrame, scratch: str) -> DataFrame:
     return lowest.join(links, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Attach each node and all its smaller neighbours to the lowest of them."""
-    return links.join(_lowest_neighbours(links), "node").selectExpr(
-        "if(root = lowest, node, root) AS node", "lowest AS root"
-    )
+def _small_star(links: DataFrame, scratch: str) -> DataFrame:
+    """Attach each node, which may be a hub, and all its smaller neighbours to the lowest of them."""
+    with_lowest = Lookup.store(_lowest_neighbours(links), scratch).join(links, "node")
+    return with_lowest.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -63,23 +65,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     with scratch_folder(nodes.sparkSession, "page_rank") as scratch:
         edges = write_parquet(edges, f"{scratch}/edges")
         weights = Lookup.store(_node_weights(nodes, edges), f"{scratch}/weights")
-        moves = write_parquet(_moves(edges, weights.table, damping), f"{scratch}/moves")
+        moves = write_parquet(_moves(edges, weights, damping), f"{scratch}/moves")
         # Only the masses travel in a step. A lost part of the cached moves is read from storage again.
         strategy = "broadcast" if fits_broadcast(weights.size_bytes) else "merge"
         if strategy == "merge":
-            moves = moves.repartition("node").sortWithinPartitions("node")
+            moves = moves.repartition("node", "salt").sortWithinPartitions("node", "salt")
         try:
             scores = _converged_scores(moves.persist(), strategy, tolerance, scratch)
         finally:
             moves.unpersist()
-        return materialize(weights.table.join(scores, "node"), "page_rank")
+        return materialize(weights.table.drop("out_edges").join(scores, "node"), "page_rank")
 
 
 def _converged_scores(moves: DataFrame, strategy: str, tolerance: float, scratch: str) -> DataFrame:
-    masses = moves.where("jump_chance IS NOT NULL").selectExpr("node", "1 / jump_chance AS mass")
+    masses = moves.where("jump_chance IS NOT NULL").selectExpr("node", "salts", "1 / jump_chance AS mass")
     for number in count():
         for _ in range(_STEPS_PER_PASS):
-            masses = _walk(masses.select("node", "mass").hint(strategy), moves)
+            copies = masses.selectExpr("node", "mass", "explode(sequence(0, salts - 1)) AS salt")
+            masses = _walk(copies.hint(strategy), moves)
         masses, progress = _store_pass(masses, f"{scratch}/masses_{number}")
         # A score is a mass over the total, so it can be off by a little over twice as much.
         if progress["change"] <= tolerance / 2.5:
@@ -90,37 +93,46 @@ def _converged_scores(moves: DataFrame, strategy: str, tolerance: float, scratch
 
 
 def _node_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, in_weight, out_weight)")
+    sums = ("in_weight", "out_weight", "out_edges")
+    ends = edges.selectExpr("stack(2, target, weight, 0L, 0, source, 0L, weight, 1)").toDF("node", *sums)
     return (
         ends.unionByName(nodes.select("node"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("in_weight", "out_weight")))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in sums))
     )
 
 
-def _moves(edges: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
-    """The `chance` of each move from a `node` to a `target`.
+def _moves(edges: DataFrame, weights: Lookup, damping: float) -> DataFrame:
+    """The `chance` of each move from a `node` to a `target`, under one `salt` of that node.
 
-    Every node also has one row to itself, with no chance but with its `jump_chance`. It keeps the
-    node in the walk even if nothing leads to it.
+    Every node also has one row to itself, with no chance but with its `jump_chance` and its number
+    of `salts`. It keeps the node in the walk even if nothing leads to it.
     """
-    along_edges = edges.join(weights, F.col("source") == F.col("node")).select(
-        "node", "target", (F.col("weight") / F.col("out_weight") * damping).alias("chance")
+    all_edges = max(edges.count(), _EDGE_SHARES)
+    salts = F.greatest(F.ceil(F.col("out_edges") * _EDGE_SHARES / all_edges), F.lit(1)).cast("int")
+    along_edges = weights.join(edges.withColumnRenamed("source", "node"), "node").select(
+        "node",
+        F.pmod(F.hash("target"), salts).alias("salt"),
+        "target",
+        (F.col("weight") / F.col("out_weight") * damping).alias("chance"),
+    )
+    jump_chance = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
+    in_place = weights.table.withColumns({"jump_chance": jump_chance, "salts": salts}).selectExpr(
+        "node", "0 AS salt", "node AS target", "0D AS chance", "jump_chance", "salts"
     )
-    jump_chance = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0).alias("jump_chance")
-    in_place = weights.select("node", F.col("node").alias("target"), F.lit(0.0).alias("chance"), jump_chance)
     return along_edges.unionByName(in_place, allowMissingColumns=True)
 
 
 def _walk(masses: DataFrame, moves: DataFrame) -> DataFrame:
     """Each node's `mass` after one more step, and what it was `before`."""
     return (
-        moves.join(masses, "node")
+        moves.join(masses, ["node", "salt"])
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.expr("1 + sum(mass * chance) AS mass"),
             F.expr("max(mass) FILTER (WHERE jump_chance IS NOT NULL) AS before"),
             F.expr("max(jump_chance) AS jump_chance"),
+            F.expr("max(salts) AS salts"),
         )
     )
 
