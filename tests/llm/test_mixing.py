@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, numbered, odd_documents, sample_table
-from tillhouse.llm.mixing import mix_sources, plan_mix, word_count
+from tillhouse.llm.mixing import Mix, mix_sources, plan_mix, word_count
 from tillhouse.llm.queries import source_mix
 
 WEIGHTS = {"hot": 1.0, "small": 5.0, "middle": 2.0, None: 0.7, "absent": 9.0, "banned": 0.0}
@@ -56,7 +56,7 @@ def pareto_copies(source: pd.DataFrame, length_bias: float) -> np.ndarray:
 
 @pytest.mark.parametrize(("budget", "length_bias"), [(1.0, 1.0), (0.4, 0.0), (9.0, 0.5)])
 def test_targets_and_samples_match_a_direct_computation(as_at_scale, docs, weights, budget, length_bias):
-    planned = plan_mix(docs, weights, budget=budget, length_bias=length_bias, seed=7)
+    planned = plan_mix(docs, weights, Mix(budget, length_bias=length_bias, seed=7))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "text"), 12) + 0.5) / 2.0**52
     result = planned.withColumn("draw", draw).toArrow().to_pandas()
     sources = {rows.source.iloc[0]: rows for _, rows in result.groupby("source", dropna=False)}
@@ -80,7 +80,7 @@ def test_words_are_separated_by_ascii_white_space_only(spark):
 
 def test_every_odd_row_is_planned_and_repeats_fare_alike(spark):
     weights = spark.createDataFrame([("web", 1), ("web", 1), (None, 1), ("books", None)], "source string, weight int")
-    planned = plan_mix(odd_documents(spark), weights, budget=0.003)
+    planned = plan_mix(odd_documents(spark), weights, Mix(budget=0.003))
     result = rows_of(planned.select("doc_id", "source", "size", "copies", "taken"))
     assert len(result) == len(ODD_ROWS) == len(set(result)) + 1
     assert all(0 <= copies <= 2 and taken == size * copies for _, _, size, copies, taken in result)

@@ -9,6 +9,8 @@ The decisions come down to a few numbers for each source, which are found from s
 text is shuffled to apply them, and a large source is ranked in many tasks.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,58 +26,62 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+")).cast("long")
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+@dataclass(frozen=True)
+class Mix:
+    """How to mix.
+
+    `budget` is the size of the mix over that of the corpus, and sources share it by weight. No
+    target is above `max_copies` times its source's size. The excess is shared again by weight, and
+    is left unused only if every weighted source is at its limit.
+
+    A document's chance of one more copy is in proportion to its size to the power `length_bias`.
+    At 1 the longest documents are certain, which keeps the words closest to their target, and at
+    0 all have one chance. Its random number follows from the `seed`, its id and its text, so
+    reruns agree however the rows are partitioned.
+    """
+
+    budget: float = 1.0
+    max_copies: int = 2
+    length_bias: float = 1.0
+    seed: int = 0
+    id_col: str = "doc_id"
+    text_col: str = "text"
+    source_col: str = "source"
+
+    def __post_init__(self):
+        if self.budget < 0 or self.max_copies < 1 or self.length_bias < 0:
+            raise ValueError("budget and length_bias must not be negative, and max_copies must be positive")
+
+
+def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Add each row's `size` in words, its `source_size` and `target`, its `copies` and the words `taken`.
 
-    `weights` has the columns `source` and `weight`. The options are:
-
-    - `budget` (1.0): the size of the mix over that of the corpus. Sources share it by weight.
-    - `max_copies` (2): no target is above so many times its source's size. The excess is shared
-      again by weight, and is left unused only if every weighted source is at its limit.
-    - `length_bias` (1.0): a document's chance of one more copy is in proportion to this power of
-      its size. At 1 the longest documents are certain, which keeps the words closest to their
-      target, and at 0 all have one chance.
-    - `seed` (0), `id_col`, `text_col` and `source_col`. A row's random number follows from the
-      seed, its id and its text, so reruns agree however the rows are partitioned.
-
-    Null is a source like any other, and a source without a positive weight gives nothing. Null
-    and empty texts have size 0, and a long one counts whole. Ids may be null. Repeated rows each
-    count, and are drawn together, as are any ranks that tie. No rows give no rows. The five
-    outputs replace input columns of their names.
+    `weights` has the columns `source` and `weight`. Null is a source like any other, and a source
+    without a positive weight gives nothing. Null and empty texts have size 0, and a long one counts
+    whole. Ids may be null. Repeated rows each count, and are drawn together, as are any ranks that
+    tie. No rows give no rows. The five outputs replace input columns of their names.
     """
     outputs = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
-    return unpacked(_with_copies(docs, weights, **options), outputs | {"taken": F.col("size") * F.col("copies")})
+    return unpacked(_with_copies(docs, weights, mix), outputs | {"taken": F.col("size") * F.col("copies")})
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as `plan_mix` gives it `copies`."""
     copies = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-    return unpacked(_with_copies(docs, weights, **options).select("row", copies))
-
-
-def _with_copies(
-    docs: DataFrame,
-    weights: DataFrame,
-    budget: float = 1.0,
-    max_copies: int = 2,
-    length_bias: float = 1.0,
-    seed: int = 0,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-) -> DataFrame:
-    if budget < 0 or max_copies < 1 or length_bias < 0:
-        raise ValueError("budget and length_bias must not be negative, and max_copies must be positive")
-    text = text_of(text_col)
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(id_col), text), 12) + 0.5) / 2.0**52
-    rows = packed(docs, source=_joinable(named(source_col)), size=word_count(text), draw=draw)
+    return unpacked(_with_copies(docs, weights, mix).select("row", copies))
+
+
+def _with_copies(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    text = text_of(mix.text_col)
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), named(mix.id_col), text), 12) + 0.5) / 2.0**52
+    rows = packed(docs, source=_joinable(named(mix.source_col)), size=word_count(text), draw=draw)
     sizes = materialize(rows.drop("row"), "sizes")
 
-    measure = F.pow("size", length_bias)
+    measure = F.pow("size", mix.length_bias)
     chance = F.col("scale") * measure
     rank = F.when((chance > 0) & (chance < 1), _odds(F.col("draw")) / _odds(chance))
     lengths = sizes.groupBy("source", "size").count().withColumn("words", F.col("size") * F.col("count"))
-    designs = Lookup.store(_designs(lengths, _targets(lengths, weights, budget, max_copies), measure))
+    designs = Lookup.store(_designs(lengths, _targets(lengths, weights, mix.budget, mix.max_copies), measure))
     ranked = designs.join(sizes, "source").select("source", "sample_size", rank.alias("rank"))
     decided = Lookup.store(designs.table.join(_last_ranks(ranked.where("rank IS NOT NULL")), "source", "left"))
 

@@ -54,7 +54,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a mix takes that is half as large again as the corpus."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "source")
-    planned = plan_mix(docs, recipe.source_weights(docs), **recipe.MIX)
+    planned = plan_mix(docs, recipe.source_weights(docs), recipe.MIX)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 

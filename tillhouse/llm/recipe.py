@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.datasets.tables import table_path
 from tillhouse.llm.boosting import Forest
 from tillhouse.llm.bpe import decode_tokens, encode_texts
+from tillhouse.llm.mixing import Mix
 from tillhouse.llm.quality import fit_quality_model
 
 NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 3}
-MIX = {"budget": 1.5, "max_copies": 2}
+MIX = Mix(budget=1.5, max_copies=2)
 
 _WEIGHT_CYCLE = (3, 1, 2)
 _TOKENIZER_FILE = "byte_bpe_50k.json"
