@@ -32,7 +32,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop, keep or double each row so that every source, null included, nears its target. Copies keep their id."""
-    return mix_sources(docs, recipe.source_weights(docs), **recipe.MIX)
+    return mix_sources(docs, recipe.source_weights(docs), recipe.MIX)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
