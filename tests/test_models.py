@@ -1,8 +1,8 @@
 """The models beat their naive rivals on held-out orders, and never learn from those."""
 
 from collections import Counter, defaultdict
-from datetime import date
-from itertools import islice
+from datetime import date, timedelta
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ import pytest
 from tests.builders import fact_frame, order, write_dataset
 from tests.comparison import rows_of, run_sql, values_of
 from tillhouse.models import customers, queries
+from tillhouse.models.demand import daily_revenue_forecast
 from tillhouse.models.recommendations import product_recommendations
 
 
@@ -160,3 +161,53 @@ def test_one_customer_with_one_order_is_enough(spark):
     assert values_of(customers.customer_clusters(fact), "cluster_id") == [0]
     assert values_of(customers.repeat_purchase_model(fact, queries.CUTOFF), "probability") == [0.5]
     assert values_of(customers.customer_value_forecast(fact, queries.CUTOFF), "predicted_revenue") == [0.0]
+
+
+def days_ago(days: int) -> date:
+    return queries.CUTOFF - timedelta(days)
+
+
+def test_young_and_sparse_regions_are_forecast_near_their_levels(spark):
+    young = [order("Y", days_ago(age), region="young", revenue=1000) for age in range(1, 41)]
+    sparse = [order("S", days_ago(age), region="sparse", revenue=900) for age in range(2, 400, 3)]
+    forecast = daily_revenue_forecast(fact_frame(spark, *young, *sparse), queries.CUTOFF)
+    levels = dict(rows_of(forecast.groupBy("region").avg("predicted_revenue")))
+    assert levels == pytest.approx({"young": 1000, "sparse": 300}, rel=0.03)
+
+
+def test_an_order_from_years_ago_still_counts_in_the_daily_forecast(spark):
+    def forecast(old_revenue: int) -> float:
+        fact = fact_frame(spark, order("A", days_ago(1)), order("B", days_ago(900), revenue=old_revenue))
+        return sum(values_of(daily_revenue_forecast(fact, queries.CUTOFF), "predicted_revenue"))
+
+    assert forecast(5000) > forecast(50)
+
+
+def test_a_big_spender_is_forecast_above_a_small_one_with_the_same_habits(spark):
+    spending = {"small": 10, "big": 10_000, "usual": 100}
+    rows = [
+        order("O", days_ago(age), customer_id=name, revenue=revenue)
+        for name, revenue in spending.items()
+        for age in range(5, 400, 40 if name == "usual" else 13)
+    ]
+    forecast = customers.customer_value_forecast(fact_frame(spark, *rows), queries.CUTOFF)
+    predicted = dict(rows_of(forecast.select("customer_id", "predicted_revenue")))
+    assert predicted["big"] > 3 * predicted["small"] > 0
+
+
+def test_recommendations_are_the_exact_best_under_every_step_of_every_customer(spark, awkward_data):
+    firsts = f"SELECT customer_id, min(order_date), product_id FROM sales_fact WHERE order_date < '{queries.CUTOFF}'"
+    bought = rows_of(run_sql(f"{firsts} GROUP BY ALL", awkward_data))
+    steps = Counter(ends for a, b in pairwise(bought) if a[0] == b[0] for ends in ((a[2], b[2]), (b[2], a[2])))
+    totals, buyers = Counter(origin for origin, _ in steps.elements()), Counter(row[2] for row in bought)
+    affinities = {ends: (count - 0.75) / totals[ends[0]] for ends, count in steps.items()}
+    expected = []
+    for customer, owned in sorted(purchases(awkward_data, "<").items()):
+        scores = {
+            name: count / len(bought) + max(affinities.get((own, name), 0) for own in owned)
+            for name, count in buyers.items()
+            if name not in owned
+        }
+        best = sorted(scores, key=lambda name: (-scores[name], name))[:10]
+        expected += [(customer, rank, name, scores[name]) for rank, name in enumerate(best, start=1)]
+    assert rows_of(queries.product_recommendations(spark, awkward_data)) == expected

@@ -20,9 +20,11 @@ from tillhouse.runtime.workspace import materialize
 _HALF_LIVES = (30, 120, 480)
 _HABITS = [f"orders_halved_every_{days}" for days in _HALF_LIVES]
 # Signs of having lapsed: the orders that a customer's earlier pace would have brought since their
-# last one, and a silence that goes on counting for up to two years.
+# last one, and a silence in which each further day counts for less.
 _MISSED_ORDERS = "(frequency - 1) * recency_days / (tenure_days - recency_days + 30)"
-_LONG_SILENCE = "sqrt(least(recency_days, 730))"
+_LONG_SILENCE = "recency_days / (recency_days + 365)"
+# A customer's own orders count for half in their order value once they have placed this many.
+_ORDERS_TO_TRUST = 20
 
 
 def customer_clusters(fact: DataFrame, as_of: date | None = None, k: int = 5, starts: int = 3) -> DataFrame:
@@ -65,7 +67,8 @@ def customer_value_forecast(fact: DataFrame, cutoff: date) -> DataFrame:
 
     Revenue has too heavy a tail to be regressed on directly. The number of orders is predicted,
     by a linear model whose weights keep a huge account from setting the fit, and is priced at the
-    mean revenue of an order. With no earlier quarter to learn from, the last one is carried on.
+    customer's own mean order, shrunk towards that of everyone. With no earlier quarter to learn
+    from, the last one is carried on.
     """
     earlier, present = _customer_quarters(fact, cutoff)
     predicted = F.col("previous_revenue").cast("double")
@@ -74,7 +77,9 @@ def customer_value_forecast(fact: DataFrame, cutoff: date) -> DataFrame:
         training = earlier.withColumn("weight", F.pow(F.col(_HABITS[1]) + 2, -2))
         learner = LinearRegression(labelCol="next_orders", weightCol="weight", regParam=1e-3)
         orders = _fit_linear(learner, training, signals)
-        predicted = orders * present.select(ratio(F.sum("past_revenue"), F.sum("frequency"))).first()[0]
+        usual = present.select(ratio(F.sum("past_revenue"), F.sum("frequency"))).first()[0]
+        value = (F.col("past_revenue") + usual * _ORDERS_TO_TRUST) / (F.col("frequency") + _ORDERS_TO_TRUST)
+        predicted = F.greatest(orders, F.lit(0.0)) * value
     return present.select(
         "customer_id",
         "previous_revenue",

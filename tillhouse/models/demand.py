@@ -5,48 +5,57 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero, total_or_zero
+from tillhouse.functions.measures import or_zero, ratio, total_or_zero
 from tillhouse.runtime.workspace import materialize
 
+# The value of an order is far noisier than the pace of orders, so it is remembered this much longer.
+_VALUE_MEMORY = 12
+# Each weekday starts with so many orders that are neither more nor fewer than expected.
+_WEEKDAY_PRIOR = 1.0
 
-def daily_revenue_forecast(fact: DataFrame, cutoff: date, days: int = 28, history_weeks: int = 13) -> DataFrame:
+
+def daily_revenue_forecast(fact: DataFrame, cutoff: date, days: int = 28, half_life_days: float = 28) -> DataFrame:
     """Revenue for the `days` from `cutoff` in each region with earlier orders, beside what happened.
 
-    The forecast is the region's level times a weekday factor. The factors come from the order
-    counts of all regions, which are steadier than revenue. The level is the median of the recent
-    days without their weekday effect, so that one huge order does not move it.
+    The forecast is the region's orders per day, times the revenue of its mean order, times a
+    weekday factor from the orders of all regions. All history counts, with weights that halve
+    with age. A region's days begin with its first order, and those without orders count as 0.
     """
-    reach = 7 * history_weeks
-    # Day 0 is the cutoff. All that matters about older orders is that the region has some.
-    offset = F.greatest(F.datediff("order_date", F.lit(cutoff)), F.lit(-reach - 1))
+    # Day 0 is the cutoff.
+    day, revenue = F.col("day"), F.col("revenue")
     observed = (
         fact.where(F.col("order_date") < F.date_add(F.lit(cutoff), days))
-        .groupBy("region", offset.alias("day"))
+        .groupBy("region", F.datediff("order_date", F.lit(cutoff)).alias("day"))
         .agg(F.count("*").alias("orders"), total_or_zero("revenue").alias("revenue"))
     )
     observed = materialize(observed, "daily_revenue")
-    calendar = observed.where("day < 0").select("region").distinct()
-    calendar = calendar.withColumn("day", F.explode(F.sequence(F.lit(-reach), F.lit(days - 1))))
-    same_day = F.expr("calendar.region <=> observed.region AND calendar.day = observed.day")
+    calendar = observed.where(day < 0).groupBy("region").agg(F.sequence(F.min(day), F.lit(days - 1)).alias("days"))
     series = (
-        calendar.alias("calendar")
-        .join(observed.alias("observed"), same_day, "left")
-        .select("calendar.*", or_zero("orders").alias("orders"), or_zero("revenue").alias("revenue"))
-        .withColumn("weekday", F.pmod("day", F.lit(7)))
+        calendar.select("region", F.explode("days").alias("day"))
+        .alias("calendar")
+        .join(observed.alias("seen"), F.expr("calendar.region <=> seen.region AND calendar.day = seen.day"), "left")
+        .select("calendar.*", or_zero("orders").alias("orders"), or_zero(revenue).alias("revenue"))
+        .withColumn("weekday", F.pmod(day, F.lit(7)))
     )
 
-    past, revenue = F.col("day") < 0, F.col("revenue")
-    factor = (F.sum(F.when(past, F.col("orders"))).over(Window.partitionBy("weekday")) + 1).cast("double")
-    level = F.median(F.when(past, revenue / F.col("factor"))).over(Window.partitionBy("region"))
-    last_week = F.max(F.when(F.col("day").between(-7, -1), revenue)).over(Window.partitionBy("region", "weekday"))
+    weight, value_weight = (F.when(day < 0, F.pow(2.0, day / half_life_days / slower)) for slower in (1, _VALUE_MEMORY))
+    weekdays = series.groupBy("region", "weekday").agg(
+        F.sum(weight).alias("exposure"),
+        F.sum(weight * F.col("orders")).alias("orders"),
+        F.sum(value_weight * revenue).alias("earned"),
+        F.sum(value_weight * F.col("orders")).alias("earning_orders"),
+        or_zero(F.max(F.when(day.between(-7, -1), revenue))).alias("last_week_revenue"),
+        F.collect_list(F.when(day >= 0, F.struct(day, revenue))).alias("ahead"),
+    )
+    region, weekday = Window.partitionBy("region"), Window.partitionBy("weekday")
+    expected, happened = (
+        or_zero(F.sum(orders).over(weekday)) + _WEEKDAY_PRIOR for orders in (F.expr("pace * exposure"), "orders")
+    )
     return (
-        series.withColumn("factor", factor)
-        .select(
-            "region",
-            F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
-            revenue.alias("actual_revenue"),
-            last_week.alias("last_week_revenue"),
-            F.greatest(level * F.col("factor"), F.lit(0.0)).alias("predicted_revenue"),
-        )
-        .where(F.col("forecast_date") >= cutoff)
+        weekdays.withColumn("pace", ratio(F.sum("orders").over(region), F.sum("exposure").over(region)))
+        .withColumn("value", or_zero(ratio(F.sum("earned").over(region), F.sum("earning_orders").over(region))))
+        .withColumn("predicted_revenue", F.greatest(F.expr("pace * value") * happened / expected, F.lit(0.0)))
+        .select("region", F.inline("ahead"), "last_week_revenue", "predicted_revenue")
+        .withColumn("day", F.date_add(F.lit(cutoff), day))
+        .withColumnsRenamed({"day": "forecast_date", "revenue": "actual_revenue"})
     )

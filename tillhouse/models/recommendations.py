@@ -1,4 +1,4 @@
-"""Recommend products from what customers buy shortly before and after each other."""
+"""Recommend products from what customers buy one after the other."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,48 +10,58 @@ from tillhouse.runtime.workspace import materialize
 
 # A customer's ranks in the best-seller list are dealt out to tasks in runs of this length.
 _RANKS_PER_RUN = 1024
+# Taken off every count of steps, as in absolute discounting, since a step seen once is mostly chance.
+_DISCOUNT = 0.75
 
 
-def product_recommendations(history: DataFrame, n: int = 10, reach: int = 3, min_share: float = 0.02) -> DataFrame:
+def product_recommendations(history: DataFrame, n: int = 10) -> DataFrame:
     """For each customer, the `n` best-scoring products that they have not bought.
 
-    A product's score is its share of all purchases, plus its mean affinity to the customer's own
-    products. Where affinity is 0 the order is that of the best-seller list. So the exact top `n`
-    lie among the products with an affinity and the first `n` plus owned places of that list, and
-    the work grows with the purchases, not with customers times products.
+    Each customer's products, in the order that they first bought them, are a path. The model is
+    the Markov chain of all steps of all paths, in both directions, and it keeps every one of them.
+    A product's score is its share of all purchases, plus its greatest affinity to a product that
+    the customer owns.
+
+    So the exact top `n` lie in the first `n` plus owned places of the best-seller list or of the
+    list of an owned product, and customers are never scored against all products.
     """
     owned = history.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_bought"))
     owned = materialize(owned, "owned_products")
     best_sellers, affinities, customers = run_together(
         history.sparkSession,
         lambda: Lookup.store(_best_sellers(owned)),
-        lambda: _affinities(owned, reach, min_share),
+        lambda: _affinities(owned),
         lambda: Lookup.store(owned.groupBy("customer_id").agg(F.count("*").alias("owned"))),
     )
-    popularities = best_sellers.table.selectExpr("product_id AS related", "popularity")
     related = (
-        Lookup.store(affinities.join(popularities, "related"))
-        .join(customers.join(owned, "customer_id"), "product_id")
-        .selectExpr("customer_id", "related AS product_id", "popularity", "affinity / owned AS affinity")
+        Lookup.store(_related_lists(affinities, best_sellers))
+        .join(_runs_to_consider(customers.join(owned, "customer_id"), n), ["product_id", "first"])
+        .selectExpr("customer_id", "inline(slice(run, 1, int(depth - first + 1)))")
+        .selectExpr("customer_id", "related AS product_id", "score")
     )
-    popular = best_sellers.join(_places_to_consider(customers.table, n), "place").withColumn("affinity", F.lit(0.0))
+    popular = best_sellers.join(_places_to_consider(customers.table, n), "place")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        related.unionByName(popular.drop("place"))
+        related.unionByName(popular.selectExpr("customer_id", "product_id", "popularity AS score"))
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg((F.max("popularity") + F.sum("affinity")).alias("score"), F.count("first_bought").alias("bought"))
+        .agg(F.max("score").alias("score"), F.count("first_bought").alias("bought"))
         .where("bought = 0")
         .select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score")
         .where(F.col("recommendation_rank") <= n)
     )
 
 
+def _runs_to_consider(rows: DataFrame, n: int) -> DataFrame:
+    """The `first` place of each run of a list, down to a `depth` that holds `n` products which are not `owned`."""
+    firsts = F.explode(F.expr(f"sequence(1, depth, {_RANKS_PER_RUN})"))
+    return rows.withColumn("depth", F.col("owned") + n).withColumn("first", firsts)
+
+
 def _places_to_consider(customers: DataFrame, n: int) -> DataFrame:
-    """Enough places of the best-seller list to hold `n` products that the customer does not own."""
+    """Each `place` of the best-seller list that could be among a customer's top `n`."""
     return (
-        customers.selectExpr("customer_id", f"owned + {n:d} AS depth")
-        .withColumn("first", F.explode(F.expr(f"sequence(1, depth, {_RANKS_PER_RUN})")))
+        _runs_to_consider(customers, n)
         .repartition("customer_id", "first")
         .selectExpr("customer_id", f"explode(sequence(first, least(depth, first + {_RANKS_PER_RUN - 1}))) AS place")
     )
@@ -66,29 +76,31 @@ def _best_sellers(owned: DataFrame) -> DataFrame:
     )
 
 
-def _affinities(owned: DataFrame, reach: int, min_share: float) -> DataFrame:
-    """The share that each `related` product has among the purchases made around a product.
-
-    A purchase's neighbours are the `reach` products that its customer first bought just before and
-    after it. Shares below `min_share`, and pairs seen only once, are noise and count as 0.
-    """
-    lags = [F.lag("product_id", distance) for distance in range(1, reach + 1)]
+def _affinities(owned: DataFrame) -> DataFrame:
+    """The discounted share of a product's steps that lead to each `related` one."""
     purchases = look_back(
         owned,
         by=["customer_id"],
         order=["first_bought", "product_id"],
-        reach=reach,
-        columns=lambda window: {"before": F.array(*(lag.over(window) for lag in lags))},
+        reach=1,
+        columns=lambda window: {"before": F.lag("product_id").over(window)},
     )
-    neighbours = (
-        purchases.select("product_id", F.explode("before").alias("other"))
-        .where("other IS NOT NULL")
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, related)")
-    )
-    pairs = materialize(neighbours.groupBy("product_id", "related").count(), "neighbours")
-    return (
-        pairs.where("count > 1")
-        .join(pairs.groupBy("product_id").agg(F.sum("count").alias("neighbours")), "product_id")
-        .selectExpr("product_id", "related", "count / neighbours AS affinity")
-        .where(F.col("affinity") >= min_share)
+    both_ways = "stack(2, product_id, before, before, product_id) AS (product_id, related)"
+    steps = purchases.where("before IS NOT NULL").selectExpr(both_ways)
+    pairs = materialize(steps.groupBy("product_id", "related").count(), "steps")
+    totals = Lookup.store(pairs.groupBy("product_id").agg(F.sum("count").alias("steps")))
+    affinity = (F.col("count") - _DISCOUNT) / F.col("steps")
+    return totals.join(pairs, "product_id").select("product_id", "related", affinity.alias("affinity"))
+
+
+def _related_lists(affinities: DataFrame, best_sellers: Lookup) -> DataFrame:
+    """Each product's related ones from the best score down, as one `run` from each `first` place."""
+    candidates = affinities.selectExpr("product_id AS origin", "related AS product_id", "affinity")
+    scored = best_sellers.join(candidates, "product_id").selectExpr(
+        "origin AS product_id", "product_id AS related", "popularity + affinity AS score"
     )
+    order = [F.desc("score"), "related"]
+    placed = running_sums(with_range_blocks(scored, ["product_id", *order]), ["product_id"], order, {"rows": F.lit(1)})
+    first = F.expr(f"running_rows - (running_rows - 1) % {_RANKS_PER_RUN}").alias("first")
+    run = F.sort_array(F.collect_list(F.struct("running_rows", "related", "score")))
+    return placed.groupBy("product_id", first).agg(run.alias("run"))
