@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import fact_frame, order
 from tests.comparison import assert_same, rows_of, run_sql, values_of
+from tillhouse.analytics import baskets as basket_counts
 from tillhouse.analytics.baskets import products_bought_together
 from tillhouse.analytics.queries import product_purchase_rank
-from tillhouse.operators import ordering
+from tillhouse.operators import graphs, ordering
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.lookups import Lookup
 
@@ -110,3 +111,38 @@ def test_pair_counts_are_exact_however_baskets_are_classed(spark, large_basket):
     pairs = products_bought_together(fact_frame(spark, *rows, *rows), large_basket=large_basket)
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= 3)
     assert rows_of(pairs.select("product_a", "product_b", "pair_baskets")) == expected
+
+
+def largest_share(rows, work: str = "1") -> float:
+    """The share of the rows' work that the busiest task has."""
+    tasks = rows.selectExpr("spark_partition_id() AS task", f"{work} AS work").groupBy("task").sum("work")
+    return max(shares := values_of(tasks, "sum(work)")) / sum(shares)
+
+
+def test_the_pairs_of_one_huge_basket_are_formed_by_many_tasks(spark, monkeypatch):
+    listed, list_pairs = [], basket_counts._listed_pairs
+
+    def measure_and_list(lists):
+        if not lists.isEmpty():
+            listed.append(largest_share(lists, "size(products) * size(others)"))
+        return list_pairs(lists)
+
+    monkeypatch.setattr(basket_counts, "_listed_pairs", measure_and_list)
+    basket = spark.range(1000).selectExpr("'C' AS customer_id", "date'2024-01-01' AS order_date", "id AS product_id")
+    assert products_bought_together(basket, min_baskets=1).count() == 1000 * 999 // 2
+    assert max(listed) < 0.3
+
+
+def test_the_edges_of_a_hub_are_walked_by_many_tasks(spark, as_at_scale, monkeypatch):
+    shares, converge = [], graphs._converged_scores
+
+    def measure_and_converge(moves, *settings):
+        shares.append(largest_share(moves.where("node = 0")))
+        return converge(moves, *settings)
+
+    monkeypatch.setattr(graphs, "_converged_scores", measure_and_converge)
+    weights = Counter({(0, leaf): leaf % 3 + 1 for leaf in range(1, 400)} | {(1, 0): 1})
+    edges = spark.createDataFrame([(*ends, n) for ends, n in weights.items()], "source long, target long, weight long")
+    scores = page_rank(spark.range(400).toDF("node"), edges).select("node", "score")
+    assert dict(rows_of(scores)) == pytest.approx(solved_page_rank(list(range(400)), weights), rel=1e-3)
+    assert shares[0] < 0.25

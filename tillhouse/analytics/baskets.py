@@ -13,6 +13,8 @@ from tillhouse.runtime.workspace import materialize, scratch_folder
 
 _BASKET = ["customer_id", "order_date"]
 _PAIR = ["product_a", "product_b"]
+# A large basket is cut into blocks of about this many products, and each two blocks meet in some task.
+_BLOCK_PRODUCTS = 128
 
 
 def products_bought_together(
@@ -35,13 +37,8 @@ def products_bought_together(
         )
         support = max(min_baskets, math.ceil(all_baskets / one_basket_in))
         frequent = Lookup.store(products.where(F.col("count") >= support), f"{scratch}/frequent")
-        baskets = (
-            frequent.join(items, "product_id", "semi")
-            .groupBy(*_BASKET)
-            .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-            .where("size(products) > 1")
-        )
-        pairs = _pair_counts(write_parquet(baskets, f"{scratch}/baskets"), support, large_basket, scratch)
+        items = write_parquet(frequent.join(items, "product_id", "semi"), f"{scratch}/frequent_items")
+        pairs = _pair_counts(items, support, large_basket, scratch)
         rules = (
             pairs.join(frequent.table.toDF("product_a", "a_baskets"), "product_a")
             .join(frequent.table.toDF("product_b", "b_baskets"), "product_b")
@@ -58,7 +55,7 @@ def products_bought_together(
         return materialize(rules, "product_pairs")
 
 
-def _pair_counts(baskets: DataFrame, support: int, large_basket: int, scratch: str) -> DataFrame:
+def _pair_counts(items: DataFrame, support: int, large_basket: int, scratch: str) -> DataFrame:
     """The pairs found in at least `support` baskets, without pairing everything in a large one.
 
     Small baskets list their pairs. A pair that none of them shows needs both its products in
@@ -66,21 +63,16 @@ def _pair_counts(baskets: DataFrame, support: int, large_basket: int, scratch: s
     that can still reach the support is looked up in the fewer than `support` large baskets that
     hold its rarer product.
     """
-    is_large = F.size("products") > large_basket
-    large_items = baskets.where(is_large).select(*_BASKET, F.explode("products").alias("product_id"))
-    in_small, in_large = run_together(
-        baskets.sparkSession,
-        lambda: write_parquet(_listed_pairs(baskets.where(~is_large)), f"{scratch}/small_pairs"),
-        lambda: write_parquet(large_items.groupBy("product_id").count(), f"{scratch}/large_counts"),
+    large = Lookup.store(items.groupBy(*_BASKET).count().where(F.col("count") > large_basket), f"{scratch}/large")
+    small = large.join(items, _BASKET, "anti").groupBy(*_BASKET).agg(F.collect_list("product_id").alias("products"))
+    in_small, large_items = run_together(
+        items.sparkSession,
+        lambda: write_parquet(_listed_pairs(small.withColumn("others", F.col("products"))), f"{scratch}/small_pairs"),
+        lambda: write_parquet(large.join(items, _BASKET), f"{scratch}/large_items"),
     )
-
+    in_large = write_parquet(large_items.groupBy("product_id").count(), f"{scratch}/large_counts")
     staples = in_large.where(F.col("count") >= support)
-    among_staples = _listed_pairs(
-        large_items.join(staples, "product_id", "semi")
-        .repartition(baskets.sparkSession.sparkContext.defaultParallelism, *_BASKET)
-        .groupBy(*_BASKET)
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    )
+    among_staples = _listed_pairs(_block_pairs(large_items.join(staples, "product_id", "semi")))
 
     undecided = (
         in_small.join(in_large.toDF("product_a", "large_a"), "product_a")
@@ -103,10 +95,25 @@ def _pair_counts(baskets: DataFrame, support: int, large_basket: int, scratch: s
     )
 
 
-def _listed_pairs(baskets: DataFrame) -> DataFrame:
+def _block_pairs(items: DataFrame) -> DataFrame:
+    """The `products` of each block of a basket of `count` items beside the `others` of each, dealt out to tasks."""
+    blocks = (
+        items.withColumn("blocks", F.ceil(F.col("count") / _BLOCK_PRODUCTS))
+        .groupBy(*_BASKET, "blocks", F.pmod(F.hash("product_id"), "blocks").alias("block"))
+        .agg(F.collect_list("product_id").alias("products"))
+        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+    )
+    mirrored = blocks.selectExpr(*_BASKET, "partner AS block", "block AS partner", "products AS others")
+    # The rows are small until they are paired, so adaptive execution must not merge their partitions.
+    meeting, tasks = [*_BASKET, "block", "partner"], items.sparkSession.sparkContext.defaultParallelism
+    return blocks.repartition(tasks, *meeting).join(mirrored.repartition(tasks, *meeting), meeting)
+
+
+def _listed_pairs(lists: DataFrame) -> DataFrame:
     return (
-        baskets.selectExpr("products", "posexplode(products) AS (position, product_b)")
-        .selectExpr("explode(slice(products, 1, position)) AS product_a", "product_b")
+        lists.selectExpr("others", "explode(products) AS product_a")
+        .selectExpr("product_a", "explode(others) AS product_b")
+        .where("product_a < product_b")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("pair_baskets"))
     )

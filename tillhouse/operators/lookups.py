@@ -49,7 +49,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), keys, how)
         is_hot = _is_hot_key(rows, keys)
         # A salt follows from the row's content, so a task that is run again sends it to the same place.
-        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(_SALTS))).otherwise(0)
+        content = (F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
+        salt = F.when(is_hot, F.pmod(F.hash(*content), F.lit(_SALTS))).otherwise(0)
         all_salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
         copies = self.table.withColumn("_salt", F.explode(all_salts)).hint("merge")
         return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
