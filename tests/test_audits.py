@@ -63,3 +63,18 @@ def test_a_file_is_judged_by_the_known_sizes_before_it(spark):
     ]
     anomalies = loads.load_volume_anomalies(frame(spark, "load_audit", audit))
     assert rows_of(anomalies.select("total_rows", "usual_rows", "anomaly")) == [(4, 15.0, "drop"), (31, 10.0, "spike")]
+
+
+def test_a_recent_run_shows_every_line_of_its_error(spark):
+    run = {"run_id": "r", "started_at": NOON, "error_message": "Lost\n  at step 1"}
+    assert loads.recent_job_runs(frame(spark, "job_runs", [run])).first().error_message == "Lost\n  at step 1"
+
+
+def test_runs_that_only_touch_do_not_overlap_and_midnight_splits_a_run(spark):
+    spans = [(0, 1), (1, 1), (1.5, 1), (11, 2), (3, 0), (3, None)]
+    runs = [{"started_at": NOON + timedelta(hours=at), "execution_seconds": n and n * 3600} for at, n in spans]
+    midnight = NOON + timedelta(hours=12)
+    assert rows_of(loads.job_run_concurrency(frame(spark, "job_runs", runs))) == [
+        (NOON.date(), 4, 2, NOON + timedelta(hours=1.5), 3.5 * 3600, 8 * 3600),
+        (midnight.date(), 1, 1, midnight, 3600, 2 * 3600),
+    ]

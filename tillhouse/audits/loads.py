@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import DAY_SECONDS, utc_date
 from tillhouse.functions.keys import feed, is_sales_upload, report_key
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.notifications import announced_keys
-from tillhouse.operators.ordering import look_back
+from tillhouse.operators.ordering import look_back, running_sums
 from tillhouse.operators.routing import latest_reports
 
+_MICROS = 1_000_000
+
 
 def report_coverage_audit(listing: DataFrame, report_versions: DataFrame) -> DataFrame:
     """Whether each uploaded file has a readable, current report, and the reports that have no file."""
@@ -76,11 +79,11 @@ def load_volume_anomalies(audit: DataFrame, history: int = 20, min_history: int
 
 
 def recent_job_runs(runs: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` load runs that started last, each with the first line of its error."""
+    """The `n` load runs that started last, each with its whole error."""
     return (
         runs.orderBy(F.desc("started_at"), "run_id")
         .limit(n)
-        .select("run_id", "input_file", "run_state", "started_at", "execution_seconds", _cause())
+        .select("run_id", "input_file", "run_state", "started_at", "execution_seconds", "error_message")
     )
 
 
@@ -105,5 +108,41 @@ def job_failure_causes(runs: DataFrame) -> DataFrame:
     )
 
 
+def job_run_concurrency(runs: DataFrame, workers_per_run: int = 2) -> DataFrame:
+    """Each UTC day's active runs, their peak and its first instant, the time with any and the workers' time.
+
+    A run is active from its start up to, but not at, its end, and counts on every day that it
+    touches. Starts and ends are swept as a running sum in blocks of a minute, so a busy day is
+    shared among tasks and runs are never paired.
+    """
+    start, day = F.unix_micros("started_at"), DAY_SECONDS * _MICROS
+    end = start + F.col("execution_seconds").cast("bigint") * _MICROS
+    midnight = F.unix_date("run_date") * F.lit(day)
+    edges = F.array(F.greatest(start - midnight, F.lit(0)), F.least(end - midnight, F.lit(day)))
+    changes = (
+        runs.where("execution_seconds > 0")
+        .withColumn("run_date", F.explode(F.sequence(utc_date("started_at"), utc_date(F.timestamp_micros(end - 1)))))
+        .select("run_date", F.posexplode(edges).alias("is_end", "at"))
+        .groupBy("run_date", "at")
+        .agg(F.expr("sum(1 - is_end) AS starts"), F.expr("sum(1 - 2 * is_end) AS change"))
+        .withColumn("block", F.expr(f"at div {60 * _MICROS}"))
+    )
+    at, change, active = F.col("at"), F.col("change"), F.col("running_active")
+    # A stretch of activity adds its end and takes away its start.
+    busy = F.sum(F.when(active == 0, at).when(active == change, -at))
+    run_time = F.sum(-change * at.cast("decimal(11,0)")).cast("double")
+    return (
+        running_sums(changes, ["run_date"], ["at"], {"active": change})
+        .groupBy("run_date")
+        .agg(
+            F.sum("starts").alias("active_runs"),
+            F.max(active).alias("peak_runs"),
+            F.timestamp_micros(midnight + F.max_by(at, F.struct(active, -at))).alias("peak_at"),
+            (busy / _MICROS).alias("busy_seconds"),
+            (run_time * workers_per_run / _MICROS).alias("worker_seconds"),
+        )
+    )
+
+
 def _cause() -> Column:
     return F.substring_index("error_message", "\n", 1).alias("cause")

@@ -69,3 +69,8 @@ def recent_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsuccessful load runs by cause, and the files that are still not loaded."""
     return loads.job_failure_causes(read_table(spark, data_dir, "job_runs"))
+
+
+def job_run_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's peak of simultaneous load runs, and the worker time that they used."""
+    return loads.job_run_concurrency(read_table(spark, data_dir, "job_runs"))

@@ -1,4 +1,4 @@
-SELECT run_id, input_file, run_state, started_at, execution_seconds, string_split(error_message, chr(10))[1] AS cause
+SELECT run_id, input_file, run_state, started_at, execution_seconds, error_message
 FROM job_runs
 QUALIFY row_number() OVER (ORDER BY started_at DESC, run_id) <= 10
 ORDER BY started_at DESC, run_id
