@@ -44,8 +44,9 @@ def test_dates(spark, either_mode):
 
 
 def test_only_one_whole_json_object_is_a_document(spark):
-    whole = ["{}", ' {\n"a": [1, {"b": null}]\n}\n']
+    whole = ["{}", ' {\n"a": [1, {"b": null}]\n}\n', '{"end_of_document": true, "marker": [7]}']
     others = ["", "null", "7", "[]", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
+    others += ['{},{"end_of_document":true}]', '{},{"marker":"x"}]']
     expected = dict.fromkeys(whole, True) | dict.fromkeys(others, False)
     assert evaluate(spark, parsing.is_json_object("x"), expected) == expected
 

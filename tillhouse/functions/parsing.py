@@ -35,12 +35,14 @@ def is_json_object(column: str) -> Column:
     """Whether the text is one well-formed JSON object and nothing else.
 
     `from_json` stops at the end of the first value. Parsing the text as the first element of an
-    array makes it read on: the closing marker is reached only if nothing follows the object.
+    array makes it read on: the closing marker is reached only if nothing follows the object. The
+    marker is the text's own digest, which the text cannot imitate.
     """
-    wrapped = F.concat(F.lit("["), column, F.lit(',{"end_of_document":true}]'))
-    elements = F.from_json(wrapped, "array<struct<end_of_document: boolean>>", _STRICT_JSON)
-    expected = F.array(*(F.struct(F.lit(end).cast("boolean").alias("end_of_document")) for end in (None, True)))
-    return elements.eqNullSafe(expected)
+    marker = F.md5(column)
+    wrapped = F.concat(F.lit("["), column, F.lit(',{"marker":"'), marker, F.lit('"}]'))
+    elements = F.from_json(wrapped, "array<struct<marker: string>>", _STRICT_JSON)
+    in_place = F.transform(elements, lambda item, at: item.isNotNull() & ((at == 0) | (item["marker"] == marker)))
+    return in_place.eqNullSafe(F.lit([True, True]))
 
 
 def to_document(column: str, schema: str) -> Column:
