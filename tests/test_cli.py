@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import csv_bytes, fact_frame, order, sale, upload
+from tests.builders import NOON, csv_bytes, fact_frame, frame, notification, order, sale, upload
 from tests.comparison import rows_of, values_of
 from tillhouse import cli
 from tillhouse.datasets.catalogue import all_queries
 from tillhouse.sources.database import embedded_database
+from tillhouse.sources.fact_table import FactTable
 
 
 @pytest.fixture
@@ -27,6 +28,7 @@ def test_ingest_examine_upsert_and_report(spark, sandbox, command, landing, tmp_
     places = f"--landing {landing} --output {sandbox.root} --table {table}"
     command(f"ingest {places} --run-id nightly --at 2025-03-01T12:00")
     assert values_of(spark.table(table), "order_id") == ["A"]
+    assert FactTable(spark, table).buckets
 
     command(f"examine nightly --output {sandbox.root}")
     assert "release" in capsys.readouterr().out
@@ -46,6 +48,26 @@ def test_rebuild_then_watch(spark, sandbox, command, landing):
     assert values_of(spark.table(sandbox.table_name("customer_analytics")), "total_orders") == [3]
 
 
+def test_validate_then_dispatch(spark, sandbox, command, landing, tmp_path):
+    command(f"validate --landing {landing} --output {sandbox.root}")
+    upload(landing, {"raw/unseen.csv": csv_bytes(sale("C"))})
+    command(f"dispatch --landing {landing} --output {sandbox.root} --save {tmp_path}/audit")
+    verdicts = rows_of(spark.read.parquet(f"{tmp_path}/audit").select("input_file", "validation_status"))
+    assert verdicts == [("raw/good.csv", "PASSED"), ("raw/repeats.csv", "WARNING"), ("raw/unseen.csv", "UNKNOWN")]
+
+
+def test_watch_notifications_then_compact_and_withdraw(spark, sandbox, command, landing, tmp_path):
+    event = {"event_id": 1, "event_time": NOON, "payload": notification("raw/repeats.csv")}
+    frame(spark, "file_events", [event]).write.parquet(f"{tmp_path}/events")
+    places = f"--output {sandbox.root} --table {sandbox.table_name()}"
+    command(f"watch --landing {landing} {places} --no-gate --events {tmp_path}/events")
+    command(f"compact {places} --run-id gathered")
+    table = FactTable(spark, sandbox.table_name())
+    assert table.buckets and rows_of(table.with_load_ids().select("order_id", "load_id")) == [("B", "gathered")]
+    command(f"withdraw raw/repeats.csv {places}")
+    assert table.read().isEmpty()
+
+
 def test_a_mistyped_landing_folder_does_not_empty_the_table(spark, sandbox, command, landing):
     places = f"--output {sandbox.root} --table {sandbox.table_name()}"
     command(f"ingest --landing {landing} {places}")
@@ -60,6 +82,7 @@ def test_repair_fills_a_new_table_and_never_one_in_use(spark, sandbox, command):
     for _ in range(2):
         command(f"repair --table {damaged.name} --into {repaired} --output {sandbox.root}")
     assert values_of(spark.table(repaired), "order_id") == ["A", "B"]
+    assert FactTable(spark, repaired).buckets
     with pytest.raises(ValueError, match="already holds orders"):
         command(f"repair --table {damaged.name} --into {damaged.name} --output {sandbox.root}")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import write_dataset
 from tests.comparison import assert_same, rows_of, run_sql
-from tests.uploads import decoded, file_outcomes, run_sql_on_uploads, uploads
+from tests.uploads import decoded, file_outcomes, reading, run_sql_on_uploads, uploads
 from tillhouse.datasets.catalogue import all_queries
 from tillhouse.datasets.definitions import definition, has_definition
 
@@ -65,11 +65,20 @@ def test_streamed_files_add_what_one_load_adds(spark, data_dir):
     assert added.where("processed_timestamp IS NULL").isEmpty()
 
 
-def test_concurrent_loads_add_every_new_order_once_as_some_file_sent_it(spark, data_dir):
-    added = QUERIES["concurrent_file_loads"](spark, data_dir)
-    assert_same(added.select("order_id"), run_sql("SELECT order_id FROM ${fact_load}", data_dir))
-    offered = run_sql("SELECT * EXCLUDE (source_file) FROM ${loadable_orders}", data_dir)
-    assert set(rows_of(added)) <= set(rows_of(offered))
+def test_concurrent_loads_add_exactly_what_one_load_adds(spark, data_dir):
+    assert_same(QUERIES["concurrent_file_loads"](spark, data_dir), run_sql(definition("fact_load"), data_dir))
+
+
+def test_landing_validation_judges_the_sound_files_and_fails_the_others(spark, data_dir):
+    result = QUERIES["landing_validation"](spark, data_dir)
+    readings = sorted((key, *reading(key, content)) for key, content in uploads(data_dir).items())
+    assert rows_of(result.select("source_file", "read_status", "skipped_lines")) == readings
+    columns = ["validation_status", "total_rows", "duplicate_orders", "invalid_amounts", "issues"]
+    reports = run_sql_on_uploads(f"SELECT file_name, {', '.join(columns)} FROM ${{file_validation}}", data_dir)
+    verdicts = {row[0]: row[1:] for row in rows_of(reports)}
+    verdicts |= {key: ("ERROR", *[None] * 4) for key, status, _ in readings if status not in ("ok", "partial")}
+    expected = [(key, *verdicts.get(key, ("PASSED", 0, 0, 0, ""))) for key, *_ in readings]
+    assert rows_of(result.select("source_file", *columns)) == expected
 
 
 def test_compaction_keeps_every_row_in_the_month_of_its_order(spark, data_dir):

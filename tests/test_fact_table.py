@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyarrow import parquet
 
-from tests.builders import fact_frame, order, raw_frame, sale
+from tests.builders import NOON, fact_frame, order, raw_frame, sale
 from tests.comparison import assert_same, rows_of, values_of
 from tillhouse.analytics import views
 from tillhouse.operators.constraints import loadable_orders
@@ -18,6 +18,7 @@ from tillhouse.plans.ingest import load_facts
 from tillhouse.plans.runs import SNAPSHOTS, Run
 from tillhouse.runtime.locks import table_lock
 from tillhouse.runtime.parallel import run_together
+from tillhouse.sources import fact_table
 from tillhouse.sources.fact_table import FactTable, fact_table_load
 
 
@@ -58,7 +59,8 @@ def test_a_load_gives_way_to_one_that_overtakes_it(spark, table, monkeypatch):
 def test_runs_of_one_file_each_neither_lose_nor_double_orders(spark, sandbox):
     table = sandbox.empty_fact_table()
     files = [[sale(f"O{number}", f"raw/{first}.csv") for number in range(first, first + 4)] for first in range(6)]
-    maintenance.load_concurrently({Run.start(sandbox.root): raw_frame(spark, *rows) for rows in files}, table)
+    loads = (partial(load_facts, raw_frame(spark, *rows), table, Run.start(sandbox.root)) for rows in files)
+    run_together(spark, *loads)
     assert values_of(table.read(), "order_id") == [f"O{number}" for number in range(9)]
     assert spark.read.parquet(f"{sandbox.root}/{SNAPSHOTS}").count() == 24
 
@@ -127,24 +129,105 @@ def test_reset_starts_the_table_afresh(spark, sandbox):
     assert values_of(table.read(), "order_id") == ["B"]
 
 
-def test_a_rebuilt_warehouse_is_clustered_has_its_views_and_stays_so(spark, sandbox):
-    def orders(prefix):
-        days = [date(2024, 1, 1) + timedelta(number * 37 % 90) for number in range(60)]
-        rows = [sale(f"{prefix}{n}", customer_id=f"C{n % 7}", order_date=str(day)) for n, day in enumerate(days)]
-        return raw_frame(spark, *rows)
+def scattered_orders(spark, prefix):
+    days = [date(2024, 1, 1) + timedelta(number * 37 % 90) for number in range(60)]
+    rows = [sale(f"{prefix}{n}", customer_id=f"C{n % 7}", order_date=str(day)) for n, day in enumerate(days)]
+    return raw_frame(spark, *rows)
 
-    name, as_of = sandbox.table_name(), date(2025, 1, 1)
-    fact_table_load(fact_frame(spark, order("old"), order("A1", customer_id="gone")), name, sandbox.root, "history")
-    table = maintenance.rebuild_warehouse(orders("A"), name, Run.start(sandbox.root), 4, as_of)
-    load_facts(orders("B"), table, Run.start(sandbox.root))
 
+def assert_clustered(table):
+    """Every stored file is in date order, and each of the seven customers lies in one bucket."""
     homes = set()
     for path in Path(urlparse(table.location).path).rglob("*.parquet"):
         stored = parquet.ParquetFile(path).read().to_pydict()
         assert stored["order_date"] == sorted(stored["order_date"])
-        homes |= {(customer, path.name.split("_")[-1][:5]) for customer in stored["customer_id"]}
+        homes |= {(customer, int(path.name.split("_")[-1][:5])) for customer in stored["customer_id"]}
     assert sorted(customer for customer, _ in homes) == [f"C{number}" for number in range(7)]
+
+
+def test_a_new_table_is_clustered_and_a_reset_keeps_a_layout(spark, sandbox):
+    rows = loadable_orders(scattered_orders(spark, "A"))
+    assert_clustered(fact_table_load(rows, sandbox.table_name("new"), sandbox.root, "first"))
+    reset = fact_table_load(rows, sandbox.empty_fact_table(buckets=3).name, sandbox.root, "first", reset=True)
+    assert reset.buckets == 3
+    assert_clustered(reset)
+
+
+def test_a_rebuilt_warehouse_is_clustered_has_its_views_and_stays_so(spark, sandbox):
+    orders = partial(scattered_orders, spark)
+    name, as_of = sandbox.table_name(), date(2025, 1, 1)
+    fact_table_load(fact_frame(spark, order("old"), order("A1", customer_id="gone")), name, sandbox.root, "history")
+    table = maintenance.rebuild_warehouse(orders("A"), name, Run.start(sandbox.root), 4, as_of)
+    load_facts(orders("B"), table, Run.start(sandbox.root))
+
+    assert_clustered(table)
     assert table.read().count() == 120
     customers = spark.table(sandbox.table_name("customer_analytics"))
     assert_same(customers, views.customer_analytics_view(table.read(), as_of))
     assert_same(spark.table(sandbox.table_name("monthly_revenue")), views.monthly_revenue_view(table.read()))
+
+
+def offer(table, load_id, *order_ids):
+    table.append_new(loadable_orders(raw_frame(table.spark, *map(sale, order_ids))), load_id)
+
+
+def test_a_large_load_is_checked_without_shuffling_stored_keys(spark, sandbox, as_at_scale, monkeypatch, capsys):
+    table, first_new_offers = sandbox.empty_fact_table(buckets=3), fact_table.first_new_offers
+    table.append(fact_frame(spark, order("A"), order("B")), "history")
+    monkeypatch.setattr(fact_table, "first_new_offers", lambda new, old: old.explain() or first_new_offers(new, old))
+    offer(table, "large", "B", "C")
+    above_stored_keys, scan = capsys.readouterr().out.split("FileScan parquet", 1)
+    assert table.keys.name in scan and "Bucketed: true" in scan
+    assert "SortMergeJoin" in above_stored_keys and "Exchange" not in above_stored_keys
+    assert values_of(table.read(), "order_id") == ["A", "B", "C"]
+
+
+def test_the_key_index_stays_small_and_exact_without_listing_the_loads(spark, sandbox, monkeypatch):
+    table = sandbox.empty_fact_table()
+    monkeypatch.setattr(fact_table, "SEGMENTS_PER_LEVEL", 2)
+    monkeypatch.delattr(FactTable, "loads")
+    for number in range(5):
+        offer(table, f"load-{number}", *(f"O{earlier}" for earlier in range(number + 1)))
+    assert sorted(segment.level for segment in table.keys.segments()) == [0, 2]
+    assert values_of(table.read(), "order_id") == [f"O{number}" for number in range(5)]
+
+
+def test_a_lost_key_index_is_made_again(spark, sandbox):
+    table = sandbox.empty_fact_table()
+    table.append(fact_frame(spark, order("A")), "history")
+    spark.sql(f"DROP TABLE {table.keys.name}")
+    offer(FactTable.create(spark, table.name, sandbox.root), "next", "A", "B")
+    assert values_of(table.read(), "order_id") == ["A", "B"]
+
+
+def test_a_replay_after_compaction_adds_nothing(spark, table, crash_once):
+    offer(table, "first", "A")
+    table.append(fact_frame(spark, order("B")), "second")
+    crash_once(table, "_publish", after=True)
+    with pytest.raises(RuntimeError, match="staged crash"):
+        table.compact("gathered")
+    table.compact("gathered")
+    table.append(fact_frame(spark, order("B")), "second")
+    offer(table, "third", "A", "B", "C")
+    expected = [("A", "raw/a.csv", "gathered"), ("B", None, "gathered"), ("C", "raw/a.csv", "third")]
+    assert rows_of(table.with_sources(table.loads()).select("order_id", "source_file", "load_id")) == expected
+
+
+def test_files_are_withdrawn_in_steps_and_across_a_crash_as_if_they_never_came(spark, sandbox, table, crash_once):
+    def withdraw(name, run_id):
+        files = spark.createDataFrame([(f"raw/{name}.csv",)], "source_file string")
+        return values_of(maintenance.withdraw_files(table, files, Run.start(sandbox.root, run_id)), "order_id")
+
+    table.append(fact_frame(spark, order("old"), order("old")), "history")
+    offers = {"a": ["old", "own", "twice", "thrice"], "b": ["twice", "thrice"], "c": ["thrice", "kept"]}
+    raw = raw_frame(spark, *(sale(order_id, f"raw/{name}.csv") for name in offers for order_id in offers[name]))
+    load_facts(raw, table, Run.start(sandbox.root, at=NOON))
+    crash_once(table, "_remove")
+    with pytest.raises(RuntimeError, match="staged crash"):
+        withdraw("a", "first")
+    assert withdraw("a", "first") == ["own", "thrice", "twice"]
+    assert withdraw("b", "second") == ["thrice", "twice"]
+    remaining = rows_of(table.with_sources(table.loads()).select("order_id", "source_file"))
+    assert remaining == [("kept", "raw/c.csv"), ("old", None), ("old", None), ("thrice", "raw/c.csv")]
+    offer(table, "resent", "own", "kept")
+    assert values_of(table.read("resent"), "order_id") == ["own"]

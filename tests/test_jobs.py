@@ -1,7 +1,7 @@
 """The batch jobs: what they store, and that a retry ends as an undisturbed run does."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,8 +10,9 @@ from pyspark import TaskContext
 from tests.builders import NOON, csv_bytes, fact_frame, frame, notification, order, raw_frame, sale, upload
 from tests.comparison import assert_same, rows_of, values_of
 from tillhouse.analytics import views
-from tillhouse.plans import ingest, refresh, runs
-from tillhouse.plans.dispatch import dispatch_files
+from tillhouse.operators.routing import quality_report_scan
+from tillhouse.plans import ingest, refresh, runs, validation
+from tillhouse.plans.dispatch import dispatch_files, dispatch_uploads
 from tillhouse.plans.diverted import check_diverted_files
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.runs import Run
@@ -105,6 +106,60 @@ def test_a_file_without_rows_gets_a_passing_report_and_an_audit_record(spark, sa
     assert values_of(stored(spark, run.root, runs.AUDIT), "file_size_mb") == [0.25]
 
 
+# Each upload with the read status and the skipped lines that it should get.
+UPLOADS = {
+    "raw/blank.json": (b" \r\n\n", "empty", 0),
+    "raw/cut.parquet": (b"PAR1 cut off", "unreadable", 0),
+    "raw/empty.parquet": (b"", "empty", 0),
+    "raw/header.csv": (csv_bytes(), "ok", 0),
+    "raw/keyless.csv": (b"region\nNorth\n", "no_key", 0),
+    "raw/latin.csv": (b"order_id\ncaf\xe9\n", "not_utf8", 0),
+    "raw/marked.csv": (b"\xef\xbb\xbf\r\n", "empty", 0),
+    "raw/noise.json": (b"x\n[]\n", "unreadable", 2),
+    "raw/torn.json": (b'{"order_id": "A"}\n\n{"order_id', "partial", 1),
+}
+
+
+@pytest.fixture
+def uploads(tmp_path):
+    return upload(tmp_path, {key: content for key, (content, *_) in UPLOADS.items()})
+
+
+def test_a_load_tells_lost_and_partly_read_files_from_empty_ones(spark, sandbox, table, uploads):
+    ledger = ingest.ingest_files(file_manifest(spark, uploads), uploads, table, Run.start(sandbox.root))
+    expected = [(key, *outcome) for key, (_, *outcome) in UPLOADS.items()]
+    assert rows_of(ledger.select("source_file", "read_status", "skipped_lines")) == expected
+    reports = stored(spark, sandbox.root, runs.REPORTS)
+    assert rows_of(reports.select("file_name", "read_status", "skipped_lines")) == expected
+    failed = ledger.where("validation_status = 'ERROR' AND route = 'quarantine'")
+    assert values_of(failed, "source_file") == ["raw/cut.parquet", "raw/noise.json"]
+    assert len(set(values_of(stored(spark, sandbox.root, runs.AUDIT), "run_id"))) == len(UPLOADS)
+
+
+def test_validation_stores_a_report_or_an_error_for_every_upload(spark, sandbox, uploads):
+    outcomes = rows_of(validation.validate_landing(spark, uploads, Run.start(sandbox.root)))
+    assert [row[:3] for row in outcomes] == [(key, *outcome) for key, (_, *outcome) in UPLOADS.items()]
+    judged = {row[0]: row[3:] for row in outcomes if row[3] != "ERROR"}
+    assert judged == {"raw/header.csv": ("PASSED", 0, 0, 0, "", None), "raw/torn.json": ("PASSED", 1, 0, 0, "", None)}
+    assert all(row[4:8] == (None,) * 4 and row[8] for row in outcomes if row[0] not in judged)
+    assert values_of(stored(spark, sandbox.root, runs.REPORTS), "file_name") == list(judged)
+
+
+def test_dispatch_goes_by_the_report_that_was_stored_last(spark, sandbox):
+    files = spark.createDataFrame([("raw/a.csv", 1.0), ("raw/b.csv", 1.0)], "source_file string, file_size_mb double")
+
+    def verdicts():
+        audit = dispatch_uploads(files, Run.start(sandbox.root))
+        return [row[1:] for row in rows_of(audit.select("input_file", "report_run", "validation_status", "total_rows"))]
+
+    assert verdicts() == [(None, "UNKNOWN", 0)] * 2
+    first = validation.validate_rows(raw_frame(spark, sale("A")), Run.start(sandbox.root, "first", NOON))
+    assert rows_of(quality_report_scan(first).select("readable", "validation_status")) == [(True, "PASSED")]
+    backdated = Run.start(sandbox.root, "again", NOON - timedelta(9))
+    validation.validate_rows(raw_frame(spark, sale("A"), sale("A")), backdated)
+    assert verdicts() == [("again", "WARNING", 2), (None, "UNKNOWN", 0)]
+
+
 def test_the_etl_job_replaces_its_snapshot_and_appends_to_its_table(spark, sandbox, tmp_path):
     path = upload(tmp_path, {"sales.csv": csv_bytes(sale("A"), sale("A"), sale(None), sale("B"))}) + "/sales.csv"
     for _ in range(2):

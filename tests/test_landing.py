@@ -1,6 +1,12 @@
 """Listing, reading and checking uploaded files. The damaged ones are made up for these tests."""
 
+import io
+import random
+from datetime import datetime
+
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, csv_bytes, frame, json_bytes, order, parquet_bytes, sale, upload
@@ -19,6 +25,12 @@ def test_the_manifest_lists_supported_files_under_their_exact_keys(spark, tmp_pa
     assert rows_of(manifest) == list(zip(listed, [1, 1, 1, 0]))
 
 
+def parquet_of(**columns) -> bytes:
+    buffer = io.BytesIO()
+    parquet.write_table(pa.table(columns), buffer, row_group_size=10_000, compression=None, use_dictionary=False)
+    return buffer.getvalue()
+
+
 CSV_CASES = {
     "reordered": (b"region,order_id\nNorth,A\n", [("A", "North")]),
     "unknown_and_missing": (b"note,order_id,Region\nx,A,North\n", [("A", None)]),
@@ -33,6 +45,9 @@ CSV_CASES = {
     "one_column": (b'order_id\n""\n\n#A\n', [("#A", None), (None, None)]),
     "no_known_column": (b"a;b\n1;2\n", [(None, None)]),
     "very_long_field": (b"order_id,region\nA," + b"r" * 3_000_000, [("A", "r" * 3_000_000)]),
+    "stray_quote": (b'order_id,region\nA,27" wide\nB,"x\ny"\n', [("A", '27" wide'), ("B", "x\ny")]),
+    "never_closed": (b'order_id,region\nA,"x\nB,y\n', [("A", '"x'), ("B", "y")]),
+    "header_of_two_lines": (b'"a\nb",order_id\n1,A\n', [("A", None)]),
     "header_only": (b"order_id,region", []),
     "blank": (b"\n\r\n", []),
 }
@@ -40,9 +55,15 @@ JSON_CASES = {
     "as_written": (b'{"order_id": 1.50, "region": true}\n{"order_id": -1E2}\n', [("-1E2", None), ("1.50", "true")]),
     "empty_text": (b'{"order_id": "", "region": null, "extra": [1]}\r\n{}', [("", None), (None, None)]),
     "broken_lines": (b'{"order_id": "A"\n[{}]\n7\n\n{} x\n{"a": NaN}\n{"order_id": "B"}', [("B", None)]),
+    "numbers_in_text": (b'{"order_id": "a\\"1 \\\\ud800", "region": 0}\n{1: 2}\n{"a": 01}', [('a"1 \\ud800', "0")]),
+    "surrogate_pair": (b'{"order_id": "\\ud83d\\ude00", "marker": []}', [("\U0001f600", None)]),
     "lone_surrogate": (b'{"order_id": "\\ud800"}', [("\ufffd", None)]),
 }
 PARQUET_CASES = {
+    "other_types": (parquet_of(order_id=pa.array([7], pa.uint32()), region=[1.5]), [("7", "1.5")]),
+    "other_case": (parquet_of(order_id=pa.array(["A"]).dictionary_encode(), Region=["North"]), [("A", None)]),
+    "no_known_column": (parquet_of(note=[1, 2]), [(None, None)] * 2),
+    "unreadable_type": (parquet_of(order_id=pa.array([datetime(2024, 1, 1)], pa.timestamp("ns"))), []),
     "whole": (parquet_bytes(order("A")), [("A", "North")]),
     "cut_off": (parquet_bytes(order("A"))[:-20], []),
     "zeroed_pages": (b"PAR1" + bytes(200) + parquet_bytes(order("A"))[204:], []),
@@ -71,7 +92,7 @@ def test_parquet_values_become_the_text_that_a_feed_would_send(spark, tmp_path):
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 7, 100, 1000])
-def test_cutting_files_into_pieces_loses_and_repeats_nothing(spark, tmp_path, piece_bytes):
+def test_cutting_files_into_pieces_loses_and_repeats_nothing(spark, configure, tmp_path, piece_bytes):
     names = ["plain", 'two\n"quoted"\nlines', "é,\U0001f600", "\n\n", '"']
     rows = [sale(f"O{number}", product_name=names[number % len(names)]) for number in range(25)]
     files = {
@@ -80,17 +101,48 @@ def test_cutting_files_into_pieces_loses_and_repeats_nothing(spark, tmp_path, pi
         "raw/c.parquet": parquet_bytes(*(order(row["order_id"]) for row in rows), row_group_size=10),
     }
     root = upload(tmp_path, files)
-    pieces = landing.read_files(landing.file_manifest(spark, root), root, piece_bytes)
-    assert_same(pieces.drop("format"), decoded(files))
+    configure({"spark.sql.files.maxPartitionBytes": str(piece_bytes), "spark.sql.files.maxPartitionNum": "16"})
+    assert_same(landing.multi_format_scan(spark, root).drop("format"), decoded(files))
 
 
-def test_one_large_file_is_shared_evenly_among_the_tasks(spark, tmp_path):
+def test_one_large_file_is_shared_evenly_among_the_tasks(spark, configure, tmp_path):
     content = csv_bytes(*(sale(f"O{number:04d}") for number in range(800)))
-    root = upload(tmp_path, {"raw/large.csv": content})
-    rows = landing.read_files(landing.file_manifest(spark, root), root, piece_bytes=len(content) // 8 + 1)
+    configure({"spark.sql.files.maxPartitionBytes": str(len(content) // 8 + 1)})
+    rows = landing.csv_scan(spark, upload(tmp_path, {"raw/large.csv": content}))
     assert values_of(rows.groupBy(F.spark_partition_id()).count(), "count") == [pytest.approx(100, abs=2)] * 8
 
 
+@pytest.mark.parametrize("pieces", [1, 40])
+def test_a_stray_quote_tears_no_row_and_keeps_no_task_idle(spark, as_at_scale, configure, tmp_path, pieces):
+    names = ["stray", *random.Random(1).choices(["plain", "two\nlines", ",\n", '\n"\n,'], k=2000)]
+    content = csv_bytes(*(sale(f"O{n}", product_name=name) for n, name in enumerate(names)))
+    files = {"raw/large.csv": content.replace(b"stray", b'27" monitor')}
+    configure({"spark.sql.files.maxPartitionBytes": str(len(content) // pieces + 9)})
+    rows = landing.csv_scan(spark, upload(tmp_path, files))
+    assert_same(rows, decoded(files))
+    assert max(values_of(rows.groupBy(F.spark_partition_id()).count(), "count")) < len(names) / 4
+
+
+@pytest.mark.parametrize("mebibytes", [1, 13])
+def test_one_damaged_page_costs_a_parquet_file_all_its_rows_and_stops_nothing(spark, tmp_path, mebibytes):
+    sound = parquet_of(order_id=[f"{number:060d}" for number in range(mebibytes * 2**14)])
+    footer = parquet.read_metadata(pa.BufferReader(sound))
+    page = footer.row_group(footer.num_row_groups - 1).column(0).data_page_offset
+    root = upload(tmp_path, {"raw/a.parquet": sound, "raw/b.parquet": sound[:page] + bytes(40) + sound[page + 40 :]})
+    scan = landing.scan_files(landing.file_manifest(spark, root), root)
+    assert rows_of(scan.rows.groupBy("source_file").count()) == [("raw/a.parquet", mebibytes * 2**14)]
+    assert values_of(scan.files, "read_status") == ["ok", "unreadable"]
+
+
+def test_files_of_any_name_are_read_also_when_they_take_several_reads(spark, tmp_path, monkeypatch):
+    names = [".hidden", "_a b", "d=1/_x/a+b%20[1]{é}*", "c:d/e", "_" + "long" * 60, "#?;\\"]
+    files = {f"raw/{name}.csv": csv_bytes(sale(name)) for name in names}
+    files |= {"raw/_.json": json_bytes(sale("J")), "raw/.parquet": parquet_bytes(order("P"))}
+    monkeypatch.setattr(landing, "FILES_PER_READ", 5)
+    rows = landing.multi_format_scan(spark, upload(tmp_path / "drop zone %41", files))
+    assert_same(rows.drop("format"), decoded(files))
+
+
 def test_raw_input_may_be_one_file_or_a_folder_but_must_exist(spark, tmp_path):
     upload(tmp_path, {"in/a.csv": csv_bytes(sale("A")), "in/more/b.csv": csv_bytes(sale("B"))})
     assert values_of(landing.read_raw(spark, f"{tmp_path}/in/a.csv"), "order_id") == ["A"]

@@ -137,3 +137,25 @@ def test_a_capacity_tier_needs_both_its_size_and_its_rows(spark):
     tiers = tracking.load_capacity_tiers(frame(spark, "load_audit", audit))
     expected = [(2, 2, 1), (5, 1, 0), (10, 1, 0), (20, 1, 0)]
     assert rows_of(tiers.select("capacity_units", "dispatches", "undersized")) == expected
+
+
+def test_an_absent_column_is_profiled_as_null(spark):
+    raw = raw_frame(spark, sale("A")).drop("sales_amount", "order_date")
+    assert rows_of(profiling.profile_invalid_amounts(raw)) == [("raw/a.csv", 0)]
+    assert rows_of(profiling.profile_date_range(raw)) == [("raw/a.csv", None, None)]
+    assert values_of(profiling.profile_files(raw), "null_order_date") == [1]
+
+
+def test_dirty_ids_do_not_widen_the_search_among_stored_ones(spark):
+    stored = spark.range(50_000).selectExpr("format_string('SO-%06d', id) AS order_id")
+    ids = [None, "", "  SO-060001", "so-060002", "'\\", "SO-000007", *(f"SO-{60_000 + n:06d}" for n in range(3000))]
+    batch = primary_key.BatchKeys.of(raw_frame(spark, *map(sale, ids)))
+    assert batch.near(stored).count() == 1
+    assert batch.near(batch.ids).count() == len(ids) - 1
+    assert values_of(batch.find_in(stored), "order_id") == ["SO-000007"]
+
+
+def test_the_ranges_cover_a_batch_with_far_more_prefixes_than_ranges(spark):
+    for count in (99, 399, 799):
+        batch = primary_key.BatchKeys.of(raw_frame(spark, *(sale(chr(0x4E00 + n) + "-001") for n in range(count))))
+        assert batch.near(batch.ids).count() == count

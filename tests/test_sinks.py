@@ -95,7 +95,7 @@ def test_a_summary_ignores_repeated_and_unfinished_batches_and_refuses_late_ones
     summary.upsert(first, 5)
     summary.upsert(second, 5)
     unfinished = second.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{summary.path}/changes/6")
+    unfinished.parquet(f"{summary.path}/0/changes/6")
     assert rows_of(summary.read()) == [("a", 1, 5)]
     with pytest.raises(ValueError, match="batch 4"):
         summary.upsert(second, 4)

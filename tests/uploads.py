@@ -40,6 +40,19 @@ def file_outcomes(data_dir: str) -> pa.Table:
     return run_sql_on_uploads(ledger, data_dir)
 
 
+def reading(key: str, content: bytes) -> tuple[str, int]:
+    """A file's read status and its number of skipped lines."""
+    if key.endswith(".json"):
+        lines, rows = sum(bool(line.strip(b" \t\r")) for line in content.split(b"\n")), len([*_records(key, content)])
+        findings = {"empty": not lines, "unreadable": not rows, "partial": rows < lines}
+    elif key.endswith(".csv"):
+        header, is_utf8 = next(iter(csv_records(content)), []), content.decode(errors="ignore").encode() == content
+        findings = {"empty": not header, "not_utf8": not is_utf8, "no_key": "order_id" not in header}
+    else:
+        findings = {"empty": not content, "unreadable": not content.endswith(b"PAR1")}
+    return next(filter(findings.get, findings), "ok"), lines - rows if key.endswith(".json") else 0
+
+
 def csv_records(content: bytes) -> list[list[str]]:
     text = io.StringIO(content.decode("utf-8-sig", "replace"), newline="")
     return [record for record in csv.reader(text) if record]

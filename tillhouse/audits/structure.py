@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RAW_ZONE
+from tillhouse.functions.records import CSV_FIELD, csv_fields
 from tillhouse.operators.lookups import Lookup
 from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import SALES_COLUMNS
 
-_FIELD = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]|\r(?!\n))*+'
-_FIRST_RECORD = rf"\A\x{{FEFF}}?+(?:\r?\n)*+((?:{_FIELD})(?:,(?:{_FIELD}))*+)"
+_FIRST_RECORD = rf"\A\x{{FEFF}}?+(?:\r?\n)*+((?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+)"
 
 
 def file_structure_check(objects: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def file_structure_check(objects: DataFrame) -> DataFrame:
             F.is_valid_utf8(text).alias("is_utf8"),
             F.regexp_extract(text, _FIRST_RECORD, 1).alias("first_record"),
         )
-        .withColumn("header", _fields(F.col("first_record")))
+        .withColumn("header", csv_fields(F.col("first_record")))
         .select(
             key,
             "digest",
@@ -54,14 +54,3 @@ def file_structure_check(objects: DataFrame) -> DataFrame:
         .withColumn("copy_of", F.nullif("original", key))
         .drop("digest", "original")
     )
-
-
-def _fields(record: Column) -> Column:
-    """The fields of one CSV record, without their quotes. Empty text has none."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD}),"), 1)
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(r'(?s)\A".*"\z'), inside).otherwise(field)
-
-    return F.when(record == "", F.array()).otherwise(F.transform(fields, unquoted))

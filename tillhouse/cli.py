@@ -13,14 +13,18 @@ from tillhouse.analytics import reports, views
 from tillhouse.datasets.catalogue import all_queries
 from tillhouse.operators.tracking import ETL_JOB
 from tillhouse.plans import ingest, maintenance
+from tillhouse.plans.dispatch import dispatch_uploads
 from tillhouse.plans.diverted import check_diverted_files
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.runs import QUARANTINED, Run
+from tillhouse.plans.validation import validate_landing
 from tillhouse.runtime.session import session_builder
 from tillhouse.runtime.workspace import clear_workspace, materialize
+from tillhouse.schemas import EVENT_SCHEMA
 from tillhouse.sources.database import Database
 from tillhouse.sources.fact_table import FactTable
 from tillhouse.sources.landing import file_manifest, multi_format_scan, read_raw, require_landing_folder
+from tillhouse.streaming.batches import watch_parquet
 from tillhouse.streaming.ingest import catch_up
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -73,19 +77,32 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     run_etl(spark, args.job_name, args.input, args.output, args.table, at=args.at, database=database)
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a quality report, or an error, for every file of a landing folder, and load nothing."""
+    require_landing_folder(spark, args.landing)
+    return validate_landing(spark, args.landing, _run(args))
+
+
+def _dispatch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose the job for every file of a landing folder from the stored reports, and record the choice."""
+    require_landing_folder(spark, args.landing)
+    return dispatch_uploads(file_manifest(spark, args.landing), _run(args))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate, route and load all files of a landing folder, and account for their rows."""
     require_landing_folder(spark, args.landing)
-    table = FactTable.create(spark, args.table, args.output)
+    table = FactTable.create(spark, args.table, args.output, args.buckets)
     return ingest.ingest_files(file_manifest(spark, args.landing), args.landing, table, _run(args), args.gate)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that were uploaded or rewritten since the last look at a landing folder."""
     require_landing_folder(spark, args.landing)
-    table = FactTable.create(spark, args.table, args.output)
+    table = FactTable.create(spark, args.table, args.output, args.buckets)
+    events = watch_parquet(spark, args.events, EVENT_SCHEMA) if args.events else None
     while True:
-        catch_up(args.landing, table, args.output, args.gate)
+        catch_up(args.landing, table, args.output, args.gate, events=events)
         if args.every is None:
             return
         time.sleep(args.every)
@@ -99,10 +116,21 @@ def _examine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a landing folder's files into the fact table, so that corrections replace stored orders."""
-    merged = maintenance.upsert_facts(_landing_rows(spark, args), FactTable(spark, args.table), _run(args))
+    merged = maintenance.upsert_facts(_landing_rows(spark, args), _existing_table(spark, args), _run(args))
     return merged.groupBy("merge_action").count()
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take files that were loaded in error out of the fact table, as if they had never arrived."""
+    files = spark.createDataFrame([(key,) for key in args.keys], "source_file string")
+    return maintenance.withdraw_files(_existing_table(spark, args), files, _run(args))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather the fact table's small loads into one."""
+    _existing_table(spark, args).compact(_run(args).run_id)
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the fact table, create it clustered by customer, reload it and define its views."""
     maintenance.rebuild_warehouse(_landing_rows(spark, args), args.table, _run(args), args.buckets)
@@ -112,7 +140,7 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the fact table to a new one with only the first load of each order, and list what was left out."""
     if spark.catalog.tableExists(args.into) and FactTable(spark, args.into).loads() - {_REPAIR}:
         raise ValueError(f"{args.into} already holds orders")
-    target = FactTable.create(spark, args.into, args.output)
+    target = FactTable.create(spark, args.into, args.output, args.buckets)
     repaired = maintenance.repair_fact_keys(spark.table(args.table), target, _REPAIR)
     return repaired.where("removed_rows > 0").select("order_id", "removed_rows", "removed_revenue")
 
@@ -128,6 +156,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.query](spark, args.data)
 
 
+def _existing_table(spark: SparkSession, args: argparse.Namespace) -> FactTable:
+    if not spark.catalog.tableExists(args.table):
+        raise ValueError(f"there is no table {args.table}")
+    return FactTable.create(spark, args.table, args.output)
+
+
 def _landing_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     require_landing_folder(spark, args.landing)
     return materialize(multi_format_scan(spark, args.landing).drop("format"), "raw")
@@ -161,19 +195,25 @@ def build_parser() -> argparse.ArgumentParser:
         "--as-of": {"type": date.fromisoformat, "help": "day that recency is counted to (default: today)"},
         "--no-gate": {"dest": "gate", "action": "store_false", "help": "also load the files that have issues"},
         "--every": {"type": float, "metavar": "SECONDS", "help": "keep looking, with this pause in between"},
-        "--buckets": {"type": int, "required": True, "help": "number of shares that customers are spread over"},
+        "--buckets": {"type": int, "help": "shares that a new table spreads customers over (default: one per core)"},
+        "--events": {"help": "folder that receives the store's notifications as Parquet; spares listing the uploads"},
+        "keys": {"nargs": "+", "metavar": "KEY", "help": "key of a file, such as raw/2025-03-01/web/a.csv"},
         "--save": {"metavar": "PATH", "help": "write the whole result to a new Parquet folder"},
         "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to print if it is not saved"},
     }
     load, run, result = ("--landing", "--output", "--table"), ("--run-id", "--at"), ("--save", "--show")
     commands: dict[str, tuple[Command, Sequence[str]]] = {
         "etl": (_etl, ["--job-name", "--input", "--output", "--table", "--jdbc-url", "--at"]),
-        "ingest": (_ingest, [*load, *run, "--no-gate", *result]),
-        "watch": (_watch, [*load, "--no-gate", "--every"]),
+        "validate": (_validate, ["--landing", "--output", *run, *result]),
+        "dispatch": (_dispatch, ["--landing", "--output", *run, *result]),
+        "ingest": (_ingest, [*load, *run, "--buckets", "--no-gate", *result]),
+        "watch": (_watch, [*load, "--buckets", "--no-gate", "--events", "--every"]),
         "examine": (_examine, ["run_id", "--output", *result]),
         "upsert": (_upsert, [*load, *run, *result]),
+        "withdraw": (_withdraw, ["keys", "--output", "--table", *run, *result]),
+        "compact": (_compact, ["--output", "--table", *run]),
         "rebuild": (_rebuild, [*load, *run, "--buckets"]),
-        "repair": (_repair, ["--table", "--into", "--output", *result]),
+        "repair": (_repair, ["--table", "--into", "--output", "--buckets", *result]),
         "report": (_report, ["report", "--table", "--as-of", *result]),
         "query": (_query, ["query", "--data", *result]),
     }

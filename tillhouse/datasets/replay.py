@@ -22,10 +22,10 @@ def in_any_order(rows: DataFrame) -> DataFrame:
     return rows.withColumn("instalment", F.floor(F.rand(seed=1) * INSTALMENTS))
 
 
-def in_order_of(rows: DataFrame, column: Column | str) -> DataFrame:
+def in_order_of(rows: DataFrame, column: Column | str, count: int = INSTALMENTS) -> DataFrame:
     """Give rows an `instalment` that rises with a column that is never null. Equal values stay together."""
     value = F.col(column) if isinstance(column, str) else column
-    ranges = rows.select(value.alias("value")).distinct().repartitionByRange(INSTALMENTS, "value")
+    ranges = rows.select(value.alias("value")).distinct().repartitionByRange(count, "value")
     ends = ranges.withColumn("range", F.spark_partition_id()).groupBy("range").agg(F.max("value").alias("end"))
     ranges_before = ((value > end).cast("int") for end in ends.toArrow()["end"].to_pylist())
     return rows.withColumn("instalment", sum(ranges_before, F.lit(0)))
@@ -36,7 +36,7 @@ def instalments(rows: DataFrame) -> list[DataFrame]:
     return [rows.where(F.col("instalment") == number).drop("instalment") for number in range(INSTALMENTS)]
 
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
+def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, count: int = INSTALMENTS) -> None:
     """Deliver the tables by their `instalment` column. `start` takes one stream for each table."""
     spark = tables[0].sparkSession
     with scratch_folder(spark, "replay") as scratch:
@@ -45,7 +45,7 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
         for folder, rows in zip(folders, tables):
             rows.write.partitionBy("instalment").parquet(f"{folder}/waiting")
             streams.append(watch_parquet(spark, f"{folder}/inbox", rows.drop("instalment").schema))
-        for instalment in range(INSTALMENTS):
+        for instalment in range(count):
             for folder in folders:
                 move_folder(spark, f"{folder}/waiting/instalment={instalment}", f"{folder}/inbox/{instalment}")
             start(*streams).awaitTermination()

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from tillhouse.datasets.tables import read_table
 from tillhouse.runtime.folders import qualified
 from tillhouse.runtime.workspace import new_folder, unique_name
-from tillhouse.sources.fact_table import FactTable, fact_table_load
+from tillhouse.sources.fact_table import FactTable
 from tillhouse.sources.landing import write_objects
 
 
@@ -26,9 +26,11 @@ class Sandbox:
     def empty_fact_table(self, buckets: int = 0) -> FactTable:
         return FactTable.create(self.spark, self.table_name(), self.root, buckets)
 
-    def copy_fact_table(self, data_dir: str) -> FactTable:
+    def copy_fact_table(self, data_dir: str, buckets: int = 0) -> FactTable:
         """A fact table whose one load is the dataset's `sales_fact`."""
-        return fact_table_load(read_table(self.spark, data_dir, "sales_fact"), self.table_name(), self.root, "history")
+        table = self.empty_fact_table(buckets)
+        table.append(read_table(self.spark, data_dir, "sales_fact"), "history")
+        return table
 
     def unpack_landing_files(self, data_dir: str) -> str:
         """Lay the dataset's uploads out as files under their keys, and return the folder."""

@@ -1,5 +1,9 @@
 """Uphold the fact table's key, `order_id`, across files and loads: the first load of an order wins."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby, takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,25 +12,70 @@ from tillhouse.operators.lookups import fits_broadcast, memory_size
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.schemas import FACT_COLUMNS
 
+# A batch's ids are covered by up to so many ranges, one for each of their prefixes of one of these lengths.
+_RANGES = 32
+_PREFIX_LENGTHS = range(25)
+# Ids that differ only in so many last characters always share a range.
+_SERIAL_DIGITS = 3
+
+
+@dataclass(frozen=True)
+class BatchKeys:
+    """The order `ids` of a batch, their size as a broadcast, and sorted `ranges` that cover them."""
+
+    ids: DataFrame
+    size_bytes: int
+    ranges: Sequence[tuple[str, str]]
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> "BatchKeys":
+        """Measure the ids in one pass. A padded or lower-case one gets a range of its own and stretches no other."""
+        ids = batch.select("order_id").where("order_id IS NOT NULL")
+        stems = ids.groupBy(F.expr(f"left(order_id, length(order_id) - {_SERIAL_DIGITS}) AS stem")).agg(
+            F.min("order_id").alias("low"), F.max("order_id").alias("high"), memory_size(ids).alias("bytes")
+        )
+        # Longer prefixes are never fewer, so the limit cuts into no length before the first that has too many.
+        prefixes = (
+            stems.withColumn("length", F.expr(f"explode(sequence(0, {_PREFIX_LENGTHS[-1]}))"))
+            .groupBy("length", F.expr("left(stem, length)"))
+            .agg(*map(F.expr, ("min(low) AS low", "max(high) AS high", "sum(bytes) AS bytes")))
+            .orderBy("length")
+            .limit(_RANGES * len(_PREFIX_LENGTHS) + 1)
+        )
+        covers = (list(cover) for _, cover in groupby(prefixes.collect(), lambda prefix: prefix.length))
+        finest = max(takewhile(lambda cover: len(cover) <= _RANGES, covers), key=len, default=[])
+        return cls(ids, sum(prefix.bytes for prefix in finest), sorted((prefix.low, prefix.high) for prefix in finest))
+
+    @property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.size_bytes)
+
+    def near(self, stored: DataFrame) -> DataFrame:
+        """The rows in the ranges. Parquet passes over the pages that hold none."""
+        return stored.where(_within(self.ranges) if self.ranges else "false")
+
+    def find_in(self, stored: DataFrame, buckets: int = 0) -> DataFrame:
+        """The distinct rows of `stored` that have one of the ids.
+
+        Stored rows are not shuffled if the ids are few enough to broadcast, nor if they lie in so
+        many `buckets` by order id.
+        """
+        if self.is_small:
+            return self.near(stored).join(F.broadcast(self.ids), "order_id", "semi").distinct()
+        ids = self.ids.distinct().repartition(buckets, "order_id") if buckets else self.ids.distinct()
+        return self.near(stored).distinct().join(ids.hint("merge"), "order_id", "semi")
+
 
 def new_keys_only(batch: DataFrame, fact: DataFrame, key: str = "order_id") -> DataFrame:
     """The rows of the batch whose key the fact table lacks."""
-    return batch.join(fact.select(key).distinct(), key, "left_anti").select(*batch.columns)
+    stored, offered = (rows.select(F.col(key).cast("string").alias("order_id")) for rows in (fact, batch))
+    taken = stored_among(stored, offered).toDF("taken_key")
+    return batch.join(taken, F.col(key).cast("string") == F.col("taken_key"), "anti")
 
 
 def stored_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The distinct rows of `stored`, a few columns of the fact table, whose order id is in `batch`.
-
-    A load is usually tiny beside the table, so the batch's ids are measured first. Their range lets
-    Parquet pass over older loads, and if they are few enough to broadcast, the rest of the table is
-    only scanned. Otherwise both sides shuffle.
-    """
-    ids = batch.select("order_id")
-    size_bytes, lowest, highest = ids.select(memory_size(ids), F.min("order_id"), F.max("order_id")).first()
-    stored = stored.where(F.col("order_id").between(lowest, highest))
-    if fits_broadcast(size_bytes):
-        return stored.join(F.broadcast(ids), "order_id", "semi").distinct()
-    return stored.distinct().join(ids.distinct().hint("merge"), "order_id", "semi")
+    """The distinct rows of `stored`, a few columns of the fact table, whose order id is in `batch`."""
+    return BatchKeys.of(batch).find_in(stored)
 
 
 def first_new_offers(offers: DataFrame, stored: DataFrame) -> DataFrame:
@@ -60,3 +109,10 @@ def repair_keys(fact: DataFrame) -> DataFrame:
             or_zero(F.col("stored_revenue") - or_zero("revenue")).cast(MONEY_TOTAL).alias("removed_revenue"),
         )
     )
+
+
+def _within(ranges: Sequence[tuple[str, str]]) -> str:
+    """A condition that searches the sorted ranges by halves."""
+    low, high = (f"string(X'{end.encode().hex()}')" for end in (ranges[0][0], max(high for _, high in ranges)))
+    span, middle = f"order_id >= {low} AND order_id <= {high}", len(ranges) // 2
+    return f"{span} AND ({_within(ranges[:middle])} OR {_within(ranges[middle:])})" if middle else span

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import to_number
-from tillhouse.schemas import SALES_COLUMNS
+from tillhouse.schemas import SALES_COLUMNS, ReadStatus
 
 PASSED = "PASSED"
 WARNING = "WARNING"
 UNKNOWN = "UNKNOWN"
+ERROR = "ERROR"
 
 # Expressions that lay out what a nested report says about its file as plain columns.
 FLAT_REPORT = (
@@ -46,6 +47,12 @@ def _date_range() -> list[Column]:
     return [F.min("order_date").alias("min_order_date"), F.max("order_date").alias("max_order_date")]
 
 
+def _complete(raw: DataFrame) -> DataFrame:
+    """A sales column that the rows lack is profiled as one that is null throughout."""
+    absent = {name: F.lit(None).cast("string") for name in SALES_COLUMNS if name not in raw.columns}
+    return raw.withColumns(absent) if absent else raw
+
+
 def _repeats(raw: DataFrame, by: str, key: str) -> DataFrame:
     return raw.groupBy(by, key).agg((F.count("*") - 1).alias("duplicate_orders")).drop(key)
 
@@ -57,17 +64,17 @@ def profile_row_count(raw: DataFrame, by: str = "source_file") -> DataFrame:
 
 def profile_nulls(raw: DataFrame, by: str = "source_file") -> DataFrame:
     """`null_<column>` for each sales column. Empty text and `NA` are values."""
-    return raw.groupBy(by).agg(*_null_counts())
+    return _complete(raw).groupBy(by).agg(*_null_counts())
 
 
 def profile_invalid_amounts(raw: DataFrame, by: str = "source_file") -> DataFrame:
     """`invalid_amounts`: the rows whose amount is a number of 0 or less."""
-    return raw.groupBy(by).agg(count_invalid_amounts())
+    return _complete(raw).groupBy(by).agg(count_invalid_amounts())
 
 
 def profile_date_range(raw: DataFrame, by: str = "source_file") -> DataFrame:
     """The least and greatest `order_date` as text, so that a malformed date shows up at one end."""
-    return raw.groupBy(by).agg(*_date_range())
+    return _complete(raw).groupBy(by).agg(*_date_range())
 
 
 def profile_duplicates(raw: DataFrame, by: str = "source_file", key: str = "order_id") -> DataFrame:
@@ -81,6 +88,7 @@ def profile_files(raw: DataFrame, manifest: DataFrame | None = None) -> DataFram
     Only the duplicate count needs a shuffle of rows, and that carries just the file and order id.
     The rest is counted per file and date first: a least or greatest text would make Spark sort rows.
     """
+    raw = _complete(raw)
     days = raw.groupBy("source_file", "order_date").agg(_row_count(), count_invalid_amounts(), *_null_counts())
     repeats = _repeats(raw, "source_file", "order_id").where("duplicate_orders > 0")
     parts = days.unionByName(repeats, allowMissingColumns=True)
@@ -107,10 +115,14 @@ def quality_verdict(profile: DataFrame) -> DataFrame:
 
 
 def quality_report(raw: DataFrame, at: datetime, manifest: DataFrame | None = None) -> DataFrame:
-    """One nested report per file, in the shape of `schemas.REPORT_SCHEMA`."""
+    """One nested report per file, in the shape of `schemas.REPORT_SCHEMA`.
+
+    A manifest that tells how its files were read adds their `read_status` and `skipped_lines`. A
+    file whose rows were all lost is then an `ERROR`, and does not pass as an empty one would.
+    """
     null_values = F.create_map(*(part for name in SALES_COLUMNS for part in (F.lit(name), f"null_{name}")))
     date_range = F.struct(F.col("min_order_date").alias("min"), F.col("max_order_date").alias("max"))
-    return quality_verdict(profile_files(raw, manifest)).select(
+    reports = quality_verdict(profile_files(raw, manifest)).select(
         F.lit("tillhouse").alias("processed_by"),
         F.lit(at).alias("processed_at"),
         F.col("source_file").alias("file_name"),
@@ -124,3 +136,8 @@ def quality_report(raw: DataFrame, at: datetime, manifest: DataFrame | None = No
             date_range.alias("date_range"),
         ).alias("stats"),
     )
+    if manifest is None or "read_status" not in manifest.columns:
+        return reports
+    readings = manifest.selectExpr("source_file AS file_name", "read_status", "skipped_lines")
+    lost = F.when(F.col("read_status").isin(ReadStatus.UNREADABLE, ReadStatus.MISSING), ERROR)
+    return reports.join(readings, "file_name").withColumn("validation_status", F.coalesce(lost, "validation_status"))

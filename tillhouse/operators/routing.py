@@ -16,18 +16,26 @@ ETL = "etl"
 QUARANTINE = "quarantine"
 
 _NO_REPORT = {"validation_status": UNKNOWN, "total_rows": 0}
+_VERSION_ORDER = ("written_at", "version_id", "file_name", "body", "report_run")
 _VERDICT_SCHEMA = "validation_status string, stats struct<total_rows: bigint>"
 
 
 def latest_reports(versions: DataFrame) -> DataFrame:
     """The latest stored version of each report key, whether it is `readable`, and how many exist.
 
+    `versions` are those of an earlier system, which have a `version_id`, the reports that
+    `quality_report_sink` returns, or both as `read_report_versions` gives them. The former precede
+    the latter whatever their times, and of files that share a key in one run the last name wins.
     An older version never stands in for a corrupt one: it described a different upload.
     """
+    absent = {"body": F.to_json(F.struct("*")), "version_id": F.lit(None).cast("bigint")}
+    for name in absent.keys() - versions.columns:
+        versions = versions.withColumn(name, absent[name])
+    order = [name for name in _VERSION_ORDER if name in versions.columns]
     return (
         versions.groupBy("report_key")
-        .agg(F.max(F.struct("written_at", "version_id", "body")).alias("latest"), F.count("*").alias("versions"))
-        .select("report_key", "versions", "latest.*")
+        .agg(F.max(F.struct(F.isnull("version_id"), *order)).alias("latest"), F.count("*").alias("versions"))
+        .select("report_key", "versions", *(f"latest.{name}" for name in order))
         .withColumn("readable", is_json_object("body"))
     )
 
@@ -61,15 +69,16 @@ def quality_report_scan(versions: DataFrame) -> DataFrame:
 
 
 def attach_quality_status(rows: DataFrame, versions: DataFrame, file: str = "source_file") -> DataFrame:
-    """Add the `validation_status` and `total_rows` of each file's latest stored report.
+    """Add the `validation_status` and `total_rows` of each file's latest stored report, and any `report_run`.
 
     A missing or corrupt report gives `UNKNOWN` and 0. Reports are reduced to these two values
     before they meet the rows.
     """
+    origin = [name for name in versions.columns if name == "report_run"]
     verdicts = (
         latest_reports(versions)
-        .select("report_key", to_document("body", _VERDICT_SCHEMA).alias("report"))
-        .select("report_key", "report.validation_status", "report.stats.total_rows")
+        .select("report_key", *origin, to_document("body", _VERDICT_SCHEMA).alias("report"))
+        .select("report_key", *origin, "report.validation_status", "report.stats.total_rows")
     )
     judged = Lookup.store(verdicts).join(rows.withColumn("report_key", report_key(file)), "report_key", "left")
     return judged.drop("report_key").fillna(_NO_REPORT)

@@ -30,13 +30,17 @@ MIN_CAPACITY = 2
 CAPACITY_TIERS = (Tier(5, 10, 10_000), Tier(10, 100, 100_000), Tier(20, 500, 1_000_000))
 
 
-def load_audit(routed: DataFrame, run_id: Column | str, at: datetime, *carried: str) -> DataFrame:
-    """One audit record per routed file, after any `carried` columns."""
+def load_audit(routed: DataFrame, run_id: str, at: datetime, *carried: str) -> DataFrame:
+    """One audit record per routed file, after any `carried` columns.
+
+    A record's id follows from the run, those columns and the file, so it is unique and a retry
+    gives the same one.
+    """
     return routed.select(
         *carried,
         F.col("source_file").alias("input_file"),
         F.when(F.col("route") == ETL, ETL_JOB).otherwise(QUALITY_JOB).alias("job_name"),
-        F.lit(run_id).alias("run_id"),
+        F.concat_ws("-", F.lit(run_id), *carried, F.sha1("source_file")).alias("run_id"),
         or_zero("file_size_mb").alias("file_size_mb"),
         "total_rows",
         F.lit(at).alias("triggered_at"),

@@ -1,22 +1,33 @@
-"""Decide which job each announced file goes to, from the report that its validation left."""
+"""Decide which job each file goes to, from the report that its validation left."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import mebibytes
 from tillhouse.operators.notifications import announced_keys
 from tillhouse.operators.routing import attach_quality_status, route_by_quality
 from tillhouse.operators.tracking import load_audit
-from tillhouse.plans.runs import Run
+from tillhouse.plans.runs import REPORTS, Run
+from tillhouse.sources.documents import read_report_versions
 
 
 def dispatch_files(events: DataFrame, report_versions: DataFrame, listing: DataFrame, run: Run) -> DataFrame:
-    """Route every announced file, store an audit record and metric points for it, and return the records.
+    """Route every announced file, store an audit record and metric points for it, and return the records."""
+    files = with_sizes(announced_keys(events), listing)
+    routed = route_by_quality(attach_quality_status(files, report_versions))
+    return run.track(load_audit(routed, run.run_id, run.at, "event_id"))
+
+
+def dispatch_uploads(manifest: DataFrame, run: Run) -> DataFrame:
+    """Route each file by nothing but the reports under the run's root, and store and return its audit record.
 
-    A dispatch's id follows from its event and key, so it is unique and a retry gives the same one.
+    The record names the `report_run` whose report decided, if there was one.
     """
+    versions = read_report_versions(manifest.sparkSession, f"{run.root}/{REPORTS}")
+    routed = route_by_quality(attach_quality_status(manifest, versions))
+    return run.track(load_audit(routed, run.run_id, run.at, "report_run"))
+
+
+def with_sizes(keys: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each `object_key` as a `source_file`, with the `file_size_mb` that the store lists for it."""
     sizes = listing.select("object_key", mebibytes("size_bytes").alias("file_size_mb"))
-    files = announced_keys(events).join(sizes, "object_key", "left").withColumnRenamed("object_key", "source_file")
-    routed = route_by_quality(attach_quality_status(files, report_versions))
-    dispatch_id = F.concat_ws("-", F.lit(run.run_id), "event_id", F.sha1("source_file"))
-    return run.track(load_audit(routed, dispatch_id, run.at, "event_id"))
+    return keys.join(sizes, "object_key", "left").withColumnRenamed("object_key", "source_file")

@@ -3,14 +3,13 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import sales_etl
-from tillhouse.runtime.folders import make_folder, qualified, write_parquet
-from tillhouse.runtime.parallel import run_together
-from tillhouse.runtime.workspace import scratch_folder, unique_name
+from tillhouse.runtime.folders import make_folder, qualified
+from tillhouse.runtime.workspace import unique_name
 from tillhouse.schemas import PROCESSED_COLUMNS
 from tillhouse.sources.database import Database, jdbc_append
 from tillhouse.sources.landing import read_raw
@@ -46,14 +45,11 @@ def run_etl(
     same rows. It checks no key or rule; `plans.ingest` does.
     """
     at = at or datetime.now(UTC)
-    with scratch_folder(spark, "raw") as scratch:
-        raw = read_raw(spark, input_path, input_format)
-        if input_format != "parquet":
-            raw = write_parquet(raw, scratch)
-        processed = sales_etl(raw, at).select(*PROCESSED_COLUMNS)
-        raw_rows, snapshot = run_together(spark, raw.count, partial(parquet_snapshot, processed, output_path, at))
-    append = partial(_append, snapshot, target_table, output_path, database)
-    processed_rows, _ = run_together(spark, snapshot.count, append)
+    before, after, rows = Observation(), Observation(), F.count("*").alias("rows")
+    raw = read_raw(spark, input_path, input_format).observe(before, rows)
+    snapshot = parquet_snapshot(sales_etl(raw, at).select(*PROCESSED_COLUMNS).observe(after, rows), output_path, at)
+    _append(snapshot, target_table, output_path, database)
+    raw_rows, processed_rows = before.get["rows"], after.get["rows"]
     log.info("%s: %d raw rows, %d after cleaning, appended to %s", job_name, raw_rows, processed_rows, target_table)
     return EtlResult(snapshot, raw_rows, processed_rows)
 

@@ -1,30 +1,22 @@
 """Jobs that change the fact table other than by one load after another."""
 
-from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.views import define_catalog_views
-from tillhouse.operators.constraints import loadable_orders
+from tillhouse.operators.constraints import loadable_orders, split_by_constraints
+from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.primary_key import repair_keys
 from tillhouse.plans.ingest import load_facts
-from tillhouse.plans.runs import Run
-from tillhouse.runtime.parallel import run_together
+from tillhouse.plans.runs import SNAPSHOTS, WITHDRAWN, WITHDRAWN_FILES, Run
+from tillhouse.runtime.folders import write_once
+from tillhouse.schemas import PROCESSED_SCHEMA
 from tillhouse.sources.fact_table import FactTable
 
 
-def load_concurrently(batches: Mapping[Run, DataFrame], table: FactTable, at_once: int = 8) -> None:
-    """Run several loads, of one file or many each, against one table at the same time.
-
-    No order is lost or doubled. One that several runs offer comes from the run that ends first.
-    """
-    run_together(table.spark, *(partial(load_facts, raw, table, run) for run, raw in batches.items()), at_once=at_once)
-
-
 def upsert_facts(raw: DataFrame, table: FactTable, run: Run) -> DataFrame:
     """Merge raw files into the table so that the last file to send an order wins.
 
@@ -37,13 +29,35 @@ def upsert_facts(raw: DataFrame, table: FactTable, run: Run) -> DataFrame:
     return kept.withColumn("merge_action", F.lit("kept")).unionByName(merged)
 
 
+def withdraw_files(table: FactTable, files: DataFrame, run: Run) -> DataFrame:
+    """Leave the table as if these `source_file`s had never arrived, and store and return the rows that left it.
+
+    An order that leaves is loaded again from the first other file that offered it and has not been
+    withdrawn, as the snapshots under the run's root tell. Those rows are added before the others
+    go, so a stop in between loses nothing, and a rerun with the same id completes the withdrawal.
+    """
+    with table.locked(run.run_id):
+        named = Lookup.of(write_once(files.select("source_file").distinct(), run.folder(WITHDRAWN_FILES)))
+        stored = table.with_sources(table.loads())
+        withdrawn = write_once(named.join(stored, "source_file", "semi").select(stored.columns), run.folder(WITHDRAWN))
+        offered = run.read_zone(table.spark, SNAPSHOTS, f"{PROCESSED_SCHEMA}, source_file string")
+        offered = Lookup.of(withdrawn.select("order_id")).join(offered, "order_id", "semi")
+        ever_withdrawn = Lookup.of(run.read_zone(table.spark, WITHDRAWN_FILES, "source_file string"))
+        loadable, _ = split_by_constraints(ever_withdrawn.join(offered, "source_file", "anti"))
+        table.append(first_per_key(loadable, ["order_id"], ["source_file", "processed_timestamp"]), run.run_id)
+        table.delete(withdrawn.select("source_file", "load_id").distinct())
+    return withdrawn.drop("load_id")
+
+
 def repair_fact_keys(fact: DataFrame, target: FactTable, load_id: str) -> DataFrame:
     """Fill an empty table with each order's first load. Returns its rows with what each replaced."""
     target.append(repair_keys(fact), load_id)
     return target.written_by(load_id, "removed_rows bigint", "removed_revenue decimal(22,2)")
 
 
-def rebuild_warehouse(raw: DataFrame, name: str, run: Run, buckets: int, as_of: date | None = None) -> FactTable:
+def rebuild_warehouse(
+    raw: DataFrame, name: str, run: Run, buckets: int | None = None, as_of: date | None = None
+) -> FactTable:
     """Drop the fact table, create it clustered by customer, reload it and define its views."""
     table = FactTable.create(raw.sparkSession, name, run.root, buckets, reset=True)
     load_facts(raw, table, run)

@@ -6,20 +6,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets.replay import in_order_of, instalments
+from tillhouse.datasets.replay import in_order_of, replay
 from tillhouse.datasets.sandbox import Sandbox
 from tillhouse.datasets.tables import AS_OF, RUN_TIME, read_table, read_tables, table_path
+from tillhouse.functions.keys import is_sales_upload
 from tillhouse.functions.measures import total
-from tillhouse.operators.profiling import FLAT_REPORT, quality_report
+from tillhouse.operators.profiling import FLAT_REPORT, WARNING, profile_files, quality_report, quality_verdict
 from tillhouse.operators.tracking import ETL_JOB
-from tillhouse.plans import ingest, maintenance, refresh, runs
-from tillhouse.plans.dispatch import dispatch_files
+from tillhouse.plans import ingest, maintenance, refresh, runs, validation
+from tillhouse.plans.dispatch import dispatch_files, dispatch_uploads, with_sizes
 from tillhouse.plans.diverted import check_diverted_files
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.runs import Run
 from tillhouse.schemas import AUDIT_SCHEMA, REPORT_SCHEMA
-from tillhouse.sources.documents import quality_report_sink
+from tillhouse.sources.documents import import_reports, quality_report_sink
 from tillhouse.sources.landing import file_manifest
+from tillhouse.streaming.overlapping import OverlappingLoads
+
+# In how many deliveries the files arrive whose runs overlap.
+_DELIVERIES = 6
 
 
 def sales_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +94,44 @@ def diverted_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrent_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders added to the fact table when all raw files are shared among runs that load at once."""
+    """The orders added to the fact table by overlapping runs, each launched as its files arrive."""
     sandbox = Sandbox(spark)
     table = sandbox.copy_fact_table(data_dir)
-    deliveries = instalments(in_order_of(_raw(spark, data_dir), "source_file"))
-    batches = {_run(sandbox): files for files in deliveries}
-    maintenance.load_concurrently(batches, table)
-    return table.read(*(run.run_id for run in batches))
+    history = table.loads()
+    with OverlappingLoads(table, sandbox.root, at=RUN_TIME) as loads:
+        replay(loads.watch, in_order_of(_raw(spark, data_dir), "source_file", _DELIVERIES), count=_DELIVERIES)
+    return table.with_load_ids().where(~F.col("load_id").isin(*history)).drop("load_id")
+
+
+def validate_then_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload's audit record when one run stores the raw files' reports and another routes by the store."""
+    sandbox = Sandbox(spark)
+    raw, earlier, listing = read_tables(spark, data_dir, "raw_sales", "report_docs", "store_objects")
+    _run(sandbox, "import").store(earlier, runs.REPORTS, import_reports)
+    validation.validate_rows(raw, _run(sandbox, "validation"))
+    keys = listing.where(is_sales_upload("object_key")).select("object_key").union(raw.select("source_file")).distinct()
+    origin = "decode(report_run, 'validation', 'new', 'import', 'earlier', 'none') AS report_origin"
+    return dispatch_uploads(with_sizes(keys, listing), _run(sandbox, "dispatch")).selectExpr(
+        "input_file", origin, "validation_status", "total_rows", "job_name", "file_size_mb", "run_id", "triggered_at"
+    )
+
+
+def landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each upload could be read and what its validation found, without loading any."""
+    sandbox = Sandbox(spark)
+    return validation.validate_landing(spark, sandbox.unpack_landing_files(data_dir), _run(sandbox))
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table, and the rows that left it, after an ungated load's files with issues are withdrawn."""
+    sandbox = Sandbox(spark)
+    raw, table = _raw(spark, data_dir), sandbox.copy_fact_table(data_dir, spark.sparkContext.defaultParallelism)
+    ingest.load_facts(raw, table, _run(sandbox))
+    in_error = quality_verdict(profile_files(raw)).where(F.col("validation_status") == WARNING)
+    withdrawn = maintenance.withdraw_files(table, in_error, _run(sandbox, "withdrawal"))
+    state = F.when(F.col("load_id") == "withdrawal", "substituted").otherwise("kept")
+    remaining = table.with_sources(table.loads()).withColumn("row_state", state).drop("load_id")
+    return remaining.unionByName(withdrawn.withColumn("row_state", F.lit("withdrawn")))
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

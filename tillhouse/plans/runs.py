@@ -4,15 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.tracking import metric_points
-from tillhouse.runtime.folders import checked_name, is_finished, write_parquet
+from tillhouse.runtime.folders import checked_name, exists, is_finished, literal, write_parquet
 from tillhouse.runtime.workspace import unique_name
 from tillhouse.sources.documents import write_documents
 
 # The zones under an output root.
 REPORTS = "metadata"
+ERRORS = "errors"
 QUARANTINED = "quarantine"
 SNAPSHOTS = "processed"
 REJECTS = "rejects"
@@ -21,6 +22,8 @@ AUDIT = "job_tracking"
 METRICS = "metrics"
 EXAMINED = "examined"
 FINDINGS = "findings"
+WITHDRAWN = "withdrawn"
+WITHDRAWN_FILES = "withdrawn_files"
 
 # Writes rows to a folder in a save mode, and returns what the folder then holds.
 Writer = Callable[[DataFrame, str, str], DataFrame]
@@ -49,6 +52,11 @@ class Run:
         """The run's own folder in a zone."""
         return f"{self.root}/{zone}/run={checked_name(self.run_id)}"
 
+    def read_zone(self, spark: SparkSession, zone: str, schema: str) -> DataFrame:
+        """The Parquet rows that all runs under this root have stored in a zone."""
+        paths = [literal(path) for path in [f"{self.root}/{zone}"] if exists(spark, path)]
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
     def store(self, rows: DataFrame, zone: str, write: Writer = write_parquet) -> DataFrame:
         """Write the run's output in a zone and return it as read back."""
         if self.committed and is_finished(rows.sparkSession, self.folder(zone)):

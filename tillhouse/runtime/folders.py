@@ -1,6 +1,8 @@
 """Folder operations through Hadoop's file systems, which see paths exactly as Spark does."""
 
 import re
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +36,13 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> Da
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """The rows that the first attempt to finish this folder wrote, so that a retry works on the same ones."""
+    if is_finished(rows.sparkSession, path):
+        return read_parquet(rows.sparkSession, rows.schema, path)
+    return write_parquet(rows, path, "overwrite")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark would assume for it."""
     file_system, location = locate(spark, path)
@@ -45,6 +54,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write with `MARK_FINISHED` has completed the folder."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -56,6 +70,14 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
 
+def count_finished(spark: SparkSession, numbered: Callable[[int], str]) -> int:
+    """How many folders of a series that is written in order from 0 are finished, found without listing it."""
+    bound = 0
+    while is_finished(spark, numbered(bound)):
+        bound = 2 * bound + 1
+    return bisect_left(range(bound), True, key=lambda number: not is_finished(spark, numbered(number)))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)

@@ -1,5 +1,7 @@
 """The shape of a sales order at each stage, and of the records kept about its file."""
 
+from enum import StrEnum
+
 # The header of a sales file, in the order that feeds are asked to send.
 SALES_COLUMNS = (
     "order_id",
@@ -61,3 +63,15 @@ JOB_RUN_SCHEMA = """
     run_id string, input_file string, attempt int, run_state string, started_at timestamp,
     execution_seconds int, error_message string
 """
+
+
+class ReadStatus(StrEnum):
+    """How the reading of a file went. A file of any but the last three kinds may have given rows."""
+
+    OK = "ok"
+    PARTIAL = "partial"
+    NOT_UTF8 = "not_utf8"
+    NO_KEY = "no_key"
+    EMPTY = "empty"
+    UNREADABLE = "unreadable"
+    MISSING = "missing"

@@ -1,11 +1,15 @@
 """Quality reports and audit records, stored as JSON Lines: one document per file described."""
 
-from pyspark.sql import DataFrame
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import report_key
-from tillhouse.runtime.folders import MARK_FINISHED, literal
+from tillhouse.runtime.folders import MARK_FINISHED, exists, literal
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_VERSION_SCHEMA = "report_key string, written_at timestamp, version_id bigint, file_name string, body string"
 
 
 def write_documents(documents: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -16,9 +20,31 @@ def write_documents(documents: DataFrame, path: str, mode: str = "errorifexists"
 
 
 def quality_report_sink(reports: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Store quality reports with their `report_key`, and return them as read back.
+    """Store quality reports with their `report_key` and the time they are `written_at`, and return them as read back.
 
     The key is a field and never a path: for a file outside the raw zone it can equal the file's
     own key, and a report must not replace the file that it describes.
     """
-    return write_documents(reports.withColumn("report_key", report_key("file_name")), path, mode)
+    keyed = reports.withColumns({"report_key": report_key("file_name"), "written_at": F.lit(datetime.now(UTC))})
+    return write_documents(keyed, path, mode)
+
+
+def import_reports(versions: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store the report versions of an earlier system, each with its `body` as it is, sound or not."""
+    return write_documents(versions.select("version_id", "report_key", "written_at", "body"), path, mode)
+
+
+def read_report_versions(spark: SparkSession, zone: str) -> DataFrame:
+    """Every report that was stored or imported under the folder, with the `report_run` that did so.
+
+    A folder that does not exist yet holds none, and a damaged line is passed over.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text([literal(zone)] if exists(spark, zone) else [])
+    run = F.regexp_extract("_metadata.file_path", "/run=([^/]*)/[^/]*$", 1)
+    return (
+        lines.select(F.from_json("value", _VERSION_SCHEMA, _TIMESTAMPS).alias("line"), "value", run.alias("report_run"))
+        .select("line.*", "value", "report_run")
+        .withColumn("body", F.coalesce("body", "value"))
+        .where("report_key IS NOT NULL")
+        .drop("value")
+    )

@@ -4,47 +4,69 @@ A load is written to its folder first and becomes visible only when its partitio
 one step is atomic, so readers never see half a load, and a retry can tell whether it happened.
 """
 
+from collections.abc import Collection
+from concurrent.futures import Future
+from contextlib import AbstractContextManager
+from functools import reduce
+from itertools import count
+from zlib import crc32
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.lookups import Lookup
-from tillhouse.operators.primary_key import first_new_offers, stored_among
-from tillhouse.runtime.folders import checked_name, is_finished, make_folder, qualified, read_parquet, write_parquet
+from tillhouse.operators.primary_key import BatchKeys, first_new_offers, stored_among
+from tillhouse.runtime import catalog, folders
+from tillhouse.runtime.folders import checked_name, make_folder, read_parquet, write_once, write_parquet
 from tillhouse.runtime.locks import release_abandoned_lock, table_lock
 from tillhouse.runtime.workspace import scratch_folder, unique_name
 from tillhouse.schemas import FACT_COLUMNS, FACT_SCHEMA
+from tillhouse.sources.key_index import KeyIndex, Segment
+
+# So many segments of one level of the key index are merged into one of the next.
+SEGMENTS_PER_LEVEL = 8
+# Loads are searched for order ids in their own files until they hold this much, and smaller ones are compacted.
+SMALL_LOAD_BYTES = 256 * 2**20
 
 
 class FactTable:
     """A handle on a table made by `FactTable.create`."""
 
     def __init__(self, spark: SparkSession, name: str):
-        details = {row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [name]).collect()}
+        details = catalog.describe(spark, name)
         self.spark = spark
         self.name = name
         self.location = details["Location"]
         self.buckets = int(details.get("Num Buckets", 0))
+        # The index is named for the table's folder, so a table that is made anew never inherits one.
+        self.keys = KeyIndex(spark, f"{name}_keys_{crc32(self.location.encode()):08x}", f"{self.location}_keys")
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str, root: str, buckets: int = 0, reset: bool = False) -> "FactTable":
+    def create(
+        cls, spark: SparkSession, name: str, root: str, buckets: int | None = None, reset: bool = False
+    ) -> "FactTable":
         """Open the table, creating it in a fresh folder under `root` if need be.
 
-        With `buckets`, every load is distributed by customer and sorted by order date. `reset`
-        drops an existing table first; its files are left for the operator to retire.
+        Every load is distributed by customer into `buckets`, by default one for each core, and is
+        sorted by order date; with 0 it is stored as it comes. `reset` drops an existing table
+        first and by default keeps its layout. Its files are left for the operator to retire.
         """
-        if reset:
-            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+        if reset and spark.catalog.tableExists(name):
+            old = cls(spark, name)
+            buckets = old.buckets if buckets is None else buckets
+            for table in (name, old.keys.name):
+                spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
+        cores = spark.sparkContext.defaultParallelism
         if not spark.catalog.tableExists(name):
+            buckets = cores if buckets is None else buckets
             layout = f"CLUSTERED BY (customer_id) SORTED BY (order_date) INTO {buckets:d} BUCKETS" if buckets else ""
-            location = qualified(spark, f"{root}/{unique_name('fact')}")
-            make_folder(spark, location)
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({FACT_SCHEMA}) USING parquet "
-                f"PARTITIONED BY (load_id string) {layout} LOCATION ?",
-                [name, location],
-            )
-        return cls(spark, name)
+            location = folders.qualified(spark, f"{root}/{unique_name('fact')}")
+            catalog.create_table(spark, name, FACT_SCHEMA, f"PARTITIONED BY (load_id string) {layout}", location)
+        table = cls(spark, name)
+        if not spark.catalog.tableExists(table.keys.name):
+            table.keys.create(table.buckets or cores, table.loads())
+        return table
 
     def read(self, *loads: str) -> DataFrame:
         """The declared columns of the named loads, or of all."""
@@ -55,43 +77,59 @@ class FactTable:
         rows = self.spark.table(self.name)
         return rows.where(F.col("load_id").isin(*loads)) if loads else rows
 
+    def with_sources(self, loads: Collection[str]) -> DataFrame:
+        """The rows of these loads with their `source_file`, null where none was noted, and their `load_id`."""
+        rows = read_parquet(self.spark, f"{FACT_SCHEMA}, source_file string", *map(self._current_folder, loads))
+        return rows.withColumn("load_id", F.regexp_extract("_metadata.file_path", "/load_id=([^/]*)/[^/]*$", 1))
+
     def loads(self) -> set[str]:
-        """The ids of the loads that readers can see."""
-        partitions = self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [self.name]).collect()
-        return {row[0].removeprefix("load_id=") for row in partitions}
+        """The ids of all loads that readers can see."""
+        return catalog.partitions(self.spark, self.name)
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether the load was added, even if it has been compacted since."""
+        is_visible = catalog.partitions(self.spark, self.name, load_id=load_id)
+        return bool(is_visible) or folders.exists(self.spark, self._note("absorbed", load_id))
 
     def written_by(self, load_id: str, *notes: str) -> DataFrame:
         """The rows that a load wrote, read from its files. `notes` declare its further columns."""
         return read_parquet(self.spark, ", ".join([FACT_SCHEMA, *notes]), self._folder(load_id))
 
+    def locked(self, holder: str) -> AbstractContextManager:
+        """A block in which no other run changes the table."""
+        return table_lock(self.spark, self.name, holder)
+
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows as they are, unless this load has been added before.
 
         Columns bind by name. Further ones, such as `source_file`, are kept in the load's files as
         notes that `written_by` can read, but are no part of the table.
         """
-        if load_id not in self.loads():
+        if not self.has_load(load_id):
             self._stage(rows, load_id)
             self._publish(load_id)
 
-    def append_new(self, offers: DataFrame, load_id: str, ids: DataFrame | None = None) -> None:
+    def append_new(
+        self, offers: DataFrame, load_id: str, batch: BatchKeys | None = None, after: Future | None = None
+    ) -> None:
         """Add each order that the table lacks, from the first `source_file` that offers it.
 
-        Safe beside other loads: the check against the whole table runs outside the lock, and inside
-        it the staged rows are only compared with the loads that were added in the meantime. `ids`
-        may name rows that cover the offers' order ids and are cheaper to read.
+        Safe beside other loads: the check against the key index runs outside the lock, and inside
+        it the staged rows are only compared with what was added in the meantime. `batch` may give
+        ids that cover the offers' and are measured already. The load becomes visible only `after`
+        another has, if one is named.
         """
-        seen = self.loads()
-        if load_id in seen:
+        if self.has_load(load_id):
             release_abandoned_lock(self.spark, self.name, load_id)
             return
-        stored = self.read().select("order_id")
-        if seen:
-            stored = stored_among(stored, offers if ids is None else ids)
-        self._stage(first_new_offers(offers, stored), load_id)
-        with table_lock(self.spark, self.name, load_id):
-            if rivals := self.loads() - seen:
-                self._give_way(load_id, offers.schema, rivals)
+        batch = batch or BatchKeys.of(offers)
+        seen = self._merged_segments(load_id, index_all=not batch.is_small)
+        self._stage(first_new_offers(offers, self._stored_among(seen, batch)), load_id)
+        if after:
+            after.result()
+        with self.locked(load_id):
+            if rivals := self._segments(without=seen):
+                self._give_way(load_id, offers.schema, self._stored_among(rivals, batch))
             self._publish(load_id)
 
     def merge(self, orders: DataFrame, load_id: str) -> DataFrame:
@@ -101,24 +139,71 @@ class FactTable:
         loses nothing and a rerun completes the merge. Only the loads that held a replaced row are
         rewritten. Returns the `order_id` and `load_id` of what was replaced.
         """
-        journal = f"{self.location}/_replaced/{checked_name(load_id)}"
-        with table_lock(self.spark, self.name, load_id):
+        with self.locked(load_id):
             self.append(orders, load_id)
             others = self.with_load_ids().where(F.col("load_id") != load_id).select("order_id", "load_id")
-            if not is_finished(self.spark, journal):
-                write_parquet(stored_among(others, self.written_by(load_id)), journal, "overwrite")
-            replaced = read_parquet(self.spark, others.schema, journal)
+            replaced = write_once(stored_among(others, self.written_by(load_id)), self._note("replaced", load_id))
             self._remove(replaced)
         return replaced
 
-    def _remove(self, replaced: DataFrame) -> None:
-        """Point each load that holds one of these orders at a copy without them."""
-        touched = [row.load_id for row in replaced.select("load_id").distinct().collect()]
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the stored rows that match these in `load_id` and all their other columns. Hold the lock for it."""
+        self._remove(rows)
+        segments = self.keys.segments()
+        level = max([1, *(segment.level for segment in segments)])
+        self.keys.add(self.keys.write(self.read().select("order_id"), level), replacing=segments)
+
+    def compact(self, load_id: str) -> None:
+        """Gather all small loads into one. A replay of any of them still adds nothing.
+
+        The new load is added before the old ones leave. After a stop in between, their rows show
+        twice until a rerun with the same id completes the work.
+        """
+        with self.locked(load_id):
+            small = [(load,) for load in self.loads() if self._size([load]) < SMALL_LOAD_BYTES]
+            chosen = write_once(self.spark.createDataFrame(small, "load_id string"), self._note("chosen", load_id))
+            absorbed = [load for (load,) in chosen.collect()]
+            self.append(self.with_sources(self.loads() & {*absorbed}).drop("load_id").hint("rebalance"), load_id)
+            for load in absorbed:
+                make_folder(self.spark, self._note("absorbed", load))
+            catalog.drop_partitions(self.spark, self.name, "load_id", absorbed)
+
+    def _segments(self, without: Collection[Segment] = ()) -> set[Segment]:
+        """The segments of the key index, but for those of loads that died before they became visible."""
+        segments = self.keys.segments().difference(without)
+        return {segment for segment in segments if segment.level or self.has_load(segment.label)}
+
+    def _merged_segments(self, holder: str, index_all: bool) -> set[Segment]:
+        """The segments, after merging every level that is due."""
+        segments = self._segments()
+        for level in count():
+            peers = {segment for segment in segments if segment.level == level}
+            loads = [segment.label for segment in peers if level == 0]
+            if len(peers) < SEGMENTS_PER_LEVEL and not (loads and (index_all or self._size(loads) > SMALL_LOAD_BYTES)):
+                return segments
+            ids = self.read(*loads).select("order_id") if loads else self.keys.read(peers)
+            merged = self.keys.write(ids, level + 1)
+            with self.locked(holder):
+                if peers <= self.keys.segments():
+                    self.keys.add(merged, replacing=peers)
+            segments = self._segments()
+
+    def _stored_among(self, segments: Collection[Segment], batch: BatchKeys) -> DataFrame:
+        """The batch's ids that these segments hold."""
+        found = [batch.ids.limit(0)]
+        if loads := [segment.label for segment in segments if segment.level == 0]:
+            found.append(batch.find_in(self.read(*loads).select("order_id")))
+        if indexed := [segment for segment in segments if segment.level]:
+            found.append(batch.find_in(self.keys.read(indexed), self.keys.buckets()))
+        return reduce(DataFrame.union, found)
+
+    def _remove(self, leaving: DataFrame) -> None:
+        """Point each load that holds one of these rows at a copy without them."""
+        touched = [row.load_id for row in leaving.select("load_id").distinct().collect()]
         if not touched:
             return
         folder = f"{self.location}/{unique_name('rewritten')}"
-        remaining = Lookup.of(replaced).join(self.with_load_ids(*touched), replaced.columns, "anti")
-        self._write(remaining, folder, "load_id")
+        self._write(Lookup.of(leaving).join(self.with_sources(touched), leaving.columns, "anti"), folder, "load_id")
         for load in touched:
             make_folder(self.spark, f"{folder}/load_id={load}")
             self.spark.sql(
@@ -129,28 +214,36 @@ class FactTable:
     def _folder(self, load_id: str) -> str:
         return f"{self.location}/load_id={checked_name(load_id)}"
 
+    def _current_folder(self, load_id: str) -> str:
+        return catalog.describe(self.spark, self.name, load_id=load_id)["Location"]
+
+    def _note(self, kind: str, load_id: str) -> str:
+        return f"{self.location}/_{kind}/{checked_name(load_id)}"
+
+    def _size(self, loads: Collection[str]) -> int:
+        return sum(folders.size_bytes(self.spark, self._folder(load)) for load in loads)
+
     def _stage(self, rows: DataFrame, load_id: str) -> None:
         """Write the load's folder, over whatever an unfinished attempt at the same load left."""
         notes = [name for name in rows.columns if name not in FACT_COLUMNS]
         self._write(rows.select(*FACT_COLUMNS, *notes), self._folder(load_id))
 
     def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
-        if not self.buckets:
+        if self.buckets:
+            writer = clustered_write(rows, self.buckets).partitionBy(*partition_by)
+            catalog.save_buckets(self.spark, writer, folder, beside=self.name)
+        else:
             rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
-            return
-        # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
-        writer, name = clustered_write(rows, self.buckets), unique_name(self.name)
-        writer.mode("overwrite").partitionBy(*partition_by).option("path", folder).saveAsTable(name, "parquet")
-        self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
 
     def _publish(self, load_id: str) -> None:
-        self.spark.sql("ALTER TABLE IDENTIFIER(?) ADD PARTITION (load_id = ?)", [self.name, load_id])
+        self.keys.add(Segment(0, load_id))
+        catalog.add_partition(self.spark, self.name, "load_id", load_id)
 
-    def _give_way(self, load_id: str, schema: StructType, rivals: set[str]) -> None:
+    def _give_way(self, load_id: str, schema: StructType, taken: DataFrame) -> None:
         """Take the orders that other loads have added since out of the staged rows."""
-        staged, taken = read_parquet(self.spark, schema, self._folder(load_id)), self.read(*rivals)
+        staged = read_parquet(self.spark, schema, self._folder(load_id))
         with scratch_folder(self.spark, "contested") as scratch:
-            lost = write_parquet(staged.select("order_id").join(taken, "order_id", "semi"), f"{scratch}/lost")
+            lost = write_parquet(taken, f"{scratch}/lost")
             if not lost.isEmpty():
                 self._stage(write_parquet(staged.join(lost, "order_id", "anti"), f"{scratch}/kept"), load_id)
 
@@ -168,7 +261,7 @@ def clustered_write(
 
 
 def fact_table_load(rows: DataFrame, name: str, root: str, load_id: str, reset: bool = False) -> FactTable:
-    """Append fact rows to the named table, creating it, or with `reset` recreating it, first."""
+    """Append fact rows to the named table. It is created clustered if need be, or recreated as it was with `reset`."""
     table = FactTable.create(rows.sparkSession, name, root, reset=reset)
     table.append(rows, load_id)
     return table

@@ -1,28 +1,23 @@
-"""What one task does with its share of a landing folder: list, write or decode files with Arrow.
+"""The file operations that Spark's sources lack, for one task's share of a landing folder.
 
 The module is shipped to the executors by value, so it must not import the rest of the package.
 """
 
-import codecs
-import io
-import json
 import posixpath
-import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import csv, fs, parquet
+from pyarrow import fs, parquet
+from pyspark.sql.pandas.types import from_arrow_type
 
 Batches = Iterable[pa.RecordBatch]
 
 _BATCH_ROWS = 20_000
-_CSV_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|([^,\n]*?))(,|\r?\n|\Z)')
-_LONE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
+_FINDINGS = pa.schema({"exists": pa.bool_(), "rows": pa.int64(), "layout": pa.string()})
 
 
 def list_folders(batches: Batches, root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
@@ -66,169 +61,60 @@ def write_files(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"files": [files]})
 
 
-def count_quotes(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
-    """Add the number of double quotes between each piece's `start` and `end`."""
-    store, base = _open_store(root)
-    for batch in batches:
-        counts = []
-        for piece in batch.to_pylist():
-            text = b""
-            # `read_pieces` decides what a missing file means.
-            with suppress(FileNotFoundError), store.open_input_file(posixpath.join(base, piece["source_file"])) as file:
-                text = file.read_at(piece["end"] - piece["start"], piece["start"])
-            counts.append(text.count(b'"'))
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
-
+def prepare_files(batches: Batches, root: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Add whether each file `exists`, and the `rows` and `layout` that a sound Parquet footer declares.
 
-def read_pieces(batches: Batches, root: str, columns: Sequence[str], missing_ok: bool) -> Iterator[pa.RecordBatch]:
-    """Decode pieces of files into `columns`, as text, with their `source_file` and `format`.
-
-    Bad content gives no rows. A failure of the store fails the task, which Spark then retries.
+    A file that `is_copied` is copied to its `path`. A failure of the store fails the task.
     """
     store, base = _open_store(root)
-    decoders = {"csv": _decode_csv, "json": _decode_json, "parquet": _decode_parquet}
 
-    def decode(piece: dict) -> pa.Table:
+    def prepare(file: dict) -> dict:
         try:
-            with store.open_input_file(posixpath.join(base, piece["source_file"])) as file:
-                found = decoders[piece["format"]](file, piece, columns)
+            source = store.open_input_file(posixpath.join(base, file["source_file"]))
         except FileNotFoundError:
-            if not missing_ok:
-                raise
-            found = pa.table({})
-        text = {name: _as_text(found, name) for name in columns}
-        origin = {name: pa.repeat(piece[name], len(found)) for name in ("source_file", "format")}
-        return pa.table(text | origin)
-
-    yield from _in_even_batches(decode(piece) for batch in batches for piece in batch.to_pylist())
-
-
-def _decode_csv(file: pa.NativeFile, piece: dict, columns: Sequence[str]) -> pa.Table:
-    stream = _text_stream(file)
-    while (first := _rest_of_record(stream, quoted=False)) in (b"\n", b"\r\n"):
-        pass
-    header = next(_csv_records(first.decode(errors="replace")), [])
-    body = _own_bytes(stream, piece)
-    if not body:
-        return pa.table({})
-    if not _LONE_CARRIAGE_RETURN.search(body) and not body.startswith(codecs.BOM_UTF8):
-        try:
-            return csv.read_csv(
-                pa.BufferReader(body),
-                csv.ReadOptions(column_names=header, use_threads=False),
-                csv.ParseOptions(newlines_in_values=True),
-                csv.ConvertOptions(
-                    column_types=dict.fromkeys(header, pa.string()), null_values=[""], strings_can_be_null=True
-                ),
-            )
-        except pa.ArrowInvalid:
-            pass
-    # Arrow refuses ragged records and invalid UTF-8, and would end a record at a lone CR.
-    records = _csv_records(body.decode(errors="replace"))
-    return _table([{name: field or None for name, field in zip(header, record)} for record in records], columns)
-
-
-def _csv_records(text: str) -> Iterator[list[str]]:
-    record = []
-    for match in _CSV_FIELD.finditer(text):
-        quoted, bare, separator = match.groups()
-        record.append(bare if quoted is None else quoted.replace('""', '"'))
-        if separator != ",":
-            if len(record) > 1 or bare != "":
-                yield record
-            record = []
-
-
-def _decode_json(file: pa.NativeFile, piece: dict, columns: Sequence[str]) -> pa.Table:
-    # Numbers keep their spelling. `int` refuses NaN and Infinity, which are not JSON.
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
-    records = []
-    for line in _own_bytes(_text_stream(file), piece).decode(errors="replace").split("\n"):
-        try:
-            record = decoder.decode(line)
-        except (ValueError, RecursionError):
-            continue
-        if isinstance(record, dict):
-            records.append(record)
-    try:
-        return _table(records, columns)
-    except (pa.ArrowException, UnicodeEncodeError):
-        return _table([{name: _json_text(record.get(name)) for name in columns} for record in records], columns)
+            return {"exists": False}
+        with source:
+            if file["is_copied"]:
+                target_store, target = _open_store(file["path"])
+                target_store.create_dir(posixpath.dirname(target))
+                with target_store.open_output_stream(target) as copy:
+                    copy.upload(source)
+            return {"exists": True} | (_footer(source, columns) if file["format"] == "parquet" else {})
 
+    for batch in batches:
+        findings = pa.RecordBatch.from_pylist([prepare(file) for file in batch.to_pylist()], _FINDINGS)
+        yield pa.record_batch(batch.columns + findings.columns, batch.schema.names + _FINDINGS.names)
 
-def _json_text(value: object) -> str | None:
-    """Booleans and nested values as JSON, and strings with any lone surrogate replaced."""
-    if isinstance(value, str):
-        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    return None if value is None else json.dumps(value)
 
+def _footer(file: pa.NativeFile, columns: Sequence[str]) -> dict:
+    """The footer is parsed in memory, where damage can be told from a failure of the store."""
 
-def _decode_parquet(file: pa.NativeFile, piece: dict, columns: Sequence[str]) -> pa.Table:
-    """The piece's share of the row groups.
+    def tail(length: int) -> bytes:
+        return file.read_at(min(length, file.size()), max(file.size() - length, 0))
 
-    Arrow reports some damage as an `OSError`, which can be told from a failure of the store only
-    once the bytes are in memory.
-    """
-    whole = piece["end"] - piece["start"] == piece["size_bytes"]
-    source = pa.BufferReader(file.read_buffer()) if whole else file
-    damage = (pa.ArrowInvalid, OSError) if whole else pa.ArrowInvalid
+    ending = tail(8)
+    footer = tail(8 + int.from_bytes(ending[:4], "little")) if ending.endswith(b"PAR1") else b""
     try:
-        reader = parquet.ParquetFile(source)
-        first, last = (reader.num_row_groups * piece[edge] // piece["size_bytes"] for edge in ("start", "end"))
-        return reader.read_row_groups(range(first, last), list(columns), use_threads=False)
-    except damage:
-        return pa.table({})
-
+        metadata = parquet.read_metadata(pa.BufferReader(footer))
+        kinds = {field.name: field.type for field in metadata.schema.to_arrow_schema() if field.type != pa.null()}
+        legacy = {column.name for column in metadata.schema if column.physical_type == "INT96"}
+        kinds |= dict.fromkeys(legacy, pa.timestamp("us"))
+        layout = ", ".join(f"{name} {_spark_type(kinds[name])}" for name in columns if name in kinds)
+    except (pa.ArrowException, OSError, TypeError, UnicodeDecodeError):
+        return {}
+    return {"rows": metadata.num_rows, "layout": layout or "no_sales_column string"}
 
-def _text_stream(file: pa.NativeFile) -> io.BufferedReader:
-    """The file, positioned after any byte-order mark."""
-    stream = io.BufferedReader(file, 1 << 16)
-    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        stream.seek(0)
-    return stream
 
-
-def _rest_of_record(stream: io.BufferedReader, quoted: bool) -> bytes:
-    """Read through the next line break that lies outside double quotes."""
-    lines = []
-    for line in stream:
-        lines.append(line)
-        quoted ^= line.count(b'"') & 1
-        if not quoted:
-            break
-    return b"".join(lines)
-
-
-def _own_bytes(stream: io.BufferedReader, piece: dict) -> bytes:
-    """The records of a piece. A record that straddles an edge belongs to the piece before it."""
-    data_start = stream.tell()
-
-    def next_record(edge: str) -> int:
-        stream.seek(piece[edge])
-        skipped = _rest_of_record(stream, piece[f"quoted_{edge}"]) if piece["format"] == "csv" else stream.readline()
-        return max(piece[edge] + len(skipped), data_start)
-
-    start = next_record("start") if piece["start"] else data_start
-    length = next_record("end") - start if piece["end"] < piece["size_bytes"] else -1
-    stream.seek(start)
-    return stream.read(length)
-
-
-def _table(records: list[dict], columns: Sequence[str]) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(records, pa.struct(dict.fromkeys(columns, pa.string()))))
-
-
-def _as_text(table: pa.Table, name: str) -> pa.Array | pa.ChunkedArray:
-    """The first column of that name as text; nulls if there is none or it has no text form."""
-    try:
-        column = table[table.schema.get_all_field_indices(name)[0]]
-        return column if column.type == pa.string() else column.cast(pa.string())
-    except (IndexError, pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return pa.nulls(len(table), pa.string())
+def _spark_type(kind: pa.DataType) -> str:
+    if pa.types.is_unsigned_integer(kind):
+        return "decimal(20,0)" if kind == pa.uint64() else "bigint"
+    if pa.types.is_time(kind) or pa.types.is_timestamp(kind) and kind.unit == "ns":
+        raise TypeError(f"Spark cannot read {kind}")
+    return from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
 
 
 def _in_even_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Join the tables of small files, and cut those of large ones, before they cross to the JVM."""
+    """Join the listings of small folders, and cut those of large ones, before they cross to the JVM."""
     waiting, rows = [], 0
     for table in tables:
         for batch in table.to_batches(_BATCH_ROWS):

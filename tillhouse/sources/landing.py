@@ -1,9 +1,7 @@
 """List and read the files that feeds upload to a landing folder.
 
-Spark's own readers do not fit an untrusted upload zone. They bind the CSV columns of a whole
-folder by position, expect one Parquet schema, pass over empty files and names that start with `_`,
-and hold the entire listing in one process. Here the listing is a DataFrame, the manifest. Spark
-cuts its files into pieces of bounded size and spreads them over tasks, which decode them with Arrow.
+The listing is a DataFrame, the manifest, because Spark's own passes over empty files and some
+names. Its files are then handed to Spark's readers, which split the large ones among tasks.
 """
 
 import math
@@ -11,29 +9,28 @@ import posixpath
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RAW_ZONE, has_supported_suffix, is_plain_path, is_sales_upload, mebibytes, suffix
-from tillhouse.functions.measures import or_zero
 from tillhouse.runtime import folders
-from tillhouse.runtime.workspace import materialize
-from tillhouse.schemas import RAW_SCHEMA, SALES_COLUMNS
+from tillhouse.runtime.parallel import run_together
+from tillhouse.runtime.workspace import materialize, new_folder
+from tillhouse.schemas import RAW_SCHEMA, SALES_COLUMNS, ReadStatus
 from tillhouse.sources import file_tasks
+from tillhouse.sources.formats import READERS, FileSet, Scan
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
-# The most that a task decodes at once, and what it is given in all.
-PIECE_BYTES = 64 * 2**20
-_TASK_BYTES = 4 * PIECE_BYTES
-# Pieces shrink down to this size where cores would otherwise stand idle.
-_SMALL_PIECE_BYTES = 8 * 2**20
+# A reader keeps the names of its files in one process, so it is given about this many at most.
+FILES_PER_READ = 100_000
 
 _LISTING_SCHEMA = "source_file string, size_bytes bigint, modified_at timestamp"
+_OUTCOME_SCHEMA = "source_file string, read_status string, skipped_lines bigint"
 # Folder levels (upload day, then feed) that are dealt out to tasks before each lists to the bottom.
 _FAN_OUT_LEVELS = 2
-# Opening a file costs about as much as reading this many bytes.
-_OPEN_COST_BYTES = 16 * 2**10
+# Spark passes over names that start with `_` or `.`, and Hadoop takes a colon for the end of a scheme.
+_REFUSED_NAME = r"(\A|/)[_.][^/]*\z|:"
 
 
 def require_landing_folder(spark: SparkSession, root: str) -> None:
@@ -59,36 +56,45 @@ def manifest_of(files: DataFrame, root: str) -> DataFrame:
     return _as_manifest(_list(_dealt_out(entries), root, recursive=True))
 
 
-def read_files(manifest: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, missing_ok: bool = False) -> DataFrame:
-    """The records of the manifest's files as text: the sales columns, `source_file` and `format`.
+def scan_files(manifest: DataFrame, root: str, folder: str | None = None, missing_ok: bool = False) -> Scan:
+    """The records of the manifest's files, and the manifest with each file's `read_status` and `skipped_lines`.
 
-    Columns bind by name within each file. Missing ones are null and unknown ones are ignored.
-    A JSON line that is no well-formed object and an unreadable Parquet file give no rows. A file
-    that has gone is an error, unless `missing_ok`. The manifest is read more than once, so it
-    should be a stored one.
+    Records have the sales columns as text, `source_file` and `format`. Columns bind by name within
+    each file. Missing ones are null and unknown ones are ignored. A JSON line that is no
+    well-formed object and an unreadable Parquet file give no rows, whatever their size. A file
+    that has gone is an error, unless `missing_ok`. The results are read from `folder`, by default
+    a new working folder.
     """
     spark = manifest.sparkSession
-    root = folders.qualified(spark, root)
-    files = manifest.select("source_file", "format", "size_bytes").where("size_bytes > 0")
-    cost = F.col("size_bytes") + _OPEN_COST_BYTES
-    largest, work = files.select(or_zero(F.max("size_bytes")), or_zero(F.sum(cost))).first()
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
-    piece_bytes = min(piece_bytes, max(math.ceil(work / tasks), _SMALL_PIECE_BYTES))
-    pieces = _cut_into_pieces(files, piece_bytes, tasks)
-    if largest > piece_bytes:
-        pieces = _locate_quotes(pieces, root, piece_bytes, tasks)
-    read = partial(file_tasks.read_pieces, root=root, columns=SALES_COLUMNS, missing_ok=missing_ok)
-    return pieces.repartitionById(tasks, "task").mapInArrow(read, f"{RAW_SCHEMA}, format string")
+    root, folder = (folders.qualified(spark, path).rstrip("/") for path in (root, folder or new_folder(spark, "scan")))
+    files = folders.write_parquet(_prepared(manifest, root, f"{folder}/copies"), f"{folder}/prepared")
+    key, parts = _original_key(root, f"{folder}/copies"), math.ceil(files.count() / FILES_PER_READ)
+    rows = folders.read_parquet(spark, f"{RAW_SCHEMA}, format string")
+    outcomes = folders.read_parquet(spark, _OUTCOME_SCHEMA)
+    for part in range(parts):
+        listed = files.where(F.pmod(F.xxhash64("source_file"), F.lit(parts)) == part).toArrow().to_pylist()
+        if not missing_ok and (gone := [file["source_file"] for file in listed if not file["exists"]]):
+            raise FileNotFoundError(f"{gone[0]} is no longer in {root}")
+        for name, scan in _read_formats(spark, listed, key, f"{folder}/{part}").items():
+            rows = rows.unionByName(scan.rows.withColumn("format", F.lit(name)))
+            outcomes = outcomes.unionByName(scan.files, allowMissingColumns=True)
+    unread = (
+        F.when(~F.col("exists"), ReadStatus.MISSING)
+        .when((F.col("format") == "parquet") & (F.col("size_bytes") > 0), ReadStatus.UNREADABLE)
+        .otherwise(ReadStatus.EMPTY)
+    )
+    judged = files.join(outcomes, "source_file", "left").withColumn("read_status", F.coalesce("read_status", unread))
+    return Scan(rows, judged.select(*manifest.columns, "read_status", "skipped_lines").fillna({"skipped_lines": 0}))
 
 
 def csv_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
     """The raw rows of the CSV files in a landing folder."""
-    return read_files(_csv_manifest(spark, root, zone), root).drop("format")
+    return scan_files(file_manifest(spark, root, zone).where("format = 'csv'"), root).rows.drop("format")
 
 
 def multi_format_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
     """The raw rows of the CSV, JSON Lines and Parquet files in a landing folder."""
-    return read_files(materialize(file_manifest(spark, root, zone), "manifest"), root)
+    return scan_files(file_manifest(spark, root, zone), root).rows
 
 
 def read_raw(spark: SparkSession, path: str, input_format: str = "csv") -> DataFrame:
@@ -98,10 +104,10 @@ def read_raw(spark: SparkSession, path: str, input_format: str = "csv") -> DataF
     if input_format != "csv":
         raise ValueError(f"unknown input format {input_format!r}")
     parent, name = posixpath.split(folders.qualified(spark, path))
-    manifest = _csv_manifest(spark, parent, name)
+    manifest = materialize(file_manifest(spark, parent, name).where("format = 'csv'"), "manifest")
     if manifest.isEmpty():
         raise FileNotFoundError(f"no .csv file at {path}")
-    return read_files(manifest, parent).drop("format")
+    return scan_files(manifest, parent).rows.drop("format")
 
 
 def write_objects(objects: DataFrame, root: str, in_parts: bool = False) -> None:
@@ -120,10 +126,6 @@ def write_objects(objects: DataFrame, root: str, in_parts: bool = False) -> None
     files.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
-def _csv_manifest(spark: SparkSession, root: str, zone: str) -> DataFrame:
-    return materialize(file_manifest(spark, root, zone).where("format = 'csv'"), "manifest")
-
-
 def _unexamined(files: DataFrame) -> DataFrame:
     return files.selectExpr("source_file", "bigint(NULL) AS size_bytes", "timestamp(NULL) AS modified_at")
 
@@ -147,33 +149,27 @@ def _as_manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """A file's pieces go to consecutive tasks. Hashing so few would leave some tasks with several."""
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes))
-    return files.select("*", F.posexplode(starts).alias("number", "start")).withColumns(
-        {
-            "task": F.expr(f"int(pmod(bigint(hash(source_file)) + number, {tasks:d}))"),
-            "end": F.least(F.col("start") + piece_bytes, "size_bytes"),
-            "quoted_start": F.lit(False),
-            "quoted_end": F.lit(False),
-        }
-    )
+def _prepared(manifest: DataFrame, root: str, copies: str) -> DataFrame:
+    """Add the `path` to read. A file whose name Spark would refuse is copied, under its key in hexadecimal."""
+    copy = F.concat(F.lit(f"{copies}/"), F.regexp_replace(F.hex("source_file"), "(.{101})", "$1/"))
+    path = F.when(F.col("is_copied"), copy).otherwise(F.concat(F.lit(f"{root}/"), "source_file"))
+    files = manifest.withColumn("is_copied", F.col("source_file").rlike(_REFUSED_NAME)).withColumn("path", path)
+    schema = files.schema[:].add("exists", "boolean").add("rows", "long").add("layout", "string")
+    return files.mapInArrow(partial(file_tasks.prepare_files, root=root, columns=SALES_COLUMNS), schema)
 
 
-def _locate_quotes(pieces: DataFrame, root: str, piece_bytes: int, tasks: int) -> DataFrame:
-    """Mark the edges of CSV pieces that fall inside a quoted field, where a line break is data.
+def _original_key(root: str, copies: str) -> Column:
+    """The key of the file that a reader's row comes from."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    of_copy = F.unhex(F.replace(F.substr(path, F.lit(len(copies) + 2)), F.lit("/"))).cast("string")
+    return F.when(path.startswith(f"{copies}/"), of_copy).otherwise(F.substr(path, F.lit(len(root) + 2)))
 
-    An edge does so if an odd number of quotes precedes it, so files of several pieces are read
-    twice, both times in parallel.
-    """
-    is_split_csv = (F.col("format") == "csv") & (F.col("size_bytes") > piece_bytes)
-    with_quotes = pieces.withColumn("quotes", F.lit(None).cast("bigint")).schema
-    quotes_so_far = F.sum("quotes").over(Window.partitionBy("source_file").orderBy("start"))
-    return (
-        pieces.where(is_split_csv)
-        .repartitionById(tasks, "task")
-        .mapInArrow(partial(file_tasks.count_quotes, root=root), with_quotes)
-        .withColumns({"quoted_start": (quotes_so_far - F.col("quotes")) % 2 == 1, "quoted_end": quotes_so_far % 2 == 1})
-        .drop("quotes")
-        .unionByName(pieces.where(~is_split_csv))
-    )
+
+def _read_formats(spark: SparkSession, files: list[dict], key: Column, folder: str) -> dict[str, Scan]:
+    readable = [file for file in files if file["exists"] and (file["format"] != "parquet" or file["layout"])]
+    reads = {
+        name: partial(read, FileSet(spark, own, key), f"{folder}/{name}")
+        for name, read in READERS.items()
+        if (own := [file for file in readable if file["format"] == name])
+    }
+    return dict(zip(reads, run_together(spark, *reads.values())))
