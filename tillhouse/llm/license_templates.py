@@ -94,13 +94,16 @@ _WORDINGS = {
     "BSD-2-Clause": [f"{_BSD} {_AS_IS}", *_mentions("BSD 2-Clause License")],
     "BSD-3-Clause": [f"{_BSD} {_NO_ENDORSEMENT} {_AS_IS}", *_mentions("BSD 3-Clause License")],
     **{f"CC-{terms}-4.0": _creative_commons(terms) for terms in "BY BY-NC BY-NC-ND BY-NC-SA BY-ND BY-SA".split()},
-    "CC0-1.0": ["Creative Commons CC0 1.0 Universal Public Domain Dedication", "Licensed under CC0 1.0."],
+    "CC0-1.0": ["Creative Commons CC0 1.0 Universal Public Domain Dedication", *_mentions("CC0 1.0 Universal")],
+    "GFDL-1.3": _mentions("GNU Free Documentation License, Version 1.3"),
     "GPL-2.0": _gnu("GPL", "GNU General Public License", "2"),
     "GPL-3.0": _gnu("GPL", "GNU General Public License", "3"),
     "ISC": [_ISC, *_mentions("ISC License")],
+    "LGPL-2.0": _gnu("LGPL", "GNU Library General Public License", "2"),
     "LGPL-2.1": _gnu("LGPL", "GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("LGPL", "GNU Lesser General Public License", "3"),
     "MIT": [_MIT, *_mentions("MIT License")],
+    "MPL-1.1": _mentions("Mozilla Public License, Version 1.1"),
     "MPL-2.0": [_MOZILLA, *_mentions("Mozilla Public License, Version 2.0")],
     "Unlicense": [_UNLICENSE, "This is free and unencumbered software released into the public domain."],
 }

@@ -21,10 +21,11 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][\w.-]+?|\.lesser)?(\.(txt|md|rst))?$"
 _OTHER_SUFFIX = r"(?i)\.(?!txt$|md$|rst$|lesser$)[a-z]+$"
-# A sentence with one of these is about terms of use. Those at most so many sentences apart form one notice.
-_LEGAL_STEMS = ("copyright", "liab", "licen", "permission", "public domain", "redistribut", "reserved", "warrant")
+# A sentence or line with one of these is about terms of use. Those at most so far apart form one notice.
+_LEGAL_STEMS = "cc0,commons,copyright,distribut,liab,licen,permission,public domain,reserved,warrant".split(",")
 _NOTICE_GAP = 4
-_SENTENCE_BREAK = r"\n\s*|(?<=[.!?])\s+"
+# A line break may end a notice or only wrap it, so a text is cut both ways.
+_BREAKS = (r"\n\s*|(?<=[.!?])\s+", r"\n[^\w\n]*+\n|(?<=[.!?])\s+")
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 
@@ -95,34 +96,35 @@ def _term_counts(passages: DataFrame) -> DataFrame:
 
 
 def _with_passages(texts: DataFrame) -> DataFrame:
-    """Replace each text by its `passages`: every legal sentence, every notice, and all of a licence file."""
+    """Replace each text by its `passages`: what could be a notice, and all of a licence file."""
+    path = F.coalesce("path", F.lit(""))
+    files = texts.withColumn("is_license_file", path.rlike(_LICENSE_FILE) & ~path.rlike(_OTHER_SUFFIX))
+    files = files.withColumn("text", F.when(F.col("is_license_file") | _is_legal(F.col("text")), F.col("text")))
+    files = files.withColumn("passages", F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array()))
+    for pattern in _BREAKS:
+        legal = F.array_compact(F.transform("parts", lambda part, at: F.when(_is_legal(part), at)))
+        files = files.withColumn("parts", F.split("text", pattern)).withColumn("legal", legal)
+        files = files.withColumn("passages", F.array_union("passages", _notices()))
+    folder = F.filter(F.split(F.regexp_replace("path", "[^/]*$", ""), "/"), lambda part: ~part.isin("", "."))
+    return files.select("doc_id", "path", folder.alias("folder"), "is_license_file", "passages")
+
+
+def _is_legal(text: Column) -> Column:
+    return F.greatest(*(text.contains(stem) for stem in _LEGAL_STEMS))
+
+
+def _notices() -> Column:
+    """Each `legal` one of a text's `parts` alone, with the part after it, and in its whole run of such parts."""
 
-    def is_legal(text: Column) -> Column:
-        return F.greatest(*(text.contains(stem) for stem in _LEGAL_STEMS))
+    def stretch(first: Column, last: Column) -> Column:
+        return F.array_join(F.slice("parts", first + 1, last - first + 1), " ")
 
-    def ends_a_notice(at: Column) -> Column:
+    def ends_a_run(at: Column) -> Column:
         return F.coalesce(F.get("legal", at + 1) - F.get("legal", at) > _NOTICE_GAP, F.lit(True))
 
-    sentences = F.when(F.col("is_license_file") | is_legal(F.col("text")), F.split("text", _SENTENCE_BREAK))
-    legal = F.array_compact(F.transform("sentences", lambda sentence, at: F.when(is_legal(sentence), at)))
-    notices = F.zip_with(
-        F.filter("legal", lambda _, at: ends_a_notice(at - 1)),
-        F.filter("legal", lambda _, at: ends_a_notice(at)),
-        lambda first, last: F.array_join(F.slice("sentences", first + 1, last - first + 1), " "),
-    )
-    alone = F.transform("legal", lambda at: F.get("sentences", at))
-    # A short notice, or a title and its version, is often wrapped onto a second line.
-    continued = F.transform("legal", lambda at: F.array_join(F.slice("sentences", at + 1, 2), " "))
-    whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
-    passages = F.array_distinct(F.concat(alone, continued, notices, whole))
-    path = F.coalesce("path", F.lit(""))
-    folder = F.filter(F.split(F.regexp_replace("path", "[^/]*$", ""), "/"), lambda part: ~part.isin("", "."))
-    return (
-        texts.withColumn("is_license_file", path.rlike(_LICENSE_FILE) & ~path.rlike(_OTHER_SUFFIX))
-        .withColumn("sentences", sentences)
-        .withColumn("legal", legal)
-        .select("doc_id", "path", folder.alias("folder"), "is_license_file", passages.alias("passages"))
-    )
+    firsts, lasts = F.filter("legal", lambda _, at: ends_a_run(at - 1)), F.filter("legal", lambda _, at: ends_a_run(at))
+    short = F.flatten(F.transform("legal", lambda at: F.array(stretch(at, at), stretch(at, at + 1))))
+    return F.concat(short, F.zip_with(firsts, lasts, stretch))
 
 
 def _inherit(judged: DataFrame, license_files: DataFrame) -> DataFrame:
