@@ -40,8 +40,8 @@ def reshared_targets(sizes: dict, weights: dict, budget: float) -> dict:
         full |= over
 
 
-def pareto_copies(source: pd.DataFrame, length_bias: float) -> np.ndarray:
-    sizes, draws = source["size"].to_numpy(float), source.draw.to_numpy()
+def pareto_copies(source: pd.DataFrame, length_bias: float, trial: int) -> np.ndarray:
+    sizes, draws = source["size"].to_numpy(float), source[f"draw_{trial}"].to_numpy()
     whole, wanted = divmod(source.target.iloc[0], sizes.sum())
     low, high = 0.0, 1.0
     for _ in range(100):
@@ -56,15 +56,18 @@ def pareto_copies(source: pd.DataFrame, length_bias: float) -> np.ndarray:
 
 @pytest.mark.parametrize(("budget", "length_bias"), [(1.0, 1.0), (0.4, 0.0), (9.0, 0.5)])
 def test_targets_and_samples_match_a_direct_computation(as_at_scale, docs, weights, budget, length_bias):
-    planned = plan_mix(docs, weights, Mix(budget, length_bias=length_bias, seed=7))
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "text"), 12) + 0.5) / 2.0**52
-    result = planned.withColumn("draw", draw).toArrow().to_pandas()
+    planned = plan_mix(docs, weights, Mix(budget, length_bias=length_bias, trials=3, seed=7))
+    hashes = (F.xxhash64(F.xxhash64(F.lit(7), "doc_id", "text"), F.lit(trial)) for trial in range(3))
+    draws = {f"draw_{trial}": (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52 for trial, bits in enumerate(hashes)}
+    result = planned.withColumns(draws).toArrow().to_pandas()
     sources = {rows.source.iloc[0]: rows for _, rows in result.groupby("source", dropna=False)}
     targets = reshared_targets({name: rows["size"].sum() for name, rows in sources.items()}, WEIGHTS, budget)
     for name, rows in sources.items():
         assert set(rows.source_size) == {rows["size"].sum()}
         assert rows.target.unique() == pytest.approx([targets[name]])
-        assert rows.copies.tolist() == pareto_copies(rows, length_bias).tolist()
+        samples = (pareto_copies(rows, length_bias, trial) for trial in range(3))
+        nearest = min(samples, key=lambda copies: abs(copies @ rows["size"] - targets[name]))
+        assert rows.copies.tolist() == nearest.tolist()
 
 
 def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(docs, weights):
@@ -102,5 +105,5 @@ def test_the_query_takes_nearly_the_target_of_every_source(spark, sample):
     targets = reshared_targets(sizes, {name: (3, 1, 2)[place % 3] for place, name in enumerate(sorted(sizes))}, 1.5)
     for name, rows in result.groupby("source"):
         assert rows.target.unique() == pytest.approx([targets[name]])
-        assert abs(rows.taken.sum() - targets[name]) < rows["size"].max()
+        assert abs(rows.taken.sum() - targets[name]) < min(rows["size"].max(), 0.02 * targets[name])
         assert (rows.taken <= 2 * rows["size"]).all()

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import or_zero
 from tillhouse.llm.rows import named, packed, project, text_of, unpacked
 from tillhouse.operators.lookups import Lookup
-from tillhouse.operators.ordering import running_sums, with_range_blocks
-from tillhouse.runtime.workspace import materialize
+from tillhouse.operators.ordering import first_per_key, running_sums, with_range_blocks
+from tillhouse.runtime.folders import write_parquet
+from tillhouse.runtime.workspace import scratch_folder
 
 
 def word_count(text: Column) -> Column:
@@ -36,21 +37,25 @@ class Mix:
 
     A document's chance of one more copy is in proportion to its size to the power `length_bias`.
     At 1 the longest documents are certain, which keeps the words closest to their target, and at
-    0 all have one chance. Its random number follows from the `seed`, its id and its text, so
+    0 all have one chance. Its random numbers follow from the `seed`, its id and its text, so
     reruns agree however the rows are partitioned.
+
+    A sample has a fixed number of documents but not of words. So `trials` samples are drawn from
+    each source, and the one whose words are nearest to the target is used.
     """
 
     budget: float = 1.0
     max_copies: int = 2
     length_bias: float = 1.0
+    trials: int = 8
     seed: int = 0
     id_col: str = "doc_id"
     text_col: str = "text"
     source_col: str = "source"
 
     def __post_init__(self):
-        if self.budget < 0 or self.max_copies < 1 or self.length_bias < 0:
-            raise ValueError("budget and length_bias must not be negative, and max_copies must be positive")
+        if min(self.budget, self.length_bias) < 0 or min(self.max_copies, self.trials) < 1:
+            raise ValueError("budget and length_bias must not be negative, and max_copies and trials must be positive")
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -73,17 +78,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
 
 def _with_copies(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     text = text_of(mix.text_col)
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), named(mix.id_col), text), 12) + 0.5) / 2.0**52
-    rows = packed(docs, source=_joinable(named(mix.source_col)), size=word_count(text), draw=draw)
-    sizes = materialize(rows.drop("row"), "sizes")
-
+    identity = F.xxhash64(F.lit(mix.seed), named(mix.id_col), text)
+    rows = packed(docs, source=_joinable(named(mix.source_col)), size=word_count(text), identity=identity)
     measure = F.pow("size", mix.length_bias)
     chance = F.col("scale") * measure
-    rank = F.when((chance > 0) & (chance < 1), _odds(F.col("draw")) / _odds(chance))
-    lengths = sizes.groupBy("source", "size").count().withColumn("words", F.col("size") * F.col("count"))
-    designs = Lookup.store(_designs(lengths, _targets(lengths, weights, mix.budget, mix.max_copies), measure))
-    ranked = designs.join(sizes, "source").select("source", "sample_size", rank.alias("rank"))
-    decided = Lookup.store(designs.table.join(_last_ranks(ranked.where("rank IS NOT NULL")), "source", "left"))
+    draw = (F.shiftrightunsigned(F.xxhash64("identity", "trial"), 12) + 0.5) / 2.0**52
+    rank = F.when((chance > 0) & (chance < 1), _odds(draw) / _odds(chance))
+
+    with scratch_folder(docs.sparkSession, "mix") as scratch:
+        sizes = write_parquet(rows.drop("row"), f"{scratch}/sizes")
+        lengths = sizes.groupBy("source", "size").count().withColumn("words", F.col("size") * F.col("count"))
+        targets = _targets(lengths, weights, mix.budget, mix.max_copies)
+        designs = Lookup.store(_designs(lengths, targets, measure), f"{scratch}/designs")
+        tried = designs.join(sizes, "source").withColumn("trial", F.explode(F.lit(list(range(mix.trials)))))
+        ranked = tried.withColumn("rank", rank).where("rank IS NOT NULL")
+        decided = Lookup.store(designs.table.join(_best_samples(ranked), "source", "left"))
 
     one_more = F.when((chance >= 1) | (rank <= F.col("last_rank")), 1).otherwise(0)
     return decided.join(rows, "source").withColumn("copies", F.col("whole_copies") + one_more)
@@ -113,7 +122,7 @@ def _targets(lengths: DataFrame, weights: DataFrame, budget: float, max_copies:
 
 
 def _designs(lengths: DataFrame, targets: DataFrame, measure: Column) -> DataFrame:
-    """Add to each source the `scale` of its inclusion chances and the `sample_size` that they add up to.
+    """Add to each source the `scale` of its inclusion chances, and the `sample_size` and `sample_words` they give.
 
     A chance is `scale * measure`, and certain from 1 up. The scale at which the expected words
     make up the target is found like the level in `_targets`, with the longest documents as the
@@ -129,15 +138,21 @@ def _designs(lengths: DataFrame, targets: DataFrame, measure: Column) -> DataFra
         .withColumn("scale", F.try_divide(wanted - in_longer, F.sum(F.col("words") * measure).over(up_to_here)))
         .withColumn("scale", or_zero(F.max("scale").over(source)))
         .groupBy(*targets.columns, "scale")
-        .agg(F.round(F.sum(F.when(chance < 1, chance * F.col("count")))).cast("long").alias("sample_size"))
+        .agg(
+            F.round(F.sum(F.when(chance < 1, chance * F.col("count")))).cast("long").alias("sample_size"),
+            F.round(F.sum(F.when(chance < 1, chance * F.col("words"))), 3).alias("sample_words"),
+        )
     )
 
 
-def _last_ranks(ranked: DataFrame) -> DataFrame:
-    """The `last_rank` that each source's sample takes."""
-    blocks = with_range_blocks(ranked, ["source", "rank"])
-    counted = running_sums(blocks, ["source"], ["rank"], {"rows": F.lit(1)})
-    return counted.where("running_rows = sample_size").selectExpr("source", "rank AS last_rank")
+def _best_samples(ranked: DataFrame) -> DataFrame:
+    """The `trial` whose sample each source uses, and the `last_rank` that it takes."""
+    sample = ["source", "trial"]
+    blocks = with_range_blocks(ranked.select(*sample, "rank", "size", "sample_size", "sample_words"), [*sample, "rank"])
+    counted = running_sums(blocks, sample, ["rank"], {"rows": F.lit(1), "words": F.col("size")})
+    miss = F.expr("abs(running_words - sample_words)")
+    nearest = first_per_key(counted.where("running_rows = sample_size"), ["source"], [miss, "trial"])
+    return nearest.selectExpr(*sample, "rank AS last_rank")
 
 
 def _joinable(source: Column) -> Column:
