@@ -1,9 +1,11 @@
 """A local Spark session and the folders that tests read."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import write_awkward_dataset
 from tillhouse.datasets.sandbox import Sandbox
@@ -87,6 +89,20 @@ def crash_once(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all that the test writes. None may hold a cross join or a row-by-row Python function."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    yield plans
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
 @pytest.fixture
 def as_at_scale(configure, monkeypatch) -> None:
     """Plan as for large inputs: nothing is small enough to broadcast or to gather in one task."""

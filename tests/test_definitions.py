@@ -88,6 +88,6 @@ def test_compaction_keeps_every_row_in_the_month_of_its_order(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, tmp_path, name):
+def test_query_runs_on_empty_tables_and_stores_nothing_by_a_bad_plan(spark, tmp_path, written_plans, name):
     fixed_rows = {"stage_counts": 4, "fact_integrity_audit": 6, "ingest_restart": 6}
     assert len(rows_of(QUERIES[name](spark, write_dataset(tmp_path)))) == fixed_rows.get(name, 0)
