@@ -1,4 +1,4 @@
-"""The sample corpus that the queries are tested on."""
+"""The sample corpus that the queries are tested on, and a look at the plans of all tests."""
 
 import pytest
 
@@ -6,3 +6,8 @@ import pytest
 @pytest.fixture(scope="session")
 def sample(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(autouse=True)
+def every_plan_is_inspected(written_plans):
+    return written_plans

@@ -8,9 +8,9 @@ import pytest
 from tests.comparison import assert_same, rows_of, run_sql
 from tests.llm.corpus import ODD_ROWS, numbered, odd_documents, prose, sample_table
 from tillhouse.datasets.definitions import definition
-from tillhouse.llm import line_dedup
 from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.queries import texts_without_repeats
+from tillhouse.runtime.workspace import materialize
 
 
 def cut(spark, *texts: str, window: int = 3) -> list[str]:
@@ -65,13 +65,10 @@ def test_a_text_of_very_many_lines_and_spans_is_cut_to_its_end(spark):
     assert cut(spark, "a|b|c", "|a|b|c|".join(own_lines)) == ["a|b|c", "|".join(own_lines)]
 
 
-def test_no_step_runs_python(spark, monkeypatch, capsys):
-    store = line_dedup.materialize
-    monkeypatch.setattr(line_dedup, "materialize", lambda rows, label: rows.explain() or store(rows, label))
-    remove_repeated_lines(numbered(spark, [prose(1)])).explain()
-    plans = capsys.readouterr().out
-    assert plans.count("Physical Plan") == 3
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+def test_no_step_runs_python(spark, written_plans):
+    materialize(remove_repeated_lines(numbered(spark, [prose(1)])), "cut")
+    assert len(written_plans) == 4
+    assert not re.search("Python|Pandas|Arrow", "".join(written_plans))
 
 
 def test_the_query_matches_its_definition(spark, sample):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import document_key, packed, project, text_of, unpacked
 from tillhouse.operators.lookups import Lookup
-from tillhouse.runtime.workspace import materialize
+from tillhouse.runtime.folders import write_parquet
+from tillhouse.runtime.workspace import materialize, scratch_folder
 
 _PADDING = " \t\r\f\v"
 
@@ -33,8 +34,9 @@ def remove_repeated_lines(
     if window < 1:
         raise ValueError("window must be positive")
     key = document_key(id_col, text_col)
-    windows = materialize(_windows(project(docs, key=key, text=text_of(text_col)), window), "windows")
-    spans = materialize(_merged_spans(_later_occurrences(windows)), "spans")
+    with scratch_folder(docs.sparkSession, "windows") as scratch:
+        windows = write_parquet(_windows(project(docs, key=key, text=text_of(text_col)), window), f"{scratch}/all")
+        spans = materialize(_merged_spans(_later_occurrences(windows, f"{scratch}/repeated")), "spans")
     marked = (
         packed(docs, key=key)
         .join(spans, "key", "left")
@@ -67,11 +69,11 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _later_occurrences(windows: DataFrame) -> DataFrame:
+def _later_occurrences(windows: DataFrame, scratch: str) -> DataFrame:
     """The places of windows that occur earlier too. A common window sends one row from each task."""
     hashes = ["hash_high", "hash_low"]
     repeated = windows.groupBy(*hashes).agg(F.min("place").alias("first"), F.count("*").alias("times"))
-    firsts = Lookup.store(repeated.where("times > 1").drop("times"))
+    firsts = Lookup.store(repeated.where("times > 1").drop("times"), scratch)
     return firsts.join(windows, hashes).where("place != first").select("place.*")
 
 

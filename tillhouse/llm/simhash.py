@@ -70,7 +70,7 @@ def drop_near_duplicates(
     """
     grouped = _with_keepers(docs, shingle_words, max_distance, id_col, text_col)
     keepers = grouped.where("key = keeper").select("key")
-    kept = packed(docs, key=document_key(id_col, text_col)).join(keepers, "key", "semi")
+    kept = packed(docs, key=document_key(id_col, text_col)).join(keepers.hint("merge"), "key", "semi")
     return unpacked(first_per_key(kept, ["key"], [F.xxhash64(F.col("row").cast("string"))]))
 
 
