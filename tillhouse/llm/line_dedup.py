@@ -1,7 +1,7 @@
 """Remove passages that the corpus repeats, by overlapping windows of consecutive lines.
 
 Everything is a built-in expression. Only hashes and line numbers are shuffled to find the repeats,
-and each text moves at most once, to meet its own spans.
+and each text moves once, to meet its own spans.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +37,10 @@ def remove_repeated_lines(
     with scratch_folder(docs.sparkSession, "windows") as scratch:
         windows = write_parquet(_windows(project(docs, key=key, text=text_of(text_col)), window), f"{scratch}/all")
         spans = materialize(_merged_spans(_later_occurrences(windows, f"{scratch}/repeated")), "spans")
+    # The spans grow with the corpus, so they are never broadcast, however well their files compress.
     marked = (
         packed(docs, key=key)
-        .join(spans, "key", "left")
+        .join(spans.hint("merge"), "key", "left")
         .select(
             "row",
             F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n").alias("lines"),
