@@ -55,7 +55,9 @@ def build_index(
 
     vector_type = usable.schema["vector"].dataType.simpleString()
     schema = f"shard int, length int, vector {vector_type}, node int, ids array<long>, edges array<int>"
-    nodes = usable.withColumn("shard", _dealt(shards)).groupBy("shard", "length").applyInArrow(build, schema)
+    # Each shard gets a task of its own. Hashing their numbers would give some tasks several and others none.
+    dealt = usable.withColumn("shard", _dealt(shards)).repartitionById(shards, "shard")
+    nodes = dealt.groupBy("shard", "length").applyInArrow(build, schema)
     return VectorIndex(write_parquet(nodes, path or new_folder(vectors.sparkSession, "vector_index")), shards)
 
 
