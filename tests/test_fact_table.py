@@ -172,9 +172,9 @@ def offer(table, load_id, *order_ids):
 
 
 def test_a_large_load_is_checked_without_shuffling_stored_keys(spark, sandbox, as_at_scale, monkeypatch, capsys):
-    table, first_new_offers = sandbox.empty_fact_table(buckets=3), fact_table.first_new_offers
+    table, write = sandbox.empty_fact_table(buckets=3), fact_table.write_parquet
     table.append(fact_frame(spark, order("A"), order("B")), "history")
-    monkeypatch.setattr(fact_table, "first_new_offers", lambda new, old: old.explain() or first_new_offers(new, old))
+    monkeypatch.setattr(fact_table, "write_parquet", lambda taken, path: taken.explain() or write(taken, path))
     offer(table, "large", "B", "C")
     above_stored_keys, scan = capsys.readouterr().out.split("FileScan parquet", 1)
     assert table.keys.name in scan and "Bucketed: true" in scan

@@ -4,14 +4,19 @@ Spark's casts accept more than a feed may send (`1d`, `0x1p3`, `2024-1-5`), so a
 each of them.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 _NUMBER = r"(?i)\A *+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)|nan) *+\z"
 _WHOLE_NUMBER = r"\A *+([+-]?\d++)(?:\.\d*+)? *+\z"
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn anew in every process, so that no text can imitate it.
+_MARKER = uuid4().hex
 
 
 def to_number(column: str) -> Column:
@@ -32,19 +37,26 @@ def to_day(column: str) -> Column:
 
 
 def is_json_object(column: str) -> Column:
-    """Whether the text is one well-formed JSON object and nothing else.
-
-    `from_json` stops at the end of the first value. Parsing the text as the first element of an
-    array makes it read on: the closing marker is reached only if nothing follows the object. The
-    marker is the text's own digest, which the text cannot imitate.
-    """
-    marker = F.md5(column)
-    wrapped = F.concat(F.lit("["), column, F.lit(',{"marker":"'), marker, F.lit('"}]'))
-    elements = F.from_json(wrapped, "array<struct<marker: string>>", _STRICT_JSON)
-    in_place = F.transform(elements, lambda item, at: item.isNotNull() & ((at == 0) | (item["marker"] == marker)))
-    return in_place.eqNullSafe(F.lit([True, True]))
+    """Whether the text is one well-formed JSON object and nothing else."""
+    return _whole_object(column, StructType()).isNotNull()
 
 
 def to_document(column: str, schema: str) -> Column:
     """The fields of a JSON object. Null for other text, even if it begins like an object."""
-    return F.when(is_json_object(column), F.from_json(column, schema, _STRICT_JSON))
+    return _whole_object(column, StructType.fromDDL(schema))
+
+
+def _whole_object(column: str, fields: StructType) -> Column:
+    """Parse the text once, as the first element of an array whose second holds a marker.
+
+    `from_json` stops at the end of the first value. In an array it has to read on, and reaches the
+    marker only if nothing follows the object.
+    """
+    wrapped = F.concat(F.lit("["), column, F.lit(f',{{"marker":"{_MARKER}"}}]'))
+    parsed = F.from_json(wrapped, ArrayType(fields[:].add("marker", "string")), _STRICT_JSON)
+
+    def first_if_alone(elements: Column) -> Column:
+        first = F.get(elements, 0)
+        return F.when(F.get(elements, 1)["marker"] == _MARKER, first.dropFields("marker") if fields else first)
+
+    return F.get(F.transform(F.array(parsed), first_if_alone), 0)

@@ -20,7 +20,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class EtlResult:
-    """The snapshot that a run stored, and its number of rows before and after cleaning."""
+    """The snapshot that a run stored, and its number of rows before and after cleaning.
+
+    The counts are observed on the way, so `raw_rows` includes any that a lost executor had read before.
+    """
 
     snapshot: DataFrame
     raw_rows: int

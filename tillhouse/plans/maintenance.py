@@ -12,7 +12,7 @@ from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.primary_key import repair_keys
 from tillhouse.plans.ingest import load_facts
 from tillhouse.plans.runs import SNAPSHOTS, WITHDRAWN, WITHDRAWN_FILES, Run
-from tillhouse.runtime.folders import write_once
+from tillhouse.runtime.folders import read_tree, write_once
 from tillhouse.schemas import PROCESSED_SCHEMA
 from tillhouse.sources.fact_table import FactTable
 
@@ -40,9 +40,9 @@ def withdraw_files(table: FactTable, files: DataFrame, run: Run) -> DataFrame:
         named = Lookup.of(write_once(files.select("source_file").distinct(), run.folder(WITHDRAWN_FILES)))
         stored = table.with_sources(table.loads())
         withdrawn = write_once(named.join(stored, "source_file", "semi").select(stored.columns), run.folder(WITHDRAWN))
-        offered = run.read_zone(table.spark, SNAPSHOTS, f"{PROCESSED_SCHEMA}, source_file string")
+        offered = read_tree(table.spark, f"{PROCESSED_SCHEMA}, source_file string", f"{run.root}/{SNAPSHOTS}")
         offered = Lookup.of(withdrawn.select("order_id")).join(offered, "order_id", "semi")
-        ever_withdrawn = Lookup.of(run.read_zone(table.spark, WITHDRAWN_FILES, "source_file string"))
+        ever_withdrawn = Lookup.of(read_tree(table.spark, "source_file string", f"{run.root}/{WITHDRAWN_FILES}"))
         loadable, _ = split_by_constraints(ever_withdrawn.join(offered, "source_file", "anti"))
         table.append(first_per_key(loadable, ["order_id"], ["source_file", "processed_timestamp"]), run.run_id)
         table.delete(withdrawn.select("source_file", "load_id").distinct())

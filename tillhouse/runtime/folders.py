@@ -30,6 +30,12 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
     return spark.read.schema(schema).parquet(*map(literal, paths))
 
 
+def read_tree(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
+    """The rows that writes have committed at any depth of a folder; none if it does not exist yet."""
+    paths = [literal(path)] if exists(spark, path) else []
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows and return them as read back, so that later steps do not recompute them."""
     rows.write.options(**MARK_FINISHED).parquet(path, mode)
@@ -56,7 +62,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def size_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:

@@ -1,7 +1,8 @@
 """Submit independent Spark jobs together, so that one's tail overlaps the other's work."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,3 +19,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], T], at_once: int =
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run the action beside the block, which does not end before the action has."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))

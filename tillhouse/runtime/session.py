@@ -25,12 +25,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine a file is cheap to open and to list, so small inputs are split too and no job is
-# started to list them. Hadoop without its native library starts a process for each file that it
-# creates, so no checksum files are written.
+# On one machine a file is cheap to open and to list, so small inputs are split too, are written in
+# row groups that allow it, and are listed without a job. Hadoop without its native library starts a
+# process for each file that it creates, so no checksum files are written.
 LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000",
+    "spark.hadoop.parquet.block.size": str(2**20),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

@@ -9,6 +9,7 @@ from concurrent.futures import Future
 from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import count
+from typing import NamedTuple
 from zlib import crc32
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -30,6 +31,14 @@ SEGMENTS_PER_LEVEL = 8
 SMALL_LOAD_BYTES = 256 * 2**20
 
 
+class KeyCheck(NamedTuple):
+    """The ids of a `batch` that are `taken` in the segments of the key index that were `seen`."""
+
+    batch: BatchKeys
+    seen: set[Segment]
+    taken: DataFrame
+
+
 class FactTable:
     """A handle on a table made by `FactTable.create`."""
 
@@ -109,27 +118,32 @@ class FactTable:
             self._stage(rows, load_id)
             self._publish(load_id)
 
+    def check_keys(self, rows: DataFrame, load_id: str, folder: str) -> KeyCheck:
+        """Store in `folder` which of the rows' order ids the table has. It needs no lock and no cleaned rows."""
+        batch = BatchKeys.of(rows)
+        seen = self._merged_segments(load_id, index_all=not batch.is_small)
+        return KeyCheck(batch, seen, write_parquet(self._stored_among(seen, batch), folder))
+
     def append_new(
-        self, offers: DataFrame, load_id: str, batch: BatchKeys | None = None, after: Future | None = None
+        self, offers: DataFrame, load_id: str, check: KeyCheck | None = None, after: Future | None = None
     ) -> None:
         """Add each order that the table lacks, from the first `source_file` that offers it.
 
-        Safe beside other loads: the check against the key index runs outside the lock, and inside
-        it the staged rows are only compared with what was added in the meantime. `batch` may give
-        ids that cover the offers' and are measured already. The load becomes visible only `after`
-        another has, if one is named.
+        Safe beside other loads: the keys are checked outside the lock, unless an earlier `check`
+        covers them, and inside it they are only compared with what was added since. The load
+        becomes visible only `after` another has, if one is named.
         """
         if self.has_load(load_id):
             release_abandoned_lock(self.spark, self.name, load_id)
             return
-        batch = batch or BatchKeys.of(offers)
-        seen = self._merged_segments(load_id, index_all=not batch.is_small)
-        self._stage(first_new_offers(offers, self._stored_among(seen, batch)), load_id)
+        with scratch_folder(self.spark, "taken") as scratch:
+            check = check or self.check_keys(offers, load_id, scratch)
+            self._stage(first_new_offers(offers, check.taken), load_id)
         if after:
             after.result()
         with self.locked(load_id):
-            if rivals := self._segments(without=seen):
-                self._give_way(load_id, offers.schema, self._stored_among(rivals, batch))
+            if rivals := self._segments(without=check.seen):
+                self._give_way(load_id, offers.schema, self._stored_among(rivals, check.batch))
             self._publish(load_id)
 
     def merge(self, orders: DataFrame, load_id: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import HOUR_SECONDS
 from tillhouse.operators.notifications import announced_uploads, load_requests
-from tillhouse.runtime.folders import finished_folders, read_parquet, write_parquet
+from tillhouse.runtime.folders import count_finished, read_tree, write_parquet
 from tillhouse.sources.summary_table import SummaryTable
 from tillhouse.streaming.batches import for_each_batch
 from tillhouse.streaming.state import first_arrivals
@@ -33,7 +33,9 @@ def stream_load_requests(events: DataFrame, root: str, every: str | None = None)
 def read_load_requests(spark: SparkSession, root: str) -> DataFrame:
     """The load requests of all micro-batches that have been stored in full."""
     path = f"{root}/load_requests"
-    return read_parquet(spark, _REQUEST_SCHEMA, *(f"{path}/{batch}" for batch in finished_folders(spark, path)))
+    finished = count_finished(spark, lambda number: f"{path}/{number}")
+    batch = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]*$", 1).cast("bigint")
+    return read_tree(spark, _REQUEST_SCHEMA, path).where(batch < finished)
 
 
 def stream_launch_delay(
