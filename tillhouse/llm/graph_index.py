@@ -64,7 +64,7 @@ def robust_prune(
         batch = by_length[start : start + _BATCH]
         offered, rows = candidates[batch, : max(lengths[batch].max(), 1)], np.arange(len(batch))
         vectors = points.take(offered, axis=0, mode="clip")
-        own = _distances(vectors, points[nodes[batch]])
+        own, mutual = _chords((vectors @ points[nodes[batch], :, None])[:, :, 0]), vectors @ vectors.mT
         to_chosen = np.where(offered < count, np.float32(np.inf), np.float32(0))
         for place in range(degree):
             # No squared chord is above 4, so adding 8 puts a candidate after all that are not covered.
@@ -74,7 +74,7 @@ def robust_prune(
             if not found.any():
                 break
             chosen[batch[found], place] = offered[rows, best][found]
-            np.minimum(to_chosen, _distances(vectors, vectors[rows, best]), out=to_chosen)
+            np.minimum(to_chosen, _chords(mutual[rows, best]), out=to_chosen)
             to_chosen[offered == offered[rows, best][:, None]] = 0
     return chosen
 
@@ -100,33 +100,35 @@ def _search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's final beam, and the nodes that it expanded, always taking the nearest one still open."""
     count = len(points)
-    seen = np.zeros((len(queries), count + 1), bool)
-    seen[:, count] = True
-    beams = np.full((len(queries), width), _EMPTY)
-    active = np.arange(len(queries))
+    unseen = np.ones((len(queries), count + 1), bool)
+    unseen[:, count] = False
+    rows, beams = np.arange(len(queries)), np.full((len(queries), width), _EMPTY)
     offered = np.tile(np.arange(entries), (len(queries), 1))
     trail = []
-    while len(active):
-        distances = _distances(points.take(offered, axis=0, mode="clip"), queries[active])
-        entrants = distances.view(np.int32).astype(np.int64) << 32 | offered << 1
-        entrants[seen[active[:, None], offered]] = _EMPTY
-        seen[active[:, None], offered] = True
-        beams[active] = merged = np.sort(np.hstack([beams[active], entrants]), axis=1)[:, :width]
-        places = (merged & 1).argmin(axis=1)
-        is_open = beams[active, places] & 1 == 0
-        active, places = active[is_open], places[is_open]
-        beams[active, places] |= 1
-        expanded = np.full(len(queries), count)
-        expanded[active] = _nodes_of(beams[active, places])
-        trail.append(expanded)
-        offered = edges[expanded[active]]
-    return np.minimum(_nodes_of(beams), count), np.column_stack(trail)
+    while True:
+        cells = offered + rows[:, None] * (count + 1)
+        fresh = np.flatnonzero(unseen.take(cells))
+        unseen.put(cells.take(fresh), False)
+        nodes, asking = offered.take(fresh), fresh // offered.shape[1]
+        distances = _chords(np.einsum("ij,ij->i", points.take(nodes, axis=0), queries.take(asking, axis=0)))
+        entrants = np.full(offered.shape, _EMPTY)
+        entrants.put(fresh, distances.view(np.int32).astype(np.int64) << 32 | nodes << 1)
+        beams = np.sort(np.hstack([beams, entrants]), axis=1)[:, :width]
+
+        places = (beams & 1).argmin(axis=1)
+        is_open = beams[rows, places] & 1 == 0
+        if not is_open.any():
+            return np.minimum(_nodes_of(beams), count), np.column_stack(trail)
+        beams[rows, places] |= 1
+        # A search that has ended expands its nearest node again, which offers nothing new.
+        nearest = _nodes_of(beams[rows, places])
+        trail.append(np.where(is_open, nearest, count))
+        offered = edges.take(nearest, axis=0)
 
 
 def _nodes_of(entries: np.ndarray) -> np.ndarray:
     return (entries & 0xFFFFFFFF) >> 1
 
 
-def _distances(vectors: np.ndarray, origins: np.ndarray) -> np.ndarray:
-    """From each origin to each of its own row of vectors."""
-    return np.abs(2 - 2 * (vectors @ origins[:, :, None])[:, :, 0])
+def _chords(cosines: np.ndarray) -> np.ndarray:
+    return np.abs(2 - 2 * cosines)
