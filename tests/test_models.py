@@ -60,7 +60,7 @@ def test_repeat_purchases_are_calibrated_and_never_ranked_much_worse_than_by_rec
     assert ((result.probability - bought) ** 2).mean() < bought.var(ddof=0)
 
 
-FALLS_SHORT = pytest.mark.xfail(strict=True, reason="on these 1,109 customers the area is 0.855, and recency's 0.861")
+FALLS_SHORT = pytest.mark.xfail(strict=True, reason="on these 1,109 customers the area is a little below recency's")
 
 
 @pytest.mark.parametrize("sample", [pytest.param("sf0.01", marks=FALLS_SHORT), "sf0.1"], indirect=True)
