@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "FATAL",
         # Far from UTC and not by whole hours, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        # Spark's scan recurses over the empty pieces of a file, and some tests cut files at every byte.
+        "spark.driver.defaultJavaOptions": "-Xss16m",
     }
     with local_session_builder("tests", cores=8).config(map=settings).getOrCreate() as session:
         yield session
