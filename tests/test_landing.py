@@ -14,7 +14,7 @@ from tests.comparison import assert_same, rows_of, values_of
 from tests.uploads import csv_records, decoded, uploads
 from tillhouse.audits.queries import file_structure_check
 from tillhouse.schemas import SALES_COLUMNS
-from tillhouse.sources import landing
+from tillhouse.sources import formats, landing
 
 
 def test_the_manifest_lists_supported_files_under_their_exact_keys(spark, tmp_path):
@@ -105,6 +105,29 @@ def test_cutting_files_into_pieces_loses_and_repeats_nothing(spark, configure, t
     assert_same(landing.multi_format_scan(spark, root).drop("format"), decoded(files))
 
 
+def test_any_bytes_give_the_same_rows_whether_a_file_is_held_whole_or_split(spark, configure, monkeypatch, tmp_path):
+    draw = random.Random(2)
+    scraps = [b'"', b'"', b'""', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"a", b"\0", b"\xe9", b"\xf0\x9f"]
+    scraps += [text.encode() for text in ("é", "\U0001f600", "\u2028", "\x85", "\ufeff", "region")]
+    openings = [b"", b"\xef\xbb\xbf", b"order_id,region\n", b'\xef\xbb\xbf"region",category,order_id\r\n']
+    noise = (draw.choice(openings) + b"".join(draw.choices(scraps, k=draw.randrange(40))) for _ in range(500))
+    contents = [*noise, *(content for content, _ in CSV_CASES.values() if len(content) < 100)]
+    root = upload(tmp_path, {f"raw/{number}.csv": content for number, content in enumerate(contents)})
+    whole = landing.scan_files(landing.file_manifest(spark, root), root)
+    monkeypatch.setattr(formats, "WHOLE_FILE_SHARE", -1)
+    configure({"spark.sql.files.maxPartitionBytes": "25", "spark.sql.files.maxPartitionNum": "16"})
+    split = landing.scan_files(landing.file_manifest(spark, root), root)
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert rows_of(whole.rows) == rows_of(split.rows) != []
+    assert rows_of(whole.files) == rows_of(split.files)
+
+
+def test_small_csv_files_are_parsed_once_and_not_shuffled(spark, tmp_path, written_plans):
+    landing.csv_scan(spark, upload(tmp_path, {"raw/a.csv": csv_bytes(sale("A", product_name="two\nlines"))}))
+    _listing, reading = written_plans
+    assert "Exchange" not in reading and reading.count("\\G") == 1
+
+
 def test_one_large_file_is_shared_evenly_among_the_tasks(spark, configure, tmp_path):
     content = csv_bytes(*(sale(f"O{number:04d}") for number in range(800)))
     configure({"spark.sql.files.maxPartitionBytes": str(len(content) // 8 + 1)})

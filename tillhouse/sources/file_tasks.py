@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 Batches = Iterable[pa.RecordBatch]
 
 _BATCH_ROWS = 20_000
-_FINDINGS = pa.schema({"exists": pa.bool_(), "rows": pa.int64(), "layout": pa.string()})
+_FINDINGS = pa.schema({"exists": pa.bool_(), "bytes_now": pa.int64(), "rows": pa.int64(), "layout": pa.string()})
 
 
 def list_folders(batches: Batches, root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
@@ -62,7 +62,7 @@ def write_files(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
 
 
 def prepare_files(batches: Batches, root: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Add whether each file `exists`, and the `rows` and `layout` that a sound Parquet footer declares.
+    """Add whether each file `exists`, its `bytes_now`, and the `rows` and `layout` of a sound Parquet footer.
 
     A file that `is_copied` is copied to its `path`. A failure of the store fails the task.
     """
@@ -79,7 +79,8 @@ def prepare_files(batches: Batches, root: str, columns: Sequence[str]) -> Iterat
                 target_store.create_dir(posixpath.dirname(target))
                 with target_store.open_output_stream(target) as copy:
                     copy.upload(source)
-            return {"exists": True} | (_footer(source, columns) if file["format"] == "parquet" else {})
+            footer = _footer(source, columns) if file["format"] == "parquet" else {}
+            return {"exists": True, "bytes_now": source.size()} | footer
 
     for batch in batches:
         findings = pa.RecordBatch.from_pylist([prepare(file) for file in batch.to_pylist()], _FINDINGS)

@@ -6,10 +6,11 @@ names. Its files are then handed to Spark's readers, which split the large ones
 
 import math
 import posixpath
+from collections import defaultdict
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RAW_ZONE, has_supported_suffix, is_plain_path, is_sales_upload, mebibytes, suffix
@@ -18,7 +19,7 @@ from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.workspace import materialize, new_folder
 from tillhouse.schemas import RAW_SCHEMA, SALES_COLUMNS, ReadStatus
 from tillhouse.sources import file_tasks
-from tillhouse.sources.formats import READERS, FileSet, Scan
+from tillhouse.sources.formats import FileSet, Scan, reader_of
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
@@ -67,15 +68,17 @@ def scan_files(manifest: DataFrame, root: str, folder: str | None = None, missin
     """
     spark = manifest.sparkSession
     root, folder = (folders.qualified(spark, path).rstrip("/") for path in (root, folder or new_folder(spark, "scan")))
-    files = folders.write_parquet(_prepared(manifest, root, f"{folder}/copies"), f"{folder}/prepared")
-    key, parts = _original_key(root, f"{folder}/copies"), math.ceil(files.count() / FILES_PER_READ)
+    counted = Observation()
+    prepared = _prepared(manifest, root, f"{folder}/copies").observe(counted, F.count("*").alias("files"))
+    files = folders.write_parquet(prepared, f"{folder}/prepared")
+    key, parts = _original_key(root, f"{folder}/copies"), math.ceil(counted.get["files"] / FILES_PER_READ)
     rows = folders.read_parquet(spark, f"{RAW_SCHEMA}, format string")
     outcomes = folders.read_parquet(spark, _OUTCOME_SCHEMA)
     for part in range(parts):
         listed = files.where(F.pmod(F.xxhash64("source_file"), F.lit(parts)) == part).toArrow().to_pylist()
         if not missing_ok and (gone := [file["source_file"] for file in listed if not file["exists"]]):
             raise FileNotFoundError(f"{gone[0]} is no longer in {root}")
-        for name, scan in _read_formats(spark, listed, key, f"{folder}/{part}").items():
+        for name, scan in _read_formats(spark, listed, key, f"{folder}/{part}"):
             rows = rows.unionByName(scan.rows.withColumn("format", F.lit(name)))
             outcomes = outcomes.unionByName(scan.files, allowMissingColumns=True)
     unread = (
@@ -154,7 +157,7 @@ def _prepared(manifest: DataFrame, root: str, copies: str) -> DataFrame:
     copy = F.concat(F.lit(f"{copies}/"), F.regexp_replace(F.hex("source_file"), "(.{101})", "$1/"))
     path = F.when(F.col("is_copied"), copy).otherwise(F.concat(F.lit(f"{root}/"), "source_file"))
     files = manifest.withColumn("is_copied", F.col("source_file").rlike(_REFUSED_NAME)).withColumn("path", path)
-    schema = files.schema[:].add("exists", "boolean").add("rows", "long").add("layout", "string")
+    schema = files.schema[:].add("exists", "boolean").add("bytes_now", "long").add("rows", "long").add("layout", "string")
     return files.mapInArrow(partial(file_tasks.prepare_files, root=root, columns=SALES_COLUMNS), schema)
 
 
@@ -165,11 +168,11 @@ def _original_key(root: str, copies: str) -> Column:
     return F.when(path.startswith(f"{copies}/"), of_copy).otherwise(F.substr(path, F.lit(len(root) + 2)))
 
 
-def _read_formats(spark: SparkSession, files: list[dict], key: Column, folder: str) -> dict[str, Scan]:
-    readable = [file for file in files if file["exists"] and (file["format"] != "parquet" or file["layout"])]
-    reads = {
-        name: partial(read, FileSet(spark, own, key), f"{folder}/{name}")
-        for name, read in READERS.items()
-        if (own := [file for file in readable if file["format"] == name])
-    }
-    return dict(zip(reads, run_together(spark, *reads.values())))
+def _read_formats(spark: SparkSession, files: list[dict], key: Column, folder: str) -> list[tuple[str, Scan]]:
+    """The format and the result of each reader that these files need."""
+    task_bytes, shares = spark._jconf.filesMaxPartitionBytes(), defaultdict(list)
+    for file in files:
+        if file["exists"] and (file["format"] != "parquet" or file["layout"]):
+            shares[reader_of(file, task_bytes)].append(file)
+    reads = (partial(read, FileSet(spark, own, key), f"{folder}/{read.__name__}") for read, own in shares.items())
+    return list(zip((own[0]["format"] for own in shares.values()), run_together(spark, *reads)))
