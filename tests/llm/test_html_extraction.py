@@ -79,6 +79,18 @@ def test_a_copy_is_passed_over_as_a_partner(spark):
     assert extracted(spark, pages) == list(articles.values())
 
 
+@pytest.mark.parametrize("ranges", [1, 8, 40])
+def test_every_copy_of_a_long_run_loses_its_template_wherever_the_ranges_are_cut(spark, configure, ranges):
+    configure({"spark.sql.shuffle.partitions": str(ranges)})
+    articles = ["Opening"] * 20 + ["Single"] + ["Middle"] * 25 + ["Opening", "Middle"] + ["Closing"] * 16
+    rows = [(n, f"http://hot.test/{n:02d}", unmarked("Menu", text, "Imprint")) for n, text in enumerate(articles)]
+    result = extract_main_text(spark.createDataFrame(rows + rows[30:31] * 2, SCHEMA))
+    partners = [20] * 20 + [21] + [20] * 19 + [46] * 6 + [45, 46] + [47] * 16
+    expected = [(n, articles[n], f"http://hot.test/{partners[n]}") for n in sorted([*range(64), 30, 30])]
+    assert rows_of(result.select("page_id", "text", "partner_url")) == expected
+    assert max(values_of(result.groupBy(F.spark_partition_id()).count(), "count")) <= 66 / ranges + 3
+
+
 def test_in_a_marked_article_a_shared_box_goes_and_a_shared_paragraph_stays(spark):
     page = "<div>Offer {0}</div><article><h1>Title {0}</h1><p>Quoted</p><div class=box><p>Donate</p></div></article>"
     pages = {f"http://a.test/{number}": page.format(number // 2) for number in range(3)}

@@ -9,19 +9,22 @@ explicit: what is marked as furniture, or lies outside a marked article, goes al
 shared, and the running text of a marked article stays although it is.
 
 In URL order the nearest path is always adjacent. So the pages are shuffled once, into even ranges
-of that order, and read three at a time. A large host spans many ranges, each of which borrows one
-page from either side.
+of that order, and read three at a time. A run of copies counts as one page, and is parsed once in
+each range. A large host or run spans many ranges, each of which borrows the two nearest distinct
+pages from either side, so the result does not depend on where the ranges are cut.
 """
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import batched, chain, groupby
+from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,33 +32,46 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.alignment import shared_lines
 from tillhouse.llm.html_lines import Line, page_lines
 from tillhouse.llm.rows import named, project, small_batches, text_of
+from tillhouse.runtime.folders import write_parquet
+from tillhouse.runtime.workspace import scratch_folder
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^#]*)"
 
 
-class _Page(NamedTuple):
-    row: dict
+class _Copies(NamedTuple):
+    """Consecutive pages of one host and range that have the same html."""
+
+    rows: list[dict]
     lines: list[Line]
 
 
+class _End(NamedTuple):
+    """A page near one end of a range."""
+
+    order: bytes
+    digest: int
+
+
 def extract_main_text(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
     """Each row's `page_id`, `url` and main `text`, the `partner_url` that it was compared with and its `shared_lines`.
 
     The text is the remaining blocks of the whole page, in order and joined by an empty line. The
-    partner is the adjacent page of the host with the longer common start of path and query, or the
-    earlier one in a tie. A copy, which would leave no text, is passed over. A page without a host
-    or a partner is judged by its markup alone. Null and empty pages give an empty text. Ids may be
-    null, a repeated row is listed each time, no rows give no rows, and other columns are ignored.
+    partner is the host's next page with other html, before or after: that with the longer common
+    start of path and query, or the earlier one in a tie. One that would leave no text is passed
+    over. A page without a host or a partner is judged by its markup alone. Null and empty pages
+    give an empty text. Ids may be null, a repeated row is listed each time with one result, no
+    rows give no rows, and other columns are ignored.
     """
     url = text_of(url_col)
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    order = F.concat_ws("\0", host, path, named(id_col).cast("string")).cast("binary")
+    digest = F.xxhash64(host, text_of(html_col))
+    order = F.concat_ws("\0", host, path, named(id_col).cast("string"), F.hex(digest)).cast("binary")
     keyed = project(
         pages, page_id=named(id_col), url=named(url_col), html=text_of(html_col), host=host, path=path, order=order
     )
-    ranges = _even_ranges(keyed)
+    ranges = _even_ranges(project(pages, order=order, digest=digest))
     dealt = keyed.select("*", F.inline_outer(_visits(ranges))).repartitionById(max(len(ranges), 1), "range")
     schema = StructType([keyed.schema["page_id"]]).add("url", "string").add("text", "string")
     schema = schema.add("partner_url", "string").add("shared_lines", "integer")
@@ -63,53 +79,83 @@ def extract_main_text(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in small_batches(batches))
-        sites = groupby(rows, lambda row: (row["range"], row["host"]))
+        sites = groupby(rows, itemgetter("range", "host"))
         for results in batched(chain.from_iterable(_extract_site(site) for _, site in sites), 128):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 
-    return dealt.sortWithinPartitions("order", "url", "html").drop("order").mapInArrow(extract, schema)
-
-
-def _even_ranges(keyed: DataFrame) -> list[tuple[bytes, bytes]]:
-    """The first and last key of as many ranges as there are shuffle partitions, from the keys alone."""
-    count = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = keyed.select("order").repartitionByRange(count, "order").withColumn("range", F.spark_partition_id())
-    ends = ranges.groupBy("range").agg(F.min("order"), F.max("order")).collect()
-    return sorted((bytes(first), bytes(last)) for _, first, last in ends)
-
-
-def _visits(ranges: list[tuple[bytes, bytes]]) -> Column:
-    """The page's own `range`, and any to which it is `lent` because it is the last before it or the first after it."""
-    firsts, lasts = [first for first, _ in ranges[1:]], [last for _, last in ranges[:-1]]
-
-    def visits_of(key: bytes) -> list[tuple[int, bool]]:
-        own = bisect_right(firsts, key)
-        return [(number, number != own) for number in range(bisect_left(firsts, key), bisect_right(lasts, key) + 1)]
+    return dealt.sortWithinPartitions("order", "url").drop("order").mapInArrow(extract, schema)
+
+
+def _even_ranges(keys: DataFrame) -> list[list[_End]]:
+    """As many ranges as there are shuffle partitions, each given by its two outermost distinct pages at either end."""
+    count = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    within = Window.partitionBy("range")
+    depth = F.least(F.row_number().over(within.orderBy("first")), F.row_number().over(within.orderBy(F.desc("last"))))
+    with scratch_folder(keys.sparkSession, "page_keys") as scratch:
+        outermost = (
+            write_parquet(keys, scratch)
+            .repartitionByRange(count, "order")
+            .withColumn("range", F.spark_partition_id())
+            .groupBy("range", "digest")
+            .agg(F.min("order").alias("first"), F.max("order").alias("last"))
+            .withColumn("depth", depth)
+            .where("depth <= 2")
+            .collect()
+        )
+    ranges = defaultdict(set)
+    for page in outermost:
+        ranges[page.range] |= {_End(bytes(order), page.digest) for order in (page.first, page.last)}
+    return sorted(map(sorted, ranges.values()))
+
+
+def _loans(ranges: Iterable[tuple[int, list[_End]]]) -> Iterator[tuple[bytes, int]]:
+    """Walking over the ranges in one direction, lend each the last two distinct pages that were passed."""
+    passed: list[_End] = []
+    for number, ends in ranges:
+        yield from ((page.order, number) for page in passed)
+        for end in ends:
+            passed = [page for page in passed if page.digest != end.digest][-1:] + [end]
+
+
+def _visits(ranges: list[list[_End]]) -> Column:
+    """The page's own `range`, and any to which it is `lent`."""
+    firsts, borrowers = [ends[0].order for ends in ranges[1:]], defaultdict(list)
+    backwards = reversed([(number, ends[::-1]) for number, ends in enumerate(ranges)])
+    for order, number in chain(_loans(enumerate(ranges)), _loans(backwards)):
+        borrowers[order].append((number, True))
 
     @F.arrow_udf("array<struct<range: int, lent: boolean>>")
     def visits(keys: pa.Array) -> pa.Array:
-        visit = pa.struct({"range": pa.int32(), "lent": pa.bool_()})
-        return pa.array(map(visits_of, keys.to_pylist()), pa.list_(visit))
+        found = ([(bisect_right(firsts, key), False), *borrowers.get(key, ())] for key in keys.to_pylist())
+        return pa.array(found, pa.list_(pa.struct({"range": pa.int32(), "lent": pa.bool_()})))
 
     return visits("order")
 
 
 def _extract_site(rows: Iterator[dict]) -> Iterator[dict]:
-    pages = (_Page(row, page_lines(row.pop("html"))) for row in rows)
-    before, page = None, next(pages)
-    for after in chain(pages, [None]):
-        if not page.row["lent"]:
-            yield _extract_page(page, [other for other in (before, after) if other and page.row["host"]])
-        before, page = page, after
-
-
-def _extract_page(page: _Page, neighbours: list[_Page]) -> dict:
-    texts = [line.text for line in page.lines]
-    for partner in sorted(neighbours, key=lambda other: -len(commonprefix([page.row["path"], other.row["path"]]))):
-        shared = shared_lines(texts, [line.text for line in partner.lines])
-        if text := _main_text(page.lines, shared):
-            return page.row | {"text": text, "partner_url": partner.row["url"], "shared_lines": len(shared)}
-    return page.row | {"text": _main_text(page.lines, set()), "shared_lines": 0}
+    runs = (_Copies(list(run), page_lines(html)) for html, run in groupby(rows, lambda row: row.pop("html")))
+    before, copies = None, next(runs)
+    for after in chain(runs, [None]):
+        nearest = [(other.rows[at], other.lines) for other, at in ((before, -1), (after, 0)) if other]
+        yield from _extract_copies(copies, nearest if copies.rows[0]["host"] else [])
+        before, copies = copies, after
+
+
+def _extract_copies(copies: _Copies, neighbours: list[tuple[dict, list[Line]]]) -> Iterator[dict]:
+    """Each copy prefers the neighbour nearer to its own path, and each preference is worked out once."""
+
+    @cache
+    def extracted(*sides: int) -> dict:
+        for partner, lines in (neighbours[side] for side in sides):
+            shared = shared_lines([line.text for line in copies.lines], [line.text for line in lines])
+            if text := _main_text(copies.lines, shared):
+                return {"text": text, "partner_url": partner["url"], "shared_lines": len(shared)}
+        return {"text": _main_text(copies.lines, set()), "shared_lines": 0}
+
+    for row in copies.rows:
+        if not row["lent"]:
+            common = [len(commonprefix([row["path"], partner["path"]])) for partner, _ in neighbours]
+            yield row | extracted(*sorted(range(len(neighbours)), key=lambda side: -common[side]))
 
 
 def _main_text(lines: list[Line], shared: set[int]) -> str:
