@@ -17,14 +17,14 @@ pages from either side, so the result does not depend on where the ranges are cu
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,23 +89,25 @@ def extract_main_text(
 def _even_ranges(keys: DataFrame) -> list[list[_End]]:
     """As many ranges as there are shuffle partitions, each given by its two outermost distinct pages at either end."""
     count = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    within = Window.partitionBy("range")
-    depth = F.least(F.row_number().over(within.orderBy("first")), F.row_number().over(within.orderBy(F.desc("last"))))
     with scratch_folder(keys.sparkSession, "page_keys") as scratch:
-        outermost = (
-            write_parquet(keys, scratch)
-            .repartitionByRange(count, "order")
-            .withColumn("range", F.spark_partition_id())
-            .groupBy("range", "digest")
-            .agg(F.min("order").alias("first"), F.max("order").alias("last"))
-            .withColumn("depth", depth)
-            .where("depth <= 2")
-            .collect()
-        )
-    ranges = defaultdict(set)
-    for page in outermost:
-        ranges[page.range] |= {_End(bytes(order), page.digest) for order in (page.first, page.last)}
-    return sorted(map(sorted, ranges.values()))
+        ordered = write_parquet(keys, scratch).repartitionByRange(count, "order").sortWithinPartitions("order")
+        ranges = ordered.mapInArrow(_ends_of_range, "orders array<binary>, digests array<long>").collect()
+    return sorted(list(map(_End, map(bytes, orders), digests)) for orders, digests in ranges)
+
+
+def _ends_of_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opening, closing = [], []
+    for page in (_End(**key) for batch in batches for key in batch.to_pylist()):
+        if len(opening) < 2 and all(page.digest != other.digest for other in opening):
+            opening.append(page)
+        closing = _last_two_distinct(closing, page)
+    if opening:
+        orders, digests = zip(*sorted({*opening, *closing}))
+        yield pa.record_batch({"orders": [orders], "digests": [digests]})
+
+
+def _last_two_distinct(passed: list[_End], page: _End) -> list[_End]:
+    return [other for other in passed if other.digest != page.digest][-1:] + [page]
 
 
 def _loans(ranges: Iterable[tuple[int, list[_End]]]) -> Iterator[tuple[bytes, int]]:
@@ -113,8 +115,7 @@ def _loans(ranges: Iterable[tuple[int, list[_End]]]) -> Iterator[tuple[bytes, in
     passed: list[_End] = []
     for number, ends in ranges:
         yield from ((page.order, number) for page in passed)
-        for end in ends:
-            passed = [page for page in passed if page.digest != end.digest][-1:] + [end]
+        passed = reduce(_last_two_distinct, ends, passed)
 
 
 def _visits(ranges: list[list[_End]]) -> Column:
