@@ -2,6 +2,7 @@
 
 An operator works on columns of its own. The caller's columns travel inside one struct, `row`, so
 no name can clash with them, and an output column replaces an input column of the same name.
+Extra columns that share a name with each other, as a join can leave them, all come back.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,6 +14,8 @@ from pyspark.sql.types import DataType
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _TICKET_BITS = 33
+# Inside `row`, this and a number follow a name that an earlier column has too.
+_AGAIN = "\x1f"
 
 
 def named(name: str) -> Column:
@@ -38,14 +41,17 @@ def project(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """These columns, and all of the caller's as `row`."""
-    return project(rows, row=F.struct("*"), **columns)
+    return project(_told_apart(rows), row=F.struct("*"), **columns)
 
 
 def unpacked(rows: DataFrame, outputs: dict[str, Column] | None = None) -> DataFrame:
     """The caller's columns again, with the outputs in place of their namesakes or after them."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    columns |= {name.lower(): column.alias(name) for name, column in (outputs or {}).items()}
-    return rows.select(*columns.values())
+    replacing = {name.lower(): column.alias(name) for name, column in (outputs or {}).items()}
+    columns = {}
+    for field in rows.schema["row"].dataType.names:
+        name = _own_name(field)
+        columns[name.lower() if name.lower() in replacing else field] = F.col("row")[field].alias(name)
+    return rows.select(*(columns | replacing).values())
 
 
 def with_tickets(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -63,14 +69,15 @@ def replace_column(
     rows: DataFrame, old: str, convert: Callable[[pa.Array], pa.Array], new: str, new_type: DataType
 ) -> DataFrame:
     """Turn one column into another in Python, for values so large that a task should hold few at a time."""
-    others = [name for name in rows.columns if name.lower() not in (old.lower(), new.lower())]
+    rows = _told_apart(rows)
+    others = [name for name in rows.columns if _own_name(name).lower() not in (old.lower(), new.lower())]
     numbered = rows.select(*(named(name).alias(f"_{place}") for place, name in enumerate([*others, old])))
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             yield batch.set_column(len(others), "new", convert(batch.columns[-1]))
 
-    return numbered.mapInArrow(converted, numbered.schema[:-1].add("new", new_type)).toDF(*others, new)
+    return numbered.mapInArrow(converted, numbered.schema[:-1].add("new", new_type)).toDF(*map(_own_name, others), new)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
@@ -83,3 +90,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 128) -> Iterato
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of each text in turn."""
     return (text.as_buffer().to_pybytes() for text in texts)
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    folded = [name.lower() for name in rows.columns]
+    names = (f"{name}{_AGAIN}{at}" if folded[at] in folded[:at] else name for at, name in enumerate(rows.columns))
+    return rows.toDF(*names)
+
+
+def _own_name(field: str) -> str:
+    return field.partition(_AGAIN)[0]
