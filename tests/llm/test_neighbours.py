@@ -66,6 +66,13 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     ]
 
 
+def test_an_id_with_vectors_of_two_lengths_is_found_once_with_its_best_score(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0, 0.0]), (1, [0.0, 1.0]), (1, [2.0, 0.0, 0.0]), (2, [-1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0"), k=2)
+    assert rows_of(found) == [(0, 1, 1, 1.0), (0, 2, 2, -1.0)]
+
+
 def test_no_rows_give_no_rows(spark):
     nothing, one = (spark.createDataFrame(rows, SCHEMA) for rows in ([], [(1, [1.0])]))
     assert rows_of(nearest_neighbours(build_index(nothing), one)) == []

@@ -6,11 +6,13 @@ in double precision, and only the best few of each shard are shuffled to be merg
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k, max(beam_width, k + 1))
 
-    meeting = ("shard", "block", "length")
+    meeting = ("shard", "block")
     graphs = index.nodes.withColumn("block", _each(blocks)).groupBy(*meeting)
     asked = usable.withColumn("block", _dealt(blocks)).withColumn("shard", _each(index.shards)).groupBy(*meeting)
     found = graphs.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
@@ -123,21 +125,27 @@ def _shard_nodes(shard: pa.Table, degree: int, beam_width: int, alpha: float) ->
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam_width: int) -> pa.Table:
-    if not shard.num_rows or not block.num_rows:
+    """All vectors of one id are in one shard or block, so each pair of ids is settled here."""
+    found = []
+    for length in np.intersect1d(shard["length"], block["length"]).tolist():
+        graph, queries = (rows.filter(pc.equal(rows["length"], length)) for rows in (shard, block))
+        found += _search_graph(graph.sort_by("node"), queries, k, beam_width)
+    if not found:
         return _FOUND.empty_table()
-    shard = shard.sort_by("node")
-    vectors, queries = _rescaled(_matrix(shard["vector"])), _rescaled(_matrix(block["vector"]))
-    points, edges, query_ids = _unit(vectors), _padded(shard["edges"]), block["id"].to_numpy()
+    return pa.Table.from_pandas(_best(pd.concat(found), k), _FOUND, preserve_index=False)
+
+
+def _search_graph(graph: pa.Table, block: pa.Table, k: int, beam_width: int) -> Iterator[pd.DataFrame]:
+    vectors, queries = _rescaled(_matrix(graph["vector"])), _rescaled(_matrix(block["vector"]))
+    points, edges, query_ids = _unit(vectors), _padded(graph["edges"]), block["id"].to_numpy()
     # Ids of one vector tie, so no answer needs more than the first `k` that are not the query's own.
-    members = shard.select(["node", "ids"]).to_pandas().explode("ids").astype("int64").groupby("node").head(k + 1)
+    members = graph.select(["node", "ids"]).to_pandas().explode("ids").astype("int64").groupby("node").head(k + 1)
     members = members.rename(columns={"ids": "vec_id"})
-    found = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         beams = beam_search(points, edges, _unit(queries[start : start + _QUERIES_AT_ONCE]), beam_width)
         asking, nodes = start + (beams < len(points)).nonzero()[0], beams[beams < len(points)]
         scored = {"query_id": query_ids[asking], "node": nodes, "score": _cosines(queries[asking], vectors[nodes])}
-        found.append(_best(pd.DataFrame(scored).merge(members), k))
-    return pa.Table.from_pandas(_best(pd.concat(found), k), _FOUND, preserve_index=False)
+        yield _best(pd.DataFrame(scored).merge(members), k)
 
 
 def _best(found: pd.DataFrame, k: int) -> pd.DataFrame:
