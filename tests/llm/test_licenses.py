@@ -99,3 +99,9 @@ def test_sparse_cosines_match_dense_ones(spark):
     rows = spark.createDataFrame(list(enumerate([*passages, "pink", ""])), "passage int, text string")
     found = rows_of(match_templates(rows, templates).select("passage", "license", "similarity"))
     assert found == [(number, name, pytest.approx(value)) for number, (value, name) in enumerate(best)]
+
+
+def test_a_path_that_leaves_a_folder_does_not_inherit_its_licence(spark):
+    rows = [(0, "a/LICENSE", "MIT License"), (1, "a/../b/c.py", ""), (2, "../b/../a/./c.py", "")]
+    result = scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    assert rows_of(result.select("doc_id", "license")) == [(0, "MIT"), (1, None), (2, "MIT")]

@@ -105,8 +105,17 @@ def _with_passages(texts: DataFrame) -> DataFrame:
         legal = F.array_compact(F.transform("parts", lambda part, at: F.when(_is_legal(part), at)))
         files = files.withColumn("parts", F.split("text", pattern)).withColumn("legal", legal)
         files = files.withColumn("passages", F.array_union("passages", _notices()))
-    folder = F.filter(F.split(F.regexp_replace("path", "[^/]*$", ""), "/"), lambda part: ~part.isin("", "."))
-    return files.select("doc_id", "path", folder.alias("folder"), "is_license_file", "passages")
+    return files.select("doc_id", "path", _folder_of("path").alias("folder"), "is_license_file", "passages")
+
+
+def _folder_of(path: str) -> Column:
+    """The names of the folders that lead to a file. `..` goes up one, but never above the root."""
+
+    def enter(folders: Column, name: Column) -> Column:
+        parent = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0)))
+        return F.when(name == "..", parent).when(name.isin("", "."), folders).otherwise(F.array_append(folders, name))
+
+    return F.aggregate(F.split(F.regexp_replace(path, "[^/]*$", ""), "/"), F.array().cast("array<string>"), enter)
 
 
 def _is_legal(text: Column) -> Column:
