@@ -200,3 +200,7 @@ def test_structure_check_matches_a_look_at_each_file(spark, data_dir):
         original = min((other for other in files if files[other] == content and other < key), default=None)
         expected.append((key, next(filter(findings.get, findings)), ",".join(missing), ",".join(unknown), original))
     assert rows_of(file_structure_check(spark, data_dir)) == sorted(expected)
+
+
+def test_a_folder_without_uploads_gives_no_rows(spark, tmp_path):
+    assert rows_of(landing.multi_format_scan(spark, upload(tmp_path, {"raw/notes.txt": b"x"}))) == []
