@@ -13,12 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.graph_index import beam_search, build_graph, insertion_order
 from tillhouse.llm.rows import named, project
-from tillhouse.runtime.folders import write_parquet
+from tillhouse.runtime.folders import literal, write_parquet
 from tillhouse.runtime.workspace import materialize, new_folder
 
 _QUERIES_AT_ONCE = 256
@@ -63,6 +63,12 @@ def build_index(
     return VectorIndex(write_parquet(nodes, path or new_folder(vectors.sparkSession, "vector_index")), shards)
 
 
+def open_index(spark: SparkSession, path: str) -> VectorIndex:
+    """The index that `build_index` stored at `path`, in this session or an earlier one."""
+    nodes = spark.read.parquet(literal(path))
+    return VectorIndex(nodes, 1 + (nodes.select(F.max("shard")).first()[0] or 0))
+
+
 def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,

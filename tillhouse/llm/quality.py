@@ -5,13 +5,13 @@ It is fitted on a bounded sample of the labelled documents. Scoring is one pass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.boosting import Forest, fit_forest
 from tillhouse.llm.rows import named, packed, project, text_of, unpacked, utf8_texts
 from tillhouse.llm.text_statistics import STATISTICS, text_statistics
-from tillhouse.runtime.folders import write_parquet
+from tillhouse.runtime.folders import literal, write_parquet
 from tillhouse.runtime.workspace import scratch_folder
 
 
@@ -51,6 +51,20 @@ def fit_quality_model(
     return fit_forest(values, examples["label"].to_numpy())
 
 
+def save_quality_model(spark: SparkSession, model: Forest, path: str) -> None:
+    """Store the model as one row of Parquet, with the names of the statistics that it reads. The path must be new."""
+    columns = {name: [np.asarray(values).tolist()] for name, values in vars(model).items()}
+    write_parquet(spark.createDataFrame(pa.table(columns | {"statistics": [list(STATISTICS)]})).coalesce(1), path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> Forest:
+    """The model that `save_quality_model` stored. One that was fitted on other statistics raises `ValueError`."""
+    stored = spark.read.parquet(literal(path)).first()
+    if stored.statistics != list(STATISTICS):
+        raise ValueError(f"the model at {path} was fitted on other statistics and must be fitted again")
+    return Forest(stored.prior, *map(np.array, (stored.features, stored.thresholds, stored.leaves)))
+
+
 def quality_score(model: Forest, text_col: str = "text") -> Column:
     """The chance, from 0 to 1, that the text deserves label 1. It depends on nothing but the text."""
 
