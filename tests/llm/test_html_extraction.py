@@ -107,6 +107,15 @@ def test_a_large_host_is_shared_among_tasks_without_losing_a_partner(spark, conf
     assert max(values_of(result.groupBy(F.spark_partition_id()).count(), "count")) <= 8
 
 
+def test_a_heap_of_copies_is_cut_into_bounded_ranges_however_few_the_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    articles = ["Copied"] * 59 + ["Other"]
+    rows = [(n, f"http://hot.test/{n:02d}", unmarked("Menu", text)) for n, text in enumerate(articles)]
+    result = extract_main_text(spark.createDataFrame(rows, SCHEMA), range_rows=10)
+    assert rows_of(result.select("page_id", "text")) == list(enumerate(articles))
+    assert max(values_of(result.groupBy(F.spark_partition_id()).count(), "count")) <= 12
+
+
 def test_odd_pages_each_give_a_row(spark):
     long_lines = [line.strip() for line in LONG_TEXT.split("\n")]
     repeated = (4, "http://a.test/same", unmarked("Same"))

@@ -14,6 +14,7 @@ each range. A large host or run spans many ranges, each of which borrows the two
 pages from either side, so the result does not depend on where the ranges are cut.
 """
 
+import math
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -53,7 +54,7 @@ class _End(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", range_rows: int = 100_000
 ) -> DataFrame:
     """Each row's `page_id`, `url` and main `text`, the `partner_url` that it was compared with and its `shared_lines`.
 
@@ -63,7 +64,12 @@ def extract_main_text(
     over. A page without a host or a partner is judged by its markup alone. Null and empty pages
     give an empty text. Ids may be null, a repeated row is listed each time with one result, no
     rows give no rows, and other columns are ignored.
+
+    A task gets about `range_rows` pages at most, which bounds the ids and URLs that it holds for a
+    run of copies. The result does not depend on it.
     """
+    if range_rows < 1:
+        raise ValueError("range_rows must be positive")
     url = text_of(url_col)
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
     digest = F.xxhash64(host, text_of(html_col))
@@ -71,7 +77,7 @@ def extract_main_text(
     keyed = project(
         pages, page_id=named(id_col), url=named(url_col), html=text_of(html_col), host=host, path=path, order=order
     )
-    ranges = _even_ranges(project(pages, order=order, digest=digest))
+    ranges = _even_ranges(project(pages, order=order, digest=digest), range_rows)
     dealt = keyed.select("*", F.inline_outer(_visits(ranges))).repartitionById(max(len(ranges), 1), "range")
     schema = StructType([keyed.schema["page_id"]]).add("url", "string").add("text", "string")
     schema = schema.add("partner_url", "string").add("shared_lines", "integer")
@@ -86,11 +92,13 @@ def extract_main_text(
     return dealt.sortWithinPartitions("order", "url").drop("order").mapInArrow(extract, schema)
 
 
-def _even_ranges(keys: DataFrame) -> list[list[_End]]:
-    """As many ranges as there are shuffle partitions, each given by its two outermost distinct pages at either end."""
-    count = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _even_ranges(keys: DataFrame, range_rows: int) -> list[list[_End]]:
+    """A range or more for each shuffle partition, each given by its two outermost distinct pages at either end."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with scratch_folder(keys.sparkSession, "page_keys") as scratch:
-        ordered = write_parquet(keys, scratch).repartitionByRange(count, "order").sortWithinPartitions("order")
+        stored = write_parquet(keys, scratch)
+        count = max(partitions, math.ceil(stored.count() / range_rows))
+        ordered = stored.repartitionByRange(count, "order").sortWithinPartitions("order")
         ranges = ordered.mapInArrow(_ends_of_range, "orders array<binary>, digests array<long>").collect()
     return sorted(list(map(_End, map(bytes, orders), digests)) for orders, digests in ranges)
 
