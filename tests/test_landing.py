@@ -122,12 +122,33 @@ def test_any_bytes_give_the_same_rows_whether_a_file_is_held_whole_or_split(spar
     assert rows_of(whole.files) == rows_of(split.files)
 
 
-def test_small_csv_files_are_parsed_once_and_not_shuffled(spark, tmp_path, written_plans):
-    landing.csv_scan(spark, upload(tmp_path, {"raw/a.csv": csv_bytes(sale("A", product_name="two\nlines"))}))
+@pytest.mark.parametrize("frozen", [True, False])
+def test_small_csv_files_are_parsed_once_and_not_shuffled(spark, tmp_path, written_plans, frozen):
+    root = upload(tmp_path, {"raw/a.csv": csv_bytes(sale("A", product_name="two\nlines"))})
+    if frozen:
+        landing.scan_files(landing.file_manifest(spark, root), root)
+    else:
+        landing.csv_scan(spark, root).write.format("noop").mode("append").save()
     _listing, reading = written_plans
     assert "Exchange" not in reading and reading.count("\\G") == 1
 
 
+def test_a_plain_scan_copies_no_rows_and_parses_json_once_even_under_a_filter(spark, tmp_path, written_plans):
+    root = upload(tmp_path, {"raw/a.csv": b"order_id\nA\nB\n", "raw/b.json": b'{"order_id": "A"}\n{"cut'})
+    rows = landing.multi_format_scan(spark, root).where("order_id = 'A'")
+    assert values_of(rows, "source_file") == ["raw/a.csv", "raw/b.json"]
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert (plan.count("FileScan text"), plan.count("from_json(")) == (2, 1)
+    assert "FileScan text" not in "".join(written_plans)
+
+
+def test_a_frozen_scan_keeps_its_rows_when_the_files_are_rewritten(spark, tmp_path):
+    root = upload(tmp_path, {"raw/a.csv": b"order_id\nA\n", "raw/b.json": b'{"order_id": "B"}'})
+    scan = landing.scan_files(landing.file_manifest(spark, root), root)
+    upload(tmp_path, {"raw/a.csv": b"order_id\nX\n", "raw/b.json": b'{"order_id": "Y"}'})
+    assert values_of(scan.rows, "order_id") == ["A", "B"]
+
+
 def test_one_large_file_is_shared_evenly_among_the_tasks(spark, configure, tmp_path):
     content = csv_bytes(*(sale(f"O{number:04d}") for number in range(800)))
     configure({"spark.sql.files.maxPartitionBytes": str(len(content) // 8 + 1)})

@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +25,12 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def literal_list(spark: SparkSession, paths: Iterable[str]) -> Sequence[str]:
+    """The `literal` paths as one list in the JVM. A Python list would get there by a call for each path."""
+    joined = "\0".join(map(literal, paths))
+    return spark._jvm.java.util.regex.Pattern.compile("\0").splitAsStream(joined).toList() if joined else []
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """The rows in exactly these folders; none if no folder is named."""
     return spark.read.schema(schema).parquet(*map(literal, paths))

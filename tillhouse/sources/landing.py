@@ -57,14 +57,17 @@ def manifest_of(files: DataFrame, root: str) -> DataFrame:
     return _as_manifest(_list(_dealt_out(entries), root, recursive=True))
 
 
-def scan_files(manifest: DataFrame, root: str, folder: str | None = None, missing_ok: bool = False) -> Scan:
+def scan_files(
+    manifest: DataFrame, root: str, folder: str | None = None, missing_ok: bool = False, frozen: bool = True
+) -> Scan:
     """The records of the manifest's files, and the manifest with each file's `read_status` and `skipped_lines`.
 
     Records have the sales columns as text, `source_file` and `format`. Columns bind by name within
     each file. Missing ones are null and unknown ones are ignored. A JSON line that is no
     well-formed object and an unreadable Parquet file give no rows, whatever their size. A file
     that has gone is an error, unless `missing_ok`. The results are read from `folder`, by default
-    a new working folder.
+    a new working folder. Unless `frozen`, JSON and small CSV files are not copied there, and are
+    read where they lie whenever a result is used.
     """
     spark = manifest.sparkSession
     root, folder = (folders.qualified(spark, path).rstrip("/") for path in (root, folder or new_folder(spark, "scan")))
@@ -78,7 +81,7 @@ def scan_files(manifest: DataFrame, root: str, folder: str | None = None, missin
         listed = files.where(F.pmod(F.xxhash64("source_file"), F.lit(parts)) == part).toArrow().to_pylist()
         if not missing_ok and (gone := [file["source_file"] for file in listed if not file["exists"]]):
             raise FileNotFoundError(f"{gone[0]} is no longer in {root}")
-        for name, scan in _read_formats(spark, listed, key, f"{folder}/{part}"):
+        for name, scan in _read_formats(spark, listed, key, f"{folder}/{part}", frozen):
             rows = rows.unionByName(scan.rows.withColumn("format", F.lit(name)))
             outcomes = outcomes.unionByName(scan.files, allowMissingColumns=True)
     unread = (
@@ -92,12 +95,12 @@ def scan_files(manifest: DataFrame, root: str, folder: str | None = None, missin
 
 def csv_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
     """The raw rows of the CSV files in a landing folder."""
-    return scan_files(file_manifest(spark, root, zone).where("format = 'csv'"), root).rows.drop("format")
+    return scan_files(file_manifest(spark, root, zone).where("format = 'csv'"), root, frozen=False).rows.drop("format")
 
 
 def multi_format_scan(spark: SparkSession, root: str, zone: str = RAW_ZONE) -> DataFrame:
     """The raw rows of the CSV, JSON Lines and Parquet files in a landing folder."""
-    return scan_files(file_manifest(spark, root, zone), root).rows
+    return scan_files(file_manifest(spark, root, zone), root, frozen=False).rows
 
 
 def read_raw(spark: SparkSession, path: str, input_format: str = "csv") -> DataFrame:
@@ -110,7 +113,7 @@ def read_raw(spark: SparkSession, path: str, input_format: str = "csv") -> DataF
     manifest = materialize(file_manifest(spark, parent, name).where("format = 'csv'"), "manifest")
     if manifest.isEmpty():
         raise FileNotFoundError(f"no .csv file at {path}")
-    return scan_files(manifest, parent).rows.drop("format")
+    return scan_files(manifest, parent, frozen=False).rows.drop("format")
 
 
 def write_objects(objects: DataFrame, root: str, in_parts: bool = False) -> None:
@@ -168,11 +171,14 @@ def _original_key(root: str, copies: str) -> Column:
     return F.when(path.startswith(f"{copies}/"), of_copy).otherwise(F.substr(path, F.lit(len(root) + 2)))
 
 
-def _read_formats(spark: SparkSession, files: list[dict], key: Column, folder: str) -> list[tuple[str, Scan]]:
+def _read_formats(
+    spark: SparkSession, files: list[dict], key: Column, folder: str, frozen: bool
+) -> list[tuple[str, Scan]]:
     """The format and the result of each reader that these files need."""
     task_bytes, shares = spark._jconf.filesMaxPartitionBytes(), defaultdict(list)
     for file in files:
         if file["exists"] and (file["format"] != "parquet" or file["layout"]):
             shares[reader_of(file, task_bytes)].append(file)
-    reads = (partial(read, FileSet(spark, own, key), f"{folder}/{read.__name__}") for read, own in shares.items())
+    sets = {read: FileSet(spark, own, key, frozen) for read, own in shares.items()}
+    reads = (partial(read, own, f"{folder}/{read.__name__}") for read, own in sets.items())
     return list(zip((own[0]["format"] for own in shares.values()), run_together(spark, *reads)))
