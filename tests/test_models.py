@@ -1,15 +1,16 @@
 """The models beat their naive rivals on held-out orders, and never learn from those."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice, pairwise
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 
 from tests.builders import fact_frame, order, write_dataset
 from tests.comparison import rows_of, run_sql, values_of
-from tillhouse.models import customers, queries
+from tillhouse.models import customers, queries, recommendations
 from tillhouse.models.demand import daily_revenue_forecast
 from tillhouse.models.recommendations import product_recommendations
 
@@ -195,19 +196,42 @@ def test_a_big_spender_is_forecast_above_a_small_one_with_the_same_habits(spark)
     assert predicted["big"] > 3 * predicted["small"] > 0
 
 
-def test_recommendations_are_the_exact_best_under_every_step_of_every_customer(spark, awkward_data):
-    firsts = f"SELECT customer_id, min(order_date), product_id FROM sales_fact WHERE order_date < '{queries.CUTOFF}'"
-    bought = rows_of(run_sql(f"{firsts} GROUP BY ALL", awkward_data))
-    steps = Counter(ends for a, b in pairwise(bought) if a[0] == b[0] for ends in ((a[2], b[2]), (b[2], a[2])))
-    totals, buyers = Counter(origin for origin, _ in steps.elements()), Counter(row[2] for row in bought)
-    affinities = {ends: (count - 0.75) / totals[ends[0]] for ends, count in steps.items()}
+def best_by_all_pairs(histories: dict[str, set[str]]) -> list[tuple]:
+    shared = Counter(pair for owned in histories.values() for pair in permutations(owned, 2))
+    buyers = Counter(name for owned in histories.values() for name in owned)
+    affinities = {pair: (count - 0.75) / buyers[pair[0]] for pair, count in shared.items()}
     expected = []
-    for customer, owned in sorted(purchases(awkward_data, "<").items()):
+    for customer, owned in sorted(histories.items()):
         scores = {
-            name: count / len(bought) + max(affinities.get((own, name), 0) for own in owned)
+            name: count / buyers.total() + max(affinities.get((own, name), 0) for own in owned)
             for name, count in buyers.items()
             if name not in owned
         }
         best = sorted(scores, key=lambda name: (-scores[name], name))[:10]
         expected += [(customer, rank, name, scores[name]) for rank, name in enumerate(best, start=1)]
+    return expected
+
+
+def test_recommendations_are_the_exact_best_under_every_pair_of_every_customer(spark, awkward_data):
+    expected = best_by_all_pairs(purchases(awkward_data, "<"))
     assert rows_of(queries.product_recommendations(spark, awkward_data)) == expected
+
+
+@pytest.mark.parametrize("days_apart", [0, 30])
+def test_products_are_related_however_many_were_bought_between_them(spark, days_apart):
+    baskets = [("axe", *(f"part {n}.{k}" for k in range(5)), "tent") for n in range(3)] + [("milk",)] * 6 + [("axe",)]
+    rows = [
+        order("O", days_ago(400 - place * days_apart), customer_id=f"C{n}", product_id=name)
+        for n, basket in enumerate(baskets)
+        for place, name in enumerate(basket)
+    ]
+    camper = product_recommendations(fact_frame(spark, *rows), n=1).where("customer_id = 'C9'")
+    assert values_of(camper, "product_id") == ["tent"]
+
+
+def test_every_pair_of_accounts_that_own_most_products_counts(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr(recommendations, "_RANKS_PER_RUN", 8)
+    draw, names = random.Random(1), [f"P{number}" for number in range(120)]
+    histories = {f"C{n}": set(draw.sample(names, size)) for n, size in enumerate([80, 80, 30, *[1, 2, 3] * 20])}
+    rows = [order("O", customer_id=buyer, product_id=name) for buyer, owned in histories.items() for name in owned]
+    assert rows_of(product_recommendations(fact_frame(spark, *rows))) == best_by_all_pairs(histories)

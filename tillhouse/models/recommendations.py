@@ -1,57 +1,73 @@
-"""Recommend products from what customers buy one after the other."""
+"""Recommend products from what the same customers have bought."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import Lookup
-from tillhouse.operators.ordering import look_back, running_sums, with_range_blocks
+from tillhouse.operators.ordering import running_sums, with_range_blocks
 from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.workspace import materialize
 
 # A customer's ranks in the best-seller list are dealt out to tasks in runs of this length.
 _RANKS_PER_RUN = 1024
-# Taken off every count of steps, as in absolute discounting, since a step seen once is mostly chance.
+# Taken off every count of shared buyers, as in absolute discounting, since a single one is mostly chance.
 _DISCOUNT = 0.75
 
 
 def product_recommendations(history: DataFrame, n: int = 10) -> DataFrame:
     """For each customer, the `n` best-scoring products that they have not bought.
 
-    Each customer's products, in the order that they first bought them, are a path. The model is
-    the Markov chain of all steps of all paths, in both directions, and it keeps every one of them.
-    A product's score is its share of all purchases, plus its greatest affinity to a product that
-    the customer owns.
+    A product's affinity to another is the discounted share of its buyers who bought that one too,
+    at any time. A product's score is its share of all purchases, plus the greatest affinity to it
+    among the products that the customer owns.
 
-    So the exact top `n` lie in the first `n` plus owned places of the best-seller list or of the
-    list of an owned product, and customers are never scored against all products.
+    Every pair in every history counts, but a shared account that owns most of the catalogue is not
+    multiplied out. A product has the same affinity to all that it shares with its `widest` buyer
+    alone, so that buyer's own list, from the best seller down, stands for those pairs.
+
+    So the exact top `n` lie in the first `n` plus owned places of the best-seller list, of the list
+    of an owned product or of that of its widest buyer. No list is read further than that.
     """
-    owned = history.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_bought"))
-    owned = materialize(owned, "owned_products")
-    best_sellers, affinities, customers = run_together(
+    owned = materialize(history.select("customer_id", "product_id").distinct(), "owned_products")
+    best_sellers, customers = run_together(
         history.sparkSession,
         lambda: Lookup.store(_best_sellers(owned)),
-        lambda: _affinities(owned),
         lambda: Lookup.store(owned.groupBy("customer_id").agg(F.count("*").alias("owned"))),
     )
-    related = (
-        Lookup.store(_related_lists(affinities, best_sellers))
-        .join(_runs_to_consider(customers.join(owned, "customer_id"), n), ["product_id", "first"])
-        .selectExpr("customer_id", "inline(slice(run, 1, int(depth - first + 1)))")
-        .selectExpr("customer_id", "related AS product_id", "score")
+    purchases = customers.join(owned, "customer_id")
+    products, customer_lists = run_together(
+        history.sparkSession,
+        lambda: Lookup.store(_buyers(purchases)),
+        lambda: Lookup.store(_customer_lists(owned, best_sellers)),
+    )
+    purchases = products.join(purchases, "product_id")
+    related_lists = Lookup.store(_related_lists(_affinities(purchases, customer_lists), best_sellers))
+    related = _heads(related_lists, purchases.selectExpr("customer_id", "owned", "product_id AS list"), n)
+    through_widest = purchases.groupBy("customer_id", "owned", F.col("widest").alias("list")).agg(
+        ((1 - _DISCOUNT) / F.min("buyers")).alias("affinity")
     )
+    shared_once = _heads(customer_lists, through_widest, n)
     popular = best_sellers.join(_places_to_consider(customers.table, n), "place")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        related.unionByName(popular.selectExpr("customer_id", "product_id", "popularity AS score"))
-        .unionByName(owned, allowMissingColumns=True)
+        related.selectExpr("customer_id", "related AS product_id", "score")
+        .unionByName(shared_once.selectExpr("customer_id", "related AS product_id", "score + affinity AS score"))
+        .unionByName(popular.selectExpr("customer_id", "product_id", "popularity AS score"))
+        .unionByName(owned.withColumn("bought", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.count("first_bought").alias("bought"))
+        .agg(F.max("score").alias("score"), F.count("bought").alias("bought"))
         .where("bought = 0")
         .select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score")
         .where(F.col("recommendation_rank") <= n)
     )
 
 
+def _heads(lists: Lookup, readers: DataFrame, n: int) -> DataFrame:
+    """Each `related` product and `score` of a reader's `list` that could be among the customer's top `n`."""
+    runs = lists.join(_runs_to_consider(readers, n), ["list", "first"])
+    return runs.selectExpr(*readers.columns, "inline(slice(run, 1, int(depth - first + 1)))")
+
+
 def _runs_to_consider(rows: DataFrame, n: int) -> DataFrame:
     """The `first` place of each run of a list, down to a `depth` that holds `n` products which are not `owned`."""
     firsts = F.explode(F.expr(f"sequence(1, depth, {_RANKS_PER_RUN})"))
@@ -76,31 +92,49 @@ def _best_sellers(owned: DataFrame) -> DataFrame:
     )
 
 
-def _affinities(owned: DataFrame) -> DataFrame:
-    """The discounted share of a product's steps that lead to each `related` one."""
-    purchases = look_back(
-        owned,
-        by=["customer_id"],
-        order=["first_bought", "product_id"],
-        reach=1,
-        columns=lambda window: {"before": F.lag("product_id").over(window)},
+def _buyers(purchases: DataFrame) -> DataFrame:
+    """Each product's number of `buyers`, and the `widest` of them, who owns the most products."""
+    widest = F.max(F.struct("owned", "customer_id"))["customer_id"]
+    return purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), widest.alias("widest"))
+
+
+def _affinities(purchases: DataFrame, customer_lists: Lookup) -> DataFrame:
+    """A product's `affinity` to each `related` one that any of its buyers but the widest owns.
+
+    The widest buyer is then looked up for each of these pairs, so the counts are those of all buyers.
+    """
+    others = purchases.where("customer_id != widest").withColumnRenamed("customer_id", "list")
+    # Each row becomes many, so the number of tasks must not follow from their size.
+    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (
+        customer_lists.join(others.repartition(tasks, "list", "product_id"), "list")
+        .select("product_id", "buyers", "widest", F.explode("run.related").alias("related"))
+        .where("product_id != related")
+        .groupBy("product_id", "buyers", "widest", "related")
+        .count()
     )
-    both_ways = "stack(2, product_id, before, before, product_id) AS (product_id, related)"
-    steps = purchases.where("before IS NOT NULL").selectExpr(both_ways)
-    pairs = materialize(steps.groupBy("product_id", "related").count(), "steps")
-    totals = Lookup.store(pairs.groupBy("product_id").agg(F.sum("count").alias("steps")))
-    affinity = (F.col("count") - _DISCOUNT) / F.col("steps")
-    return totals.join(pairs, "product_id").select("product_id", "related", affinity.alias("affinity"))
+    owners = purchases.selectExpr("customer_id AS widest", "product_id AS related", "1 AS owns")
+    affinity = (F.expr("count + coalesce(owns, 0)") - _DISCOUNT) / F.col("buyers")
+    return pairs.join(owners, ["widest", "related"], "left").select("product_id", "related", affinity.alias("affinity"))
+
+
+def _customer_lists(owned: DataFrame, best_sellers: Lookup) -> DataFrame:
+    """Each customer's products from the best seller down."""
+    scored = best_sellers.join(owned, "product_id")
+    return _in_runs(scored.selectExpr("customer_id AS list", "product_id AS related", "popularity AS score"))
 
 
 def _related_lists(affinities: DataFrame, best_sellers: Lookup) -> DataFrame:
-    """Each product's related ones from the best score down, as one `run` from each `first` place."""
-    candidates = affinities.selectExpr("product_id AS origin", "related AS product_id", "affinity")
-    scored = best_sellers.join(candidates, "product_id").selectExpr(
-        "origin AS product_id", "product_id AS related", "popularity + affinity AS score"
-    )
+    """Each product's related ones from the best score down."""
+    candidates = affinities.selectExpr("product_id AS list", "related AS product_id", "affinity")
+    scored = best_sellers.join(materialize(candidates, "affinities"), "product_id")
+    return _in_runs(scored.selectExpr("list", "product_id AS related", "popularity + affinity AS score"))
+
+
+def _in_runs(scored: DataFrame) -> DataFrame:
+    """The `related` products of each `list` from the best `score` down, as one `run` from each `first` place."""
     order = [F.desc("score"), "related"]
-    placed = running_sums(with_range_blocks(scored, ["product_id", *order]), ["product_id"], order, {"rows": F.lit(1)})
+    placed = running_sums(with_range_blocks(scored, ["list", *order]), ["list"], order, {"rows": F.lit(1)})
     first = F.expr(f"running_rows - (running_rows - 1) % {_RANKS_PER_RUN}").alias("first")
     run = F.sort_array(F.collect_list(F.struct("running_rows", "related", "score")))
-    return placed.groupBy("product_id", first).agg(run.alias("run"))
+    return placed.groupBy("list", first).agg(run.alias("run"))
