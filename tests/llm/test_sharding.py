@@ -78,3 +78,13 @@ def test_the_query_describes_and_places_every_document(spark, sample):
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in sorted(texts.items())]
     assert [row[:4] for row in result] == expected
     assert_even_and_gapless([row[4:6] for row in result], 8)
+
+
+def test_the_query_describes_the_texts_that_come_out_of_the_shards(spark, sample, monkeypatch):
+    def with_other_texts(docs, shards):
+        assert docs.columns == sample_table(sample).column_names
+        # This damage is made up for the test.
+        return assign_shards(docs, shards).withColumn("text", F.lit("lost"))
+
+    monkeypatch.setattr("tillhouse.llm.queries.assign_shards", with_other_texts)
+    assert set(rows_of(document_shards(spark, sample).select("size", "text_crc32"))) == {(5, zlib.crc32(b"lost"))}

@@ -19,11 +19,15 @@ from tillhouse.llm.simhash import near_duplicates
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards whose counts of rows are at most one apart."""
     text = text_of("text")
-    manifest = read_corpus_table(spark, data_dir).select(
-        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    return assign_shards(read_corpus_table(spark, data_dir), shards=8).select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    assigned = assign_shards(manifest.withColumn("law", F.lit("rows")), shards=8)
-    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
