@@ -105,3 +105,28 @@ def test_a_path_that_leaves_a_folder_does_not_inherit_its_licence(spark):
     rows = [(0, "a/LICENSE", "MIT License"), (1, "a/../b/c.py", ""), (2, "../b/../a/./c.py", "")]
     result = scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string"))
     assert rows_of(result.select("doc_id", "license")) == [(0, "MIT"), (1, None), (2, "MIT")]
+
+
+def test_a_notice_is_found_among_other_words_but_a_stray_name_is_not(spark):
+    published = {
+        "# Copyright (c) Meta Platforms, Inc. and affiliates.\n# All rights reserved.\n#\n"
+        "# This source code is licensed under the MIT license found in the\n"
+        "# LICENSE file in the root directory of this source tree.": "MIT",
+        "# This module is part of SQLAlchemy and is released under\n"
+        "# the MIT License: https://www.opensource.org/licenses/mit-license.php": "MIT",
+        ":license: MIT, see LICENSE for more details.": "MIT",
+    }
+    # These texts are made up for the test.
+    made_up = {
+        "Kettle and its plugins may be copied under the Apache 2.0 license kept beside this script.": "Apache-2.0",
+        "Kettle ships to all our users under the GNU Lesser General Public License v3 since May.": "LGPL-3.0",
+        f"{'word ' * 5000}licensed under CC BY-NC-SA 4.0 {'word ' * 5000}": "CC-BY-NC-SA-4.0",
+        "Notes from the MIT distributed systems course, taken during last spring.": None,
+        "We reserved all the seats near the stage before our guests arrived.": None,
+        "Last week she finally renewed her driving license. MIT had offered her a job across town.": None,
+    }
+    cases = published | made_up
+    rows = [(number, f"a/{number}.py", text) for number, text in enumerate(cases)]
+    result = scan_licenses(spark.createDataFrame([*rows, (None, "a/LICENSE", "ISC License")], SCHEMA))
+    found = rows_of(result.where("doc_id IS NOT NULL").select("doc_id", "license", "origin"))
+    assert [row[1:] for row in found] == [(name, "header") if name else ("ISC", "inherited") for name in cases.values()]

@@ -4,11 +4,14 @@ Notices and licence files are compared with templates by the cosine of sparse TF
 join on terms. The templates are the collection that gives terms their weights, so a file gets the
 same answer in a corpus of any size. Each distinct wording is scored once, and each distinct
 folder looks for its ancestors once.
+
+Other words in its sentence would drown a short notice, so windows as long as a template are scored too.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.license_templates import TEMPLATES
@@ -26,6 +29,10 @@ _LEGAL_STEMS = "cc0,commons,copyright,distribut,liab,licen,permission,public dom
 _NOTICE_GAP = 4
 # A line break may end a notice or only wrap it, so a text is cut both ways.
 _BREAKS = (r"\n\s*|(?<=[.!?])\s+", r"\n[^\w\n]*+\n|(?<=[.!?])\s+")
+# No window crosses the end of a sentence. The point in `v. 2.0` is none.
+_SENTENCE_END = r"(?<=[.!?])\s++(?!\d)"
+# A term that at most this share of the licences use is one that tells them apart.
+_TELLING_SHARE = 1 / 3
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 
@@ -51,8 +58,9 @@ def scan_licenses(
     texts = project(files, doc_id=named(id_col), path=named(path_col).cast("string"), text=F.lower(text_of(text_col)))
     found = materialize(_with_passages(texts).withColumn("file", F.monotonically_increasing_id()), "passages")
     passages = found.select("file", F.explode("passages").alias("text")).withColumn("passage", F.sha2("text", 256))
-    matches = match_templates(passages.drop("file").distinct(), templates).where(F.col("similarity") >= min_similarity)
     best_first = [F.desc_nulls_last("common_terms"), F.desc("similarity"), "license"]
+    matches = _match_within(passages.drop("file").distinct(), templates, min_similarity)
+    matches = first_per_key(matches, ["passage"], best_first)
     own = first_per_key(Lookup.store(matches).join(passages.drop("text"), "passage"), ["file"], best_first)
     judged = found.drop("passages").join(own.drop("passage"), "file", "left")
     judged = judged.withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)))
@@ -65,9 +73,7 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]])
 
     The templates are the caller's own list, so what is broadcast does not grow with the passages.
     """
-    wordings = [((name, number), text) for name, texts in templates.items() for number, text in enumerate(texts)]
-    schema = "passage struct<license: string, number: int>, text string"
-    known = materialize(_term_counts(passages.sparkSession.createDataFrame(wordings, schema).coalesce(1)), "templates")
+    known = materialize(_template_terms(passages.sparkSession, templates), "templates")
     spread = F.broadcast(known.groupBy("term").agg(F.count_distinct("passage.license").alias("licenses")))
 
     def unit_vectors(counts: DataFrame) -> DataFrame:
@@ -87,12 +93,77 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]])
     return closest.select("passage", "template.license", "similarity", "common_terms")
 
 
+def _match_within(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
+    """Every match of each `passage`, as a whole or in one of its windows."""
+    wordings = passages.unionByName(_windows(passages, templates)).withColumn("wording", F.sha2("text", 256))
+    wordings = materialize(wordings, "wordings")
+    scored = match_templates(wordings.selectExpr("wording AS passage", "text").distinct(), templates)
+    close = scored.where(F.col("similarity") >= min_similarity).withColumnRenamed("passage", "wording")
+    return Lookup.store(close).join(wordings.drop("text"), "wording").drop("wording")
+
+
+def _windows(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The `text` of each stretch of a sentence that is as long as a template and has its telling and legal terms.
+
+    One rare word can carry the cosine of a few, so without these `MIT distributed` would pass for `MIT License`.
+    """
+    shapes = materialize(_window_shapes(passages.sparkSession, templates), "shapes")
+    anchors = F.lit(shapes.agg(F.collect_set("anchor")).first()[0]).cast("array<string>")
+    length = F.col("length")
+
+    def around(at: Column) -> Column:
+        starts = F.sequence(F.greatest(at - length + 1, F.lit(1)), at)
+        windows = F.transform(starts, lambda start: F.slice("terms", start, length))
+        telling = F.filter(windows, lambda window: F.forall("telling", lambda term: F.array_contains(window, term)))
+        texts = F.transform(telling, lambda window: F.array_join(window, " "))
+        return F.filter(texts, lambda text: F.forall("stems", lambda stem: text.contains(stem)))
+
+    places = F.array_compact(F.transform("terms", lambda term, at: F.when(term == F.col("anchor"), at + 1)))
+    return (
+        passages.select("passage", F.explode(F.split("text", _SENTENCE_END)).alias("text"))
+        .where(_is_legal(F.col("text")))
+        .select("passage", _terms().alias("terms"))
+        .withColumn("anchor", F.explode(F.array_intersect("terms", anchors)))
+        .join(F.broadcast(shapes), "anchor")
+        .where(F.size(F.array_except("telling", "terms")) == 0)
+        .select("passage", F.explode(F.array_distinct(F.flatten(F.transform(places, around)))).alias("text"))
+    )
+
+
+def _window_shapes(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each template's `length` in terms, its `telling` terms, its legal `stems` and its rarest term, the `anchor`."""
+    licenses = F.size(F.collect_set("passage.license").over(Window.partitionBy("term")))
+    is_telling = F.col("licenses") <= math.ceil(len(templates) * _TELLING_SHARE)
+    stems = F.filter(F.lit(_LEGAL_STEMS), lambda stem: F.col("term").contains(stem))
+    return (
+        _template_terms(spark, templates)
+        .withColumn("licenses", licenses)
+        .groupBy("passage")
+        .agg(
+            F.sum("count").cast("int").alias("length"),
+            F.collect_list(F.when(is_telling, F.col("term"))).alias("telling"),
+            F.flatten(F.collect_set(stems)).alias("stems"),
+            F.min(F.struct("licenses", "term"))["term"].alias("anchor"),
+        )
+        .drop("passage")
+    )
+
+
+def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    wordings = [((name, number), text) for name, texts in templates.items() for number, text in enumerate(texts)]
+    schema = "passage struct<license: string, number: int>, text string"
+    return _term_counts(spark.createDataFrame(wordings, schema).coalesce(1))
+
+
 def _term_counts(passages: DataFrame) -> DataFrame:
-    """Terms are words and numbers. `licence` is `license`, and `v2.0` is `2`."""
+    return passages.select("passage", F.explode(_terms()).alias("term")).groupBy("passage", "term").count()
+
+
+def _terms() -> Column:
+    """The words and numbers of a `text`. `licence` is `license`, and `v2.0` is `2`."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     plain = F.regexp_replace(spelled, r"v(?=\d)|(?<=\d)\.0\b", " ")
-    terms = passages.select("passage", F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term"))
-    return terms.groupBy("passage", "term").count()
+    return F.regexp_extract_all(plain, F.lit(_TERM), 0)
 
 
 def _with_passages(texts: DataFrame) -> DataFrame:
