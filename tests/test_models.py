@@ -13,6 +13,7 @@ from tests.comparison import rows_of, run_sql, values_of
 from tillhouse.models import customers, queries, recommendations
 from tillhouse.models.demand import daily_revenue_forecast
 from tillhouse.models.recommendations import product_recommendations
+from tillhouse.runtime import workspace
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -235,3 +236,23 @@ def test_every_pair_of_accounts_that_own_most_products_counts(spark, as_at_scale
     histories = {f"C{n}": set(draw.sample(names, size)) for n, size in enumerate([80, 80, 30, *[1, 2, 3] * 20])}
     rows = [order("O", customer_id=buyer, product_id=name) for buyer, owned in histories.items() for name in owned]
     assert rows_of(product_recommendations(fact_frame(spark, *rows))) == best_by_all_pairs(histories)
+
+
+def test_recommendations_store_no_row_for_each_pair_of_products(spark, monkeypatch):
+    stored, write = [], workspace.write_parquet
+    monkeypatch.setattr(workspace, "write_parquet", lambda *args: stored.append(write(*args)) or stored[-1])
+    draw, names = random.Random(2), [f"P{number}" for number in range(200)]
+    histories = {f"C{number}": set(draw.sample(names, 30)) for number in range(20)}
+    rows = [order("O", customer_id=buyer, product_id=name) for buyer, owned in histories.items() for name in owned]
+    assert rows_of(product_recommendations(fact_frame(spark, *rows))) == best_by_all_pairs(histories)
+    assert max(table.count() for table in stored) <= len(rows)
+
+
+def test_products_too_crowded_for_one_task_give_the_same_recommendations(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PAIRS_PER_BLOCK", 60)
+    monkeypatch.setattr(recommendations, "_RANKS_PER_RUN", 8)
+    draw, names = random.Random(3), [f"P{number}" for number in range(120)]
+    histories = {f"C{n}": set(draw.sample(names, size)) for n, size in enumerate([80, 70, 30, *[1, 2, 3] * 20])}
+    histories |= {f"D{number}": {"milk", *draw.sample(names, 2)} for number in range(30)}
+    rows = [order("O", customer_id=buyer, product_id=name) for buyer, owned in histories.items() for name in owned]
+    assert rows_of(product_recommendations(fact_frame(spark, *rows))) == best_by_all_pairs(histories)

@@ -1,13 +1,22 @@
 """Recommend products from what the same customers have bought."""
 
+import math
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
+from tillhouse.models import basket_blocks
 from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.ordering import running_sums, with_range_blocks
 from tillhouse.runtime.parallel import run_together
 from tillhouse.runtime.workspace import materialize
 
+cloudpickle.register_pickle_by_value(basket_blocks)
+
+# One task counts about so many pairs. A product that has more by itself is crowded, and is shared among tasks.
+_PAIRS_PER_BLOCK = 2**22
 # A customer's ranks in the best-seller list are dealt out to tasks in runs of this length.
 _RANKS_PER_RUN = 1024
 # Taken off every count of shared buyers, as in absolute discounting, since a single one is mostly chance.
@@ -27,6 +36,9 @@ def product_recommendations(history: DataFrame, n: int = 10) -> DataFrame:
 
     So the exact top `n` lie in the first `n` plus owned places of the best-seller list, of the list
     of an owned product or of that of its widest buyer. No list is read further than that.
+
+    A product's list is made and read in the task that gets its buyers' baskets, so pairs are
+    neither shuffled nor stored. Only the lists of the few crowded products are.
     """
     owned = materialize(history.select("customer_id", "product_id").distinct(), "owned_products")
     best_sellers, customers = run_together(
@@ -35,24 +47,24 @@ def product_recommendations(history: DataFrame, n: int = 10) -> DataFrame:
         lambda: Lookup.store(owned.groupBy("customer_id").agg(F.count("*").alias("owned"))),
     )
     purchases = customers.join(owned, "customer_id")
-    products, customer_lists = run_together(
-        history.sparkSession,
-        lambda: Lookup.store(_buyers(purchases)),
-        lambda: Lookup.store(_customer_lists(owned, best_sellers)),
-    )
-    purchases = products.join(purchases, "product_id")
-    related_lists = Lookup.store(_related_lists(_affinities(purchases, customer_lists), best_sellers))
-    related = _heads(related_lists, purchases.selectExpr("customer_id", "owned", "product_id AS list"), n)
-    through_widest = purchases.groupBy("customer_id", "owned", F.col("widest").alias("list")).agg(
-        ((1 - _DISCOUNT) / F.min("buyers")).alias("affinity")
-    )
-    shared_once = _heads(customer_lists, through_widest, n)
+    products = Lookup.store(_numbered(best_sellers.join(_buyers(purchases), "product_id").drop("place", "popularity")))
+    is_crowded = F.col("pairs") > _PAIRS_PER_BLOCK
+    pairs, all_purchases, crowded = products.table.select(
+        F.sum(F.when(~is_crowded, F.col("pairs"))),
+        F.max("all_purchases"),
+        F.collect_list(F.when(is_crowded, F.col("code"))),
+    ).first()
+    count = max(math.ceil((pairs or 0) / _PAIRS_PER_BLOCK), 2 * history.sparkSession.sparkContext.defaultParallelism)
+    blocks = basket_blocks.BasketBlocks(count, crowded, all_purchases, _DISCOUNT, n)
+    related = _related_in_blocks(owned, products, blocks)
+    if crowded:
+        few = F.broadcast(products.table.where(is_crowded).select("product_id", "buyers", "widest"))
+        of_crowded = materialize(purchases.join(few, "product_id"), "crowded_purchases")
+        related = related.unionByName(_related_by_lists(of_crowded, owned, best_sellers, n))
     popular = best_sellers.join(_places_to_consider(customers.table, n), "place")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        related.selectExpr("customer_id", "related AS product_id", "score")
-        .unionByName(shared_once.selectExpr("customer_id", "related AS product_id", "score + affinity AS score"))
-        .unionByName(popular.selectExpr("customer_id", "product_id", "popularity AS score"))
+        related.unionByName(popular.selectExpr("customer_id", "product_id", "popularity AS score"))
         .unionByName(owned.withColumn("bought", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.count("bought").alias("bought"))
@@ -62,6 +74,48 @@ def product_recommendations(history: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _related_in_blocks(owned: DataFrame, products: Lookup, blocks: basket_blocks.BasketBlocks) -> DataFrame:
+    """Each customer's best new products, with their `score`, by those that they own and that are not crowded."""
+    block = F.when(~F.col("code").isin(blocks.crowded), F.col("code") % blocks.blocks)
+    items = F.sort_array(F.collect_list(F.col("code") - F.shiftleft("owners", 32)))
+    baskets = (
+        products.join(owned.where("customer_id IS NOT NULL"), "product_id")
+        .select("customer_id", "code", "owners")
+        .repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(items.alias("items"), F.collect_set(block).alias("blocks"))
+        .select("customer_id", "items", F.explode("blocks").alias("block"))
+    )
+    schema = owned.select("customer_id").schema[:].add("code", ArrayType(IntegerType()))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "code")
+    best = (
+        baskets.repartitionById(blocks.blocks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda baskets: blocks.best(baskets), schema.add("score", ArrayType(DoubleType())))
+        .repartition(blocks.blocks, "customer_id")
+        .select("customer_id", F.inline(F.arrays_zip("code", "score")))
+        .groupBy("customer_id", "code")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= blocks.n)
+    )
+    return products.join(materialize(best, "best_related"), "code").select("customer_id", "product_id", "score")
+
+
+def _related_by_lists(purchases: DataFrame, owned: DataFrame, best_sellers: Lookup, n: int) -> DataFrame:
+    """The products, with their `score`, that these purchases could lead to. No task gets all buyers of one."""
+    customer_lists = Lookup.store(_customer_lists(owned, best_sellers))
+    related_lists = Lookup.store(_related_lists(_affinities(purchases, owned, customer_lists), best_sellers))
+    related = _heads(related_lists, purchases.selectExpr("customer_id", "owned", "product_id AS list"), n)
+    through_widest = purchases.groupBy("customer_id", "owned", F.col("widest").alias("list")).agg(
+        ((1 - _DISCOUNT) / F.min("buyers")).alias("affinity")
+    )
+    shared_once = _heads(customer_lists, through_widest, n)
+    return related.selectExpr("customer_id", "related AS product_id", "score").unionByName(
+        shared_once.selectExpr("customer_id", "related AS product_id", "score + affinity AS score")
+    )
+
+
 def _heads(lists: Lookup, readers: DataFrame, n: int) -> DataFrame:
     """Each `related` product and `score` of a reader's `list` that could be among the customer's top `n`."""
     runs = lists.join(_runs_to_consider(readers, n), ["list", "first"])
@@ -84,21 +138,32 @@ def _places_to_consider(customers: DataFrame, n: int) -> DataFrame:
 
 
 def _best_sellers(owned: DataFrame) -> DataFrame:
-    """Every product's `place` by number of buyers, and its share of all purchases."""
+    """Every product's `place` by its number of `owners`, and its share of `all_purchases`."""
     order = [F.desc("count"), F.asc("product_id")]
     products = with_range_blocks(owned.groupBy("product_id").count(), order)
     return running_sums(products, [], order, {"products": F.lit(1), "buyers": F.col("count")}).selectExpr(
-        "product_id", "running_products AS place", "count / whole_buyers AS popularity"
+        "product_id",
+        "running_products AS place",
+        "count / whole_buyers AS popularity",
+        "count AS owners",
+        "whole_buyers AS all_purchases",
     )
 
 
 def _buyers(purchases: DataFrame) -> DataFrame:
-    """Each product's number of `buyers`, and the `widest` of them, who owns the most products."""
+    """Each product's number of `buyers`, the `widest` of them, who owns the most, and the others' `pairs`."""
     widest = F.max(F.struct("owned", "customer_id"))["customer_id"]
-    return purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), widest.alias("widest"))
+    pairs = (F.sum("owned") - F.max("owned")).alias("pairs")
+    return purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), widest.alias("widest"), pairs)
+
+
+def _numbered(products: DataFrame) -> DataFrame:
+    """Add a `code` that rises with the product's id."""
+    counted = running_sums(with_range_blocks(products, ["product_id"]), [], ["product_id"], {"rows": F.lit(1)})
+    return counted.select(*products.columns, F.col("running_rows").cast("int").alias("code"))
 
 
-def _affinities(purchases: DataFrame, customer_lists: Lookup) -> DataFrame:
+def _affinities(purchases: DataFrame, owned: DataFrame, customer_lists: Lookup) -> DataFrame:
     """A product's `affinity` to each `related` one that any of its buyers but the widest owns.
 
     The widest buyer is then looked up for each of these pairs, so the counts are those of all buyers.
@@ -113,7 +178,7 @@ def _affinities(purchases: DataFrame, customer_lists: Lookup) -> DataFrame:
         .groupBy("product_id", "buyers", "widest", "related")
         .count()
     )
-    owners = purchases.selectExpr("customer_id AS widest", "product_id AS related", "1 AS owns")
+    owners = owned.selectExpr("customer_id AS widest", "product_id AS related", "1 AS owns")
     affinity = (F.expr("count + coalesce(owns, 0)") - _DISCOUNT) / F.col("buyers")
     return pairs.join(owners, ["widest", "related"], "left").select("product_id", "related", affinity.alias("affinity"))
 
