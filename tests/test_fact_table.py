@@ -12,7 +12,9 @@ from pyarrow import parquet
 from tests.builders import NOON, fact_frame, order, raw_frame, sale
 from tests.comparison import assert_same, rows_of, values_of
 from tillhouse.analytics import views
+from tillhouse.operators import cleaning, primary_key
 from tillhouse.operators.constraints import loadable_orders
+from tillhouse.operators.ordering import first_per_key
 from tillhouse.plans import maintenance
 from tillhouse.plans.ingest import load_facts
 from tillhouse.plans.runs import SNAPSHOTS, Run
@@ -231,3 +233,31 @@ def test_files_are_withdrawn_in_steps_and_across_a_crash_as_if_they_never_came(s
     assert remaining == [("kept", "raw/c.csv"), ("old", None), ("old", None), ("thrice", "raw/c.csv")]
     offer(table, "resent", "own", "kept")
     assert values_of(table.read("resent"), "order_id") == ["own"]
+
+
+def test_a_large_load_ranks_only_its_contested_orders(spark, sandbox, as_at_scale, monkeypatch):
+    ranked = []
+
+    def record(rows, keys, terms):
+        ranked.append(values_of(rows, "order_id"))
+        return first_per_key(rows, keys, terms)
+
+    for module in (cleaning, primary_key):
+        monkeypatch.setattr(module, "first_per_key", record)
+    table, plain = sandbox.empty_fact_table(), [f"O{number:02d}" for number in range(50)]
+    table.append(fact_frame(spark, order("old")), "history")
+    raw = raw_frame(spark, *map(sale, [*plain, "old", "shared", "twice", "twice"]), sale("shared", "raw/b.csv"))
+    load_facts(raw, table, Run.start(sandbox.root, "large"))
+    added = table.with_sources(["large"]).select("order_id", "source_file")
+    assert rows_of(added) == [(order_id, "raw/a.csv") for order_id in [*plain, "shared", "twice"]]
+    assert ranked == [["twice", "twice"], ["old", "old", "shared", "shared", "twice"]]
+
+
+def test_rows_leave_a_clustered_table_without_a_shuffle_of_the_others(spark, sandbox, written_plans):
+    table = sandbox.empty_fact_table(buckets=4)
+    table.append(loadable_orders(scattered_orders(spark, "A")), "first")
+    written_plans.clear()
+    table.delete(spark.createDataFrame([("A1", "first")], "order_id string, load_id string"))
+    assert "rangepartitioning" not in written_plans[0]
+    assert table.read().count() == 59
+    assert_clustered(table)

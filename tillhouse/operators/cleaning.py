@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.parsing import to_day, to_number, to_whole_number
 from tillhouse.operators.ordering import first_per_key
+from tillhouse.operators.sieves import Sieve
 from tillhouse.schemas import SALES_COLUMNS
 
 
@@ -83,8 +84,14 @@ def sales_etl(raw: DataFrame, at: datetime | None = None) -> DataFrame:
 
 
 def clean_each_file(raw: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Clean every file as if it were loaded alone: one processed row per file and order id."""
-    return type_orders(dedup_orders(usable_rows(raw), ("order_id", "source_file")), at)
+    """Clean every file as if it were loaded alone: one processed row per file and order id.
+
+    Only the rows whose order may be repeated in its file are sorted and shuffled.
+    """
+    keys = ("order_id", "source_file")
+    repeated, single = Sieve.of_repeats(drop_null_keys(raw), *keys).split(usable_rows(raw), *keys)
+    orders = single.unionByName(dedup_orders(repeated, keys))
+    return type_orders(orders, at)
 
 
 def stage_counts(raw: DataFrame) -> DataFrame:

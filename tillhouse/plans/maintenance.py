@@ -10,6 +10,7 @@ from tillhouse.operators.constraints import loadable_orders, split_by_constraint
 from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.primary_key import repair_keys
+from tillhouse.operators.sieves import Sieve
 from tillhouse.plans.ingest import load_facts
 from tillhouse.plans.runs import SNAPSHOTS, WITHDRAWN, WITHDRAWN_FILES, Run
 from tillhouse.runtime.folders import read_tree, write_once
@@ -41,9 +42,10 @@ def withdraw_files(table: FactTable, files: DataFrame, run: Run) -> DataFrame:
         stored = table.with_sources(table.loads())
         withdrawn = write_once(named.join(stored, "source_file", "semi").select(stored.columns), run.folder(WITHDRAWN))
         offered = read_tree(table.spark, f"{PROCESSED_SCHEMA}, source_file string", f"{run.root}/{SNAPSHOTS}")
-        offered = Lookup.of(withdrawn.select("order_id")).join(offered, "order_id", "semi")
         ever_withdrawn = Lookup.of(read_tree(table.spark, "source_file string", f"{run.root}/{WITHDRAWN_FILES}"))
-        loadable, _ = split_by_constraints(ever_withdrawn.join(offered, "source_file", "anti"))
+        offered, _ = Sieve.of(withdrawn, "order_id").split(offered, "order_id")
+        offered = ever_withdrawn.join(offered, "source_file", "anti")
+        loadable, _ = split_by_constraints(Lookup.of(withdrawn.select("order_id")).join(offered, "order_id", "semi"))
         table.append(first_per_key(loadable, ["order_id"], ["source_file", "processed_timestamp"]), run.run_id)
         table.delete(withdrawn.select("source_file", "load_id").distinct())
     return withdrawn.drop("load_id")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.lookups import Lookup
+from tillhouse.operators.lookups import Lookup, fits_broadcast
 from tillhouse.operators.primary_key import BatchKeys, first_new_offers, stored_among
+from tillhouse.operators.sieves import Sieve
 from tillhouse.runtime import catalog, folders
 from tillhouse.runtime.folders import checked_name, make_folder, read_parquet, write_once, write_parquet
 from tillhouse.runtime.locks import release_abandoned_lock, table_lock
@@ -38,6 +39,16 @@ class KeyCheck(NamedTuple):
     seen: set[Segment]
     taken: DataFrame
 
+    def new_orders(self, offers: DataFrame) -> DataFrame:
+        """The `first_new_offers` among rows of the batch. Of a large one, only contested orders are shuffled."""
+        if self.batch.is_small:
+            return first_new_offers(offers, self.taken)
+        # The batch's ids leave null out, so it is counted as repeated.
+        nulls = offers.sparkSession.range(2, numPartitions=1).selectExpr("string(NULL)")
+        claims = self.batch.ids.union(self.taken).union(nulls)
+        contested, alone = Sieve.of_repeats(claims, "order_id").split(offers, "order_id")
+        return alone.where("source_file IS NOT NULL").unionByName(first_new_offers(contested, self.taken))
+
 
 class FactTable:
     """A handle on a table made by `FactTable.create`."""
@@ -138,7 +149,7 @@ class FactTable:
             return
         with scratch_folder(self.spark, "taken") as scratch:
             check = check or self.check_keys(offers, load_id, scratch)
-            self._stage(first_new_offers(offers, check.taken), load_id)
+            self._stage(check.new_orders(offers), load_id)
         if after:
             after.result()
         with self.locked(load_id):
@@ -217,7 +228,9 @@ class FactTable:
         if not touched:
             return
         folder = f"{self.location}/{unique_name('rewritten')}"
-        self._write(Lookup.of(leaving).join(self.with_sources(touched), leaving.columns, "anti"), folder, "load_id")
+        lookup = Lookup.of(leaving)
+        staying = lookup.join(self.with_sources(touched), leaving.columns, "anti")
+        self._write(staying, folder, "load_id", is_clustered=fits_broadcast(lookup.size_bytes))
         for load in touched:
             make_folder(self.spark, f"{folder}/load_id={load}")
             self.spark.sql(
@@ -242,9 +255,9 @@ class FactTable:
         notes = [name for name in rows.columns if name not in FACT_COLUMNS]
         self._write(rows.select(*FACT_COLUMNS, *notes), self._folder(load_id))
 
-    def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, *partition_by: str, is_clustered: bool = False) -> None:
         if self.buckets:
-            writer = clustered_write(rows, self.buckets).partitionBy(*partition_by)
+            writer = clustered_write(rows, self.buckets, is_clustered=is_clustered).partitionBy(*partition_by)
             catalog.save_buckets(self.spark, writer, folder, beside=self.name)
         else:
             rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
@@ -263,15 +276,17 @@ class FactTable:
 
 
 def clustered_write(
-    rows: DataFrame, buckets: int, key: str = "customer_id", sort: str = "order_date"
+    rows: DataFrame, buckets: int, key: str = "customer_id", sort: str = "order_date", is_clustered: bool = False
 ) -> DataFrameWriter:
     """A writer that puts all rows of a key in one bucket and sorts every file.
 
     Tasks take ranges of (bucket, date, order) and not whole buckets, so the bucket of a dominant
-    customer is written by several tasks, as files that follow each other in date.
+    customer is written by several tasks, as files that follow each other in date. Input that
+    `is_clustered`, because it comes straight from such files, is not shuffled again.
     """
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    return rows.repartitionByRange(bucket, sort, "order_id").write.bucketBy(buckets, key).sortBy(sort)
+    if not is_clustered:
+        rows = rows.repartitionByRange(F.pmod(F.hash(key), F.lit(buckets)), sort, "order_id")
+    return rows.write.bucketBy(buckets, key).sortBy(sort)
 
 
 def fact_table_load(rows: DataFrame, name: str, root: str, load_id: str, reset: bool = False) -> FactTable:
