@@ -225,3 +225,48 @@ def test_structure_check_matches_a_look_at_each_file(spark, data_dir):
 
 def test_a_folder_without_uploads_gives_no_rows(spark, tmp_path):
     assert rows_of(landing.multi_format_scan(spark, upload(tmp_path, {"raw/notes.txt": b"x"}))) == []
+
+
+@pytest.fixture
+def gathered(monkeypatch) -> list[str]:
+    """The names of the files that the test's scans gather in this process."""
+    names, reader_of = [], landing.reader_of
+
+    def record(file, task_bytes):
+        names.extend([file["source_file"]] if "source_file" in file else [])
+        return reader_of(file, task_bytes)
+
+    monkeypatch.setattr(landing, "reader_of", record)
+    return names
+
+
+def many_uploads() -> dict[str, bytes]:
+    files = {f"raw/{number}.csv": csv_bytes(sale(f"C{number}")) for number in range(40)}
+    return files | {"raw/_a:b.json": json_bytes(sale("J")), "raw/.parquet": parquet_bytes(order("P"))}
+
+
+def test_of_many_files_only_the_large_ones_are_gathered_by_name(spark, configure, tmp_path, gathered):
+    files = many_uploads() | {"raw/large.csv": csv_bytes(*(sale(f"L{number}") for number in range(2000)))}
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    assert_same(landing.multi_format_scan(spark, upload(tmp_path, files)).drop("format"), decoded(files))
+    assert gathered == ["raw/large.csv"]
+
+
+def test_files_give_the_same_rows_and_statuses_among_few_or_many(spark, monkeypatch, tmp_path):
+    files = {key: content for key, (content, _) in CASES.items()} | {
+        "raw/marked.json": b'\xef\xbb\xbf{"order_id": "R\xedo\xf0\x9f"}\r\n \n\xef\xbb\xbf{}\n{"region":\r"x"}',
+        "raw/times.parquet": parquet_of(
+            order_id=pa.array([2**64 - 1], pa.uint64()),
+            product_name=pa.array(["x"], pa.large_string()),
+            category=[["a", None]],
+            order_date=pa.array([NOON], pa.timestamp("ms", "Europe/Oslo")),
+            quantity=pa.array([3], pa.int8()),
+            region=[datetime(2024, 1, 1, 5)],
+        ),
+        **{f"raw/nothing.{suffix}": b"" for suffix in ("csv", "json", "parquet")},
+    }
+    root, scans = upload(tmp_path, files), []
+    for few in (0, len(files)):
+        monkeypatch.setattr(landing, "FEW_FILES", few)
+        scans.append(list(map(rows_of, landing.scan_files(landing.file_manifest(spark, root), root))))
+    assert scans[0] == scans[1]
