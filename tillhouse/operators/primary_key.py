@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import MONEY_TOTAL, or_zero, total_or_zero
 from tillhouse.operators.lookups import fits_broadcast, memory_size
 from tillhouse.operators.ordering import first_per_key
+from tillhouse.operators.sieves import Sieve
+from tillhouse.runtime.workspace import materialize
 from tillhouse.schemas import FACT_COLUMNS
 
 # A batch's ids are covered by up to so many ranges, one for each of their prefixes of one of these lengths.
@@ -67,10 +69,15 @@ class BatchKeys:
 
 
 def new_keys_only(batch: DataFrame, fact: DataFrame, key: str = "order_id") -> DataFrame:
-    """The rows of the batch whose key the fact table lacks."""
+    """The rows of the batch whose key the fact table lacks.
+
+    The batch is computed once, and only those of its rows whose key may be taken go into the join.
+    """
+    batch = materialize(batch, "batch")
     stored, offered = (rows.select(F.col(key).cast("string").alias("order_id")) for rows in (fact, batch))
-    taken = stored_among(stored, offered).toDF("taken_key")
-    return batch.join(taken, F.col(key).cast("string") == F.col("taken_key"), "anti")
+    taken = materialize(stored_among(stored, offered).toDF("taken_key"), "taken")
+    doubtful, new = Sieve.of(taken, "taken_key").split(batch, F.col(key).cast("string"))
+    return new.unionByName(doubtful.join(taken, F.col(key).cast("string") == F.col("taken_key"), "anti"))
 
 
 def stored_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
