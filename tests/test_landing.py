@@ -13,6 +13,8 @@ from tests.builders import NOON, csv_bytes, frame, json_bytes, order, parquet_by
 from tests.comparison import assert_same, rows_of, values_of
 from tests.uploads import csv_records, decoded, uploads
 from tillhouse.audits.queries import file_structure_check
+from tillhouse.plans.ingest import ingest_files
+from tillhouse.plans.runs import Run
 from tillhouse.schemas import SALES_COLUMNS
 from tillhouse.sources import formats, landing
 
@@ -270,3 +272,9 @@ def test_files_give_the_same_rows_and_statuses_among_few_or_many(spark, monkeypa
         monkeypatch.setattr(landing, "FEW_FILES", few)
         scans.append(list(map(rows_of, landing.scan_files(landing.file_manifest(spark, root), root))))
     assert scans[0] == scans[1]
+
+
+def test_a_load_of_many_small_files_gathers_none_by_name(spark, sandbox, tmp_path, gathered):
+    root, table = upload(tmp_path, many_uploads()), sandbox.empty_fact_table()
+    ingest_files(landing.file_manifest(spark, root), root, table, Run.start(sandbox.root))
+    assert (table.read().count(), gathered) == (42, [])
