@@ -15,6 +15,7 @@ from tests.uploads import csv_records, decoded, uploads
 from tillhouse.audits.queries import file_structure_check
 from tillhouse.plans.ingest import ingest_files
 from tillhouse.plans.runs import Run
+from tillhouse.plans.validation import validate_landing
 from tillhouse.schemas import SALES_COLUMNS
 from tillhouse.sources import formats, landing
 
@@ -278,3 +279,9 @@ def test_a_load_of_many_small_files_gathers_none_by_name(spark, sandbox, tmp_pat
     root, table = upload(tmp_path, many_uploads()), sandbox.empty_fact_table()
     ingest_files(landing.file_manifest(spark, root), root, table, Run.start(sandbox.root))
     assert (table.read().count(), gathered) == (42, [])
+
+
+def test_a_validation_of_many_small_files_gathers_none_by_name(spark, sandbox, tmp_path, gathered):
+    root = upload(tmp_path, many_uploads() | {"raw/empty.csv": b"", "raw/cut.json": b'{"order_id'})
+    statuses = values_of(validate_landing(spark, root, Run.start(sandbox.root)), "read_status")
+    assert (statuses, gathered) == (["empty", *["ok"] * 42, "unreadable"], [])
