@@ -17,7 +17,7 @@ from tillhouse.plans.ingest import ingest_files
 from tillhouse.plans.runs import Run
 from tillhouse.plans.validation import validate_landing
 from tillhouse.schemas import SALES_COLUMNS
-from tillhouse.sources import formats, landing
+from tillhouse.sources import file_tasks, formats, landing
 
 
 def test_the_manifest_lists_supported_files_under_their_exact_keys(spark, tmp_path):
@@ -285,3 +285,14 @@ def test_a_validation_of_many_small_files_gathers_none_by_name(spark, sandbox, t
     root = upload(tmp_path, many_uploads() | {"raw/empty.csv": b"", "raw/cut.json": b'{"order_id'})
     statuses = values_of(validate_landing(spark, root, Run.start(sandbox.root)), "read_status")
     assert (statuses, gathered) == (["empty", *["ok"] * 42, "unreadable"], [])
+
+
+def test_announced_files_are_looked_up_without_a_table_for_each(tmp_path, monkeypatch):
+    files, made, make_table = many_uploads(), [], pa.table
+    schema = pa.schema({"source_file": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+    announced = pa.RecordBatch.from_pylist([{"source_file": key} for key in [*files, "raw/gone.csv"]], schema)
+    root = upload(tmp_path, files)
+    monkeypatch.setattr(pa, "table", lambda *args, **options: made.append(args) or make_table(*args, **options))
+    found = pa.concat_batches(file_tasks.list_folders([announced], f"file:{root}", recursive=True)).to_pylist()
+    assert {file["source_file"]: file["size_bytes"] for file in found} == {key: len(files[key]) for key in files}
+    assert made == []

@@ -6,7 +6,7 @@ The module is shipped to the executors by value, so it must not import the rest
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
-from itertools import groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
@@ -26,20 +26,20 @@ def list_folders(batches: Batches, root: str, recursive: bool) -> Iterator[pa.Re
     """Replace each key that has no size yet with the file that it names, or with what its folder holds."""
     store, base = _open_store(root)
 
-    def entries(key: str, schema: pa.Schema) -> pa.Table:
+    def entries(key: str) -> Iterator[tuple[str, int | None, int]]:
         path = posixpath.join(base, key)
         itself = store.get_file_info(path)
         selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-        listing = [itself] if itself.is_file else store.get_file_info(selector)
-        found = [entry for entry in listing if entry.is_file or not recursive]
-        keys = [entry.path.removeprefix(base).lstrip("/") for entry in found]
-        sizes = [entry.size if entry.is_file else None for entry in found]
-        return pa.table([keys, sizes, [(entry.mtime_ns or 0) // 1000 for entry in found]], schema=schema)
+        for entry in [itself] if itself.is_file else store.get_file_info(selector):
+            if entry.is_file or not recursive:
+                size = entry.size if entry.is_file else None
+                yield entry.path.removeprefix(base).lstrip("/"), size, (entry.mtime_ns or 0) // 1000
 
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid())
         folders = batch["source_file"].filter(batch["size_bytes"].is_null()).to_pylist()
-        yield from _in_even_batches(entries(folder, batch.schema) for folder in folders)
+        for found in batched(chain.from_iterable(map(entries, folders)), _BATCH_ROWS):
+            yield pa.record_batch(list(zip(*found)), schema=batch.schema)
 
 
 def write_files(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
