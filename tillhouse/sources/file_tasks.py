@@ -6,6 +6,7 @@ The module is shipped to the executors by value, so it must not import the rest
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
+from functools import lru_cache
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -49,12 +50,12 @@ def write_files(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
     """
     store, base = _open_store(root)
     rows = (row for batch in batches for row in zip(batch["object_key"].to_pylist(), batch["content"]))
-    files = 0
+    files, make_folder = 0, lru_cache(_BATCH_ROWS)(store.create_dir)
     for key, parts in groupby(rows, itemgetter(0)):
         path = posixpath.join(base, key)
         folder = posixpath.dirname(path)
         unfinished = f"{folder}/.{uuid4().hex}.part"
-        store.create_dir(folder)
+        make_folder(folder)
         with store.open_output_stream(unfinished) as stream:
             for _, content in parts:
                 stream.write(content.as_buffer())
