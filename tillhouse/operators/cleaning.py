@@ -83,14 +83,17 @@ def sales_etl(raw: DataFrame, at: datetime | None = None) -> DataFrame:
     return type_orders(dedup_orders(usable_rows(raw)), at)
 
 
-def clean_each_file(raw: DataFrame, at: datetime | None = None) -> DataFrame:
+def clean_each_file(raw: DataFrame, at: datetime | None = None, keep_sent: bool = False) -> DataFrame:
     """Clean every file as if it were loaded alone: one processed row per file and order id.
 
     Only the rows whose order may be repeated in its file are sorted and shuffled.
+    With `keep_sent`, the struct `sent` holds each surviving row's raw text.
     """
     keys = ("order_id", "source_file")
     repeated, single = Sieve.of_repeats(drop_null_keys(raw), *keys).split(usable_rows(raw), *keys)
     orders = single.unionByName(dedup_orders(repeated, keys))
+    if keep_sent:
+        orders = orders.withColumn("sent", F.struct(*SALES_COLUMNS))
     return type_orders(orders, at)
 
 

@@ -85,10 +85,10 @@ def loadable_orders(raw: DataFrame, at: datetime | None = None) -> DataFrame:
 
 def constraint_rejects(raw: DataFrame) -> DataFrame:
     """One row per rule that a file's cleaned order breaks, with the text that the feed sent."""
-    as_sent = raw.withColumn("sent", F.struct(*SALES_COLUMNS))
-    _, rejects = split_by_constraints(clean_each_file(as_sent))
+    _, rejects = split_by_constraints(clean_each_file(raw, keep_sent=True))
     sent_text = F.create_map(*(part for name in SALES_COLUMNS for part in (F.lit(name), F.col(f"sent.{name}"))))
-    return rejects.select("source_file", "order_id", "sent", F.inline("violations")).select(
+    # Every reject has a violation. The inner form would add a filter that judges every row once more.
+    return rejects.select("source_file", "order_id", "sent", F.inline_outer("violations")).select(
         "source_file", "order_id", "column_name", "rule", sent_text[F.col("column_name")].alias("raw_value")
     )
 
