@@ -296,3 +296,8 @@ def test_announced_files_are_looked_up_without_a_table_for_each(tmp_path, monkey
     found = pa.concat_batches(file_tasks.list_folders([announced], f"file:{root}", recursive=True)).to_pylist()
     assert {file["source_file"]: file["size_bytes"] for file in found} == {key: len(files[key]) for key in files}
     assert made == []
+
+
+def test_a_csv_scan_of_many_small_files_gathers_none_by_name(spark, tmp_path, gathered):
+    rows = landing.csv_scan(spark, upload(tmp_path, many_uploads()))
+    assert (values_of(rows, "order_id"), gathered) == (sorted(f"C{number}" for number in range(40)), [])
