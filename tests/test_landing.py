@@ -2,6 +2,7 @@
 
 import io
 import random
+import re
 from datetime import datetime
 
 import pyarrow as pa
@@ -301,3 +302,11 @@ def test_announced_files_are_looked_up_without_a_table_for_each(tmp_path, monkey
 def test_a_csv_scan_of_many_small_files_gathers_none_by_name(spark, tmp_path, gathered):
     rows = landing.csv_scan(spark, upload(tmp_path, many_uploads()))
     assert (values_of(rows, "order_id"), gathered) == (sorted(f"C{number}" for number in range(40)), [])
+
+
+def test_a_validation_broadcasts_the_names_of_damaged_files_only(spark, sandbox, tmp_path, written_plans):
+    sound = parquet_of(order_id=[f"P{number}" for number in range(100)])
+    root = upload(tmp_path, many_uploads() | {"raw/torn.parquet": sound[:4] + b"\xff" * 40 + sound[44:]})
+    statuses = values_of(validate_landing(spark, root, Run.start(sandbox.root)), "read_status")
+    assert statuses == [*["ok"] * 42, "unreadable"]
+    assert set(re.findall(r"BroadcastHashJoin .*, (\w+), Build", "".join(written_plans))) == {"LeftAnti"}
