@@ -209,3 +209,15 @@ def test_a_customer_load_that_is_offered_twice_is_merged_once(spark, sandbox):
         refresh.merge_customer_load(summary, load, number)
     current = refresh.stored_customer_analytics(summary, as_of).drop("last_load")
     assert_same(current, views.customer_analytics_view(old.union(late), as_of))
+
+
+def test_the_ledger_is_made_without_broadcasting_a_row_for_each_file(spark, sandbox, tmp_path, written_plans):
+    root = upload(tmp_path, {f"raw/{name}.csv": csv_bytes(*map(sale, name)) for name in ("AB", "BC", "DD")})
+    ledger = ingest.ingest_files(file_manifest(spark, root), root, sandbox.empty_fact_table(), Run.start(sandbox.root))
+    assert rows_of(ledger.select("source_file", "loaded", "quarantined", "read_status")) == [
+        ("raw/AB.csv", 2, 0, "ok"),
+        ("raw/BC.csv", 1, 0, "ok"),
+        ("raw/DD.csv", 0, 2, "ok"),
+    ]
+    (plan,) = (plan for plan in written_plans if "AS already_loaded" in plan)
+    assert "Broadcast" not in plan
