@@ -22,6 +22,7 @@ from tillhouse.runtime.locks import table_lock
 from tillhouse.runtime.parallel import run_together
 from tillhouse.sources import fact_table
 from tillhouse.sources.fact_table import FactTable, fact_table_load
+from tillhouse.sources.key_index import KeyIndex
 
 
 @pytest.fixture(params=[0, 4], ids=["plain", "bucketed"])
@@ -261,3 +262,12 @@ def test_rows_leave_a_clustered_table_without_a_shuffle_of_the_others(spark, san
     assert "rangepartitioning" not in written_plans[0]
     assert table.read().count() == 59
     assert_clustered(table)
+
+
+def test_large_loads_that_start_together_index_the_table_once(spark, sandbox, as_at_scale, monkeypatch):
+    table, raw = sandbox.empty_fact_table(), raw_frame(spark, sale("old"), sale("new"))
+    table.append(fact_frame(spark, order("old")), "history")
+    levels, write = [], KeyIndex.write
+    monkeypatch.setattr(KeyIndex, "write", lambda index, ids, level: levels.append(level) or write(index, ids, level))
+    checks = run_together(spark, *(partial(table.check_keys, raw, name, f"{sandbox.root}/{name}") for name in "abc"))
+    assert ([values_of(check.taken, "order_id") for check in checks], levels) == ([["old"]] * 3, [1])

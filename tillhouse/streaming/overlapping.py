@@ -2,12 +2,14 @@
 
 The runs clean, snapshot, check and stage their rows side by side. They become visible in the order
 of arrival, so an order always comes from the first delivery that offers it, whichever run is quicker.
+Each run tells the later ones which orders it offers, so that they need not stage those at all.
 """
 
 from collections import deque
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from hashlib import sha1
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -21,6 +23,13 @@ from tillhouse.sources.fact_table import FactTable
 from tillhouse.streaming.batches import for_each_batch
 
 
+class _Launched(NamedTuple):
+    """A run's `claim`, which is known once its rows are cleaned, and its `end`."""
+
+    claim: Future
+    end: Future
+
+
 class OverlappingLoads:
     """A block in which up to `at_once` loads run. It ends when all have, and raises if one failed.
 
@@ -31,7 +40,7 @@ class OverlappingLoads:
     def __init__(self, table: FactTable, root: str, at_once: int = 8, at: datetime | None = None):
         self._table, self._root, self._at_once, self._at = table, qualified(table.spark, root), at_once, at
         self._pool = ThreadPoolExecutor(at_once)
-        self._running: deque[Future] = deque()
+        self._running: deque[_Launched] = deque()
         # Bound to the caller's job group now, because a stream cancels its own group when it stops.
         self._task = inheritable_thread_target(table.spark)(self._load)
 
@@ -44,7 +53,7 @@ class OverlappingLoads:
     def __exit__(self, *_error) -> None:
         self._pool.shutdown()
         for run in self._running:
-            run.result()
+            run.end.result()
 
     def watch(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Launch a run for each micro-batch of a stream of raw rows, in which every file arrives whole."""
@@ -57,16 +66,20 @@ class OverlappingLoads:
         return for_each_batch(raw, receive, f"{self._root}/checkpoint", every)
 
     def _launch(self, number: int) -> None:
-        previous = self._running[-1] if self._running else None
+        previous = self._running[-1].end if self._running else None
         if len(self._running) == self._at_once:
-            self._running[0].result()
+            self._running[0].end.result()
             self._running.popleft()
-        self._running.append(self._pool.submit(self._task, number, previous))
+        ahead, claim = [run.claim for run in self._running if not run.end.done()], Future()
+        end = self._pool.submit(self._task, number, previous, ahead, claim)
+        # A run that fails early must not leave the later ones waiting for its claim.
+        end.add_done_callback(lambda _: claim.done() or claim.set_result(None))
+        self._running.append(_Launched(claim, end))
 
-    def _load(self, number: int, previous: Future | None) -> None:
+    def _load(self, number: int, previous: Future | None, ahead: list[Future], claim: Future) -> None:
         run = Run.start(self._root, f"{sha1(self._root.encode()).hexdigest()[:16]}-{number:06d}", self._at)
         raw = read_parquet(self._table.spark, RAW_SCHEMA, self._delivery(number))
-        load_facts(raw, self._table, run, after=previous)
+        load_facts(raw, self._table, run, after=previous, ahead=ahead, announce=claim.set_result)
 
     def _delivery(self, number: int) -> str:
         return f"{self._root}/received/{number}"
