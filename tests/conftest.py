@@ -105,6 +105,23 @@ def written_plans(monkeypatch):
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
+@pytest.fixture
+def counted(spark):
+    """A function that returns the same rows, and an accumulator that counts each every time that it is read."""
+
+    def count(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def pass_on(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(pass_on, rows.schema), reads
+
+    return count
+
+
 @pytest.fixture
 def as_at_scale(configure, monkeypatch) -> None:
     """Plan as for large inputs: nothing is small enough to broadcast or to gather in one task."""

@@ -156,6 +156,38 @@ def test_a_new_table_is_clustered_and_a_reset_keeps_a_layout(spark, sandbox):
     assert_clustered(reset)
 
 
+def test_a_clustered_load_computes_its_rows_once(spark, sandbox, counted):
+    table = sandbox.empty_fact_table(buckets=4)
+    rows, reads = counted(loadable_orders(scattered_orders(spark, "A")))
+    table.append(rows, "first")
+    assert reads.value == table.read().count() == 60
+    assert_clustered(table)
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_a_dominant_customer_is_written_by_several_tasks(spark, sandbox, configure, buckets):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    ids = spark.range(8000, numPartitions=8).selectExpr("string(id) AS order_id", "int(id * 37 % 90) AS day")
+    others = fact_frame(spark, order("A")).drop("order_id", "order_date").hint("broadcast")
+    table = sandbox.empty_fact_table(buckets)
+    table.append(ids.selectExpr("order_id", "DATE '2024-01-01' + day AS order_date").crossJoin(others), "first")
+    paths = list(Path(urlparse(table.location).path).rglob("*.parquet"))
+    dates = [parquet.ParquetFile(path).read()["order_date"].to_pylist() for path in paths]
+    assert sum(map(len, dates)) == 8000 and max(map(len, dates)) <= 2000
+    assert all(days == sorted(days) for days in dates)
+    assert len({path.name.split("_")[-1][:5] for path in paths}) == 1
+
+
+def test_a_clustered_load_keeps_null_keys_and_copies_and_may_be_empty(spark, sandbox):
+    table = sandbox.empty_fact_table(buckets=4)
+    blank = order(None, customer_id=None) | {"order_date": None}
+    rows = fact_frame(spark, blank, blank, order("A"), order("A"), order("", customer_id=""))
+    table.append(rows, "odd")
+    table.append(fact_frame(spark), "empty")
+    assert table.loads() == {"odd", "empty"}
+    assert_same(table.read(), rows)
+
+
 def test_a_rebuilt_warehouse_is_clustered_has_its_views_and_stays_so(spark, sandbox):
     orders = partial(scattered_orders, spark)
     name, as_of = sandbox.table_name(), date(2025, 1, 1)
@@ -259,7 +291,7 @@ def test_rows_leave_a_clustered_table_without_a_shuffle_of_the_others(spark, san
     table.append(loadable_orders(scattered_orders(spark, "A")), "first")
     written_plans.clear()
     table.delete(spark.createDataFrame([("A1", "first")], "order_id string, load_id string"))
-    assert "rangepartitioning" not in written_plans[0]
+    assert "Exchange" not in written_plans[0]
     assert table.read().count() == 59
     assert_clustered(table)
 

@@ -305,12 +305,12 @@ def clustered_write(
 ) -> DataFrameWriter:
     """A writer that puts all rows of a key in one bucket and sorts every file.
 
-    Tasks take ranges of (bucket, date, order) and not whole buckets, so the bucket of a dominant
-    customer is written by several tasks, as files that follow each other in date. Input that
-    `is_clustered`, because it comes straight from such files, is not shuffled again.
+    The rows are computed once and shuffled by bucket. Rebalancing then shares each bucket among as
+    many tasks as its size calls for, even if one customer fills it. Input that `is_clustered`,
+    because it comes straight from such files, is not shuffled again.
     """
     if not is_clustered:
-        rows = rows.repartitionByRange(F.pmod(F.hash(key), F.lit(buckets)), sort, "order_id")
+        rows = rows.hint("rebalance", buckets, key)
     return rows.write.bucketBy(buckets, key).sortBy(sort)
 
 
