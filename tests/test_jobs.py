@@ -73,6 +73,44 @@ def test_a_retry_after_the_append_describes_what_was_appended(spark, sandbox, ta
     assert values_of(stored(spark, sandbox.root, runs.SNAPSHOTS), "order_id") == ["A"]
 
 
+@pytest.mark.parametrize("load", [ingest.validate_and_load, ingest.load_facts])
+def test_a_retry_after_the_append_reads_no_raw_row_and_no_key(spark, sandbox, table, counted, monkeypatch, load):
+    raw, run = raw_frame(spark, *FILES), Run.start(sandbox.root, "nightly", NOON)
+    first = rows_of(load(raw, table, run))
+    monkeypatch.setattr(table, "check_keys", lambda *_: pytest.fail("the keys were looked up again"))
+    again, reads = counted(raw)
+    assert rows_of(load(again, table, run)) == first
+    assert reads.value == 0
+
+
+def test_quarantined_orders_are_not_looked_up(spark, sandbox, table, monkeypatch):
+    looked_up, check_keys = [], table.check_keys
+
+    def record(rows, *others):
+        looked_up.extend(values_of(rows, "order_id"))
+        return check_keys(rows, *others)
+
+    monkeypatch.setattr(table, "check_keys", record)
+    ingest.gated_ingest(raw_frame(spark, *FILES), table, sandbox.root)
+    assert looked_up == ["corrected", "corrected", "shared", "shared", "stored"]
+
+
+@pytest.mark.parametrize(
+    ("rows", "added"),
+    [
+        ([], []),
+        ([sale("A"), sale("A"), sale(None)], []),
+        ([sale(None), sale(""), sale("", "raw/b.csv"), sale("stored"), sale("A", sales_amount=None)], [""]),
+    ],
+    ids=["no_rows", "all_quarantined", "odd_keys"],
+)
+def test_a_gated_load_of_odd_rows_ends_the_same_when_retried(spark, sandbox, table, as_at_scale, rows, added):
+    raw = raw_frame(spark, *rows)
+    first, second = (rows_of(ingest.gated_ingest(raw, table, sandbox.root, "nightly", NOON)) for _ in range(2))
+    assert first == second
+    assert values_of(table.read(), "order_id") == [*added, "stored"]
+
+
 def test_a_load_survives_tasks_that_fail_after_giving_out_their_rows(spark, sandbox, table):
     def fail_on_the_first_attempt(batches):
         yield from batches
