@@ -1,6 +1,7 @@
 """Loads into the fact table are atomic, repeatable and safe beside each other."""
 
 import time
+from concurrent.futures import Future
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
@@ -21,7 +22,7 @@ from tillhouse.plans.runs import SNAPSHOTS, Run
 from tillhouse.runtime.locks import table_lock
 from tillhouse.runtime.parallel import run_together
 from tillhouse.sources import fact_table
-from tillhouse.sources.fact_table import FactTable, fact_table_load
+from tillhouse.sources.fact_table import Claim, FactTable, fact_table_load
 from tillhouse.sources.key_index import KeyIndex
 
 
@@ -286,6 +287,43 @@ def test_a_large_load_ranks_only_its_contested_orders(spark, sandbox, as_at_scal
     assert ranked == [["twice", "twice"], ["old", "old", "shared", "shared", "twice"]]
 
 
+def test_a_large_load_finds_its_repeats_while_it_searches_the_index(spark, sandbox, as_at_scale, counted):
+    table = sandbox.empty_fact_table()
+    table.append(fact_frame(spark, order("old")), "history")
+    offers = raw_frame(spark, sale("old"), sale("new"), *(sale("shared", f"raw/{name}.csv") for name in "cba"))
+    rows, reads = counted(offers)
+    check = table.check_keys(rows, "large", f"{sandbox.root}/taken")
+    reads_to_check = reads.value
+    added = rows_of(check.new_orders(offers).select("order_id", "source_file"))
+    assert added == [("new", "raw/a.csv"), ("shared", "raw/a.csv")]
+    assert reads.value == reads_to_check
+
+
+def test_a_hot_order_is_thinned_out_before_it_is_sent_to_the_index(spark, sandbox, as_at_scale, written_plans):
+    table = sandbox.empty_fact_table()
+    table.append(fact_frame(spark, order("old")), "history")
+    ids = spark.range(1000).selectExpr("if(id % 5 = 0, 'hot', string(id)) AS order_id")
+    assert values_of(table.check_keys(ids, "large", f"{sandbox.root}/taken").doubtful, "order_id") == ["hot", "hot"]
+    assert "row_number(), 2, Partial" in written_plans[-1]
+
+
+@pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
+def test_null_empty_repeated_and_claimed_ids_are_settled_at_any_size(spark, sandbox, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_at_scale")
+    table, claim = sandbox.empty_fact_table(), Future()
+    table.append(fact_frame(spark, order("old"), order("old"), order("resent"), order(None)), "history")
+    table.keys.add(table.keys.write(table.read().select("order_id"), 1))
+    claim.set_result(Claim("ahead", raw_frame(spark, sale("claimed")).select("order_id")))
+    first = [*map(sale, [None, None, "", "old", "resent", "claimed", "twice", "twice"]), sale("mended", quantity="0")]
+    second = [sale(order_id, "raw/b.csv") for order_id in ("", "resent", "mended", "priced")]
+    raw = raw_frame(spark, *first, sale("priced", sales_amount=None), *second, sale("fileless", None))
+    load_facts(raw, table, Run.start(sandbox.root, "odd"), ahead=[claim])
+    added = rows_of(table.with_sources(["odd"]).select("order_id", "source_file"))
+    assert added == [("", "raw/a.csv"), ("mended", "raw/b.csv"), ("priced", "raw/b.csv"), ("twice", "raw/a.csv")]
+    assert load_facts(raw_frame(spark), table, Run.start(sandbox.root)).isEmpty()
+
+
 def test_rows_leave_a_clustered_table_without_a_shuffle_of_the_others(spark, sandbox, written_plans):
     table = sandbox.empty_fact_table(buckets=4)
     table.append(loadable_orders(scattered_orders(spark, "A")), "first")
